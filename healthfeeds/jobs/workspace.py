@@ -1,0 +1,104 @@
+"""Where the jobs keep their tables and leave their output."""
+
+import hashlib
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from healthfeeds import filesystem
+from healthfeeds.filesystem import FileInfo
+from healthfeeds.schemas import ENROLLMENTS, LOAD_CONTROL, REGISTERED_MEMBERS
+from healthfeeds.sinks.files import copy_once, stored_once, write_once
+from healthfeeds.sinks.store import ResourceStore
+from healthfeeds.sinks.tables import Table
+from healthfeeds.sinks.versions import Publication
+
+
+@dataclass(frozen=True)
+class Run:
+    """One scheduled run. A restart has the same ``id``; ``date`` is what the run takes as today."""
+
+    id: str
+    date: date
+
+    def load_name(self, *inputs: object) -> str:
+        """A name under which this run commits its work on the given inputs, at most once."""
+        return load_name(self.id, *inputs)
+
+
+def load_name(title: str, *inputs: object) -> str:
+    """A readable, plain name that is the same exactly when the title and inputs are."""
+    digest = hashlib.sha256(repr((title, inputs)).encode()).hexdigest()[:12]
+    return f"{re.sub('[^A-Za-z0-9]+', '-', title)}-{digest}"
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """The folder ``root``, on a file system that every executor can reach."""
+
+    spark: SparkSession
+    root: str
+
+    def path(self, *names: str, **partitions: str) -> str:
+        """A place in the workspace: folders by name, then ``name=value`` folders."""
+        folder = filesystem.join(self.root, *map(filesystem.segment, names))
+        return filesystem.partition(folder, **partitions)
+
+    @property
+    def store(self) -> ResourceStore:
+        """The FHIR resources of all tenants."""
+        return ResourceStore(self.spark, self.path("store"))
+
+    @property
+    def members(self) -> Table:
+        """The plan's members, with their network and remaining deductible."""
+        return Table(self.spark, self.path("tables", "members"), ["start_line_id"])
+
+    @property
+    def enrollments(self) -> Table:
+        """Applications for a plan, which coverages settle."""
+        return Table(self.spark, self.path("tables", "enrollments"), ["sid"], ENROLLMENTS)
+
+    @property
+    def load_control(self) -> Table:
+        """Organizations, affiliates, load batches and their feeds."""
+        return Table(self.spark, self.path("tables", "load_control"), ["record_id"], LOAD_CONTROL)
+
+    @property
+    def member_registry(self) -> Table:
+        """Every loaded patient, of all tenants."""
+        return Table(self.spark, self.path("tables", "member_registry"), schema=REGISTERED_MEMBERS)
+
+    @property
+    def tenant_members(self) -> Table:
+        """The same patients in a folder per tenant, which can be shared with that tenant alone."""
+        folder = self.path("tables", "tenant_members")
+        return Table(self.spark, folder, schema=REGISTERED_MEMBERS, partition_by=["tenant"])
+
+    def stage(self, *names: str) -> Table:
+        """An intermediate result as headed CSV, for people to inspect. Each load replaces it."""
+        return Table(self.spark, self.path("stages", *names), file_format="csv")
+
+    def publication(self, *names: str) -> Publication:
+        """A dataset that is published in dated versions."""
+        return Publication(self.spark, self.path("published", *names))
+
+    def quarantine(self, name: str, load: str, rows: DataFrame) -> None:
+        """Set a load's rejected rows aside, as headed CSV."""
+        write_once(rows, self.path("quarantine", name, load=load), "csv")
+
+    def report(self, name: str, load: str, rows: DataFrame) -> DataFrame:
+        """Store a load's report, and return it as stored."""
+        return stored_once(rows, self.path("reports", name, load=load))
+
+    def write_outcomes(self, names: Sequence[str], run_id: str, load: str, rows: DataFrame) -> None:
+        """Keep original rows in a folder per ``load_outcome``. A side without rows gets none."""
+        folder = self.path("outcomes", *names, run_id=run_id, load=load)
+        write_once(rows, folder, "csv", ["load_outcome"])
+
+    def keep_copy(self, zone: str, name: str, load: str, file: FileInfo) -> None:
+        """Copy a file that has been loaded into the ``archive`` or ``processed`` zone."""
+        copy_once(self.spark, {file.path: file.name}, self.path(zone, name, load=load))
