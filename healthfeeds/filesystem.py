@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -71,11 +72,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
     """The visible files directly inside ``folder``, by name."""
-    files = []
+    files, parse = [], _path_class(spark)
     for status in _list(spark, folder):
         if status.isFile():
-            location = status.getPath()
-            path, uri = location.toString(), location.toUri().toString()
+            path = status.getPath().toString()
+            uri = parse(path).toUri().toString()
             files.append(FileInfo(path, uri, status.getLen(), status.getModificationTime()))
     return sorted((file for file in files if _is_visible(file.name)), key=lambda file: file.name)
 
@@ -119,5 +120,9 @@ def _list(spark: SparkSession, folder: str) -> list:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _path_class(spark)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -4,6 +4,7 @@ The files are first mapped by a sheet. The target names below are that sheet's v
 number at the end of a name tells which identifier or extension it fills, and 0 is left out.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -165,13 +166,13 @@ def match_patients(rows: DataFrame, stored: DataFrame, broker: Broker = Broker()
 
 
 def judge_coverages(
-    rows: DataFrame, rules: Rules, stored: DataFrame, broker: Broker = Broker()
+    rows: DataFrame, rules: Mapping[str, Rules], stored: DataFrame, broker: Broker = Broker()
 ) -> DataFrame:
-    """Map and match coverage rows, and give each exactly one ``outcome`` and ``reason``.
+    """Map and match the coverage rows, and give each exactly one ``outcome`` and ``reason``.
 
     A link to the placeholder is a warning: its row is processed, with reason 'placeholder'.
     """
-    mapped = apply_mapping(rows, rules, targets=COVERAGE_TARGETS, keep=_LINEAGE)
+    mapped = _mapped(rows, rules, COVERAGE_FEED, COVERAGE_TARGETS)
     failures = {
         "bad_birth_date": as_iso_date(_BIRTH_DATE_TARGET).isNull(),
         "no_patient": F.isnull("patient_id"),
@@ -210,14 +211,16 @@ def coverages(judged: DataFrame, ids: IdScheme = landing_id) -> DataFrame:
     )
 
 
-def insurance_plans(rows: DataFrame, rules: Rules, ids: IdScheme = landing_id) -> DataFrame:
+def insurance_plans(
+    rows: DataFrame, rules: Mapping[str, Rules], ids: IdScheme = landing_id
+) -> DataFrame:
     """One InsurancePlan per plan row. None is rejected."""
     identifiers = F.array(
         identifier(_plan_id("type_text"), type_text="identifier_type_text"),
         _typed_identifier("1"),
         _source_identifier("2"),
     )
-    return apply_mapping(rows, rules, targets=PLAN_TARGETS).select(
+    return _mapped(rows, rules, PLAN_FEED, PLAN_TARGETS).select(
         "row_id",
         ids("InsurancePlan", "row_id").alias("id"),
         identifiers.alias("identifiers"),
@@ -229,23 +232,32 @@ def insurance_plans(rows: DataFrame, rules: Rules, ids: IdScheme = landing_id) -
     )
 
 
-def stored_coverages(built: DataFrame, run_date: date, broker: Broker = Broker()) -> DataFrame:
-    """The searchable fields of `coverages`, under their ``row_id``."""
-    return as_stored(
-        built,
-        **_stored_fields("Coverage", run_date, broker),
+def searchable(
+    new_plans: DataFrame, new_coverages: DataFrame, run_date: date, broker: Broker = Broker()
+) -> DataFrame:
+    """`insurance_plans` and `coverages` as rows of the store's index, under their ``row_id``."""
+    shared = {
+        "resource_id": "row_id",
+        "tenant": F.lit(broker.tenant),
+        "last_updated": start_of_day(run_date),
+        "identifiers": "identifiers",
+        "extensions": "extensions",
+        "period_start": "period_start",
+    }
+    of_plans = as_stored(
+        new_plans, **shared, resource_type=F.lit("InsurancePlan"), name="name", type_code="plan_type"
+    )
+    of_coverages = as_stored(
+        new_coverages,
+        **shared,
+        resource_type=F.lit("Coverage"),
         status="status",
         type_code="type_coding_code",
         class_value="class_value",
         period_end="period_end",
         beneficiary="beneficiary",
     )
-
-
-def stored_plans(built: DataFrame, run_date: date, broker: Broker = Broker()) -> DataFrame:
-    """The searchable fields of `insurance_plans`, under their ``row_id``."""
-    fields = _stored_fields("InsurancePlan", run_date, broker)
-    return as_stored(built, **fields, name="name", type_code="plan_type")
+    return of_plans.unionByName(of_coverages)
 
 
 def nested_coverages(built: DataFrame, broker: Broker = Broker()) -> DataFrame:
@@ -294,6 +306,12 @@ def summarize_outcomes(outcomes: DataFrame) -> DataFrame:
     return counts.withColumn("file_rows", F.sum("row_count").over(per_file))
 
 
+def _mapped(
+    rows: DataFrame, rules: Mapping[str, Rules], feed: str, targets: Sequence[str]
+) -> DataFrame:
+    return apply_mapping(feed_rows(rows, feed), rules.get(feed, {}), targets=targets, keep=_LINEAGE)
+
+
 def _folded_set(values: ColumnOrName) -> Column:
     return distinct_present(F.transform(values, folded))
 
@@ -335,18 +353,6 @@ def _coverage_extension(suffix: str) -> Column:
     return record(url=f"extension_url{suffix}", value=value)
 
 
-def _stored_fields(resource_type: str, run_date: date, broker: Broker) -> dict[str, ColumnOrName]:
-    return {
-        "resource_id": "row_id",
-        "tenant": F.lit(broker.tenant),
-        "resource_type": F.lit(resource_type),
-        "last_updated": start_of_day(run_date),
-        "identifiers": "identifiers",
-        "extensions": "extensions",
-        "period_start": "period_start",
-    }
-
-
 def _nested_fields(broker: Broker) -> list[ColumnOrName]:
     def valued(entry: Column) -> Column:
         return record(url=entry["url"], value_string=entry["value"])

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from healthfeeds import filesystem
 from healthfeeds.errors import FeedError
+from healthfeeds.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise FeedError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="healthfeeds-"))
     return context.getCheckpointDir()

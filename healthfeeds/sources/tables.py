@@ -12,6 +12,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(filesystem.literal_path(filesystem.join(data_dir, f"{name}.parquet")))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several landed tables, in the order of their names."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table as a stream of the files that are added to it."""
     # A pattern lets the table be a single file; a plain path would have to be a folder.

@@ -1,6 +1,6 @@
 """Coverages and settled enrollments, kept as the broker's files and coverages arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -72,7 +72,7 @@ def watch_coverage_inbox(
 
 def maintain_coverages(
     rows: DataFrame,
-    rules: Rules,
+    rules: Mapping[str, Rules],
     stored: DataFrame,
     folder: str,
     *,
