@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from healthfeeds.functions.text import ColumnOrName, extract, non_blank
+from healthfeeds.functions.text import ColumnOrName, in_form, non_blank
 
 _YEAR = "(?!0000)[0-9]{4}"
 _SECONDS_PER_HOUR = 3600
@@ -14,12 +14,12 @@ _SECONDS_PER_DAY = 86400
 
 def as_iso_date(text: ColumnOrName) -> Column:
     """A real day written exactly as ``yyyy-MM-dd``, else null."""
-    return extract(text, f"({_YEAR}-[0-9]{{2}}-[0-9]{{2}})").try_cast("date")
+    return in_form(text, f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}").try_cast("date")
 
 
 def as_us_date(text: ColumnOrName) -> Column:
     """A real day written exactly as ``MM/dd/yyyy``, else null."""
-    written = extract(text, f"([0-9]{{2}}/[0-9]{{2}}/{_YEAR})")
+    written = in_form(text, f"[0-9]{{2}}/[0-9]{{2}}/{_YEAR}")
     return F.regexp_replace(written, "(..)/(..)/(....)", "$3-$1-$2").try_cast("date")
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from healthfeeds.functions.elements import quantity, record
 from healthfeeds.functions.text import (
     UNSIGNED_NUMBER,
+    WHITE_SPACE,
     ColumnOrName,
     as_money,
     as_number,
-    extract,
     non_blank,
+    to_column,
 )
 
 # The units that a bound of a vital sign's normal range may carry.
@@ -29,24 +30,23 @@ def split_money(text: ColumnOrName) -> tuple[Column, Column]:
 
 def lab_range(text: ColumnOrName) -> Column:
     """``'70-99 mg/dL'`` as a low and a high quantity that share the unit."""
-    bounds, unit = _piece(text, " ", 1), non_blank(_piece(text, " ", 2))
-    form = f"({UNSIGNED_NUMBER})-({UNSIGNED_NUMBER})"
-    low, high = (extract(bounds, form, group).cast("double") for group in (1, 2))
-    return F.when(
-        low.isNotNull(),
-        record(low=record(value=low, unit=unit), high=record(value=high, unit=unit)),
-    )
+    bound = rf"[\t\r\n]*+({UNSIGNED_NUMBER})[\t\r\n]*+"
+    form = rf"^{bound}-{bound}(?: ([^ ]*+)|\z)"
+    low, high = (_bound(text, form, value, 3) for value in (1, 2))
+    return F.when(to_column(text).rlike(form), record(low=low, high=high))
 
 
 def vital_range(text: ColumnOrName) -> Column:
     """``'150cm - 190cm'`` as low, high and the text itself. Each bound has its own unit."""
-    form = f"({UNSIGNED_NUMBER}) *+({'|'.join(VITAL_UNITS)})?"
-    low, high = (
-        record(value=extract(bound, form).cast("double"), unit=extract(bound, form, 2))
-        for bound in (_piece(text, "-", 1), _piece(text, "-", 2))
-    )
-    readable = low["value"].isNotNull() & high["value"].isNotNull()
-    return F.when(readable, record(low=low, high=high, text=text))
+    bound = f"[{WHITE_SPACE}]*+({UNSIGNED_NUMBER}) *+({'|'.join(VITAL_UNITS)})?[{WHITE_SPACE}]*+"
+    form = rf"^{bound}-{bound}(?:-|\z)"
+    low, high = (_bound(text, form, value, value + 1) for value in (1, 3))
+    return F.when(to_column(text).rlike(form), record(low=low, high=high, text=text))
+
+
+def _bound(text: ColumnOrName, form: str, value_group: int, unit_group: int) -> Column:
+    value, unit = (F.regexp_extract(text, form, group) for group in (value_group, unit_group))
+    return record(value=value.try_cast("double"), unit=non_blank(unit))
 
 
 def _piece(text: ColumnOrName, separator: str, number: int) -> Column:

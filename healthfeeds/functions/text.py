@@ -64,10 +64,15 @@ def without_tokens(text: ColumnOrName, tokens: Iterable[str] = NULL_TOKENS) -> C
     return F.when(~text.isin("", *tokens), text)
 
 
+def in_form(text: ColumnOrName, form: str) -> Column:
+    """The text if, once trimmed, it is one whole match of the pattern ``form``; else null."""
+    text = to_column(text)
+    return F.when(text.rlike(_whole(form)), text)
+
+
 def extract(text: ColumnOrName, form: str, group: int = 1) -> Column:
     """A group of the pattern ``form`` if the whole trimmed text has that form, else null."""
-    padding = f"[{WHITE_SPACE}]*+"
-    return non_blank(F.regexp_extract(text, rf"^{padding}{form}{padding}\z", group))
+    return non_blank(F.regexp_extract(text, _whole(form), group))
 
 
 def as_id(text: ColumnOrName) -> Column:
@@ -80,17 +85,17 @@ def as_id(text: ColumnOrName) -> Column:
 
 def as_integer(text: ColumnOrName) -> Column:
     """A whole number of up to nine digits."""
-    return extract(text, "(-?[0-9]{1,9})").cast("int")
+    return in_form(text, "-?[0-9]{1,9}").cast("int")
 
 
 def as_number(text: ColumnOrName) -> Column:
     """A plain decimal number, as a double."""
-    return extract(text, f"(-?{UNSIGNED_NUMBER})").cast("double")
+    return in_form(text, f"-?{UNSIGNED_NUMBER}").cast("double")
 
 
 def as_money(text: ColumnOrName) -> Column:
     """A plain decimal number to the nearest cent, halves away from zero."""
-    return extract(text, f"(-?{UNSIGNED_NUMBER})").cast("decimal(18,2)")
+    return in_form(text, f"-?{UNSIGNED_NUMBER}").cast("decimal(18,2)")
 
 
 def recode(
@@ -125,3 +130,7 @@ def switch(selector: ColumnOrName, cases: Mapping[str, Column], default: Column)
     for name, value in cases.items():
         chosen = chosen.when(selector == name, value)
     return chosen.otherwise(default)
+
+
+def _whole(form: str) -> str:
+    return rf"^[{WHITE_SPACE}]*+{form}[{WHITE_SPACE}]*+\z"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from healthfeeds.functions.dates import start_of_day
 from healthfeeds.functions.elements import link, serial_id
 from healthfeeds.jobs.workspace import Run, Workspace
-from healthfeeds.operators.mapping import Rules
+from healthfeeds.operators.mapping import mapping_rules
 from healthfeeds.plans import directory as plans
 from healthfeeds.plans import directory_audits
 from healthfeeds.plans.directory import MERGES, ROSTER_MAPPING, STEPS, Directory
@@ -25,7 +25,7 @@ def sync_directory(
     run: Run,
     *,
     steps: Collection[str] = STEPS,
-    mapping: Rules = ROSTER_MAPPING,
+    sheets: DataFrame | None = None,
     remote: StoreTransport | None = None,
 ) -> DataFrame:
     """Merge the last-named zip in a folder into the store; return resource counts by action.
@@ -33,17 +33,20 @@ def sync_directory(
     ``steps`` chooses among the three resource types and the phones. All their changes reach the
     store in one commit, so no stop can leave a state between two steps, and only the changed
     resources are written. Given a transport, the changes are then also sent to a remote store.
+    A sheet ``roster_mapping`` among ``sheets`` overrides rules of `ROSTER_MAPPING`.
     """
+    overrides = {} if sheets is None else mapping_rules(sheets).get("roster", {})
     file = last_named_file(workspace.spark, rosters, [".zip"])
     load, index = run.load_name(file, directory, sorted(steps)), workspace.store.index
     lines = read_rosters(workspace.spark, [file])
     row_id = F.col("batch_index") + workspace.store.reserve_ids(load, lines.count())
-    offices = plans.offices(lines.withColumn("row_id", row_id).drop("batch_index"), mapping)
+    lines = lines.withColumn("row_id", row_id)
+    offices = plans.offices(lines.drop("batch_index"), {**ROSTER_MAPPING, **overrides})
     stored = index.read(before=load)
 
-    for kind in filter(MERGES.__contains__, steps):
+    for kind in (step for step in steps if step in MERGES):
         keyless = plans.rejected_offices(offices, kind).select("row_id", "reason")
-        rejected = lines.withColumn("row_id", row_id).join(keyless, "row_id").drop("row_id")
+        rejected = lines.join(keyless, "row_id").drop("row_id")
         workspace.quarantine(f"roster_{kind.lower()}", load, rejected)
     workspace.report("roster_counts", load, directory_audits.dedupe_counts(offices))
     workspace.report("tagged_duplicates", load, directory_audits.tagged_duplicates(stored, directory))

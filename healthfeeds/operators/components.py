@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.operators.joins import lookup_join
-from healthfeeds.scratch import materialize
+from healthfeeds.scratch import counted, materialize
 
 # A task contracts about this many edges at a time, which bounds its memory.
 SLAB_EDGES = 500_000
@@ -36,8 +36,8 @@ def connected_components(edges: DataFrame, slab_edges: int = SLAB_EDGES) -> Data
         renaming = materialize(_choose_names(edges, seed, slab_edges), "components")
         renamings.append(renaming)
         renamed = _rename(_rename(edges, "source", renaming), "target", renaming)
-        edges = materialize(renamed.where(F.col("source") != F.col("target")).distinct(), "edges")
-        if edges.isEmpty():
+        edges, left = counted(renamed.where(F.col("source") != F.col("target")).distinct(), "edges")
+        if not left:
             break
 
     # Composing from the smallest table upward joins each table once.

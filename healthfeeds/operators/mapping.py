@@ -88,13 +88,22 @@ def apply_mapping(
 def mapped_values(rows: DataFrame, rules_by_feed: Mapping[str, Rules]) -> DataFrame:
     """Rows of several feeds, each mapped by its own rules, as ``row_id``, ``target``, ``value``."""
     cells = cell_names(rows)
-    by_feed = {
-        feed: F.map_from_arrays(
-            F.lit(list(rules)),
-            F.array(*(rule.value(cells, NULL_TOKENS) for rule in rules.values())),
-        )
+    values = {
+        feed: {target: rule.value(cells, NULL_TOKENS) for target, rule in rules.items()}
         for feed, rules in rules_by_feed.items()
-        if rules
     }
-    values = switch("feed", by_feed, F.lit(None).cast("map<string,string>"))
-    return rows.select("row_id", F.explode(values).alias("target", "value"))
+    return unpivot_by_feed(rows, values, ["row_id"], "target")
+
+
+def unpivot_by_feed(
+    rows: DataFrame, values: Mapping[str, Mapping[str, Column]], keep: Sequence[str], name: str
+) -> DataFrame:
+    """For each row and each of its own feed's ``values``: that value's name, and the ``value``."""
+    nothing = F.array().cast("array<string>")
+    names = switch("feed", {feed: F.lit(list(own)) for feed, own in values.items()}, nothing)
+    texts = switch("feed", {feed: F.array(*own.values()) for feed, own in values.items()}, nothing)
+    return (
+        rows.select(*keep, names.alias("_names"), F.posexplode(texts).alias("_at", "value"))
+        .withColumn(name, F.get("_names", "_at"))
+        .select(*keep, name, "value")
+    )

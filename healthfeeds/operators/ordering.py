@@ -57,7 +57,9 @@ def with_running(
     blocks contribute is the same computation over one row of totals per block.
     """
     if not block_bits:
-        return rows.withColumns({name: _over(m, group, order) for name, m in measures.items()})
+        return rows.withColumns(
+            {name: m.combine(F.lit(None), _over(m, group, order)) for name, m in measures.items()}
+        )
 
     level = len(block_bits)
     block = f"_block{level}"

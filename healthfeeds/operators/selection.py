@@ -37,8 +37,12 @@ def newest_file_name(rows: DataFrame) -> str | None:
 
 
 def newest_file(rows: DataFrame) -> DataFrame:
-    """The rows of the ``file_name`` that sorts last, as a filter that reaches the scan."""
-    return rows.where(F.col("file_name") == newest_file_name(rows))
+    """The rows of the ``file_name`` that sorts last, as a filter that reaches the scan.
+
+    The name becomes a constant, so whatever is derived from it is worked out only once.
+    """
+    name = F.lit(newest_file_name(rows)).cast("string")
+    return rows.where(F.col("file_name") == name).withColumn("file_name", name)
 
 
 def recent_files(rows: DataFrame, per: Sequence[str] = (), count: int = 1) -> DataFrame:

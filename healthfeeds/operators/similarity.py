@@ -1,111 +1,149 @@
-"""Finding short texts whose sets of character trigrams nearly agree, by MinHash banding."""
+"""Finding short texts whose sets of character trigrams nearly agree, by MinHash banding.
 
-from collections.abc import Sequence
+Copies of a text are searched once. Texts that agree on all hashes of some band are compared
+exactly, so a pair may be missed, with a probability of at most `MISS_RATE`, but none is wrong.
+"""
 
+import math
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.text import ColumnOrName
+from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.joins import lookup_join
-from healthfeeds.scratch import materialize
+from healthfeeds.scratch import counted, materialize
+
+MISS_RATE = 0.001
 
-# Two texts of similarity s share a band with probability 1 - (1 - s**8)**36: 99.87% at s = 0.8.
-BANDS = 36
-HASHES_PER_BAND = 8
+# Unrelated names share words such as "clinic", and with them up to about this part of their grams.
+UNRELATED_SIMILARITY = 0.3
 
 # A crowded bucket is compared in tiles of about this many members a side.
 TILE_ROWS = 512
 
+# A text turns into dozens of bucket rows, so tasks are sized by count rather than by bytes.
+TASK_TEXTS = 5000
+
 
 def trigrams(text: ColumnOrName) -> Column:
     """The set of all runs of three code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def jaccard(left: Column, right: Column) -> Column:
-    """The elements that two sets share, as a fraction of the elements in either."""
-    shared = F.array_size(F.array_intersect(left, right))
-    return shared / (F.array_size(left) + F.array_size(right) - shared)
-
-
 def similar_pairs(
-    rows: DataFrame, scope: Sequence[str], threshold: float = 0.8, tile_rows: int = TILE_ROWS
+    rows: DataFrame, scope: Sequence[str], threshold: float, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Pairs of rows (``id``, ``text``) of one scope with trigram similarity of ``threshold`` up.
 
-    Returns the scope, ``left_id`` below ``right_id``, and the exact ``similarity``. Equal texts
-    are always paired; others are found with the probability given at `BANDS`, which is tuned for
-    thresholds of 0.8 and above. Copies of a text are searched once and expanded at the end.
+    Returns ``left_id`` below ``right_id``, the scope and the exact ``similarity``. Equal texts are
+    always paired, so the result itself is quadratic in their number; `similar_links` is not.
     """
-    texts = [*scope, "text"]
-    rows = rows.where(F.length("text") >= 3).select(*texts, "id")
-    copies = materialize(_with_tiles(rows, texts, "id", tile_rows), "texts")
-    distinct = copies.select(*texts, "tiles").distinct()
-
-    entry = F.struct("text", "tiles")
-    alike = (
-        _candidates(distinct.select(*scope, entry.alias("entry")), scope, tile_rows)
-        .withColumn("similarity", jaccard(trigrams("left.text"), trigrams("right.text")))
-        .where(F.col("similarity") >= threshold)
+    texts, alike = _search(rows, scope, threshold, tile_rows)
+    tiles = F.ceil(F.col("copies") / tile_rows)
+    copies = lookup_join(rows, texts, [*scope, "text"], "inner").select(
+        "text_id", F.pmod(F.xxhash64("id"), tiles).alias("tile"), "id"
     )
-    equal = distinct.select(
-        *scope, entry.alias("left"), entry.alias("right"), F.lit(1.0).alias("similarity")
+    equal = texts.where(F.col("copies") > 1).select(
+        *scope, "text_id", "copies", "text_id", "copies", F.lit(1.0)
+    )
+    pairs = alike.union(equal)
+    for side in ("left", "right"):
+        tiled = pairs.withColumn("tile", _each_tile(F.ceil(F.col(f"{side}_copies") / tile_rows)))
+        pairs = tiled.join(copies.toDF(side, "tile", f"{side}_id").hint("merge"), [side, "tile"])
+    once = (F.col("left") != F.col("right")) | (F.col("left_id") < F.col("right_id"))
+    return pairs.where(once).select(
+        F.least("left_id", "right_id").alias("left_id"),
+        F.greatest("left_id", "right_id").alias("right_id"),
+        *scope,
+        "similarity",
     )
-    return _expand_copies(alike.unionByName(equal), copies, scope)
 
 
-def _with_tiles(rows: DataFrame, group: Sequence[str], member: str, tile_rows: int) -> DataFrame:
-    """Add the group's size (``members``), its number of ``tiles``, and the row's own ``tile``."""
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("members"))
-    tiles = F.ceil(F.col("members") / tile_rows)
-    return lookup_join(rows, sizes, group, "inner").withColumns(
-        {"tiles": tiles, "tile": F.pmod(F.xxhash64(member), tiles)}
-    )
+def similar_links(rows: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
+    """Edges (``source``, ``target``) that connect the same ids as `similar_pairs` does.
 
+    A copy is linked only to the first row with its text, and only those rows to each other.
+    """
+    texts, alike = _search(rows, scope, threshold, TILE_ROWS)
+    copies = lookup_join(rows, texts, [*scope, "text"], "inner")
+    return copies.select("id", "text_id").union(alike.select("left", "right")).toDF("source", "target")
 
-def _each_tile(tiles: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
 
+def banding(text_count: int, threshold: float) -> tuple[int, int]:
+    """The number of bands, and of hashes in each.
 
-def _candidates(entries: DataFrame, scope: Sequence[str], tile_rows: int) -> DataFrame:
-    """The distinct pairs of different entries that agree on all MinHashes of some band."""
+    Bands widen with the number of texts, so that a text meets about one unrelated text per band
+    at any scale. Their number then follows from `MISS_RATE`.
+    """
+    width = math.ceil(math.log(max(text_count, 2), 1 / UNRELATED_SIMILARITY))
+    return math.ceil(-math.log(MISS_RATE) / threshold**width), width
+
+
+def _search(
+    rows: DataFrame, scope: Sequence[str], threshold: float, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts, each under the first id that has it, and the similar pairs of those."""
+    texts, count = counted(
+        rows.where(F.length("text") >= 3)
+        .groupBy(*scope, "text")
+        .agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
+        .withColumn("grams", trigrams("text")),
+        "texts",
+    )
+    pairs = _candidates(materialize(_buckets(texts, scope, count, threshold), "buckets"), tile_rows)
+    for side in ("left", "right"):
+        described = texts.select(*scope, "text_id", "copies", "grams")
+        described = described.toDF(*scope, side, f"{side}_copies", f"{side}_grams")
+        pairs = lookup_join(pairs.drop(*scope), described, [side], "inner")
+    shared = F.array_size(F.array_intersect("left_grams", "right_grams"))
+    either = F.array_size("left_grams") + F.array_size("right_grams") - shared
+    alike = with_computed(pairs, {"similarity": shared / either})
+    alike = alike.where(F.col("similarity") >= threshold)
+    return texts, alike.select(*scope, "left", "left_copies", "right", "right_copies", "similarity")
+
+
+def _buckets(texts: DataFrame, scope: Sequence[str], count: int, threshold: float) -> DataFrame:
+    """The ``bucket`` of each ``text_id`` in each band."""
+    bands, width = banding(count, threshold)
+    odd_factors = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | 1
+
+    def hash_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch["grams"].values.to_numpy().view(np.uint64)
+            starts = batch["grams"].offsets.to_numpy()[:-1]
+            for factors in odd_factors:
+                bucket = sum(np.minimum.reduceat(grams * f, starts) * f for f in factors)
+                yield pa.record_batch({"text_id": batch["text_id"], "bucket": bucket.view(np.int64)})
+
+    # Hashing the scope into the grams keeps the buckets of different scopes apart.
+    grams = F.transform("grams", lambda gram: F.xxhash64(*scope, gram))
+    return (
+        texts.repartition(count // TASK_TEXTS + 1, "text_id")
+        .select("text_id", grams.alias("grams"))
+        .mapInArrow(hash_bands, "text_id bigint, bucket bigint")
+    )
 
-    def minimum(number: Column) -> Column:
-        return F.array_min(F.transform("grams", lambda gram: F.xxhash64(gram, number)))
 
-    first = F.col("band") * HASHES_PER_BAND
-    signature = F.transform(F.sequence(first, first + HASHES_PER_BAND - 1), minimum)
-    buckets = materialize(
-        entries.withColumn("grams", F.transform(trigrams("entry.text"), lambda g: F.xxhash64(g)))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
-        .select(*scope, F.xxhash64("band", signature).alias("bucket"), "entry"),
-        "buckets",
+def _candidates(buckets: DataFrame, tile_rows: int) -> DataFrame:
+    """The distinct pairs of texts, ``left`` below ``right``, that share a bucket."""
+    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    tiles = F.ceil(F.col("count") / tile_rows)
+    spread = lookup_join(buckets, shared, ["bucket"], "inner").select(
+        "bucket", "text_id", F.pmod(F.xxhash64("text_id"), tiles), _each_tile(tiles)
     )
-    bucket = [*scope, "bucket"]
-    shared = _with_tiles(buckets, bucket, "entry", tile_rows).where(F.col("members") > 1)
-    spread = shared.select(*bucket, "entry", "tile", _each_tile("tiles"))
-    left = spread.toDF(*bucket, "left", "left_tile", "right_tile")
-    right = spread.toDF(*bucket, "right", "right_tile", "left_tile")
+    left = spread.toDF("bucket", "left", "left_tile", "right_tile")
+    right = spread.toDF("bucket", "right", "right_tile", "left_tile")
     return (
-        left.join(right.hint("merge"), [*bucket, "left_tile", "right_tile"])
-        .where(F.col("left.text") < F.col("right.text"))
-        .select(*scope, "left", "right")
+        left.join(right.hint("merge"), ["bucket", "left_tile", "right_tile"])
+        .where(F.col("left") < F.col("right"))
+        .select("left", "right")
         .distinct()
     )
 
 
-def _expand_copies(pairs: DataFrame, copies: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Turn pairs of texts into pairs of ids, one tile of each text's copies at a time."""
-    for side in ("left", "right"):
-        ids = copies.select(*scope, "text", "tile", F.col("id").alias(f"{side}_id"))
-        tiled = pairs.withColumns({"text": F.col(f"{side}.text")}).withColumn(
-            "tile", _each_tile(f"{side}.tiles")
-        )
-        pairs = tiled.join(ids.hint("merge"), [*scope, "text", "tile"]).drop("text", "tile")
-    once = (F.col("left.text") != F.col("right.text")) | (F.col("left_id") < F.col("right_id"))
-    return pairs.where(once).select(
-        F.least("left_id", "right_id").alias("left_id"),
-        F.greatest("left_id", "right_id").alias("right_id"),
-        *scope,
-        "similarity",
-    )
+def _each_tile(tiles: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), tiles - 1))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.text import as_id, as_money
+from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.plans.claims import billing_code
 from healthfeeds.scratch import materialize
@@ -15,24 +16,24 @@ PERCENTILES = {"p50": 0.5, "p80": 0.8, "p95": 0.95}
 # The sketch behind a percentile errs by at most one part in this many of the service's lines.
 PERCENTILE_ACCURACY = 1000
 
+# Segments are settled once their means move by less than this part of the providers' spread.
+SEGMENT_TOLERANCE = 0.005
+
 
 def paid_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a ``billing_code``, and positive billed and allowed amounts."""
-    return lines.select(
-        "*",
-        billing_code(),
-        as_money("rev_billed_amt").alias("billed_amount"),
-        as_money("rev_allowed_amt").alias("allowed_amount"),
-    ).where(
-        F.isnotnull("billing_code") & (F.col("billed_amount") > 0) & (F.col("allowed_amount") > 0)
-    )
+    amounts = {
+        "billed_amount": as_money("rev_billed_amt"),
+        "allowed_amount": as_money("rev_allowed_amt"),
+    }
+    paid = (F.col("billed_amount") > 0) & (F.col("allowed_amount") > 0)
+    return with_computed(_coded(lines), amounts).where(paid)
 
 
 def amount_percentiles(lines: DataFrame) -> DataFrame:
     """Per service: the exact count and extremes, and approximate percentiles, of amounts."""
-    amounts = lines.select(billing_code(), as_money("rev_allowed_amt").alias("amount")).where(
-        F.isnotnull("billing_code") & (F.col("amount") >= 0)
-    )
+    amounts = with_computed(_coded(lines), {"amount": as_money("rev_allowed_amt")})
+    amounts = amounts.where(F.col("amount") >= 0)
     # The sketch works on doubles, which hold whole cents exactly.
     cents = (F.col("amount") * 100).cast("bigint")
     summary = amounts.groupBy("billing_code").agg(
@@ -52,8 +53,7 @@ def amount_percentiles(lines: DataFrame) -> DataFrame:
 def provider_price_levels(lines: DataFrame) -> DataFrame:
     """Per NPI, as geometric means: price relative to each service's norm, and markup."""
     totals = (
-        paid_lines(lines)
-        .withColumn("npi", as_id("prv_npi"))
+        with_computed(paid_lines(lines), {"npi": as_id("prv_npi")})
         .where(F.isnotnull("npi"))
         .groupBy("npi", "billing_code")
         .agg(
@@ -82,9 +82,15 @@ def provider_price_levels(lines: DataFrame) -> DataFrame:
 def price_segments(lines: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """`provider_price_levels` with a k-means ``segment``, learnt on the logs of both levels."""
     providers = materialize(provider_price_levels(lines), "providers")
-    if providers.isEmpty():
+    logs = [F.ln("price_index"), F.ln("markup")]
+    spread = providers.agg(F.hypot(*map(F.stddev_pop, logs))).first()[0]
+    if not spread:
         return providers.withColumn("segment", F.lit(0))
-    logs = array_to_vector(F.array(F.ln("price_index"), F.ln("markup")))
-    points = providers.withColumn("features", logs)
-    means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6, predictionCol="segment")
-    return means.fit(points).transform(points).drop("features")
+    points = providers.withColumn("features", array_to_vector(F.array(*logs)))
+    # The default solver fails when there are fewer distinct points than segments.
+    means = KMeans(k=segments, seed=seed, maxIter=100, tol=spread * SEGMENT_TOLERANCE, solver="row")
+    return means.setPredictionCol("segment").fit(points).transform(points).drop("features")
+
+
+def _coded(lines: DataFrame) -> DataFrame:
+    return lines.select("*", billing_code()).where(F.isnotnull("billing_code"))

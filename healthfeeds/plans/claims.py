@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.arrays import compact
@@ -17,7 +17,8 @@ from healthfeeds.functions.text import (
     non_blank,
     recode,
 )
-from healthfeeds.operators.joins import flag_matches, lookup_join
+from healthfeeds.operators.columns import with_computed
+from healthfeeds.operators.joins import flag_matches
 
 # Claim type flags and their billing classes; every other flag is dental.
 BILLING_CLASSES = {"0": "Professional", "1": "Institutional"}
@@ -91,21 +92,16 @@ def unreadable_lines(lines: DataFrame) -> DataFrame:
             "bad_amount": as_money("rev_allowed_amt").isNull(),
         }
     )
-    return lines.withColumn("reason", reason).where(F.isnotnull("reason"))
+    return with_computed(lines, {"reason": reason}).where(F.isnotnull("reason"))
 
 
 def extract_versions(lines: DataFrame) -> DataFrame:
     """Per file its ``version`` and ``outcome``. Of files with one date, the first is published."""
     files = lines.select("file_name").distinct()
-    files = files.withColumn("version", date_from_file_name("file_name"))
-    firsts = files.groupBy("version").agg(F.min("file_name").alias("first_file"))
-    outcome = first_reason(
-        {"undated": F.isnull("version"), "refused": F.col("file_name") != F.col("first_file")},
-        otherwise="published",
-    )
-    return lookup_join(files, firsts, ["version"]).select(
-        "file_name", "version", outcome.alias("outcome")
-    )
+    is_repeat = F.row_number().over(Window.partitionBy("version").orderBy("file_name")) > 1
+    outcome = first_reason({"undated": F.isnull("version"), "refused": is_repeat}, "published")
+    dated = with_computed(files, {"version": date_from_file_name("file_name")})
+    return dated.withColumn("outcome", outcome)
 
 
 def _by_code_system(cpt: Column, hcpcs: Column) -> Column:
@@ -118,18 +114,19 @@ def _service_cell(part: str) -> Column:
 
 
 def _read(lines: DataFrame, codes: DataFrame) -> DataFrame:
-    """The lines with the typed values and allow-list flags that the tests look at."""
+    """The lines with the allow-list flags and typed values that the tests look at.
+
+    They are added from cheap to costly, so that a line is parsed no further than it gets.
+    """
     for system in ("cpt", "hcpcs"):
         cell = f"svc_{system}_code"
         lines = flag_matches(lines, codes.toDF(cell), [cell], f"{system}_listed")
-    return lines.withColumns(
-        {
-            "file_date": date_from_file_name("file_name"),
-            "npi": as_id("prv_npi"),
-            "service_date": as_us_date("svc_service_frm_date"),
-            "allowed_amount": as_money("rev_allowed_amt"),
-        }
-    )
+    dates = {
+        "file_date": date_from_file_name("file_name"),
+        "service_date": as_us_date("svc_service_frm_date"),
+    }
+    numbers = {"npi": as_id("prv_npi"), "allowed_amount": as_money("rev_allowed_amt")}
+    return with_computed(with_computed(lines, dates), numbers)
 
 
 def _tests(eligibility: Eligibility) -> dict[str, Column]:

@@ -1,6 +1,7 @@
 """The eighteen clinical CSV feeds and the FHIR resources that their rows become.
 
-To add a feed, describe it as a `Feed` in the module of its subject and list it in `FEEDS`.
+To add a feed, list its cells in `healthfeeds.schemas`, describe it as a `Feed` in the module of its
+subject, and add it to `FEEDS`.
 """
 
 from healthfeeds.plans.clinical import billing, care, history, observations, people

@@ -61,8 +61,6 @@ def _split_coverage(fields: Fields) -> dict[str, Fields]:
 COVERAGE = Feed(
     name="coverage",
     resource_type="Coverage",
-    columns="""status type subscriber_id relationship issuer policy_number plan_id start_date
-        end_date plan_name plan_type services amount""",
     record=_coverage,
     split=_split_coverage,
     links_to=TO_PATIENT,
@@ -112,8 +110,6 @@ def _split_explanation_of_benefit(fields: Fields) -> dict[str, Fields]:
 EXPLANATION_OF_BENEFIT = Feed(
     name="explanation_of_benefit",
     resource_type="ExplanationOfBenefit",
-    columns="""status recorded_on claim_number type amount paid_to_provider start_date end_date
-        diagnosis_code diagnosis code name provider phone""",
     record=_explanation_of_benefit,
     split=_split_explanation_of_benefit,
     children_per_row=1,
@@ -185,7 +181,6 @@ def _split_invoice(fields: Fields) -> dict[str, Fields]:
 INVOICE = Feed(
     name="invoice",
     resource_type="Invoice",
-    columns="bill_id status bill_date amount payment_status payment_date organization_name",
     record=_invoice,
     split=_split_invoice,
     rejections=_invoice_rejections,

@@ -42,8 +42,6 @@ def _split_prior_authorization(fields: Fields) -> dict[str, Fields]:
 PRIOR_AUTHORIZATION = Feed(
     name="prior_authorization",
     resource_type="ServiceRequest",
-    columns="""status priority request_date due_date location start_date end_date diagnosis_code
-        diagnosis note units category""",
     record=_prior_authorization,
     split=_split_prior_authorization,
 )
@@ -85,8 +83,6 @@ def _split_care_plan(fields: Fields) -> dict[str, Fields]:
 CARE_PLAN = Feed(
     name="care_plan",
     resource_type="CarePlan",
-    columns="""status intent name category description recorded_by facility note activities
-        care_team_name goal_status goal problem_status problem""",
     record=_care_plan,
     split=_split_care_plan,
     children_per_row=3,
@@ -124,8 +120,6 @@ def _split_care_team(fields: Fields) -> dict[str, Fields]:
 CARE_TEAM = Feed(
     name="care_team",
     resource_type="CareTeam",
-    columns="""care_team_name category status start_date end_date note organization_name name role
-        reason phone care_plan_name activities""",
     record=_care_team,
     split=_split_care_team,
     children_per_row=1,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.elements import IdScheme, landing_id, reference, system_value
 from healthfeeds.functions.text import ColumnOrName
+from healthfeeds.schemas import CLINICAL_CELLS
 
 Fields = dict[str, ColumnOrName]
 
@@ -60,7 +61,6 @@ class Feed:
     Attributes:
         name: The value of ``feed`` on its rows, and the name of its inbox.
         resource_type: The type of its main resource.
-        columns: The names of its cells, separated by white space.
         record: Builds the fields of a record from a row whose blank cells are null.
         split: Turns the record's fields into those of the main resource, in place, and returns
             the fields of each child by type. Not needed when record and resource are the same.
@@ -73,7 +73,6 @@ class Feed:
 
     name: str
     resource_type: str
-    columns: str
     record: Callable[[Source], Fields]
     split: Callable[[Fields], dict[str, Fields]] = lambda _: {}
     children_per_row: int = 0
@@ -83,10 +82,9 @@ class Feed:
     prepare: Callable[[DataFrame, DataFrame, Source], DataFrame] | None = None
 
     @property
-    def cells(self) -> list[str]:
-        """All columns of its files, the linking one included."""
-        linking = [self.links_to.cell] if self.links_to else []
-        return [*linking, *self.columns.split()]
+    def cells(self) -> tuple[str, ...]:
+        """The columns of its files."""
+        return CLINICAL_CELLS[self.name]
 
 
 def take(fields: Fields, **old_names: str) -> Fields:

@@ -65,8 +65,6 @@ def _allergy(_: Source) -> Fields:
 ALLERGY = Feed(
     name="allergy",
     resource_type="AllergyIntolerance",
-    columns="""status type category criticality code name facility start_date end_date recorded_on
-        recorded_by note substance reaction route severity""",
     record=_allergy,
     links_to=TO_PATIENT,
 )
@@ -93,8 +91,6 @@ def _condition(_: Source) -> Fields:
 CONDITION = Feed(
     name="condition",
     resource_type="Condition",
-    columns="""status category severity code name body_site facility start_date end_date
-        recorded_on recorded_by summary note""",
     record=_condition,
     links_to=TO_PATIENT,
 )
@@ -128,8 +124,6 @@ def _split_location(fields: Fields) -> dict[str, Fields]:
 PROCEDURE = Feed(
     name="procedure",
     resource_type="Procedure",
-    columns="""status category code name start_date end_date recorded_by note reason body_site
-        outcome complications follow_up facility""",
     record=_procedure,
     split=_split_location,
     children_per_row=1,
@@ -173,8 +167,6 @@ def _split_immunization(fields: Fields) -> dict[str, Fields]:
 IMMUNIZATION = Feed(
     name="immunization",
     resource_type="Immunization",
-    columns="""status code name administered_on manufacturer lot_no body_site route dosage
-        recorded_by reason reaction dose_no expiration_date note facility""",
     record=_immunization,
     split=_split_immunization,
     children_per_row=1,
@@ -218,8 +210,6 @@ def _split_medication(fields: Fields) -> dict[str, Fields]:
 MEDICATION = Feed(
     name="medication",
     resource_type="MedicationRequest",
-    columns="""status code name frequency dosage no_of_pills time_of_day start_date end_date
-        recorded_by requested_by prescriber note""",
     record=_medication,
     split=_split_medication,
     links_to=TO_PATIENT,
@@ -257,8 +247,6 @@ def _split_encounter(fields: Fields) -> dict[str, Fields]:
 ENCOUNTER = Feed(
     name="encounter",
     resource_type="Encounter",
-    columns="""status type service_type facility description location visit_class start_date
-        end_date specialty provider""",
     record=_encounter,
     split=_split_encounter,
     children_per_row=1,

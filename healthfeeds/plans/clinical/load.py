@@ -7,6 +7,7 @@ may be stacked in one DataFrame; they are then judged in one scan and one join.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -186,23 +187,18 @@ def load_summary(judged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def _documents(accepted: DataFrame, feeds: Sequence[Feed], source: Source) -> DataFrame:
-    bodies = {
-        (feed.name, resource_type): record(resource_type=F.lit(resource_type), **fields)
-        for feed in feeds
-        for resource_type, fields in resource_fields(feed, source).items()
+    def entry(resource_type: str, fields: Fields) -> Column:
+        body = record(resource_type=F.lit(resource_type), **fields)
+        spelled = body.cast(camel_cased(accepted.select(body.alias("body")).schema[0].dataType))
+        kind = F.lit(resource_type)
+        return record(resource_type=kind, id=fields["id"], document=to_document(spelled))
+
+    by_feed = {
+        feed.name: F.array(*starmap(entry, resource_fields(feed, source).items())) for feed in feeds
     }
-    lineage = ["tenant", "feed", "row_id"]
-    built = accepted.select(*lineage, *(body.alias("_".join(key)) for key, body in bodies.items()))
-
-    entries = {feed.name: [] for feed in feeds}
-    for (feed, resource_type), column in zip(bodies, built.drop(*lineage).schema, strict=True):
-        body = F.col(column.name)
-        document = to_document(body.cast(camel_cased(column.dataType)))
-        entries[feed].append(record(resource_type=F.lit(resource_type), document=document))
-    of_row = switch("feed", {feed: F.array(*found) for feed, found in entries.items()}, F.array())
     return (
-        built.select(*lineage, F.inline(of_row))
-        .withColumn("id", F.get_json_object("document", "$.id"))
+        accepted.withColumn("made", switch("feed", by_feed, F.array()))
+        .select("tenant", "feed", "row_id", F.inline_outer("made"))
         .where(F.isnotnull("id"))
     )
 

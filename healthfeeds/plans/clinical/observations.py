@@ -62,8 +62,6 @@ def _split_diagnostic_report(fields: Fields) -> dict[str, Fields]:
 DIAGNOSTIC_REPORT = Feed(
     name="diagnostic_report",
     resource_type="DiagnosticReport",
-    columns="""status category code name facility recorded_on issued_date recorded_by issuer value
-        unit result reference_range note""",
     record=_diagnostic_report,
     split=_split_diagnostic_report,
     children_per_row=1,
@@ -93,7 +91,6 @@ def _split_vitals(fields: Fields) -> dict[str, Fields]:
 VITALS = Feed(
     name="vitals",
     resource_type="Observation",
-    columns="status code name recorded_on recorded_by value reference_range result",
     record=_vitals,
     split=_split_vitals,
     links_to=TO_PATIENT,
@@ -125,7 +122,6 @@ def _split_social_history(fields: Fields) -> dict[str, Fields]:
 SOCIAL_HISTORY = Feed(
     name="social_history",
     resource_type="Observation",
-    columns="status code name start_date recorded_on frequency note recorded_by",
     record=_social_history,
     split=_split_social_history,
     children_per_row=1,

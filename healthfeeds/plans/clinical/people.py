@@ -48,7 +48,6 @@ def _patient_rejections() -> dict[str, Column]:
 PATIENT = Feed(
     name="patient",
     resource_type="Patient",
-    columns="patient_id first_name last_name email phone dob gender address_line postal_code",
     record=_patient,
     provides=TO_PATIENT,
     rejections=_patient_rejections,
@@ -68,7 +67,6 @@ def _practitioner(source: Source) -> Fields:
 PRACTITIONER = Feed(
     name="practitioner",
     resource_type="Practitioner",
-    columns="npi active gender qualification language",
     record=_practitioner,
     provides=TO_PRACTITIONER,
     rejections=lambda: {"bad_npi": as_id("npi").isNull()},
@@ -95,8 +93,6 @@ def _practitioner_role(source: Source) -> Fields:
 PRACTITIONER_ROLE = Feed(
     name="practitioner_role",
     resource_type="PractitionerRole",
-    columns="""plan_id active phone address_line city state postal_code country specialty_code
-        specialty organization_name""",
     record=_practitioner_role,
     links_to=TO_PRACTITIONER,
 )

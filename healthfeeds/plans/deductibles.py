@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.text import ColumnOrName, as_id, as_money, first_reason, non_blank
+from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.joins import lookup_join, update_from
 from healthfeeds.operators.selection import keep_first, keep_last, nulls_last
 
 # A member's own subscriber id is the id of their family followed by this person code.
 MEMBER_PERSON_CODE = "01"
 
-# One person's rows in one file.
-PERSON = ("file_name", "member", "dependent")
+PERSON = ("member", "dependent")
+_IN_FILE = ("file_name", *PERSON)
 
 
 def subscriber_key(member: ColumnOrName, dependent: ColumnOrName) -> Column:
@@ -26,26 +27,22 @@ def remaining_deductible(maximum: Column, current: Column) -> Column:
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The rows that name no person, or one that cannot be read, with a ``reason``."""
-    return rows.withColumn("reason", _rejection()).where(F.isnotnull("reason"))
+    return _with_person(rows).where(F.isnotnull("reason")).drop("member", "dependent")
 
 
 def person_balances(rows: DataFrame) -> DataFrame:
-    """The first row of each person in each file, with its subscriber and balance.
-
-    This is a single aggregation, so it also runs on a stream.
-    """
-    readable = rows.where(_rejection().isNull()).select(
-        "file_name",
-        as_id("member_id").alias("member"),
-        as_id("dep_member_id").alias("dependent"),
+    """The first row of each person in each file, with its subscriber and balance."""
+    readable = _with_person(rows).where(F.isnull("reason"))
+    narrow = readable.select(
+        *_IN_FILE,
         "row_id",
         non_blank("date_range").alias("date_range"),
         "maximum_amount",
         "current_amount",
     )
     balance = remaining_deductible(as_money("maximum_amount"), as_money("current_amount"))
-    return keep_first(readable, PERSON, _row_order()).select(
-        *PERSON,
+    return keep_first(narrow, _IN_FILE, _row_order()).select(
+        *_IN_FILE,
         subscriber_key("member", "dependent").alias("subscriber_id"),
         "row_id",
         "date_range",
@@ -53,6 +50,11 @@ def person_balances(rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_person(persons: DataFrame) -> DataFrame:
+    """Of `person_balances` from several batches, each person's first row in their last file."""
+    return keep_last(keep_first(persons, _IN_FILE, _row_order()), PERSON, ["file_name"])
+
+
 def subscriber_balances(persons: DataFrame) -> DataFrame:
     """One balance per subscriber: the last of `person_balances` in the last file that has any."""
     winners = keep_last(
@@ -98,12 +100,12 @@ def _row_order() -> list[ColumnOrName]:
     return [*nulls_last("date_range"), "row_id"]
 
 
-def _rejection() -> Column:
-    member, dependent = non_blank("member_id"), non_blank("dep_member_id")
-    return first_reason(
-        {
-            "no_member": member.isNull() & dependent.isNull(),
-            "bad_member_id": member.isNotNull() & as_id(member).isNull(),
-            "bad_dependent_id": dependent.isNotNull() & as_id(dependent).isNull(),
-        }
-    )
+def _with_person(rows: DataFrame) -> DataFrame:
+    """Add the ``member`` and ``dependent`` ids, and the ``reason`` if they name nobody."""
+    ids = {"member": as_id("member_id"), "dependent": as_id("dep_member_id")}
+    reasons = {
+        "bad_member_id": (F.col("member_id") != "") & F.isnull("member"),
+        "bad_dependent_id": (F.col("dep_member_id") != "") & F.isnull("dependent"),
+        "no_member": F.isnull("member") & F.isnull("dependent"),
+    }
+    return with_computed(rows, ids).withColumn("reason", first_reason(reasons))

@@ -14,14 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.functions.arrays import (
-    compact,
-    has_value,
-    length,
-    or_empty,
-    sorted_field,
-    values_of,
-)
+from healthfeeds.functions.arrays import has_value, length, or_empty, sorted_field, values_of
 from healthfeeds.functions.elements import (
     IdScheme,
     element,
@@ -40,7 +33,7 @@ from healthfeeds.functions.text import (
     stripped,
     switch,
 )
-from healthfeeds.operators.joins import flag_matches, lookup_join, stack
+from healthfeeds.operators.joins import lookup_join, stack
 from healthfeeds.operators.mapping import Rule, Rules, apply_mapping, cell_names
 from healthfeeds.operators.selection import keep_first
 from healthfeeds.plans.stored import (
@@ -101,14 +94,30 @@ class Matching:
     """How roster rows meet the resources of one type."""
 
     roster_key: str
+    roster_fields: tuple[str, ...]
     stored_keys: Callable[[], Column]
     missing_reason: str
 
 
 MATCHING = {
-    "Practitioner": Matching("npi", identifier_ids, "no_npi"),
-    "Organization": Matching("organization", lambda: compact(non_blank("name")), "no_name"),
-    "Location": Matching("address_key", lambda: compact(folded("address.line")), "no_address"),
+    "Practitioner": Matching(
+        roster_key="npi",
+        roster_fields=("name_text", "name_family", "name_given", "name_prefix"),
+        stored_keys=identifier_ids,
+        missing_reason="no_npi",
+    ),
+    "Organization": Matching(
+        roster_key="organization",
+        roster_fields=(),
+        stored_keys=lambda: listed(non_blank("name")),
+        missing_reason="no_name",
+    ),
+    "Location": Matching(
+        roster_key="address_key",
+        roster_fields=("line", "city", "state", "postal_code", "phone"),
+        stored_keys=lambda: listed(folded("address.line")),
+        missing_reason="no_address",
+    ),
 }
 
 
@@ -158,18 +167,18 @@ def merge_practitioners(rows: DataFrame, stored: DataFrame, directory: Directory
         identifiers=directory.new_identifiers(npi), person_names=listed(name), active=F.lit(True)
     )
 
-    given_names = (
-        merge.matches.where((F.col("tagged_count") == 1) & F.isnotnull("name_given"))
-        .groupBy(F.col("first_tagged_id").alias("resource_id"))
-        .agg(F.min_by("name_given", "row_id").alias("new_given"))
+    # A Practitioner may hold several NPIs, so the keys that chose it are summed up first.
+    offers_name = (F.col("tagged_count") == 1) & F.isnotnull("name_given")
+    edits = merge.matches.groupBy(F.col("chosen_id").alias("resource_id")).agg(
+        F.bool_or(F.col("tagged_count") == 0).alias("needs_tag"),
+        F.min_by("name_given", F.when(offers_name, F.col("row_id"))).alias("new_given"),
     )
     entry = first_name_entry()
     fills = F.isnotnull("new_given") & entry.isNotNull() & (length(entry["given"]) == 0)
     completed = entry.withField("given", F.array("new_given"))
     filled = F.transform("person_names", lambda old, at: F.when(at == 0, completed).otherwise(old))
-    existing = merge.with_tags().join(given_names, "resource_id", "left")
-    existing = _act(existing, "backfill", fills, person_names=filled)
-    return existing.drop("new_given").unionByName(inserts)
+    edited = merge.tag(merge.existing.join(edits, "resource_id", "left"), F.col("needs_tag"))
+    return merge.result(_act(edited, "backfill", fills, person_names=filled), inserts)
 
 
 def merge_organizations(rows: DataFrame, stored: DataFrame, directory: Directory) -> DataFrame:
@@ -178,7 +187,7 @@ def merge_organizations(rows: DataFrame, stored: DataFrame, directory: Directory
     inserts = merge.inserts(
         identifiers=directory.new_identifiers(), name="organization", active=F.lit(True)
     )
-    return merge.with_tags().unionByName(inserts)
+    return merge.result(merge.tag_by_key(F.col("name")), inserts)
 
 
 def merge_locations(rows: DataFrame, stored: DataFrame, directory: Directory) -> DataFrame:
@@ -191,13 +200,9 @@ def merge_locations(rows: DataFrame, stored: DataFrame, directory: Directory) ->
         status=F.lit("active"),
         active=F.lit(True),
     )
-
-    crowded = merge.matches.where(F.col("tagged_count") > 1)
-    survivors = crowded.select("address_key", "first_tagged_id")
-    existing = merge.with_tags().withColumn("address_key", folded("address.line"))
-    surplus = directory.is_tagged() & (F.col("resource_id") != F.col("first_tagged_id"))
-    existing = _act(lookup_join(existing, survivors, ["address_key"]), "delete", surplus)
-    return existing.drop(*survivors.columns).unionByName(inserts)
+    tagged = merge.tag_by_key(folded("address.line"))
+    surplus = directory.is_tagged() & (F.col("resource_id") != F.col("chosen_id"))
+    return merge.result(_act(tagged, "delete", surplus), inserts)
 
 
 def unchanged(stored: DataFrame, resource_type: str, directory: Directory) -> DataFrame:
@@ -295,44 +300,52 @@ class _Merge:
     """What the merges share: each roster key's first row, next to the resources that hold the key.
 
     Both sides are reduced to one row per key before they meet, so a hot key multiplies nothing.
+    A key's ``chosen_id`` is its first tagged holder, or else its first holder.
     """
 
     def __init__(self, rows: DataFrame, stored: DataFrame, kind: str, directory: Directory):
-        self._kind = kind
-        self._directory = directory
-        self._existing = unchanged(stored, kind, directory)
+        matching = MATCHING[kind]
+        self._kind, self._key, self._directory = kind, matching.roster_key, directory
+        self.existing = unchanged(stored, kind, directory)
 
-        key = MATCHING[kind].roster_key
         tagged_id = F.when(directory.is_tagged(), F.col("resource_id"))
         holders = (
-            self._existing.withColumn(key, F.explode(MATCHING[kind].stored_keys()))
-            .groupBy(key)
+            self.existing.withColumn(self._key, F.explode(matching.stored_keys()))
+            .groupBy(self._key)
             .agg(
-                F.min("resource_id").alias("first_id"),
-                F.min(tagged_id).alias("first_tagged_id"),
+                F.coalesce(F.min(tagged_id), F.min("resource_id")).alias("chosen_id"),
                 F.count(tagged_id).alias("tagged_count"),
             )
         )
-        incoming = keep_first(rows.where(F.isnotnull(key)), [key], ["row_id"])
-        self.matches = incoming.join(holders, key, "left")
+        keyed = rows.select(self._key, "row_id", *matching.roster_fields).dropna(subset=self._key)
+        self.matches = keep_first(keyed, [self._key], ["row_id"]).join(holders, self._key, "left")
 
     def inserts(self, **fields: ColumnOrName) -> DataFrame:
         """A new resource for each key that no stored one holds."""
+        # Asking for both columns, as the edits do, lets Spark run their aggregation only once.
         return as_stored(
-            self.matches.where(F.isnull("first_id")),
+            self.matches.where(F.isnull("chosen_id") & F.isnull("tagged_count")),
             resource_id="row_id",
             tenant=F.lit(self._directory.tenant),
             resource_type=F.lit(self._kind),
             **fields,
         ).withColumns({"origin": F.lit(ROSTER), "action": F.lit("insert")})
 
-    def with_tags(self) -> DataFrame:
-        """The stored resources, after tagging the first holder of each key without a tagged one."""
-        untagged = self.matches.where(F.col("tagged_count") == 0)
-        chosen = untagged.select(F.col("first_id").alias("resource_id"))
-        flagged = flag_matches(self._existing, chosen, ["resource_id"], "chosen")
+    def tag(self, resources: DataFrame, where: Column) -> DataFrame:
+        """Append the roster's tag to the resources for which ``where`` holds."""
         with_tag = F.concat(or_empty("identifiers"), F.array(self._directory.tag_identifier()))
-        return _act(flagged, "tag", F.col("chosen"), identifiers=with_tag).drop("chosen")
+        return _act(resources, "tag", where, identifiers=with_tag)
+
+    def tag_by_key(self, key: Column) -> DataFrame:
+        """Resources that have one key each, with its ``chosen_id``, and that one tagged."""
+        choices = self.matches.select(self._key, "chosen_id", "tagged_count")
+        matched = lookup_join(self.existing.withColumn(self._key, key), choices, [self._key])
+        is_chosen = F.col("resource_id") == F.col("chosen_id")
+        return self.tag(matched, is_chosen & (F.col("tagged_count") == 0))
+
+    def result(self, edited: DataFrame, inserts: DataFrame) -> DataFrame:
+        """The stored resources without their working columns, and the new ones."""
+        return edited.select(*self.existing.columns).unionByName(inserts)
 
 
 def _act(resources: DataFrame, action: str, where: Column, **changes: Column) -> DataFrame:

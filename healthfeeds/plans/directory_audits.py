@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.elements import given, record
 from healthfeeds.functions.text import as_id, switch
+from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.joins import flag_matches, lookup_join
 from healthfeeds.operators.selection import recent_files, rows_of_files
 from healthfeeds.plans.directory import MATCHING, Directory
@@ -94,9 +95,7 @@ def gaps(references: DataFrame, practitioners: DataFrame, lines: DataFrame) -> D
     listed = known.select("npi", F.explode("identifiers.value").alias("network")).distinct()
     # Counting by the cell as written first leaves only its distinct spellings to be parsed.
     claims = (
-        lines.groupBy("prv_npi")
-        .count()
-        .withColumn("npi", as_id("prv_npi"))
+        with_computed(lines.groupBy("prv_npi").count(), {"npi": as_id("prv_npi")})
         .groupBy("npi")
         .agg(F.sum("count").alias("claim_count"))
     )

@@ -7,7 +7,7 @@ be as large as the whole table, so nothing here sorts a file in one task.
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.documents import to_document
@@ -28,6 +28,9 @@ CLOSING_TAG = "SE"
 MEMBER_SEGMENT = "NM1*IL"
 NETWORK_SEGMENT = "REF*ZZ"
 
+# Transactions are first put together within blocks of 2**14 line ids.
+BLOCK_BITS = 14
+
 
 def segments(lines: DataFrame) -> DataFrame:
     """Every line split into elements, with its position and the transaction that it is in."""
@@ -46,7 +49,8 @@ def segments(lines: DataFrame) -> DataFrame:
         },
     )
     closes_next = F.col("next_closing") == F.least("next_opening", "next_closing")
-    in_transaction = _start_line().isNotNull() & (closes | closes_next.eqNullSafe(True))
+    still_open = F.col("last_opening") == F.greatest("last_opening", "last_closing")
+    in_transaction = ((opens | still_open) & (closes | closes_next)).eqNullSafe(True)
     return placed.select(
         "line_id",
         "file_name",
@@ -58,38 +62,33 @@ def segments(lines: DataFrame) -> DataFrame:
     )
 
 
-def transactions(lines: DataFrame) -> DataFrame:
+def transactions(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """One row per ``ST``, spanning to its ``SE``, or else to the next ``ST`` or the file's end.
 
     ``end_line_id`` is null for an unclosed transaction. Of several member or network segments
     the last counts; ``member_line_id`` and ``network_line_id`` say which lines those are.
+
+    Lines are joined block by block. Only what precedes a block's first ``ST``, and its last
+    transaction, can continue in another block, so just these two rows per block meet per file.
     """
-    closes = _has_tag(CLOSING_TAG)
-    placed = with_running(
-        _with_segment(lines),
-        ["file_name"],
-        "line_id",
-        {
-            "last_opening": max_before(_line_if(_has_tag(OPENING_TAG))),
-            "last_closing": max_before(_line_if(closes)),
-        },
-    )
     kind, last_element = (F.substring_index("segment", "*", count) for count in (2, -1))
-    member_line, network_line = _line_if(kind == MEMBER_SEGMENT), _line_if(kind == NETWORK_SEGMENT)
-    return (
-        placed.withColumn("start_line_id", _start_line())
-        .where(F.isnotnull("start_line_id"))
-        .groupBy("start_line_id", "file_name")
-        .agg(
-            F.max(_line_if(closes)).alias("end_line_id"),
-            F.count("*").alias("segment_count"),
-            F.count(member_line).alias("member_count"),
-            F.max_by(last_element, member_line).alias("subscriber_id"),
-            F.max_by(last_element, network_line).alias("network_code"),
-            F.max(member_line).alias("member_line_id"),
-            F.max(network_line).alias("network_line_id"),
-        )
+    is_member, is_network = kind == MEMBER_SEGMENT, kind == NETWORK_SEGMENT
+    pieces = _with_segment(lines).withColumns(
+        {
+            "start_line_id": _line_if(_has_tag(OPENING_TAG)),
+            "end_line_id": _line_if(_has_tag(CLOSING_TAG)),
+            "segment_count": F.lit(1),
+            "member_count": is_member.cast("int"),
+            "subscriber_id": F.when(is_member, last_element),
+            "network_code": F.when(is_network, last_element),
+            "member_line_id": _line_if(is_member),
+            "network_line_id": _line_if(is_network),
+        }
     )
+    in_blocks = _join_pieces(pieces, F.shiftright("line_id", block_bits))
+    last_start = F.max("start_line_id").over(Window.partitionBy("file_name", "block"))
+    joined = _join_pieces(in_blocks, _line_if(F.col("start_line_id") < last_start))
+    return joined.where(F.isnotnull("start_line_id")).drop("block", "line_id")
 
 
 def member_lines(lines: DataFrame) -> DataFrame:
@@ -181,7 +180,27 @@ def _line_if(condition: Column) -> Column:
     return F.when(condition, F.col("line_id"))
 
 
-def _start_line() -> Column:
-    """The ``ST`` line of the span that a line is in; null between transactions."""
-    still_open = F.col("last_opening") == F.greatest("last_opening", "last_closing")
-    return _line_if(_has_tag(OPENING_TAG)).when(still_open, F.col("last_opening"))
+def _join_pieces(pieces: DataFrame, block: Column) -> DataFrame:
+    """Within each block, join consecutive pieces of one transaction and drop those between two."""
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_id")
+    so_far, before = (in_block.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    latest = {
+        "start_line_id": F.max("start_line_id").over(so_far),
+        "closed_at": F.max("end_line_id").over(before),
+    }
+    return (
+        pieces.withColumn("block", block)
+        .withColumns(latest)
+        .where(F.isnull("closed_at") | (F.col("closed_at") < F.col("start_line_id")))
+        .groupBy("file_name", "block", "start_line_id")
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.max("end_line_id").alias("end_line_id"),
+            F.sum("segment_count").alias("segment_count"),
+            F.sum("member_count").alias("member_count"),
+            F.max_by("subscriber_id", "member_line_id").alias("subscriber_id"),
+            F.max_by("network_code", "network_line_id").alias("network_code"),
+            F.max("member_line_id").alias("member_line_id"),
+            F.max("network_line_id").alias("network_line_id"),
+        )
+    )

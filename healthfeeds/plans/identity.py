@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.dates import as_iso_date
 from healthfeeds.functions.text import ColumnOrName, folded, non_blank, trimmed
+from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.components import connected_components
 from healthfeeds.operators.joins import lookup_join
-from healthfeeds.operators.similarity import similar_pairs
+from healthfeeds.operators.similarity import similar_links, similar_pairs
 from healthfeeds.plans.directory import clean_organization_name
 from healthfeeds.scratch import materialize
 
+# Two names nearly agree when they share this part of their trigrams.
+NAME_SIMILARITY = 0.8
+
 
 def patient_clusters(patients: DataFrame) -> DataFrame:
     """Group the Patients of a tenant that chains of a shared birth date and contact connect.
@@ -19,24 +23,14 @@ def patient_clusters(patients: DataFrame) -> DataFrame:
     same patients as all pairs would, with one edge per contact. Dummy contacts tie nobody.
     """
     shared = ["tenant", "born", "contact"]
-    contacts = (
-        patients.select(
-            "tenant",
-            F.col("resource_id").alias("source"),
-            as_iso_date("birth_date").alias("born"),
-            F.explode("telecoms.value").alias("contact"),
-        )
-        .withColumn("contact", folded("contact"))
-        .where(F.isnotnull("born") & ~F.col("contact").rlike(r"^(?:nan|0++)\z"))
+    telecoms = patients.select(
+        "tenant", F.col("resource_id").alias("source"), "birth_date", F.inline("telecoms")
     )
+    contacts = with_computed(
+        telecoms, {"born": as_iso_date("birth_date"), "contact": folded("value")}
+    ).where(F.isnotnull("born") & ~F.col("contact").rlike(r"^(?:nan|0++)\z"))
     holders = contacts.groupBy(*shared).agg(F.min("source").alias("target"))
-    edges = lookup_join(contacts, holders, shared, "inner")
-
-    labelled = _with_component(patients.select("resource_id", "tenant"), "resource_id", edges)
-    clusters = labelled.groupBy("component").agg(
-        F.min("resource_id").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return lookup_join(labelled, clusters, ["component"], "inner").drop("component")
+    return _clustered(patients, lookup_join(contacts, holders, shared, "inner"))
 
 
 def provider_clusters(references: DataFrame) -> DataFrame:
@@ -66,12 +60,32 @@ def normalized_name(name: ColumnOrName) -> Column:
     return trimmed(F.regexp_replace(clean_organization_name(F.lower(name)), " +", " "))
 
 
-def near_duplicate_organizations(organizations: DataFrame, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_organizations(
+    organizations: DataFrame, threshold: float = NAME_SIMILARITY
+) -> DataFrame:
     """The pairs of Organizations of one tenant whose normalized names nearly agree."""
-    names = organizations.select(
-        "tenant", F.col("resource_id").alias("id"), normalized_name("name").alias("text")
+    return similar_pairs(_names(organizations), ["tenant"], threshold)
+
+
+def organization_clusters(
+    organizations: DataFrame, threshold: float = NAME_SIMILARITY
+) -> DataFrame:
+    """Group the Organizations of a tenant that chains of nearly equal names connect."""
+    return _clustered(organizations, similar_links(_names(organizations), ["tenant"], threshold))
+
+
+def _names(organizations: DataFrame) -> DataFrame:
+    named = with_computed(organizations, {"text": normalized_name("name")})
+    return named.select("tenant", F.col("resource_id").alias("id"), "text")
+
+
+def _clustered(resources: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each resource with the smallest id and the size of the cluster that the edges put it in."""
+    labelled = _with_component(resources.select("resource_id", "tenant"), "resource_id", edges)
+    clusters = labelled.groupBy("component").agg(
+        F.min("resource_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return similar_pairs(names, ["tenant"], threshold)
+    return lookup_join(labelled, clusters, ["component"], "inner").drop("component")
 
 
 def _with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

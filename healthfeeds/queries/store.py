@@ -42,5 +42,10 @@ def near_duplicate_organizations(spark: SparkSession, data_dir: str) -> DataFram
     return identity.near_duplicate_organizations(_resources(spark, data_dir, "Organization"))
 
 
+def organization_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations grouped by nearly equal names: one row each, however many copies there are."""
+    return identity.organization_clusters(_resources(spark, data_dir, "Organization"))
+
+
 def _resources(spark: SparkSession, data_dir: str, resource_type: str) -> DataFrame:
     return of_type(read_table(spark, data_dir, "stored_resources"), resource_type)

@@ -12,41 +12,115 @@ def text_columns(names: Iterable[str]) -> str:
     return ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
 
 
-CLAIM_CELLS = tuple(
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(text.split())
+
+
+CLAIM_CELLS = _names(
     """
     clm_id clm_line_no mem_id prv_in_network_flag prv_npi prv_tin svc_cpt_code svc_cpt_desc
     svc_cpt_long_desc svc_hcpcs_code svc_hcpcs_desc svc_hcpcs_long_desc svc_service_frm_date
     svc_pos_code svc_pos_desc svc_modifier_code svc_modifier_2_code svc_modifier_3_code
     rev_claim_type_flag rev_allowed_amt rev_billed_amt
-    """.split()
+    """
 )
 
-ACCUMULATOR_CELLS = tuple(
+ACCUMULATOR_CELLS = _names(
     """
     version_number group_number ssn member_id alt_member_id dep_ssn dep_member_id
     dep_alt_member_id name accum_desc coverage_type specific_type current_amount maximum_amount
     in_network individual_accum count_met count_required count_type date_range claim_system_code
     bnft_plan benefit_code plan_year action_flag
-    """.split()
+    """
 )
 
-ROSTER_CELLS = tuple(
+ROSTER_CELLS = _names(
     """
     prov_name prov_last_name prov_first_name prov_mid_init prov_title serv_name serv_addr_line_1
     serv_city serv_state serv_zip_cd appt_phone_area_cd appt_phone_no desco board_cert_fl
     new_patnt_in prov_npi
-    """.split()
+    """
 )
 
-BROKER_CELLS = tuple(
+BROKER_CELLS = _names(
     """
     transaction_id policy_number medicare_id status first_name last_name email mobile_phone
     home_phone pid birth_date gender county zip csr_tier alliance_id premium end_date
     effective_date plan_type plan_type_name plan_name carrier_name cms_contract_id carrier_id
     cms_plan_id plan_id cms_segment_id
-    """.split()
+    """
 )
 
+# The cells of each clinical feed.
+CLINICAL_CELLS = {
+    "practitioner": _names("npi active gender qualification language"),
+    "patient": _names(
+        "patient_id first_name last_name email phone dob gender address_line postal_code"
+    ),
+    "practitioner_role": _names(
+        """npi plan_id active phone address_line city state postal_code country specialty_code
+        specialty organization_name"""
+    ),
+    "allergy": _names(
+        """patient_id status type category criticality code name facility start_date end_date
+        recorded_on recorded_by note substance reaction route severity"""
+    ),
+    "condition": _names(
+        """patient_id status category severity code name body_site facility start_date end_date
+        recorded_on recorded_by summary note"""
+    ),
+    "procedure": _names(
+        """patient_id status category code name start_date end_date recorded_by note reason
+        body_site outcome complications follow_up facility"""
+    ),
+    "immunization": _names(
+        """patient_id status code name administered_on manufacturer lot_no body_site route dosage
+        recorded_by reason reaction dose_no expiration_date note facility"""
+    ),
+    "medication": _names(
+        """patient_id status code name frequency dosage no_of_pills time_of_day start_date end_date
+        recorded_by requested_by prescriber note"""
+    ),
+    "encounter": _names(
+        """patient_id status type service_type facility description location visit_class start_date
+        end_date specialty provider"""
+    ),
+    "diagnostic_report": _names(
+        """patient_id status category code name facility recorded_on issued_date recorded_by issuer
+        value unit result reference_range note"""
+    ),
+    "vitals": _names(
+        "patient_id status code name recorded_on recorded_by value reference_range result"
+    ),
+    "social_history": _names(
+        "patient_id status code name start_date recorded_on frequency note recorded_by"
+    ),
+    "coverage": _names(
+        """patient_id status type subscriber_id relationship issuer policy_number plan_id start_date
+        end_date plan_name plan_type services amount"""
+    ),
+    "explanation_of_benefit": _names(
+        """patient_id status recorded_on claim_number type amount paid_to_provider start_date
+        end_date diagnosis_code diagnosis code name provider phone"""
+    ),
+    "invoice": _names(
+        "bill_id status bill_date amount payment_status payment_date organization_name"
+    ),
+    "prior_authorization": _names(
+        """status priority request_date due_date location start_date end_date diagnosis_code
+        diagnosis note units category"""
+    ),
+    "care_plan": _names(
+        """status intent name category description recorded_by facility note activities
+        care_team_name goal_status goal problem_status problem"""
+    ),
+    "care_team": _names(
+        """care_team_name category status start_date end_date note organization_name name role
+        reason phone care_plan_name activities"""
+    ),
+}
+_STACKED_CLINICAL_CELLS = dict.fromkeys(name for cells in CLINICAL_CELLS.values() for name in cells)
+
 # Columns of a landed inbox row that say where it came from. All others are cells of its file.
 LINEAGE_COLUMNS = ("row_id", "feed", "file_name", "modified_at")
 
@@ -99,7 +173,6 @@ CONTROL_SHEETS = """
     row_id bigint, sheet string, code string, column_name string, src string, tgt string,
     fixed_values string, expect_not_null string, expect_null string, expect_unique string"""
 
-# `clinical_rows` is absent on purpose: its columns are those of whichever feeds were stacked.
 TABLES = {
     "claim_lines": f"file_name string, {text_columns(CLAIM_CELLS)}",
     "rate_items": f"item_id bigint, network string, file_name string, {RATE_ITEM}",
@@ -109,6 +182,8 @@ TABLES = {
     "roster_rows": f"row_id bigint, file_name string, {text_columns(ROSTER_CELLS)}",
     "broker_rows": f"""row_id bigint, feed string, file_name string, modified_at timestamp,
         {text_columns(BROKER_CELLS)}""",
+    "clinical_rows": f"""row_id bigint, tenant string, feed string, file_name string,
+        modified_at timestamp, {text_columns(_STACKED_CLINICAL_CELLS)}""",
     "stored_resources": STORED_RESOURCES,
     "enrollments": ENROLLMENTS,
     "load_control": LOAD_CONTROL,

@@ -5,12 +5,13 @@ Whatever is kept here outlives any executor, so cutting a plan never costs fault
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,7 +56,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back.
 
     This cuts their lineage, fixes values that depend on partitioning, and tells the planner
@@ -63,10 +64,17 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
 
+def counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows as counted on the way."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
+    return stored, written.get["rows"]
+
+
 def precompute(rows: DataFrame, max_held_rows: int = 10_000) -> DataFrame:
     """`materialize` for a narrow summary, which is held in memory if it has few enough rows."""
     few = rows.limit(max_held_rows + 1).toArrow()

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, StructType
 
 from healthfeeds import filesystem
@@ -49,7 +49,7 @@ def write_once(
 def stored_once(rows: DataFrame, path: str) -> DataFrame:
     """`write_once` as Parquet, and return the rows as they are stored."""
     write_once(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal_path(path))
+    return read_files(rows.sparkSession, path, schema=rows.schema)
 
 
 def copy_once(spark: SparkSession, names: Mapping[str, str], path: str) -> None:
@@ -69,9 +69,18 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
         filesystem.reveal(spark, staging, path)
 
 
-def reader(
-    spark: SparkSession, file_format: str = "parquet", schema: StructType | str | None = None
-) -> DataFrameReader:
-    """A reader of what `write_files` wrote."""
-    configured = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    return configured.schema(schema) if schema else configured
+def read_files(
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str] = ("",),
+    file_format: str = "parquet",
+    schema: StructType | None = None,
+) -> DataFrame:
+    """What `write_files` wrote to folders below ``root``. ``name=value`` folders become columns."""
+    root = filesystem.qualified(spark, root)
+    paths = [filesystem.literal_path(filesystem.join(root, folder)) for folder in folders]
+    options = FORMAT_OPTIONS[file_format] | {"basePath": root}
+    if schema is None and file_format == "csv":
+        # Looking for the header in multi-line mode, Spark would take the paths as patterns.
+        schema = spark.read.load(paths, file_format, **options | {"multiLine": "false"}).schema
+    return spark.read.load(paths, file_format, schema, **options)

@@ -20,7 +20,7 @@ from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError
 from healthfeeds.operators.selection import keep_last
 from healthfeeds.scratch import local_table
-from healthfeeds.sinks.files import reader, write_once
+from healthfeeds.sinks.files import read_files, write_once
 
 _FULL = "full"
 _DELTA = "delta"
@@ -111,11 +111,10 @@ class Table:
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = None
         if self.schema:
-            schema = StructType(list(self._struct())).add(_DELETED, "boolean")
-        root = filesystem.qualified(self.spark, self.root)
-        paths = [filesystem.literal_path(filesystem.join(root, c.folder)) for c in commits]
-        rows = reader(self.spark, self.file_format, schema).option("basePath", root).load(paths)
-        return rows.select(*schema.names, "commit") if schema else rows
+            schema = StructType(list(self._struct())).add(_DELETED, "boolean").add("commit", "string")
+        folders = [commit.folder for commit in commits]
+        rows = read_files(self.spark, self.root, folders, self.file_format, schema)
+        return rows.select(*schema.names) if schema else rows
 
     def _commits(self) -> list[_Commit]:
         commits = []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError, VersionExistsError
-from healthfeeds.sinks.files import write_files, write_once
+from healthfeeds.sinks.files import read_files, write_files, write_once
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,8 @@ class Publication:
     def _read(self, versions: Sequence[str]) -> DataFrame:
         if not versions:
             raise EmptyInputError(f"{self.root} has no such version or alias")
-        paths = [filesystem.literal_path(self._folder(version)) for version in versions]
-        return self.spark.read.option("basePath", str(self.root)).parquet(*paths)
+        folders = [self._folder(version).rpartition("/")[2] for version in versions]
+        return read_files(self.spark, self.root, folders)
 
     def _folder(self, version: str) -> str:
         return filesystem.partition(self.root, version=version)

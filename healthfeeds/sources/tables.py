@@ -8,8 +8,8 @@ from healthfeeds.schemas import TABLES
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table."""
-    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
-    return reader.parquet(filesystem.literal_path(filesystem.join(data_dir, f"{name}.parquet")))
+    path = filesystem.literal_path(filesystem.join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -21,4 +21,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table as a stream of the files that are added to it."""
     # A pattern lets the table be a single file; a plain path would have to be a folder.
     pattern = filesystem.join(filesystem.literal_path(str(data_dir)), f"{{{name}.parquet}}")
-    return spark.readStream.schema(read_table(spark, data_dir, name).schema).parquet(pattern)
+    return spark.readStream.schema(TABLES[name]).parquet(pattern)

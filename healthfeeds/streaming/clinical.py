@@ -75,6 +75,9 @@ def maintain_hourly_counts(rows: DataFrame, folder: str, *, every: str | None =
     hours = Table(spark, filesystem.join(folder, "hours"), HOUR, _HOURS)
 
     def upsert(changed: DataFrame, load: str) -> None:
+        if load in files.loads():
+            # Spark saves its state while the batch is read, so a replayed one must be read too.
+            changed.write.save(format="noop", mode="overwrite")
         touched = files.upsert(changed, load).select(*HOUR).distinct()
         of_hours = lookup_join(files.read(), touched, HOUR, "left_semi").groupBy(*HOUR)
         totals = of_hours.agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))

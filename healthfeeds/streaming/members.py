@@ -16,6 +16,7 @@ _MEMBERS = """
     start_line_id bigint, end_line_id bigint, file_name string, subscriber_id string,
     network string"""
 _BALANCES = "subscriber_id string, file_name string, row_id bigint, deductible_value decimal(18,2)"
+_PERSONS = f"member string, dependent string, date_range string, {_BALANCES}"
 
 
 def maintain_members(
@@ -47,18 +48,20 @@ def maintain_members(
 def maintain_balances(rows: DataFrame, folder: str, *, every: str | None = None) -> DataFrame:
     """Keep each subscriber's remaining deductible current, and return the table.
 
-    Spark's state holds each person's first row of each file. A late row can displace that one
-    and so hand the subscriber to another person's row, which is why the persons are stored too
-    and the subscribers that a batch touches are decided afresh.
+    A late row can displace a person's first row, and so hand the subscriber to another person's
+    row. Each person's deciding row is therefore stored too, and the subscribers that a batch
+    touches are decided afresh. Neither table grows with the number of files.
     """
-    spark, firsts = rows.sparkSession, deductibles.person_balances(rows)
-    persons = Table(spark, filesystem.join(folder, "persons"), deductibles.PERSON, firsts.schema)
+    spark = rows.sparkSession
+    persons = Table(spark, filesystem.join(folder, "persons"), deductibles.PERSON, _PERSONS)
     balances = Table(spark, filesystem.join(folder, "balances"), ["subscriber_id"], _BALANCES)
 
-    def upsert(changed: DataFrame, load: str) -> None:
-        touched = persons.upsert(changed, load).select("subscriber_id").distinct()
-        rivals = lookup_join(persons.read(), touched, ["subscriber_id"], "left_semi")
-        balances.upsert(deductibles.subscriber_balances(rivals), load)
+    def upsert(batch: DataFrame, load: str) -> None:
+        arrived = deductibles.person_balances(batch)
+        touched = arrived.select("subscriber_id").distinct()
+        rivals = lookup_join(persons.read(before=load), touched, ["subscriber_id"], "left_semi")
+        deciding = persons.upsert(deductibles.latest_per_person(arrived.unionByName(rivals)), load)
+        balances.upsert(deductibles.subscriber_balances(deciding), load)
 
-    run_stream(firsts, folder, upsert, every)
+    run_stream(rows, folder, upsert, every)
     return balances.read()

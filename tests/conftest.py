@@ -4,11 +4,16 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from healthfeeds.jobs.workspace import Workspace
+from healthfeeds.jobs.exchange import import_tables
+from healthfeeds.jobs.workspace import Run, Workspace
+from healthfeeds.queries.defaults import RUN_DATE
+from healthfeeds.schemas import TABLES
 from healthfeeds.session import build_session
+from healthfeeds.sources.tables import read_table
 from tests.odd_tables import write_odd_copy
 
 pytest.register_assert_rewrite("tests.support")
@@ -52,6 +57,33 @@ def odd_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_copy(sample_dir, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        schema = pq.read_schema(f"{small_dir}/{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def sheets(spark: SparkSession, small_dir: str) -> DataFrame:
+    return read_table(spark, small_dir, "control_sheets")
+
+
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "workspace"))
+    """An empty workspace, in a folder whose name needs escaping."""
+    return Workspace(spark, str(tmp_path / "work space [1]"))
+
+
+@pytest.fixture
+def stocked(workspace: Workspace, small_dir: str) -> Workspace:
+    """A workspace that holds the smallest sample's resources, enrollments and load control."""
+    import_tables(workspace, small_dir, Run("import", RUN_DATE))
+    return workspace

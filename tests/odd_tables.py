@@ -9,8 +9,6 @@ import pyarrow.parquet as pq
 
 from healthfeeds.schemas import TABLES
 
-TABLE_NAMES = sorted({*TABLES, "clinical_rows"})
-
 # Besides its first column, these are the columns that a landed table always fills.
 FILLED = set(
     "file_name network feed modified_at tenant resource_type last_updated kind sheet".split()
@@ -35,7 +33,7 @@ ODD_SEGMENTS = (
 def write_odd_copy(source: str, target: Path, seed: int = 1, share: float = 0.07) -> str:
     """Copy the tables, shuffled, with about ``share`` of their values changed."""
     rng = random.Random(seed)
-    for name in TABLE_NAMES:
+    for name in TABLES:
         table = pq.read_table(f"{source}/{name}.parquet")
         columns = table.to_pydict()
         for field in list(table.schema)[1:]:

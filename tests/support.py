@@ -1,10 +1,13 @@
 """Building small inputs, and comparing results regardless of row order."""
 
+import io
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout, suppress
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from healthfeeds import filesystem
+from healthfeeds.jobs.workspace import Run
+from healthfeeds.queries.defaults import RUN_DATE
 from healthfeeds.schemas import TABLES
+from healthfeeds.sinks.files import read_files
+
+RUN, LATER_RUN = Run("first", RUN_DATE), Run("later", RUN_DATE)
+MAX_RESTARTS = 20
 
 
 def records(rows: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
@@ -43,7 +53,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
@@ -54,6 +64,20 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan forces no broadcast, pairs no rows without a key, and sorts nothing in one task."""
+    plan = plan_text(rows)
+    assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", plan), plan
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
 def landed(data_dir: str, name: str) -> list[dict]:
     """The rows of a landed table."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -81,6 +105,30 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def with_stops[T](job: Callable[[], T], every: int = 1) -> T:
+    """Run a job to its end, stopping it at its first commit and then after ``every`` more."""
+    reveal, allowed = filesystem.reveal, 0
+
+    def reveal_or_stop(*arguments) -> None:
+        nonlocal allowed
+        if not allowed:
+            allowed = every
+            raise InterruptedError
+        allowed -= 1
+        reveal(*arguments)
+
+    with patch.object(filesystem, "reveal", reveal_or_stop):
+        for _ in range(MAX_RESTARTS):
+            with suppress(InterruptedError):
+                return job()
+    raise AssertionError("the job makes no progress between stops")
+
+
+def read_output(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """What a job wrote to a folder."""
+    return read_files(spark, path, file_format=file_format)
+
+
 def _hashable(value: object) -> object:
     if isinstance(value, dict):
         return tuple(sorted((name, _hashable(field)) for name, field in value.items()))
