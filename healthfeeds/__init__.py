@@ -1,4 +1,4 @@
-"""Spark jobs that turn health-plan and clinical partner feeds into price, member and FHIR tables."""
+"""Spark jobs that turn health-plan and clinical feeds into price, member and FHIR tables."""
 
 import sys
 

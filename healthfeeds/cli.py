@@ -6,13 +6,23 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds import scratch
 from healthfeeds.errors import FeedError
-from healthfeeds.jobs import broker, claims, clinical, directory, exchange, members, onboarding, rates
+from healthfeeds.jobs import (
+    broker,
+    claims,
+    clinical,
+    directory,
+    exchange,
+    members,
+    onboarding,
+    rates,
+)
 from healthfeeds.jobs.inbox import collect_inbox
 from healthfeeds.jobs.workspace import Run, Workspace
 from healthfeeds.plans.directory import STEPS, Directory
@@ -52,12 +62,15 @@ ARGUMENTS = {
     "partner": {"help": "the name under which the inbox is recorded"},
     "tag": {"help": "the identifier value that marks what this roster lists"},
     "--run-id": {"help": "repeat it to restart a run; by default the run date"},
-    "--run-date": {"type": date.fromisoformat, "help": "by default today, in UTC"},
+    "--run-date": {"type": date.fromisoformat, "help": "a job takes today, in UTC, without it"},
     "--sheets": {"help": "a folder of mapping sheets, for files with other columns than ours"},
     "--output": {"help": "write the result to this new folder instead of showing it"},
+    "--state": {"help": "where a query keeps what it writes; a stream resumes from there"},
     "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
     "--aliases": {"nargs": "+", "default": claims.DEFAULT_ALIASES},
-    "--modifiers": {"choices": [policy.value for policy in ModifierPolicy], "default": "fill-missing"},
+    "--modifiers": {
+        "choices": [policy.value for policy in ModifierPolicy], "default": "fill-missing"
+    },
     "--search": {"type": _from_file(HttpSearchIndex), "help": "a JSON file with url and headers"},
     "--remote": {"type": _from_file(HttpResourceStore), "help": "a JSON file with url and headers"},
     "--tenants": {"nargs": "+", "help": "by default all"},
@@ -108,11 +121,17 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("name", "source", "--output", "--format")
-def query(call: Call) -> DataFrame | None:
+@command("name", "source", "--output", "--format", "--run-date", "--state")
+def query(call: Call) -> None:
     """Run a query over a folder of landed tables."""
-    result = QUERIES[call.args.name](call.spark, call.args.source)
-    return write_files(result, call.args.output, call.args.format) if call.args.output else result
+    function, args = QUERIES[call.args.name], call.args
+    given = {"run_date": args.run_date, "folder": args.state}
+    options = {name: given[name] for name in signature(function).parameters if given.get(name)}
+    result = function(call.spark, args.source, **options)
+    if args.output:
+        write_files(result, args.output, args.format)
+    else:
+        result.show()
 
 
 @command("workspace", "source", "sheets", "--aliases", "--search")
@@ -162,7 +181,9 @@ def collect(call: Call) -> DataFrame:
 def load_broker(call: Call) -> DataFrame:
     """Load the broker's new plan and coverage files."""
     options = {"feeds": call.args.feeds or broker.FEEDS, "validate": call.args.validate}
-    return broker.load_broker_files(call.workspace, call.args.source, call.sheets, call.run, **options)
+    return broker.load_broker_files(
+        call.workspace, call.args.source, call.sheets, call.run, **options
+    )
 
 
 @command("workspace", "--bundles", *RUN)
@@ -180,7 +201,9 @@ def broker_day(call: Call) -> DataFrame:
 @command("workspace", "source", "sheets", "--every")
 def watch_coverages(call: Call) -> None:
     """Load the broker's coverage files as a stream."""
-    watch_coverage_inbox(call.workspace, call.args.source, call.sheets, _today, every=call.args.every)
+    watch_coverage_inbox(
+        call.workspace, call.args.source, call.sheets, _today, every=call.args.every
+    )
 
 
 @command("workspace", "source", "tag", "--steps", "--sheets", "--remote", *RUN)
@@ -251,15 +274,13 @@ def deliver_resources(call: Call) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return the exit status. Only queries show rows; they may be personal."""
+    """Run one command, and return the exit status. Jobs print no rows, which may be personal."""
     args = _parser().parse_args(argv)
     spark = build_session()
     try:
         with scratch.scope(spark):
             result = args.command(Call(spark, args))
-            if result is not None and args.command is query:
-                result.show()
-            elif result is not None:
+            if result is not None:
                 print(f"{result.count()} rows")
     except FeedError as error:
         print(f"healthfeeds: {error}", file=sys.stderr)

@@ -30,6 +30,10 @@ class FileInfo:
     def folder(self) -> str:
         return self.path.rpartition("/")[0]
 
+    @property
+    def folder_name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 def join(root: str, *names: str) -> str:
     """The path of ``names`` below ``root``."""

@@ -49,7 +49,9 @@ def sync_directory(
         rejected = lines.join(keyless, "row_id").drop("row_id")
         workspace.quarantine(f"roster_{kind.lower()}", load, rejected)
     workspace.report("roster_counts", load, directory_audits.dedupe_counts(offices))
-    workspace.report("tagged_duplicates", load, directory_audits.tagged_duplicates(stored, directory))
+    workspace.report(
+        "tagged_duplicates", load, directory_audits.tagged_duplicates(stored, directory)
+    )
 
     changes = plans.changed(plans.merge_all(offices, stored, directory, steps))
     changes = materialize(changes.withColumn("last_updated", start_of_day(run.date)), "changes")

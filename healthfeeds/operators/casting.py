@@ -24,7 +24,6 @@ def with_types(
         {name: readers[name](cell) for name, cell in present.items()}
         | {"_present": F.array(*(cell.isNotNull() for cell in present.values()))}
     )
-    unreadable = (
-        F.when(F.col("_present")[at] & named(name).isNull(), name) for at, name in enumerate(present)
-    )
-    return typed.withColumn("bad_columns", compact(*unreadable)).drop("_present")
+    was_present = F.col("_present")
+    bad = (F.when(was_present[at] & named(name).isNull(), name) for at, name in enumerate(present))
+    return typed.withColumn("bad_columns", compact(*bad)).drop("_present")

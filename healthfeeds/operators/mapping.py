@@ -102,8 +102,10 @@ def unpivot_by_feed(
     nothing = F.array().cast("array<string>")
     names = switch("feed", {feed: F.lit(list(own)) for feed, own in values.items()}, nothing)
     texts = switch("feed", {feed: F.array(*own.values()) for feed, own in values.items()}, nothing)
+    # With a plain explode, Spark would compute all values once more to skip empty lists.
     return (
-        rows.select(*keep, names.alias("_names"), F.posexplode(texts).alias("_at", "value"))
-        .withColumn(name, F.get("_names", "_at"))
-        .select(*keep, name, "value")
+        rows.withColumns({"_names": names, "_texts": texts})
+        .select(*keep, "_names", F.posexplode_outer("_texts").alias("_at", "value"))
+        .where(F.isnotnull("_at"))
+        .select(*keep, F.get("_names", "_at").alias(name), "value")
     )

@@ -69,8 +69,8 @@ def similar_links(rows: DataFrame, scope: Sequence[str], threshold: float) -> Da
     A copy is linked only to the first row with its text, and only those rows to each other.
     """
     texts, alike = _search(rows, scope, threshold, TILE_ROWS)
-    copies = lookup_join(rows, texts, [*scope, "text"], "inner")
-    return copies.select("id", "text_id").union(alike.select("left", "right")).toDF("source", "target")
+    copies = lookup_join(rows, texts, [*scope, "text"], "inner").select("id", "text_id")
+    return copies.union(alike.select("left", "right")).toDF("source", "target")
 
 
 def banding(text_count: int, threshold: float) -> tuple[int, int]:
@@ -117,7 +117,9 @@ def _buckets(texts: DataFrame, scope: Sequence[str], count: int, threshold: floa
             starts = batch["grams"].offsets.to_numpy()[:-1]
             for factors in odd_factors:
                 bucket = sum(np.minimum.reduceat(grams * f, starts) * f for f in factors)
-                yield pa.record_batch({"text_id": batch["text_id"], "bucket": bucket.view(np.int64)})
+                yield pa.record_batch(
+                    {"text_id": batch["text_id"], "bucket": bucket.view(np.int64)}
+                )
 
     # Hashing the scope into the grams keeps the buckets of different scopes apart.
     grams = F.transform("grams", lambda gram: F.xxhash64(*scope, gram))

@@ -245,7 +245,11 @@ def searchable(
         "period_start": "period_start",
     }
     of_plans = as_stored(
-        new_plans, **shared, resource_type=F.lit("InsurancePlan"), name="name", type_code="plan_type"
+        new_plans,
+        **shared,
+        resource_type=F.lit("InsurancePlan"),
+        name="name",
+        type_code="plan_type",
     )
     of_coverages = as_stored(
         new_coverages,

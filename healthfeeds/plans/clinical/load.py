@@ -4,7 +4,6 @@ Rows carry ``row_id``, ``tenant`` and ``feed`` next to their cells. Any number o
 may be stacked in one DataFrame; they are then judged in one scan and one join.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import starmap
@@ -18,7 +17,6 @@ from healthfeeds.functions.elements import element, record
 from healthfeeds.functions.text import (
     as_id,
     first_reason,
-    named,
     non_blank,
     null_text,
     recode,
@@ -26,7 +24,6 @@ from healthfeeds.functions.text import (
     to_column,
 )
 from healthfeeds.operators.joins import lookup_join, stack
-from healthfeeds.operators.mapping import Rules
 from healthfeeds.plans.clinical.feed import Feed, Fields, Link, Source
 from healthfeeds.plans.stored import as_stored, identifier_index
 
@@ -42,21 +39,6 @@ def with_cells(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def with_mapped_cells(rows: DataFrame, rules_by_feed: Mapping[str, Rules]) -> DataFrame:
-    """The rows with cells filled by their feed's rules, for files whose headers are not ours."""
-    present = set(rows.columns)
-    values = defaultdict(dict)
-    for feed, rules in rules_by_feed.items():
-        for cell, rule in rules.items():
-            values[cell][feed] = rule.value(present, null_tokens=())
-    return rows.withColumns(
-        {
-            cell: switch("feed", by_feed, named(cell) if cell in present else null_text())
-            for cell, by_feed in values.items()
-        }
-    )
-
-
 def provided_links(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per link key, the ``first_row_id`` among the accepted rows that bring such a resource."""
     providers = [feed for feed in feeds if feed.provides]

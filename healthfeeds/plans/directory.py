@@ -30,15 +30,15 @@ from healthfeeds.functions.text import (
     folded,
     non_blank,
     recode,
-    stripped,
     switch,
+    trimmed,
 )
 from healthfeeds.operators.joins import lookup_join, stack
 from healthfeeds.operators.mapping import Rule, Rules, apply_mapping, cell_names
 from healthfeeds.operators.selection import keep_first
 from healthfeeds.plans.stored import (
     as_stored,
-    directory_document,
+    fhir_document,
     first_name_entry,
     identifier_ids,
     of_type,
@@ -130,7 +130,7 @@ def clean_organization_name(name: ColumnOrName) -> Column:
 
 def offices(roster: DataFrame, mapping: Rules = ROSTER_MAPPING) -> DataFrame:
     """Roster rows trimmed and mapped to resource fields, with the three keys they match by."""
-    clean = roster.withColumns({name: stripped(name) for name in cell_names(roster)})
+    clean = roster.withColumns({name: trimmed(name) for name in cell_names(roster)})
     mapped = apply_mapping(
         clean, mapping, targets=ROSTER_MAPPING, keep=["row_id", "file_name"], null_tokens=()
     )
@@ -291,7 +291,7 @@ def remote_changes(merged: DataFrame, ids: IdScheme = landing_id) -> DataFrame:
             "resource_type",
             method.alias("method"),
             "id",
-            F.when(F.col("action") != "delete", directory_document("id")).alias("document"),
+            F.when(F.col("action") != "delete", fhir_document("id")).alias("document"),
         )
     )
 

@@ -4,6 +4,7 @@ Wherever several stored resources match, the one with the smallest ``resource_id
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from healthfeeds.functions.arrays import distinct_present, last_value
 from healthfeeds.functions.dates import as_iso_date
 from healthfeeds.functions.documents import leaf_count, pruned, to_document
-from healthfeeds.functions.elements import element, listed, record
+from healthfeeds.functions.elements import element, listed, period, record
 from healthfeeds.functions.text import ColumnOrName, as_id, to_column, without_tokens
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.schemas import RESOURCE_CONTENT, STORED_RESOURCES
@@ -85,26 +86,43 @@ def nested_identifiers() -> Column:
     )
 
 
-def directory_document(resource_id: ColumnOrName) -> Column:
-    """A stored Practitioner, Organization or Location as the JSON that a FHIR server takes."""
-    is_location = F.col("resource_type") == "Location"
+def fhir_document(resource_id: ColumnOrName) -> Column:
+    """A stored resource as the JSON that a FHIR server takes and returns."""
+    kind = F.col("resource_type")
+    shared = record(
+        resourceType=kind,
+        id=resource_id,
+        meta=element(lastUpdated="last_updated"),
+        identifier=nested_identifiers(),
+        extension=F.transform("extensions", lambda e: record(url=e["url"], valueString=e["value"])),
+        active=F.when(kind != "Location", F.col("active")),
+        status="status",
+        telecom="telecoms",
+        gender="gender",
+        birthDate="birth_date",
+        period=period("period_start", "period_end"),
+        beneficiary=element(reference="beneficiary"),
+        name="name",
+    )
     address = element(
         line=listed("address.line"),
         city="address.city",
         state="address.state",
         postalCode="address.postal_code",
     )
-    fields = {
-        "resourceType": "resource_type",
-        "id": resource_id,
-        "identifier": F.array_compact(nested_identifiers()),
-        "active": F.when(~is_location, F.col("active")),
-        "status": F.when(is_location, F.col("status")),
-        "telecom": F.array_compact("telecoms"),
-        "address": F.when(is_location, address),
-    }
-    of_person, of_place = (to_document(record(**fields, name=n)) for n in ("person_names", "name"))
-    return F.when(F.col("resource_type") == "Practitioner", of_person).otherwise(of_place)
+
+    def document(**own_fields: Column) -> Column:
+        return to_document(reduce(lambda body, f: body.withField(*f), own_fields.items(), shared))
+
+    plan_type = element(coding=listed(element(code="type_code")))
+    plan_class = {"class": listed(element(value="class_value"))}
+    as_lists = {"address": listed(address), "type": listed(plan_type)}
+    return (
+        F.when(kind == "Location", document(address=address))
+        .when(kind == "Coverage", document(type=plan_type, **plan_class))
+        .when(F.isnotnull("name"), document(**as_lists))
+        .otherwise(document(**as_lists, name=F.col("person_names")))
+    )
 
 
 def with_document(resources: DataFrame) -> DataFrame:

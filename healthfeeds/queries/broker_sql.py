@@ -155,7 +155,8 @@ def _source_slot(suffix: str) -> str:
         type_text := NULL::VARCHAR, value := t['identifier_value{suffix}'])"""
 
 
-_EXTENSION = "struct_pack(url := t['extension_url{name}'], value := t['extension_valueString{name}'])"
+_EXTENSION = """struct_pack(
+    url := t['extension_url{name}'], value := t['extension_valueString{name}'])"""
 _BIRTH_DATE = as_iso_date("t['extension_valueString1']")
 
 BROKER_COVERAGE_LOAD = f"""

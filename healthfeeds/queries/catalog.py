@@ -18,7 +18,18 @@ from healthfeeds.queries import (
     streams,
 )
 
-SUBJECTS = (claims, rates, members, broker, settlement, directory, clinical, store, control, streams)
+SUBJECTS = (
+    claims,
+    rates,
+    members,
+    broker,
+    settlement,
+    directory,
+    clinical,
+    store,
+    control,
+    streams,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -28,6 +28,11 @@ def claim_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.filter_audit(lines, listed_codes(sheets))
 
 
+def rejected_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines to send back, because their NPI, service date or allowed amount is unreadable."""
+    return claims.unreadable_lines(read_table(spark, data_dir, "claim_lines"))
+
+
 def publish_allowed_amount_versions(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

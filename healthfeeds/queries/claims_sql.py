@@ -62,6 +62,14 @@ SELECT file_name, reason, count(*) AS line_count,
 FROM ({JUDGED_LINES})
 GROUP BY ALL"""
 
+REJECTED_CLAIM_LINES = f"""
+SELECT *, CASE
+    WHEN {as_id("prv_npi")} IS NULL THEN 'no_npi'
+    WHEN {as_us_date("svc_service_frm_date")} IS NULL THEN 'bad_date'
+    WHEN {as_money("rev_allowed_amt")} IS NULL THEN 'bad_amount' END AS reason
+FROM claim_lines
+WHERE reason IS NOT NULL"""
+
 PUBLISH_ALLOWED_AMOUNT_VERSIONS = f"""
 WITH files AS (
     SELECT DISTINCT file_name, {date_from_file_name("file_name")} AS version FROM claim_lines

@@ -112,6 +112,13 @@ def clinical_feeds_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_summary(load.judge_rows(rows, feeds, stored), feeds)
 
 
+def rejected_clinical_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load of all feeds leaves unprocessed, each with its reason."""
+    rows, stored = _rows_and_store(spark, data_dir)
+    rejected = load.judge_rows(rows, list(FEEDS.values()), stored).dropna(subset="rejection")
+    return rejected.selectExpr("row_id", "tenant", "feed", "file_name", "rejection AS reason")
+
+
 def clinical_resource_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource that the feeds make together, children included, as a FHIR JSON document.
 

@@ -451,7 +451,7 @@ SELECT tenant, {as_id("identifier[1].value")} AS number, min(row_id) AS first_ro
 FROM ({PATIENT_LOAD})
 GROUP BY ALL"""
 
-CLINICAL_FEEDS_LOAD = f"""
+JUDGED_ROWS = f"""
 WITH known AS (
     SELECT tenant, needs, number, bool_and(is_new) AS is_new FROM (
         SELECT tenant, 'patient' AS needs, number, false AS is_new FROM ({PATIENT_INDEX})
@@ -462,19 +462,29 @@ WITH known AS (
     )
     GROUP BY ALL
 ), keyed AS (
-    SELECT row_id, tenant, feed,
+    SELECT *,
         CASE WHEN feed IN {DEPENDENT_FEEDS} THEN 'patient'
             WHEN feed = 'practitioner_role' THEN 'practitioner' END AS needs,
         if(needs = 'patient', {as_id("patient_id")}, {as_id("npi")}) AS number
     FROM clinical_rows
-), judged AS (
-    SELECT *, is_new IS NOT NULL
-        OR feed IN ('prior_authorization', 'care_plan', 'care_team')
-        OR row_id IN (SELECT row_id FROM ({PATIENT_LOAD}))
-        OR row_id IN (SELECT row_id FROM ({PRACTITIONER_LOAD}))
-        OR row_id IN (SELECT row_id FROM ({INVOICE_LOAD})) AS accepted
-    FROM keyed LEFT JOIN known USING (tenant, needs, number)
 )
+SELECT *, is_new IS NOT NULL
+    OR feed IN ('prior_authorization', 'care_plan', 'care_team')
+    OR row_id IN (SELECT row_id FROM ({PATIENT_LOAD}))
+    OR row_id IN (SELECT row_id FROM ({PRACTITIONER_LOAD}))
+    OR row_id IN (SELECT row_id FROM ({INVOICE_LOAD})) AS accepted
+FROM keyed LEFT JOIN known USING (tenant, needs, number)"""
+
+REJECTED_CLINICAL_ROWS = f"""
+SELECT row_id, tenant, feed, file_name, CASE feed
+    WHEN 'patient' THEN if(patient_id <> '', 'bad_birth_date', 'no_patient_id')
+    WHEN 'practitioner' THEN 'bad_npi'
+    WHEN 'invoice' THEN if({trimmed("organization_name")} <> '', 'bad_amount', 'no_issuer')
+    ELSE 'unknown_' || coalesce(needs, 'feed') END AS reason
+FROM ({JUDGED_ROWS})
+WHERE NOT accepted"""
+
+CLINICAL_FEEDS_LOAD = f"""
 SELECT tenant, feed,
     count(*) AS total_rows,
     count(*) FILTER (accepted) AS processed,
@@ -484,7 +494,7 @@ SELECT tenant, feed,
         'procedure', 'immunization', 'encounter', 'diagnostic_report', 'social_history',
         'explanation_of_benefit', 'care_team'
     ) THEN 2 ELSE 1 END AS resources_written
-FROM judged
+FROM ({JUDGED_ROWS})
 GROUP BY tenant, feed"""
 
 DANGLING_PATIENT_LINKS = f"""

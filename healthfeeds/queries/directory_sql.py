@@ -53,7 +53,7 @@ incoming AS (
 )"""
 
 
-_TAGGED_VALUES = "if(gets_tag, identifier_values || ['west'], identifier_values) AS identifier_values"
+_TAGGED_VALUES = "identifier_values || if(gets_tag, ['west'], []) AS identifier_values"
 
 DIRECTORY_PRACTITIONER_SYNC = f"""
 WITH {_merge_steps("Practitioner", "npi")}, backfills AS (

@@ -30,6 +30,11 @@ def member_deductibles(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("start_line_id", "subscriber_id", "deductible_value", "updated")
 
 
+def rejected_accumulator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accumulator rows that give no balance, because they name no readable person."""
+    return deductibles.rejected_rows(read_table(spark, data_dir, "accumulators"))
+
+
 def edi_segment_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrollment line as a segment, with its position and the transaction that it is in."""
     return enrollment.segments(read_table(spark, data_dir, "edi_lines"))

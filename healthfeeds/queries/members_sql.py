@@ -94,6 +94,15 @@ QUALIFY row_number() OVER (
 
 BALANCES = f"FROM ({BALANCES_BY_FILE}) WHERE file_name = (SELECT max(file_name) FROM accumulators)"
 
+REJECTED_ACCUMULATOR_ROWS = f"""
+SELECT *, CASE
+    WHEN concat(member_id, dep_member_id) = '' THEN 'no_member'
+    WHEN member_id <> '' AND {as_id("member_id")} IS NULL THEN 'bad_member_id'
+    WHEN dep_member_id <> '' AND {as_id("dep_member_id")} IS NULL THEN 'bad_dependent_id'
+    END AS reason
+FROM accumulators
+WHERE reason IS NOT NULL"""
+
 MEMBER_DEDUCTIBLES = f"""
 SELECT start_line_id, subscriber_id,
     coalesce(deductible_value, 0) AS deductible_value,

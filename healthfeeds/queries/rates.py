@@ -30,6 +30,11 @@ def negotiated_rate_documents(
     return rates.rate_documents(current_prices(spark, data_dir), policies)
 
 
+def rejected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rates that give no document, because they are null or refer to an unknown group."""
+    return rates.rejected_rates(current_prices(spark, data_dir))
+
+
 def search_bulk_load(
     spark: SparkSession,
     data_dir: str,
@@ -43,7 +48,7 @@ def search_bulk_load(
     folder = filesystem.qualified(spark, folder or new_folder(spark, "search"))
     search = search or FolderSearchIndex(filesystem.join(folder, "indexes"), MAX_NESTED_OBJECTS)
     documents = negotiated_rate_documents(spark, data_dir)
-    return index_rates(documents, search, filesystem.join(folder, "outcomes"))
+    return index_rates(documents, search, filesystem.join(folder, "outcomes")).drop("document")
 
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

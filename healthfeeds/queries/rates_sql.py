@@ -54,6 +54,13 @@ JOIN newest USING (network, file_name)
 LEFT JOIN inlined USING (item_id, rate_index)
 WHERE billing_code IN ({LISTED_CODES}) AND rate IS NOT NULL AND unresolved IS NOT TRUE"""
 
+REJECTED_RATES = f"""
+SELECT item_id, rate_index, network, file_name, billing_code, rate,
+    if(rate IS NULL, 'null_rate', 'unknown_reference') AS reason
+FROM ({RATES}) rates ANTI JOIN ({NEGOTIATED_RATE_DOCUMENTS}) USING (item_id, rate_index)
+WHERE billing_code IN ({LISTED_CODES})
+    AND file_name = (SELECT max(file_name) FROM rate_items WHERE network = rates.network)"""
+
 SEARCH_BULK_LOAD = f"""
 SELECT item_id, rate_index,
     'rates_' || network AS index_name,

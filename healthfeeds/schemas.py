@@ -139,11 +139,13 @@ RATE_ITEM = f"""
         provider_references: array<string>, negotiated_prices: {NEGOTIATED_PRICES}>>"""
 PROVIDER_REFERENCE = f"provider_group_id string, provider_groups {PROVIDER_GROUPS}"
 
+PERSON_NAMES = """array<struct<
+    text: string, family: string, given: array<string>, prefix: array<string>>>"""
+
 # The fields by which resources of any type are searched, matched and merged.
-RESOURCE_CONTENT = """
+RESOURCE_CONTENT = f"""
     identifiers array<struct<use: string, system: string, type_text: string, value: string>>,
-    person_names array<struct<
-        text: string, family: string, given: array<string>, prefix: array<string>>>,
+    person_names {PERSON_NAMES},
     telecoms array<struct<system: string, value: string>>,
     address struct<line: string, city: string, state: string, postal_code: string>,
     extensions array<struct<url: string, value: string>>,

@@ -30,7 +30,9 @@ class HttpSearchIndex(_Service):
 
     def bulk(self, body: str) -> list[Reply]:
         """Send one bulk request. It is sent again whole if the service was too busy for a part."""
-        items = [item["index"] for item in self._post("_bulk", body, "application/x-ndjson")["items"]]
+        items = [
+            item["index"] for item in self._post("_bulk", body, "application/x-ndjson")["items"]
+        ]
         if any(item.get("status") == HTTPStatus.TOO_MANY_REQUESTS for item in items):
             raise ConnectionError("the search service is overloaded")
         return [

@@ -31,17 +31,22 @@ def bulk_load(
 ) -> DataFrame:
     """Index each row's JSON ``document`` in its ``index_name``, under the given id.
 
-    Returns the other columns with ``outcome`` ('indexed' or 'failed') and ``reason``. A failed
-    document stops no other. See `deliver` for how the outcomes are stored.
+    Returns the rows with ``outcome`` ('indexed' or 'failed') and ``reason``. A failed document
+    stops no other, and only failed rows keep theirs. See `deliver` for how they are stored.
     """
     action = to_document(record(index=record(_index="index_name", _id=document_id)))
-    message = record(lines=F.concat(action, F.lit("\n"), "document", F.lit("\n")))
+    message = record(action=action, source="document")
     replies = deliver(
         documents.withColumn("message", message).drop("document"),
-        lambda messages: transport.bulk("".join(message["lines"] for message in messages)),
+        lambda messages: transport.bulk("".join(map("{action}\n{source}\n".format_map, messages))),
         outcomes_folder,
         request_size=request_size,
         connections=connections,
     )
     outcome = F.when(F.isnotnull("reply_id"), "indexed").otherwise("failed")
-    return replies.select(*documents.drop("document").columns, outcome.alias("outcome"), "reason")
+    return replies.select(
+        *documents.drop("document").columns,
+        outcome.alias("outcome"),
+        "reason",
+        F.col("message.source").alias("document"),
+    )

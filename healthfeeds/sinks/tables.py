@@ -111,7 +111,8 @@ class Table:
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = None
         if self.schema:
-            schema = StructType(list(self._struct())).add(_DELETED, "boolean").add("commit", "string")
+            schema = StructType(list(self._struct()))
+            schema.add(_DELETED, "boolean").add("commit", "string")
         folders = [commit.folder for commit in commits]
         rows = read_files(self.spark, self.root, folders, self.file_format, schema)
         return rows.select(*schema.names) if schema else rows

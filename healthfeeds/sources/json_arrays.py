@@ -49,7 +49,9 @@ def cut_arrays(
     in_array = Window.partitionBy("path", "array_no").orderBy("start", "run")
     runs = (
         pieces.groupBy(*run)
-        .agg(F.max("opens").alias("opens"), F.count("*").alias("size"), F.max("serial").alias("last"))
+        .agg(
+            F.max("opens").alias("opens"), F.count("*").alias("size"), F.max("serial").alias("last")
+        )
         .withColumn("array_no", F.count("opens").over(in_file))
         .select(
             *run,
@@ -117,7 +119,7 @@ class _Marks:
         return self._where((np.logical_xor.accumulate(is_quote) == starts_in_string) & ~is_quote)
 
     def separators(self, depth: int) -> "_Marks":
-        """The brackets around the values of the document's members, and the commas right in them."""
+        """The brackets around the document's top-level values, and the commas right in them."""
         steps = _DEPTH_STEPS[self.signs]
         return self._where(depth + np.cumsum(steps, dtype=np.int64) + (steps < 0) == 2)
 

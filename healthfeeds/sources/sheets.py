@@ -8,13 +8,18 @@ from healthfeeds.operators.joins import stack
 from healthfeeds.schemas import CONTROL_SHEETS
 from healthfeeds.scratch import local_table, materialize
 from healthfeeds.sources.headed_csv import read_headed_csv
+from healthfeeds.sources.headers import SHEET_HEADERS, cell_name
 from healthfeeds.sources.listing import csv_files
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """All sheets stacked, in the shape of the ``control_sheets`` table. Other columns are kept."""
     batch = read_headed_csv(
-        spark, csv_files(spark, folder), reserved=["row_id", "sheet"], encoding="UTF-8"
+        spark,
+        csv_files(spark, folder),
+        reserved=["row_id", "sheet"],
+        rename=lambda _, header: cell_name(header, SHEET_HEADERS),
+        encoding="UTF-8",
     )
     rows = batch.rows.select(
         F.col("batch_index").alias("row_id"),

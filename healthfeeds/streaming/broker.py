@@ -64,7 +64,7 @@ def watch_coverage_inbox(
             pass
         else:
             intake = Intake(load, load, arrived, batch)
-            load_intake(workspace, intake, sheets, Run(load, today()), False, broker)
+            load_intake(workspace, intake, sheets, Run(load, today()), broker, validate=False)
         files.archive(arrived, load)
 
     run_stream(arrivals, workspace.path("streams", broker.tenant, COVERAGE_FEED), load_files, every)

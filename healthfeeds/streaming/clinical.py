@@ -15,7 +15,8 @@ from healthfeeds.streaming.runner import run_stream
 
 HOUR = ("tenant", "feed", "arrival_day", "arrival_hour")
 
-_LINKS = "row_id bigint, tenant string, feed string, link_key string, link string, patient_ref bigint"
+_LINKS = """
+    row_id bigint, tenant string, feed string, link_key string, link string, patient_ref bigint"""
 _PATIENTS = "tenant string, link_key string, first_row_id bigint"
 _HOURS = """
     tenant string, feed string, arrival_day date, arrival_hour int, row_count bigint,

@@ -53,7 +53,9 @@ def range_count(files: Sequence[FileInfo], range_bytes: int) -> int:
     return max(1, sum(-(-file.size // range_bytes) for file in files))
 
 
-def copy_files(spark: SparkSession, targets: Mapping[str, str], opener: Opener = open_input) -> None:
+def copy_files(
+    spark: SparkSession, targets: Mapping[str, str], opener: Opener = open_input
+) -> None:
     """Stream each source path to its target. ``opener`` may unpack the source on the way."""
 
     def copy(source: str, target: str) -> dict[str, list[str]]:

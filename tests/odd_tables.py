@@ -39,7 +39,9 @@ def write_odd_copy(source: str, target: Path, seed: int = 1, share: float = 0.07
         for field in list(table.schema)[1:]:
             values = columns[field.name]
             if field.name == "line":
-                values[:] = (rng.choice(ODD_SEGMENTS) if rng.random() < share else v for v in values)
+                values[:] = (
+                    rng.choice(ODD_SEGMENTS) if rng.random() < share else v for v in values
+                )
             elif field.name not in FILLED and (name != "control_sheets" or field.name == "code"):
                 values[:] = _odd_column(values, field.type, rng, share)
         shuffled = pa.table(columns, table.schema).take(rng.sample(range(len(table)), len(table)))

@@ -7,9 +7,13 @@ import os
 import zipfile
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import batched
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from healthfeeds import schemas
+from healthfeeds.plans.stored import fhir_document
 from tests.support import landed
 
 
@@ -38,11 +42,14 @@ def claim_extracts(data_dir: str, folder: Path) -> str:
 
 def price_files(data_dir: str, folder: Path) -> str:
     """A folder per network."""
-    items, references = (
-        _grouped(data_dir, table, "network", "file_name") for table in ("rate_items", "provider_refs")
-    )
+    items = _grouped(data_dir, "rate_items", "network", "file_name")
+    references = _grouped(data_dir, "provider_refs", "network", "file_name")
     for file in items:
-        document = {"version": "1", "provider_references": references[file], "in_network": items[file]}
+        document = {
+            "version": "1",
+            "provider_references": references[file],
+            "in_network": items[file],
+        }
         content = json.dumps(document, indent=1, ensure_ascii=False).encode()
         path = folder.joinpath(*file)
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -86,6 +93,19 @@ def sheet_files(data_dir: str, folder: Path) -> str:
     return str(folder)
 
 
+def bundles(stored: DataFrame, folder: Path) -> str:
+    """The resources as exported search results."""
+    documents = stored.select("tenant", fhir_document(stored["resource_id"].cast("string")))
+    entries = (
+        {"fullUrl": f"https://store.example/{tenant}/Type/id", "resource": json.loads(document)}
+        for tenant, document in documents.collect()
+    )
+    folder.mkdir(exist_ok=True)
+    pages = (json.dumps({"entry": page}) for page in batched(entries, 50))
+    (folder / "pages.json").write_text("\n".join(pages))
+    return str(folder)
+
+
 def _inbox(files: dict[tuple, list[dict]], folder: Path) -> str:
     for names, rows in files.items():
         modified = max(row["modified_at"] for row in rows).timestamp()

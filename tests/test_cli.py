@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, landed
 PLAN_FIELDS = "plan_id plan_name plan_id_type entity_name entity_type affiliate_id last_updated_on"
 
 JOBS = {
-    "publish-rates w north in s {plan} --modifiers blank-all --search {site}": "rates.publish_rates",
+    "publish-rates w west in s {plan} --modifiers blank-all --search {site}": "rates.publish_rates",
     "rebuild-members w in s Plan": "members.rebuild_members",
     "update-deductibles w in --run-date 2024-06-30": "members.update_deductibles",
     "register-members w --run-id a": "members.register_members",
@@ -39,8 +39,13 @@ def test_each_command_calls_its_job(tmp_path, line):
     files = {"plan": dict.fromkeys(PLAN_FIELDS.split(), "x"), "site": {"url": "https://a.example"}}
     for name, fields in files.items():
         (tmp_path / name).write_text(json.dumps(fields))
-    arguments = [word.format(plan=tmp_path / "plan", site=tmp_path / "site") for word in line.split()]
-    with patch(f"healthfeeds.cli.{JOBS[line]}", autospec=True) as job, patch.object(cli, "read_sheets"):
+    arguments = [
+        word.format(plan=tmp_path / "plan", site=tmp_path / "site") for word in line.split()
+    ]
+    with (
+        patch(f"healthfeeds.cli.{JOBS[line]}", autospec=True) as job,
+        patch.object(cli, "read_sheets"),
+    ):
         assert cli.main(arguments) == 0
     job.assert_called_once()
 
@@ -64,6 +69,10 @@ def test_imported_resources_are_exported_by_tenant_and_type(workspace, small_dir
     assert cli.main(["import-tables", workspace.root, small_dir]) == 0
     assert cli.main(["export-index", workspace.root, f"{tmp_path}/out"]) == 0
     files = (tmp_path / "out" / "tenant=directory" / "resource_type=Location").glob("part-*")
-    exported = [int(json.loads(line)["id"]) for file in files for line in file.read_bytes().splitlines()]
+    exported = [
+        int(json.loads(line)["id"]) for file in files for line in file.read_bytes().splitlines()
+    ]
     stored = landed(small_dir, "stored_resources")
-    assert sorted(exported) == sorted(r["resource_id"] for r in stored if r["resource_type"] == "Location")
+    assert sorted(exported) == sorted(
+        r["resource_id"] for r in stored if r["resource_type"] == "Location"
+    )

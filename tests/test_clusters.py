@@ -92,7 +92,9 @@ def test_patient_clusters(spark, any_dir):
 
 
 def test_provider_clusters(spark, any_dir):
-    groups = [g for row in landed(any_dir, "provider_refs") for g in row["provider_groups"] or [] if g]
+    groups = [
+        g for row in landed(any_dir, "provider_refs") for g in row["provider_groups"] or [] if g
+    ]
     ties = {(("npi", npi), ("tin", g["tin"])) for g in groups for npi in g["npi"] or [] if npi}
     clusters = reachable({end for tie in ties for end in tie}, (tie for tie in ties if tie[1][1]))
     expected = []

@@ -21,7 +21,8 @@ from tests.support import (
 
 
 def test_a_full_sync_and_a_second_one(spark, stocked, small_dir, tmp_path):
-    rosters, remote = partner_files.rosters(small_dir, tmp_path / "in"), FolderResourceStore(f"{tmp_path}/r")
+    rosters = partner_files.rosters(small_dir, tmp_path / "in")
+    remote = FolderResourceStore(f"{tmp_path}/remote")
     counts = with_stops(lambda: sync_directory(stocked, rosters, DIRECTORY, RUN, remote=remote), 6)
 
     store = stocked.store.index.read()
@@ -35,14 +36,18 @@ def test_a_full_sync_and_a_second_one(spark, stocked, small_dir, tmp_path):
     before = read_table(spark, small_dir, "stored_resources")
     assert_same_rows(*(rows.where("tenant != 'directory'") for rows in (store, before)))
 
-    assert remote.resources(spark).count() == sum(values(counts.where("action != 'delete'"), "resources"))
+    assert remote.resources(spark).count() == sum(
+        values(counts.where("action != 'delete'"), "resources")
+    )
     new = store.where("resource_type = 'Location'").join(before, "resource_id", "left_anti")
     registered = read_output(spark, stocked.path("reports", "new_locations"), "parquet")
-    assert values(registered, "location", "line") == values(new, "'Location/' || resource_id", "address.line")
+    assert values(registered, "location", "line") == values(
+        new, "'Location/' || resource_id", "address.line"
+    )
 
     # Only tagged Practitioners get a missing given name, so those just tagged get it now.
     again = sync_directory(stocked, rosters, DIRECTORY, LATER_RUN)
-    assert values(again, "resource_type", "action", "phones_added") == [("Practitioner", "backfill", 0)]
+    assert values(again.drop("resources")) == [("Practitioner", "backfill", 0)]
 
 
 def test_one_step_with_a_mapping_of_its_own(spark, workspace, tmp_path):
@@ -51,7 +56,9 @@ def test_one_step_with_a_mapping_of_its_own(spark, workspace, tmp_path):
     partner_files.write_zip(tmp_path / "in" / "june.zip", june="\n".join(lines))
     rule = {"row_id": 1, "sheet": "roster_mapping", "src": "prov_name", "tgt": "organization"}
     sheets = local_table(spark, [rule], CONTROL_SHEETS)
-    sync_directory(workspace, f"{tmp_path}/in", DIRECTORY, RUN, steps=["Organization"], sheets=sheets)
+    sync_directory(
+        workspace, f"{tmp_path}/in", DIRECTORY, RUN, steps=["Organization"], sheets=sheets
+    )
 
     inserted = values(workspace.store.index.read(), "name", "active", "identifiers[1].use")
     assert inserted == [("AandB", True, "secondary")]

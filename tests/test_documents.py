@@ -17,7 +17,20 @@ ODD_PROPS = [
     '{"a": 1, "a": 2, "b": 3, "b": "x", "\\u0061": 7}',
     ' {"quote\\"": 0.25, "brace": "}", "": 8, "back\\\\": 16}\n',
     '{"big": 123456789012345678901234567890e-25, "text": "NaN"}',
-    *("{}", "", " ", None, "[1]", "5", '"x"', "null", '[{"a": 1}]', '{"a": 1', "{'a': 1}", "{a: 1}"),
+    *(
+        "{}",
+        "",
+        " ",
+        None,
+        "[1]",
+        "5",
+        '"x"',
+        "null",
+        '[{"a": 1}]',
+        '{"a": 1',
+        "{'a': 1}",
+        "{a: 1}",
+    ),
     *('{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": {}}]', '{"a": 1,}'),
     *('{"a": NaN}', '{"a": 01}', '{"a": +1}', '{"a": .5}', '{"a": "line\nbreak"}', '{"a": "\\x"}'),
 ]
@@ -49,7 +62,9 @@ def strict_object(text):
 def assert_totals_agree(spark, data_dir):
     parsed = (strict_object(row["props"]) for row in landed(data_dir, "events"))
     objects = [found for found in parsed if found is not None]
-    amounts = [value for found in objects for value in found.values() if type(value) in (int, float)]
+    amounts = [
+        value for found in objects for value in found.values() if type(value) in (int, float)
+    ]
     expected = (len(objects), len(amounts), pytest.approx(sum(amounts), rel=1e-12))
     assert [tuple(row) for row in json_amount_total(spark, data_dir).collect()] == [expected]
 

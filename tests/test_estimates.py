@@ -13,7 +13,7 @@ from healthfeeds.queries.forms_sql import as_id, as_money
 from healthfeeds.queries.rates_sql import DOCUMENT_PROVIDERS, NEGOTIATED_RATE_DOCUMENTS
 from healthfeeds.sinks.tables import Table
 from healthfeeds.sources.tables import read_table
-from tests.support import assert_same_rows, records, run_sql, values, write_tables
+from tests.support import records, run_sql, values, write_tables
 
 CODED_LINES = f"""(
     SELECT *, {BILLING_CODE} AS billing_code, {as_id("prv_npi")} AS npi,
@@ -25,12 +25,19 @@ NEWEST = "(SELECT max(file_name) FROM claim_lines)"
 
 def line(file_name, claim, allowed, billed="100", code="A"):
     amounts = {"rev_allowed_amt": allowed, "rev_billed_amt": billed}
-    return {"file_name": file_name, "clm_id": claim, "svc_hcpcs_code": code, "prv_npi": "1"} | amounts
+    return {
+        "file_name": file_name,
+        "clm_id": claim,
+        "svc_hcpcs_code": code,
+        "prv_npi": "1",
+    } | amounts
 
 
 def test_percentiles_hold_nearly_their_rank(spark, any_dir):
     sql = f"SELECT billing_code, list(allowed) AS amounts FROM {CODED_LINES} WHERE allowed >= 0"
-    exact = {r["billing_code"]: r["amounts"] for r in records(run_sql(f"{sql} GROUP BY 1", any_dir))}
+    exact = {
+        r["billing_code"]: r["amounts"] for r in records(run_sql(f"{sql} GROUP BY 1", any_dir))
+    }
     found = claims.allowed_amount_percentiles(spark, any_dir).collect()
 
     assert sorted(row.billing_code for row in found) == sorted(exact)
@@ -91,7 +98,8 @@ def test_fewer_providers_than_segments(spark, tmp_path, providers):
 def test_the_model_beats_simple_guesses_on_the_held_out_extract(spark, data_root, scale):
     data_dir = str(data_root / scale)
     sql = f"""
-        SELECT median(allowed::DOUBLE) AS amount, median(allowed / billed) AS share, count(*) AS lines
+        SELECT median(allowed::DOUBLE) AS amount, median(allowed / billed) AS share,
+            count(*) AS lines
         FROM {CODED_LINES} WHERE allowed > 0 AND billed > 0 AND file_name < {NEWEST}"""
     [usual] = records(run_sql(sql, data_dir))
 
@@ -99,14 +107,17 @@ def test_the_model_beats_simple_guesses_on_the_held_out_extract(spark, data_root
         return F.avg(F.abs(F.ln(guess) - F.ln("allowed_amount")))
 
     guesses = ("predicted_amount", F.lit(usual["amount"]), F.col("billed_amount") * usual["share"])
-    model, flat, by_share = claims.allowed_amount_model(spark, data_dir).agg(*map(error, guesses)).first()
+    scored = claims.allowed_amount_model(spark, data_dir)
+    model, flat, by_share = scored.agg(*map(error, guesses)).first()
     assert model <= flat / 2
     assert model < by_share or usual["lines"] < 50_000
 
 
 def test_a_repeated_claim_gives_nothing_away(spark, tmp_path):
     lines = [line("a", "1", "10"), line("a", "2", "0"), line("a", "3", "5", code="")]
-    data_dir = write_tables(tmp_path, claim_lines=[*lines, line("b", "1", "10"), line("b", "4", "x")])
+    data_dir = write_tables(
+        tmp_path, claim_lines=[*lines, line("b", "1", "10"), line("b", "4", "x")]
+    )
     assert values(claims.allowed_amount_model(spark, data_dir), "predicted_amount") == [100.0]
 
 
@@ -114,5 +125,7 @@ def test_the_stored_model_scores_later_lines(spark, tmp_path):
     lines = [line("a", "", "40"), line("a", None, "40"), line("b", "", "7", "200", "unseen")]
     data_dir, folder = write_tables(tmp_path, claim_lines=lines), str(tmp_path / "model")
     claims.allowed_amount_model(spark, data_dir, folder)
-    scored = amount_model.score(read_table(spark, data_dir, "claim_lines"), Table(spark, folder).read())
+    scored = amount_model.score(
+        read_table(spark, data_dir, "claim_lines"), Table(spark, folder).read()
+    )
     assert values(scored, "predicted_amount") == pytest.approx([40, 40, 80])

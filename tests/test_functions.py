@@ -13,7 +13,10 @@ from tests.support import records
 
 
 def bounds(low, low_unit, high, high_unit, **more):
-    return {"low": {"value": low, "unit": low_unit}, "high": {"value": high, "unit": high_unit}} | more
+    return {
+        "low": {"value": low, "unit": low_unit},
+        "high": {"value": high, "unit": high_unit},
+    } | more
 
 
 READINGS = {
@@ -51,7 +54,9 @@ READINGS = {
         "med_oon_extract_20240430.txt": date(2024, 4, 30),
         "a___20240430_resend.txt.gz": date(2024, 4, 30),
         "a_b_c_20240430": date(2024, 4, 30),
-        **dict.fromkeys(["a_b_20240430.txt", "a.b_c_d_20240430", "a_b_c_20240431", "a_b_c_202404301"]),
+        **dict.fromkeys(
+            ["a_b_20240430.txt", "a.b_c_d_20240430", "a_b_c_20240431", "a_b_c_202404301"]
+        ),
     },
     measures.split_quantity: {
         "0.5 mL each": {"value": 0.5, "unit": "mL"},
@@ -75,7 +80,9 @@ READINGS = {
 
 def read(spark, function, cells):
     rows = local_table(spark, ({"cell": cell} for cell in cells), "cell string")
-    return {row["cell"]: row["value"] for row in records(rows.withColumn("value", function("cell")))}
+    return {
+        row["cell"]: row["value"] for row in records(rows.withColumn("value", function("cell")))
+    }
 
 
 @pytest.mark.parametrize("function", READINGS, ids=lambda function: function.__name__)

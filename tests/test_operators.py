@@ -66,7 +66,12 @@ def test_one_failed_rule_fails_its_whole_batch_only(spark):
     cells = [("plan", 1, "a"), ("plan", 1, "a"), ("plan", 1, "b"), ("plan", 1, "NA")]
     cells += [("plan", 2, "NA"), ("plan", 2, "NA"), ("coverage", 1, "a")]
     rows = (
-        {"row_id": at, "feed": feed, "modified_at": datetime(2024, 6, day, tzinfo=UTC), "plan_id": cell}
+        {
+            "row_id": at,
+            "feed": feed,
+            "modified_at": datetime(2024, 6, day, tzinfo=UTC),
+            "plan_id": cell,
+        }
         for at, (feed, day, cell) in enumerate(cells)
     )
     rows = local_table(spark, rows, TABLES["broker_rows"])
@@ -152,7 +157,9 @@ def test_running_aggregates_do_not_depend_on_blocks(spark, block_bits):
         "highest": ordering.max_before(amount),
         "lowest": ordering.min_after(amount),
     }
-    running = ordering.with_running(rows.selectExpr("*", "'f' AS f"), ["f"], "place", measures, block_bits)
+    running = ordering.with_running(
+        rows.selectExpr("*", "'f' AS f"), ["f"], "place", measures, block_bits
+    )
     totals = list(accumulate(amounts, initial=0))
     assert values(running, "place", *measures) == [
         (place, totals[at], max(amounts[:at], default=None), min(amounts[at + 1 :], default=None))
@@ -170,7 +177,9 @@ def test_pages_neither_overlap_nor_leave_gaps(spark):
 
 def test_medians_are_exact_in_small_and_large_groups(spark):
     rng = random.Random(5)
-    groups = {size: [rng.lognormvariate(0, 2) for _ in range(size)] for size in (1, 2, 3, 4, 60_001)}
+    groups = {
+        size: [rng.lognormvariate(0, 2) for _ in range(size)] for size in (1, 2, 3, 4, 60_001)
+    }
     groups[0] = [1.0] * 500 + [2.0] * 500
     rows = ({"key": key, "value": value} for key, group in groups.items() for value in group)
     found = lower_medians(local_table(spark, rows, "key int, value double"), ["key"], "value")

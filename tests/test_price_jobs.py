@@ -20,7 +20,8 @@ PLAN = PlanStamp("12", "Example Plan", "EIN", "Example Inc", "administrator", "3
 
 def test_allowed_amounts_are_published_once(spark, workspace, sheets, small_dir, tmp_path):
     extracts = partner_files.claim_extracts(small_dir, tmp_path / "extracts")
-    publication, search = workspace.publication("allowed_amounts"), FolderSearchIndex(f"{tmp_path}/s")
+    publication = workspace.publication("allowed_amounts")
+    search = FolderSearchIndex(f"{tmp_path}/search")
 
     def job():
         assert publication.versions("all") == []
@@ -47,13 +48,18 @@ def test_an_undated_extract_is_an_error(workspace, sheets, tmp_path):
 
 def test_an_interrupted_history_is_completed(spark, workspace, small_dir):
     whole = publish_allowed_amount_versions(spark, small_dir)
-    resumed = with_stops(lambda: publish_allowed_amount_versions(spark, small_dir, workspace.root), 2)
+    resumed = with_stops(
+        lambda: publish_allowed_amount_versions(spark, small_dir, workspace.root), 2
+    )
     assert values(resumed, "outcome") == ["published"] * 2 + ["refused"] * 3 + ["undated"]
     assert values(resumed)[-1] == values(whole)[-1]
 
 
 @pytest.mark.parametrize(
-    ("network", "policy"), [("north", ModifierPolicy.FILL_MISSING), ("west", ModifierPolicy.BLANK_ALL)]
+    ("network", "policy"), [
+        ("north", ModifierPolicy.FILL_MISSING),
+        ("west", ModifierPolicy.BLANK_ALL),
+    ]
 )
 def test_rates_are_published_once(spark, workspace, sheets, sample_dir, tmp_path, network, policy):
     folder = f"{partner_files.price_files(sample_dir, tmp_path / 'prices')}/{network}"
@@ -62,7 +68,8 @@ def test_rates_are_published_once(spark, workspace, sheets, sample_dir, tmp_path
         return publish_rates(workspace, network, folder, sheets, PLAN, RUN, policy=policy)
 
     published = with_stops(job, every=4)
-    sql = f"SELECT * EXCLUDE (item_id) FROM ({NEGOTIATED_RATE_DOCUMENTS}) WHERE network = '{network}'"
+    sql = f"""
+        SELECT * EXCLUDE (item_id) FROM ({NEGOTIATED_RATE_DOCUMENTS}) WHERE network = '{network}'"""
     assert_matches_sql(published.drop("item_id", *vars(PLAN)), sql, sample_dir)
     documents = read_output(spark, workspace.path("output", "rates", network), "json")
     assert values(documents, "plan_name") == [PLAN.plan_name] * published.count()

@@ -27,11 +27,15 @@ SCHEMA = "key int, value string"
 
 
 def rows(spark, *pairs):
-    return scratch.local_table(spark, ({"key": key, "value": value} for key, value in pairs), SCHEMA)
+    return scratch.local_table(
+        spark, ({"key": key, "value": value} for key, value in pairs), SCHEMA
+    )
 
 
 def failing(spark):
-    return spark.range(9).selectExpr("int(id) AS key", "if(id = 8, raise_error('lost'), '') AS value")
+    return spark.range(9).selectExpr(
+        "int(id) AS key", "if(id = 8, raise_error('lost'), '') AS value"
+    )
 
 
 def test_a_table_upserts_deletes_and_compacts(spark, workspace):
@@ -88,14 +92,17 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
 
 def test_a_database_table_is_replaced_whole_and_read_in_ranges(spark):
     content = [(-5, "", date(2024, 1, 1)), (7, None, None), (2**40, "日本😀 ", date(1999, 12, 31))]
-    table, database = spark.createDataFrame(content, "id long, t string, d date"), embedded_database(spark)
+    table = spark.createDataFrame(content, "id long, text string, day date")
+    database = embedded_database(spark)
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         replace_table(table.withColumn("id", F.col("id") + 1), database, "things", "id")
         replace_table(table, database, "things", "id")
         with pytest.raises(FeedError):
             replace_table(table.union(table), database, "things", "id")
         for connections in (1, 3):
-            assert values(read_query(spark, database, "SELECT * FROM things", "id", connections)) == content
+            assert values(
+                read_query(spark, database, "SELECT * FROM things", "id", connections)
+            ) == content
 
 
 def test_requests_are_bounded_retried_and_never_sent_for_a_stored_delivery(spark, workspace):
@@ -114,15 +121,19 @@ def test_requests_are_bounded_retried_and_never_sent_for_a_stored_delivery(spark
     expected += [(at, "one of 2", None) for at in range(6, 8)]
     for sender in (send, None):
         replies = deliver(outgoing, sender, workspace.path("o"), request_size=3, retry_pauses=[0])
-        assert values(replies) == expected
+        assert values(replies, "id", "reply_id", "reason") == expected
+        assert values(replies.dropna(subset="message"), "message.id") == [3, 4, 5]
 
 
 def test_an_index_holds_each_accepted_document_once(spark, small_dir, workspace):
     index = FolderSearchIndex(workspace.path("index"), max_nested_objects=4)
     for attempt in ("first", "again"):
         outcomes = search_bulk_load(spark, small_dir, workspace.path(attempt), index)
-    accepted = values(outcomes.where("outcome = 'indexed'"), "index_name", "item_id || '-' || rate_index")
+    accepted = values(
+        outcomes.where("outcome = 'indexed'"), "index_name", "item_id || '-' || rate_index"
+    )
     assert 0 < len(accepted) < outcomes.count()
+    assert outcomes.where("(outcome = 'failed') != isnotnull(document)").isEmpty()
     assert values(index.documents(spark), "index", "id") == accepted
 
 
@@ -131,7 +142,9 @@ def test_sending_changes_again_makes_no_second_resource(spark, odd_dir, workspac
     store.send([Change("directory", "Location", "create", "gone", '{"address":{"city":"x"}}')])
     store.send([Change("directory", "Location", "delete", "gone", None)])
     for attempt in ("first", "again"):
-        outcomes = resource_store_delivery(spark, odd_dir, folder=workspace.path(attempt), remote=store)
+        outcomes = resource_store_delivery(
+            spark, odd_dir, folder=workspace.path(attempt), remote=store
+        )
     written = outcomes.where("outcome = 'ok' AND method != 'delete'")
     assert values(store.resources(spark), "id") == values(written, "reply_id")
 
@@ -152,7 +165,9 @@ def service(monkeypatch):
 def test_the_bulk_api_is_read_item_by_item(service):
     posted, answers = service
     items = [{"_id": "1", "status": 201}, {"_id": "2", "status": 400, "error": {"type": "mapping"}}]
-    answers += [{"items": [{"index": item} for item in items]}, {"items": [{"index": {"status": 429}}]}]
+    answers += [
+        {"items": [{"index": item} for item in items]}, {"items": [{"index": {"status": 429}}]}
+    ]
     search = HttpSearchIndex("https://search.example/")
     assert search.bulk("lines\n") == [Reply("1"), Reply(reason="mapping")]
     assert (posted[0].full_url, posted[0].data) == ("https://search.example/_bulk", b"lines\n")
@@ -163,9 +178,18 @@ def test_the_bulk_api_is_read_item_by_item(service):
 def test_changes_go_out_as_one_bundle_per_tenant(service):
     posted, answers = service
     answers += [{"entry": [{"response": {"status": status}}]} for status in ("201 Created", "409")]
-    changes = [Change("a", "Goal", "create", "1", '{"id":"1"}'), Change("b/c", "Goal", "delete", "2", None)]
-    assert HttpResourceStore("https://store.example").send(changes) == [Reply("1"), Reply(reason="409")]
-    assert [sent.full_url for sent in posted] == ["https://store.example/a", "https://store.example/b%2Fc"]
+    changes = [
+        Change("a", "Goal", "create", "1", '{"id":"1"}'),
+        Change("b/c", "Goal", "delete", "2", None),
+    ]
+    assert HttpResourceStore("https://store.example").send(changes) == [
+        Reply("1"),
+        Reply(reason="409"),
+    ]
+    assert [sent.full_url for sent in posted] == [
+        "https://store.example/a",
+        "https://store.example/b%2Fc",
+    ]
     assert [json.loads(sent.data)["entry"] for sent in posted] == [
         [{"request": {"method": "PUT", "url": "Goal/1"}, "resource": {"id": "1"}}],
         [{"request": {"method": "DELETE", "url": "Goal/2"}}],

@@ -9,6 +9,7 @@ import pytest
 
 from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError, MalformedFileError
+from healthfeeds.schemas import ROSTER_CELLS
 from healthfeeds.sources.bundles import read_bundles
 from healthfeeds.sources.delimited import read_claim_extract, read_enrollment_lines
 from healthfeeds.sources.headed_csv import read_headed_csv
@@ -16,9 +17,10 @@ from healthfeeds.sources.json_arrays import cut_arrays
 from healthfeeds.sources.listing import csv_files, last_named_file
 from healthfeeds.sources.price_files import read_price_arrays
 from healthfeeds.sources.rosters import read_rosters
+from healthfeeds.sources.tables import read_table
 from healthfeeds.tasks import RANGE_BYTES
-from tests.partner_files import write_csv, write_zip
-from tests.support import settings, values
+from tests.partner_files import bundles, write_csv, write_zip
+from tests.support import assert_same_rows, settings, values
 
 # Made up for the tests: the pieces from which awkward cells and JSON strings are put together.
 PIECES = ['"', '""', ",", "\n", "\\", '\\"', " ", "[", "]}", "{", ":", "#", "é", "NA", "007", "x"]
@@ -53,7 +55,8 @@ def test_csv_files_line_up_by_name_in_order_of_arrival(spark, tmp_path):
 
     batch = read_headed_csv(spark, csv_files(spark, tmp_path))
     assert (batch.count, batch.cells) == (4, ["id", "source_file_name", "Org. Name "])
-    assert values(batch.rows, "batch_index", "file_index", "id", "source_file_name", "`Org. Name `") == [
+    columns = ["batch_index", "file_index", "id", "source_file_name", "`Org. Name `"]
+    assert values(batch.rows, *columns) == [
         (0, 0, "1", None, None),
         (1, 0, "2", "own", None),
         (2, 0, "3", None, "x"),
@@ -79,11 +82,13 @@ def test_json_arrays_are_cut_into_their_elements(spark, tmp_path, range_bytes, i
         "empty": [],
         "second": [None, 1.5, "\\" * 301, [[], {}], *(awkward(rng) + "😀" for _ in range(60))],
     }
-    (tmp_path / "a.json").write_bytes(json.dumps(document, indent=indent, ensure_ascii=False).encode())
+    (tmp_path / "a.json").write_bytes(
+        json.dumps(document, indent=indent, ensure_ascii=False).encode()
+    )
     elements = cut_arrays(spark, filesystem.list_files(spark, tmp_path), range_bytes)
     found = [(*place, json.loads(text)) for _, *place, text in values(elements)]
     assert found == [
-        (name, at, element) for name in ("first", "second") for at, element in enumerate(document[name])
+        (name, at, item) for name in ("first", "second") for at, item in enumerate(document[name])
     ]
 
 
@@ -97,7 +102,10 @@ def test_price_arrays_read_numbers_as_ids_and_keep_what_does_not_fit(spark, tmp_
     arrays = read_price_arrays(spark, {"east": filesystem.list_files(spark, tmp_path)})
 
     described = ["position", "name", "negotiated_rates.provider_references", "isnull(malformed)"]
-    assert values(arrays["in_network"], *described) == [(0, "", [["7"]], True), (1, None, None, False)]
+    assert values(arrays["in_network"], *described) == [
+        (0, "", [["7"]], True),
+        (1, None, None, False),
+    ]
     references = values(arrays["provider_references"], "file_name", "provider_groups.npi")
     assert references == [("a.json.gz", [["12"]])]
 
@@ -114,7 +122,7 @@ def test_a_truncated_price_file_is_an_error(spark, tmp_path, name):
 def test_a_roster_is_its_own_member_trimmed(spark, tmp_path):
     write_zip(tmp_path / "may.v2.zip", decoy="x\n", may=' "Lee,  Ann" \t \t007\r\n\n日本\n')
     rows = read_rosters(spark, filesystem.list_files(spark, tmp_path))
-    assert values(rows, "file_name", "batch_index", "prov_name", "prov_last_name", "prov_first_name") == [
+    assert values(rows, "file_name", "batch_index", *ROSTER_CELLS[:3]) == [
         ("may.v2.zip", 0, '"Lee,  Ann"', None, "007"),
         ("may.v2.zip", 1, None, None, None),
         ("may.v2.zip", 2, "日本", None, None),
@@ -143,8 +151,24 @@ def test_a_claims_extract_is_latin_text_under_the_names_of_its_layout(spark, tmp
 
 def test_of_overlapping_pages_the_latest_copy_counts(spark, tmp_path):
     def page(status, updated):
-        return {"entry": [{"resource": {"id": "5", "status": status, "meta": {"lastUpdated": updated}}}]}
+        coverage = {
+            "resourceType": "Coverage",
+            "id": "5",
+            "meta": {"lastUpdated": updated},
+            "status": status,
+            "identifier": [{"type": {"text": "transaction_id"}, "value": "9"}],
+            "type": {"coding": [{"code": "MA"}]},
+            "class": [{"type": {"text": "MA"}, "value": "001"}],
+        }
+        return {"entry": [{"fullUrl": "https://a.example/north/Coverage/5", "resource": coverage}]}
 
     pages = [page("new", "2024-06-30T01:00:00Z"), {}, page("old", "2024-06-30T02:00:00+02:00")]
     (tmp_path / "pages.json").write_text("\n".join(map(json.dumps, pages)))
-    assert values(read_bundles(spark, str(tmp_path)), "resource_id", "status") == [(5, "new")]
+    columns = "resource_id tenant status identifiers.type_text type_code class_value".split()
+    found = values(read_bundles(spark, str(tmp_path)), *columns)
+    assert found == [(5, "north", "new", ["transaction_id"], "MA", "001")]
+
+
+def test_stored_resources_survive_the_way_through_fhir(spark, sample_dir, tmp_path):
+    stored = read_table(spark, sample_dir, "stored_resources")
+    assert_same_rows(read_bundles(spark, bundles(stored, tmp_path)), stored)

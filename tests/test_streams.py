@@ -31,7 +31,9 @@ def test_shuffled_batches_with_a_replay(spark, odd_dir, workspace, tmp_path, mon
         rows = rows.sort_by("line_id")
     arrivals = tmp_path / f"{table_name}.parquet"
     arrivals.mkdir()
-    monkeypatch.setattr(streams, "stream_table", lambda *_: stream_table(spark, tmp_path, table_name))
+    monkeypatch.setattr(
+        streams, "stream_table", lambda *_: stream_table(spark, tmp_path, table_name)
+    )
 
     reveal, commits = filesystem.reveal, count()
 
