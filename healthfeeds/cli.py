@@ -24,7 +24,6 @@ from healthfeeds.jobs import (
     rates,
 )
 from healthfeeds.jobs.inbox import collect_inbox
-from healthfeeds.jobs.workspace import Run, Workspace
 from healthfeeds.plans.directory import STEPS, Directory
 from healthfeeds.plans.onboarding import Partner
 from healthfeeds.plans.rates import ModifierPolicy, PlanStamp
@@ -35,6 +34,7 @@ from healthfeeds.sinks.http_transports import HttpResourceStore, HttpSearchIndex
 from healthfeeds.sources.database import Database
 from healthfeeds.sources.sheets import read_sheets
 from healthfeeds.streaming.broker import watch_coverage_inbox
+from healthfeeds.workspace import Run, Workspace
 
 
 def _today() -> date:
@@ -123,7 +123,7 @@ def command(*arguments: str) -> Callable[[Command], Command]:
 
 @command("name", "source", "--output", "--format", "--run-date", "--state")
 def query(call: Call) -> None:
-    """Run a query over a folder of landed tables."""
+    """Run a query over a workspace, or a folder of landed tables."""
     function, args = QUERIES[call.args.name], call.args
     given = {"run_date": args.run_date, "folder": args.state}
     options = {name: given[name] for name in signature(function).parameters if given.get(name)}
@@ -242,6 +242,12 @@ def import_tables(call: Call) -> None:
     exchange.import_tables(call.workspace, call.args.source, call.run)
 
 
+@command("workspace", "sheets")
+def import_sheets(call: Call) -> None:
+    """Keep a copy of the control sheets in the workspace, for the queries that run on it."""
+    exchange.import_sheets(call.workspace, call.args.sheets)
+
+
 @command("workspace", "table", "database", "sql", *RUN)
 def pull_table(call: Call) -> None:
     """Replace a table of the workspace by the result of a database query."""

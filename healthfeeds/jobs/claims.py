@@ -9,7 +9,6 @@ from healthfeeds.errors import MalformedFileError
 from healthfeeds.functions.arrays import total
 from healthfeeds.functions.dates import date_from_file_name
 from healthfeeds.functions.documents import to_document
-from healthfeeds.jobs.workspace import Workspace, load_name
 from healthfeeds.operators.sheets import layout_columns, listed_codes
 from healthfeeds.plans import amount_model, claims
 from healthfeeds.plans.claims import Eligibility
@@ -18,8 +17,9 @@ from healthfeeds.sinks.files import write_once
 from healthfeeds.sinks.search import SearchTransport, bulk_load
 from healthfeeds.sinks.tables import Table
 from healthfeeds.sinks.versions import Publication
-from healthfeeds.sources.delimited import read_claim_extract
+from healthfeeds.sources.delimited import read_claim_extracts
 from healthfeeds.sources.listing import last_named_file
+from healthfeeds.workspace import Workspace, file_load
 
 DATASET = "allowed_amounts"
 DEFAULT_ALIASES = ("all",)
@@ -45,10 +45,11 @@ def publish_allowed_amounts(
     file_date = spark.range(1).select(date_from_file_name(F.lit(file.name))).first()[0]
     if file_date is None:
         raise MalformedFileError(f"{file.path} has no date in its name")
-    version, load = file_date.isoformat(), load_name(file.name, file)
+    version, load = file_date.isoformat(), file_load(file)
     publication.require_new(version)
 
-    lines = read_claim_extract(spark, file, layout_columns(sheets, "claims"))
+    lines = read_claim_extracts(spark, [file], layout_columns(sheets, "claims"))
+    lines = workspace.land("claim_lines", lines, load)
     workspace.quarantine("claim_lines", load, claims.unreadable_lines(lines))
     prices = claims.price_rows(lines, listed_codes(sheets), eligibility).drop("file_date")
     prices = materialize(prices, "prices")

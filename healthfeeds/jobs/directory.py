@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.dates import start_of_day
 from healthfeeds.functions.elements import link, serial_id
-from healthfeeds.jobs.workspace import Run, Workspace
 from healthfeeds.operators.mapping import mapping_rules
 from healthfeeds.plans import directory as plans
 from healthfeeds.plans import directory_audits
@@ -16,6 +15,7 @@ from healthfeeds.scratch import materialize
 from healthfeeds.sinks.remote_store import StoreTransport, deliver_changes
 from healthfeeds.sources.listing import last_named_file
 from healthfeeds.sources.rosters import read_rosters
+from healthfeeds.workspace import Run, Workspace, file_load
 
 
 def sync_directory(
@@ -39,6 +39,8 @@ def sync_directory(
     file = last_named_file(workspace.spark, rosters, [".zip"])
     load, index = run.load_name(file, directory, sorted(steps)), workspace.store.index
     lines = read_rosters(workspace.spark, [file])
+    as_landed = lines.withColumnRenamed("batch_index", "row_id")
+    workspace.land("roster_rows", as_landed, file_load(file), "row_id")
     row_id = F.col("batch_index") + workspace.store.reserve_ids(load, lines.count())
     lines = lines.withColumn("row_id", row_id)
     offices = plans.offices(lines.drop("batch_index"), {**ROSTER_MAPPING, **overrides})

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.jobs.workspace import Run, Workspace
 from healthfeeds.plans import onboarding
 from healthfeeds.plans.onboarding import BATCH_KEY, COMPLETED, PENDING, Partner
 from healthfeeds.sinks.files import write_once
+from healthfeeds.workspace import Run, Workspace
 
 
 def onboard_partners(workspace: Workspace, run: Run, partner: Partner = Partner()) -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from healthfeeds.filesystem import FileInfo
 from healthfeeds.functions.arrays import length
 from healthfeeds.functions.documents import to_document
-from healthfeeds.jobs.workspace import Run, Workspace, load_name
 from healthfeeds.operators.sheets import listed_codes
 from healthfeeds.plans import rates
 from healthfeeds.plans.rates import RATE, ModifierPolicy, PlanStamp, PriceFiles
 from healthfeeds.schemas import ITEMS_ARRAY, REFERENCES_ARRAY
 from healthfeeds.scratch import materialize
-from healthfeeds.sinks.files import stored_once, write_once
+from healthfeeds.sinks.files import write_once
 from healthfeeds.sinks.search import SearchTransport, bulk_load
 from healthfeeds.sources.listing import last_named_file
 from healthfeeds.sources.price_files import read_price_arrays
+from healthfeeds.workspace import Run, Workspace, load_name
 
 PRICE_FILE_SUFFIXES = (".json", ".json.gz")
 
@@ -25,10 +25,13 @@ PRICE_FILE_SUFFIXES = (".json", ".json.gz")
 def land_price_files(workspace: Workspace, files: Mapping[str, Sequence[FileInfo]]) -> PriceFiles:
     """Store both arrays of the files, given by network, as nested tables, and return those."""
     load = load_name("prices", sorted(files.items()))
-    landed = {}
-    for array_name, rows in read_price_arrays(workspace.spark, files).items():
-        landed[array_name] = stored_once(rows, workspace.path("landed", array_name, load=load))
-    return PriceFiles(landed[ITEMS_ARRAY], landed[REFERENCES_ARRAY])
+    arrays = read_price_arrays(workspace.spark, files)
+
+    def land(array_name: str, table: str, key: str) -> DataFrame:
+        return workspace.land(table, arrays[array_name].withColumnRenamed("number", key), load, key)
+
+    items = land(ITEMS_ARRAY, "rate_items", "item_id")
+    return PriceFiles(items, land(REFERENCES_ARRAY, "provider_refs", "ref_id"))
 
 
 def publish_rates(
@@ -57,10 +60,7 @@ def publish_rates(
     for name, rows in ((ITEMS_ARRAY, landed.items), (REFERENCES_ARRAY, landed.references)):
         malformed = rows.where(F.isnotnull("malformed"))
         workspace.quarantine(name, load, malformed.select("file_name", "position", "malformed"))
-    listed = PriceFiles(
-        landed.items.withColumnRenamed("position", "item_id"),
-        landed.references.withColumnRenamed("position", "ref_id"),
-    ).listed(listed_codes(sheets))
+    listed = landed.listed(listed_codes(sheets))
     workspace.quarantine("rates", load, rates.rejected_rates(listed))
 
     documents = rates.stamped(rates.rate_documents(listed, {network: policy}), plan)

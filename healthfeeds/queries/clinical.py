@@ -9,7 +9,7 @@ tenants and feeds from their inboxes into the store, and accounts for every row.
 from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds.plans.clinical import FEEDS, load, patients
-from healthfeeds.sources.tables import read_tables
+from healthfeeds.sources.tables import read_tables, spread
 
 
 def patient_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def clinical_resource_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, stored = _rows_and_store(spark, data_dir)
     feeds = list(FEEDS.values())
-    return load.documents(load.judge_rows(rows, feeds, stored), feeds, stored)
+    return load.documents(load.judge_rows(spread(rows), feeds, stored), feeds, stored)
 
 
 def dangling_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from healthfeeds.plans import identity, onboarding
 from healthfeeds.plans.stored import member_registry, of_type, with_document
 from healthfeeds.queries.defaults import RUN_DATE
-from healthfeeds.sources.tables import read_table
+from healthfeeds.sources.tables import read_table, spread
 
 
 def member_registry_append(
@@ -27,7 +27,7 @@ def resource_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `healthfeeds.jobs.exchange.export_index` writes them to folders by tenant and type.
     """
-    documents = with_document(read_table(spark, data_dir, "stored_resources"))
+    documents = with_document(spread(read_table(spark, data_dir, "stored_resources")))
     top_keys = F.sort_array(F.json_object_keys("document")).alias("top_keys")
     return documents.select("resource_id", "tenant", "document", top_keys, "leaf_count")
 

@@ -84,3 +84,14 @@ def read_files(
         # Looking for the header in multi-line mode, Spark would take the paths as patterns.
         schema = spark.read.load(paths, file_format, **options | {"multiLine": "false"}).schema
     return spark.read.load(paths, file_format, schema, **options)
+
+
+def stream_files(
+    spark: SparkSession,
+    pattern: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """The files that match, as they appear. By default Spark would skip any that is a week late."""
+    return spark.readStream.load(pattern, file_format, schema, maxFileAge="36500d", **options)

@@ -20,7 +20,7 @@ from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError
 from healthfeeds.operators.selection import keep_last
 from healthfeeds.scratch import local_table
-from healthfeeds.sinks.files import read_files, write_once
+from healthfeeds.sinks.files import read_files, stream_files, write_once
 
 _FULL = "full"
 _DELTA = "delta"
@@ -66,20 +66,30 @@ class Table:
         """Add rows to a table without keys."""
         self._commit(rows, _DELTA, load)
 
-    def upsert(self, rows: DataFrame, load: str, deleted: Column | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, load: str, deleted: Column | None = None) -> None:
         """Insert or replace rows by key, and remove the keys of those that are ``deleted``.
 
-        ``rows`` has each key once. Only they are written, however large the table is. Returns
-        them as they were committed.
+        ``rows`` has each key once. Only they are written, however large the table is.
         """
+        columns = self._struct().names if self.schema else rows.columns
         flag = (F.lit(False) if deleted is None else deleted).alias(_DELETED)
-        self._commit(rows.select(*self._columns(rows), flag), _DELTA, load)
-        commits = self._commits()
-        if len(_current(commits)) > self.max_deltas:
+        self._commit(rows.select(*columns, flag), _DELTA, load)
+        if len(_current(self._commits())) > self.max_deltas:
             self._commit(self.read(), _FULL, f"{load}-compacted")
-        own = [commit for commit in commits if commit.load == filesystem.segment(load)]
+
+    def written_by(self, load: str) -> DataFrame:
+        """The rows that one load committed."""
+        own = [commit for commit in self._commits() if commit.load == filesystem.segment(load)]
         return self._load(own).drop("commit", _DELETED)
 
+    def stream(self) -> DataFrame:
+        """The rows that are added or changed, as a stream. Compaction repeats a table's rows."""
+        root = filesystem.qualified(self.spark, self.root)
+        filesystem.make_folder(self.spark, root)
+        pattern = filesystem.literal_path(root)
+        written = stream_files(self.spark, pattern, self._file_schema(), basePath=root)
+        return written.where(~F.col(_DELETED).eqNullSafe(True)).to(self._struct())
+
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows; with ``before``, as that load found them the first time it ran."""
         skipped = before and filesystem.segment(before)
@@ -102,20 +112,21 @@ class Table:
         base = self._load(commits[:1]).select(*columns, key)
         return base.join(changes.select(key), "_key", "left_anti").drop("_key").unionByName(rows)
 
-    def _columns(self, rows: DataFrame) -> list[str]:
-        return self._struct().names if self.schema else rows.columns
-
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
+    def _file_schema(self) -> StructType:
+        """The columns in the files, followed by those that the folders' names give."""
+        fields = self._struct().toNullable()
+        stored = StructType([field for field in fields if field.name not in self.partition_by])
+        stored.add(_DELETED, "boolean").add("commit", "string")
+        return StructType([*stored, *(fields[name] for name in self.partition_by)])
+
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = None
-        if self.schema:
-            schema = StructType(list(self._struct()))
-            schema.add(_DELETED, "boolean").add("commit", "string")
+        schema = self._file_schema() if self.schema else None
         folders = [commit.folder for commit in commits]
         rows = read_files(self.spark, self.root, folders, self.file_format, schema)
-        return rows.select(*schema.names) if schema else rows
+        return rows.select(*self._struct().names, _DELETED, "commit") if self.partition_by else rows
 
     def _commits(self) -> list[_Commit]:
         commits = []

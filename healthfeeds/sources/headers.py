@@ -1,81 +1,84 @@
 """Recognizing our cells under the headers that people give them in spreadsheets."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-# The headers of the clinics' standard files, in `plain_name` form, that are not our cell names.
+# The headers of the clinics' standard files that differ from our cell names by more than case and
+# punctuation, feed by feed and spelled as in the files.
 CLINICAL_HEADERS = {
-    "address": "address_line",
+    "Phone number": "phone",
+    "DOB (MM/DD/YYYY)": "dob",
+    "Address": "address_line",
+    "Zipcode": "postal_code",
     "address_city": "city",
-    "address_country": "country",
-    "address_postal_code": "postal_code",
     "address_state": "state",
-    "allergy_name": "name",
-    "associated_careplan_activites": "activities",
-    "associated_careplan_name": "care_plan_name",
-    "category_code": "category",
-    "claim_type": "type",
-    "clinicalstatus": "status",
-    "condition_name": "name",
-    "coverage_type": "type",
-    "diagnosis_name": "diagnosis",
-    "dob_mm_dd_yyyy": "dob",
-    "encounter_type": "type",
-    "end_time": "end_date",
-    "facility_name": "facility",
-    "immunization_name": "name",
-    "interventions_activities": "activities",
-    "issuer_of_the_report": "issuer",
-    "issuer_organization": "issuer",
-    "lab_result": "result",
-    "loinc_code": "code",
-    "ndc_code": "code",
-    "notes": "note",
-    "onset_time": "start_date",
-    "org_name": "organization_name",
-    "organzation_name_facility": "organization_name",
-    "phone_number": "phone",
-    "procedure": "name",
-    "procedure_code": "code",
-    "procedure_name": "name",
-    "provider_number": "phone",
-    "provider_speciality": "specialty",
-    "reason_code": "reason",
-    "service_end_date": "end_date",
-    "service_location": "location",
-    "service_start_date": "start_date",
-    "services_in_coverage": "services",
+    "address_postal_code": "postal_code",
+    "address_country": "country",
     "specialty_display": "specialty",
-    "start_time": "start_date",
-    "startdate": "start_date",
-    "telephone": "phone",
-    "test_result": "result",
-    "time": "time_of_day",
-    "total_amount": "amount",
-    "total_claim_amount": "amount",
-    "total_due_amount": "amount",
-    "vaccine_dose_no": "dose_no",
-    "vaccine_expiration_date": "expiration_date",
-    "vaccine_lot_no": "lot_no",
-    "vaccine_manufacturer": "manufacturer",
-    "zipcode": "postal_code",
+    "organzation_name/facility": "organization_name",
+    "Allergy_Name": "name",
+    "Start_time": "start_date",
+    "End_time": "end_date",
+    "Clinicalstatus": "status",
+    "Condition_Name": "name",
+    "Procedure Name": "name",
+    "StartDate": "start_date",
+    "Reason Code": "reason",
+    "Immunization_Name": "name",
+    "NDC_Code": "code",
+    "Vaccine_Manufacturer": "manufacturer",
+    "Vaccine_Lot_No": "lot_no",
+    "Vaccine_Dose_No": "dose_no",
+    "Vaccine_expiration_date": "expiration_date",
+    "Notes": "note",
+    "Time": "time_of_day",
+    "Encounter_Type": "type",
+    "Facility_Name": "facility",
+    "Provider_Speciality": "specialty",
+    "Category_Code": "category",
+    "Loinc_Code": "code",
+    "Issuer_of_the_Report": "issuer",
+    "Lab_Result": "result",
+    "Test_Result": "result",
+    "Onset Time": "start_date",
+    "Coverage_Type": "type",
+    "Issuer_Organization": "issuer",
+    "Services_in_Coverage": "services",
+    "Total_Amount": "amount",
+    "Claim_Type": "type",
+    "Total_Claim_Amount": "amount",
+    "Procedure": "name",
+    "Procedure Code": "code",
+    "Provider_Number": "phone",
+    "total Due Amount": "amount",
+    "Service Location": "location",
+    "Service Start Date": "start_date",
+    "Service End Date": "end_date",
+    "Diagnosis Name": "diagnosis",
+    "Interventions/ Activities": "activities",
+    "Org. Name": "organization_name",
+    "Telephone ": "phone",
+    "Associated careplan name": "care_plan_name",
+    "Associated careplan activites": "activities",
 }
 
-# The longer headings that a layout or rule sheet may use.
+# The other headings that a layout or rule sheet may use.
 SHEET_HEADERS = {
     "column": "column_name",
+    "expect_column_values_to_not_be_null": "expect_not_null",
     "expect_column_values_to_be_null": "expect_null",
     "expect_column_values_to_be_unique": "expect_unique",
-    "expect_column_values_to_not_be_null": "expect_not_null",
 }
 
 
-def plain_name(header: str) -> str:
-    """The header's words in lower case, joined by underscores: ``Org. Name`` is ``org_name``."""
-    return "_".join(re.findall(r"[^\W_]+", header.lower()))
+def cell_namer(known_headers: Mapping[str, str]) -> Callable[[str], str]:
+    """A function from header to cell, which disregards case and punctuation.
 
+    A header that is not known names the cell itself: ``First name`` is ``first_name``.
+    """
+    cells = {_plain(header): cell for header, cell in known_headers.items()}
+    return lambda header: cells.get(_plain(header), _plain(header))
 
-def cell_name(header: str, known_headers: Mapping[str, str]) -> str:
-    """The cell that a header stands for."""
-    name = plain_name(header)
-    return known_headers.get(name, name)
+
+def _plain(header: str) -> str:
+    return "_".join(re.findall(r"[^\W_]+", header.lower()))

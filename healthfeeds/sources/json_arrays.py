@@ -21,7 +21,7 @@ from healthfeeds.functions.text import stripped
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.scratch import materialize, precompute
 from healthfeeds.task_files import read_range
-from healthfeeds.tasks import RANGE_BYTES, byte_ranges, range_count, run_step
+from healthfeeds.tasks import MAX_RANGE_BYTES, byte_ranges, range_size, run_step, task_per_range
 
 _LOOKAROUND_BYTES = 4 << 10
 _QUOTE, _COMMA, _ARRAY_START = b'",['
@@ -32,16 +32,18 @@ _MEMBER_NAME = re.compile(rb'[{,]\s*"([^"\\]*)"\s*:\s*\Z')
 
 
 def cut_arrays(
-    spark: SparkSession, files: Sequence[FileInfo], range_bytes: int = RANGE_BYTES
+    spark: SparkSession, files: Sequence[FileInfo], range_bytes: int | None = None
 ) -> DataFrame:
     """The JSON ``text`` of every element, with its ``path``, ``array_name`` and ``position``.
 
     Each file is one uncompressed JSON object. One that is cut short is a `MalformedFileError`.
     """
-    tasks = range_count(files, range_bytes)
-    starts = _starting_states(byte_ranges(spark, files, range_bytes).repartition(tasks))
+    range_bytes = range_bytes or range_size(spark, files)
+    starts = _starting_states(byte_ranges(spark, files, range_bytes))
     schema = "path string, start bigint, run bigint, serial bigint, opens string, text string"
-    pieces = materialize(run_step(starts.repartition(tasks), _cut, schema), "elements")
+    pieces = materialize(
+        run_step(task_per_range(starts, files, range_bytes), _cut, schema), "elements"
+    )
 
     # A run is the part of one array that lies in one range; only an array's first run names it.
     run = ["path", "start", "run"]
@@ -178,7 +180,7 @@ def _next_separator(path: str, size: int, offset: int, in_string: bool, depth: i
         found, in_string, depth = _scan(path, offset, offset + length, in_string, depth)
         if len(found.offsets):
             return int(found.offsets[0])
-        offset, length = offset + length, min(2 * length, RANGE_BYTES)
+        offset, length = offset + length, min(2 * length, MAX_RANGE_BYTES)
     return size
 
 

@@ -1,6 +1,7 @@
 """Price files: one JSON object each, plain or gzipped, and possibly larger than any machine."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +12,18 @@ from healthfeeds.schemas import ITEMS_ARRAY, PROVIDER_REFERENCE, RATE_ITEM, REFE
 from healthfeeds.scratch import local_table
 from healthfeeds.sources.archives import open_gzip, unpack
 from healthfeeds.sources.json_arrays import cut_arrays
-from healthfeeds.tasks import RANGE_BYTES
 
 ARRAY_SCHEMAS = {ITEMS_ARRAY: RATE_ITEM, REFERENCES_ARRAY: PROVIDER_REFERENCE}
 
 
 def read_price_arrays(
-    spark: SparkSession, files: Mapping[str, Sequence[FileInfo]], range_bytes: int = RANGE_BYTES
+    spark: SparkSession, files: Mapping[str, Sequence[FileInfo]]
 ) -> dict[str, DataFrame]:
     """A table per array name, of the files given by network.
 
-    Rows have ``network``, ``file_name``, ``position`` and the element's fields. An element that
-    does not fit its schema keeps what could be read, and its text in ``malformed``.
+    Rows have ``network``, ``file_name``, ``position``, a ``number`` that also tells the files
+    apart, and the element's fields. An element that does not fit its schema keeps what could be
+    read, and its text in ``malformed``.
     """
     gzipped = [file for listed in files.values() for file in listed if file.name.endswith(".gz")]
     unpacked = unpack(spark, gzipped, open_gzip)
@@ -31,12 +32,14 @@ def read_price_arrays(
         for network, listed in files.items()
         for file in listed
     }
+    # A file has fewer elements than bytes, so the bytes before it keep its numbers apart.
+    offsets = accumulate((plain.size for plain in origins), initial=0)
     names = local_table(
         spark,
-        ({"path": plain.path} | origin for plain, origin in origins.items()),
-        "path string, network string, file_name string",
+        ({"path": plain.path, "offset": next(offsets)} | origins[plain] for plain in origins),
+        "path string, offset bigint, network string, file_name string",
     )
-    elements = lookup_join(cut_arrays(spark, list(origins), range_bytes), names, ["path"])
+    elements = lookup_join(cut_arrays(spark, list(origins)), names, ["path"])
     return {name: _parse(elements, name, schema) for name, schema in ARRAY_SCHEMAS.items()}
 
 
@@ -45,6 +48,6 @@ def _parse(elements: DataFrame, array_name: str, schema: str) -> DataFrame:
     parsed = F.from_json("text", f"{schema}, malformed string", options)
     return (
         elements.where(F.col("array_name") == array_name)
-        .withColumn("element", parsed)
-        .select("network", "file_name", "position", "element.*")
+        .withColumns({"element": parsed, "number": F.col("offset") + F.col("position")})
+        .select("number", "network", "file_name", "position", "element.*")
     )

@@ -11,14 +11,14 @@ from healthfeeds.operators.joins import lookup_join
 from healthfeeds.schemas import ROSTER_CELLS
 from healthfeeds.scratch import local_table
 from healthfeeds.sources.archives import open_text_member, unpack
-from healthfeeds.sources.positions import land, with_origin
+from healthfeeds.sources.positions import with_origin, with_positions
 
 
 def read_rosters(spark: SparkSession, archives: Sequence[FileInfo]) -> DataFrame:
     """One row per line: ``file_name``, its position as ``batch_index``, and the trimmed cells."""
     members = unpack(spark, archives, open_text_member)
     scan = spark.read.text([literal_path(member.path) for member in members.values()])
-    lines = land(with_origin(scan, "value")).rows
+    lines = with_positions(with_origin(scan, "value")).rows
     names = ({"file": member.uri, "file_name": archive.name} for archive, member in members.items())
     return (
         lookup_join(lines, local_table(spark, names, "file string, file_name string"), ["file"])

@@ -8,7 +8,7 @@ from healthfeeds.operators.joins import stack
 from healthfeeds.schemas import CONTROL_SHEETS
 from healthfeeds.scratch import local_table, materialize
 from healthfeeds.sources.headed_csv import read_headed_csv
-from healthfeeds.sources.headers import SHEET_HEADERS, cell_name
+from healthfeeds.sources.headers import SHEET_HEADERS, cell_namer
 from healthfeeds.sources.listing import csv_files
 
 
@@ -18,7 +18,7 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         csv_files(spark, folder),
         reserved=["row_id", "sheet"],
-        rename=lambda _, header: cell_name(header, SHEET_HEADERS),
+        rename=lambda _, header: cell_namer(SHEET_HEADERS)(header),
         encoding="UTF-8",
     )
     rows = batch.rows.select(

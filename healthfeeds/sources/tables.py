@@ -1,13 +1,21 @@
-"""The landed tables: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The landed tables, which hold the rows of partner files next to where they came from.
+
+They are read from a folder with one Parquet file or folder per table, named ``<table>.parquet``,
+or from a workspace, where the jobs keep them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds import filesystem
 from healthfeeds.schemas import TABLES
+from healthfeeds.sinks.files import stream_files
+from healthfeeds.workspace import Workspace
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table."""
+    if (workspace := Workspace(spark, data_dir)).exists():
+        return workspace.table(name).read()
     path = filesystem.literal_path(filesystem.join(data_dir, f"{name}.parquet"))
     return spark.read.schema(TABLES[name]).parquet(path)
 
@@ -18,7 +26,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table as a stream of the files that are added to it."""
+    """One landed table as a stream of the rows that are added to it."""
+    if (workspace := Workspace(spark, data_dir)).exists():
+        return workspace.table(name).stream()
     # A pattern lets the table be a single file; a plain path would have to be a folder.
     pattern = filesystem.join(filesystem.literal_path(str(data_dir)), f"{{{name}.parquet}}")
-    return spark.readStream.schema(TABLES[name]).parquet(pattern)
+    return stream_files(spark, pattern, TABLES[name])
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a table with too few splits. A large table is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -11,7 +11,6 @@ from healthfeeds.errors import EmptyInputError
 from healthfeeds.filesystem import FileInfo
 from healthfeeds.jobs.broker import broker_inbox, load_intake
 from healthfeeds.jobs.inbox import Intake
-from healthfeeds.jobs.workspace import Run, Workspace
 from healthfeeds.operators.mapping import Rules
 from healthfeeds.operators.selection import keep_first
 from healthfeeds.plans import settlement
@@ -25,9 +24,11 @@ from healthfeeds.plans.broker import (
 from healthfeeds.plans.stored import of_type
 from healthfeeds.schemas import BROKER_CELLS, ENROLLMENTS
 from healthfeeds.scratch import local_table, materialize
+from healthfeeds.sinks.files import stream_files
 from healthfeeds.sinks.tables import Table
 from healthfeeds.sources.headed_csv import read_headed_csv
 from healthfeeds.streaming.runner import run_stream
+from healthfeeds.workspace import Run, Workspace
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -49,11 +50,9 @@ def watch_coverage_inbox(
     An inbox is either watched or loaded by the batch jobs; the two keep separate records.
     """
     spark, files = workspace.spark, broker_inbox(workspace, inbox, broker)
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .load(filesystem.join(inbox, COVERAGE_FEED), pathGlobFilter="*.csv*", maxFileAge="36500d")
-        .select("path", "_metadata.file_path", "length", F.unix_millis("modificationTime"))
+    pattern = filesystem.join(filesystem.literal_path(inbox), COVERAGE_FEED, "*.csv*")
+    arrivals = stream_files(spark, pattern, _FILE_SCHEMA, "binaryFile").select(
+        "path", "_metadata.file_path", "length", F.unix_millis("modificationTime")
     )
 
     def load_files(listing: DataFrame, load: str) -> None:

@@ -42,7 +42,8 @@ def maintain_links(
         known = patients.read(before=load).withColumnRenamed("first_row_id", "known_row_id")
         arrived = provided_links(batch, [PATIENT]).join(known, list(PATIENT_KEY), "left")
         is_first = F.isnull("known_row_id") | (F.col("first_row_id") < F.col("known_row_id"))
-        changed = patients.upsert(arrived.where(is_first & F.isnotnull("link_key")), load)
+        patients.upsert(arrived.where(is_first & F.isnotnull("link_key")), load)
+        changed = patients.written_by(load)
 
         undecided = links.read(before=load).where(F.col("link").isin("waiting", "feed"))
         released = lookup_join(undecided.select(*linked), changed, PATIENT_KEY, "left_semi")
@@ -79,7 +80,8 @@ def maintain_hourly_counts(rows: DataFrame, folder: str, *, every: str | None =
         if load in files.loads():
             # Spark saves its state while the batch is read, so a replayed one must be read too.
             changed.write.save(format="noop", mode="overwrite")
-        touched = files.upsert(changed, load).select(*HOUR).distinct()
+        files.upsert(changed, load)
+        touched = files.written_by(load).select(*HOUR).distinct()
         of_hours = lookup_join(files.read(), touched, HOUR, "left_semi").groupBy(*HOUR)
         totals = of_hours.agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))
         hours.upsert(totals, load)

@@ -60,8 +60,8 @@ def maintain_balances(rows: DataFrame, folder: str, *, every: str | None = None)
         arrived = deductibles.person_balances(batch)
         touched = arrived.select("subscriber_id").distinct()
         rivals = lookup_join(persons.read(before=load), touched, ["subscriber_id"], "left_semi")
-        deciding = persons.upsert(deductibles.latest_per_person(arrived.unionByName(rivals)), load)
-        balances.upsert(deductibles.subscriber_balances(deciding), load)
+        persons.upsert(deductibles.latest_per_person(arrived.unionByName(rivals)), load)
+        balances.upsert(deductibles.subscriber_balances(persons.written_by(load)), load)
 
     run_stream(rows, folder, upsert, every)
     return balances.read()

@@ -1,5 +1,6 @@
 """Running a small Python step once per file or byte range, spread over the executors."""
 
+import math
 import shutil
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
@@ -16,8 +17,9 @@ from healthfeeds.filesystem import FileInfo
 from healthfeeds.scratch import local_table
 from healthfeeds.task_files import COPY_BYTES, open_input, open_output
 
-# What one task reads of a file that is cut into ranges.
-RANGE_BYTES = 32 << 20
+# The least and the most that one task reads of a file that is cut into ranges.
+MIN_RANGE_BYTES = 2 << 20
+MAX_RANGE_BYTES = 32 << 20
 
 # A step takes the columns of one row as keyword arguments, and returns its output by column.
 Step = Callable[..., Mapping[str, Sequence]]
@@ -37,6 +39,12 @@ def run_step(work: DataFrame, step: Step, schema: str) -> DataFrame:
     return work.mapInArrow(run, struct)
 
 
+def range_size(spark: SparkSession, files: Sequence[FileInfo]) -> int:
+    """The size of range, within the limits, that gives every core a share of the files."""
+    share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
+    return min(max(share, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+
+
 def byte_ranges(spark: SparkSession, files: Sequence[FileInfo], range_bytes: int) -> DataFrame:
     """The files cut into ranges: ``path``, ``start``, ``end``, and the file's ``size``."""
     listing = ({"path": file.path, "size": file.size} for file in files if file.size)
@@ -45,12 +53,14 @@ def byte_ranges(spark: SparkSession, files: Sequence[FileInfo], range_bytes: int
         local_table(spark, listing, "path string, size bigint")
         .withColumn("start", start)
         .withColumn("end", F.least(F.col("start") + range_bytes, "size"))
+        .transform(task_per_range, files, range_bytes)
     )
 
 
-def range_count(files: Sequence[FileInfo], range_bytes: int) -> int:
-    """How many tasks it takes to give each of the `byte_ranges` its own."""
-    return max(1, sum(-(-file.size // range_bytes) for file in files))
+def task_per_range(ranges: DataFrame, files: Sequence[FileInfo], range_bytes: int) -> DataFrame:
+    """Give each of the `byte_ranges` a task of its own."""
+    count = sum(math.ceil(file.size / range_bytes) for file in files)
+    return ranges.repartitionByRange(max(count, 1), "path", "start")
 
 
 def copy_files(

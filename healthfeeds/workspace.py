@@ -3,19 +3,25 @@
 import hashlib
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds import filesystem
 from healthfeeds.filesystem import FileInfo
-from healthfeeds.schemas import ENROLLMENTS, LOAD_CONTROL, REGISTERED_MEMBERS
+from healthfeeds.schemas import REGISTERED_MEMBERS, TABLES
 from healthfeeds.sinks.files import copy_once, stored_once, write_once
 from healthfeeds.sinks.store import ResourceStore
 from healthfeeds.sinks.tables import Table
 from healthfeeds.sinks.versions import Publication
 
+# The landed tables that jobs update in place, and their keys.
+_KEYS = {"enrollments": ["sid"], "load_control": ["record_id"]}
+
+# Each load of a landed table has 2**44 landing numbers to itself.
+_LANDING_BITS = 44
+
 
 @dataclass(frozen=True)
 class Run:
@@ -35,6 +41,11 @@ def load_name(title: str, *inputs: object) -> str:
     return f"{re.sub('[^A-Za-z0-9]+', '-', title)}-{digest}"
 
 
+def file_load(file: FileInfo) -> str:
+    """The name of work that is done once for a file, whichever run comes to it."""
+    return load_name(file.name, file)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The folder ``root``, on a file system that every executor can reach."""
@@ -47,6 +58,29 @@ class Workspace:
         folder = filesystem.join(self.root, *map(filesystem.segment, names))
         return filesystem.partition(folder, **partitions)
 
+    def exists(self) -> bool:
+        """Whether a job has stored anything here."""
+        return any(filesystem.exists(self.spark, self.path(part)) for part in ("tables", "store"))
+
+    def table(self, name: str) -> Table:
+        """One of the landed tables, which the queries read."""
+        if name == "stored_resources":
+            return self.store.index
+        # Without a schema, missing sheets are an error rather than an empty allow-list.
+        schema = None if name == "control_sheets" else TABLES[name]
+        return Table(self.spark, self.path("tables", name), _KEYS.get(name, ()), schema)
+
+    def land(self, name: str, rows: DataFrame, load: str, number: str | None = None) -> DataFrame:
+        """Add the rows of partner files to a landed table, and return them as stored.
+
+        The column ``number``, which is unique within the load, is made unique in the table.
+        """
+        table = replace(self.table(name), schema=rows.schema)
+        if number:
+            rows = rows.withColumn(number, rows[number] + (len(table.loads()) << _LANDING_BITS))
+        table.append(rows, load)
+        return table.written_by(load)
+
     @property
     def store(self) -> ResourceStore:
         """The FHIR resources of all tenants."""
@@ -60,12 +94,12 @@ class Workspace:
     @property
     def enrollments(self) -> Table:
         """Applications for a plan, which coverages settle."""
-        return Table(self.spark, self.path("tables", "enrollments"), ["sid"], ENROLLMENTS)
+        return self.table("enrollments")
 
     @property
     def load_control(self) -> Table:
         """Organizations, affiliates, load batches and their feeds."""
-        return Table(self.spark, self.path("tables", "load_control"), ["record_id"], LOAD_CONTROL)
+        return self.table("load_control")
 
     @property
     def member_registry(self) -> Table:

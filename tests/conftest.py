@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds.jobs.exchange import import_tables
-from healthfeeds.jobs.workspace import Run, Workspace
 from healthfeeds.queries.defaults import RUN_DATE
 from healthfeeds.schemas import TABLES
 from healthfeeds.session import build_session
 from healthfeeds.sources.tables import read_table
+from healthfeeds.workspace import Run, Workspace
 from tests.odd_tables import write_odd_copy
 
 pytest.register_assert_rewrite("tests.support")
@@ -24,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),

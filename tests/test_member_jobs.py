@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from healthfeeds.errors import EmptyInputError
 from healthfeeds.jobs.members import rebuild_members, register_members, update_deductibles
 from healthfeeds.plans import enrollment
+from healthfeeds.queries.members import member_network_changes
 from healthfeeds.queries.members_sql import (
     MEMBER_DEDUCTIBLES,
     MEMBER_ENROLLMENT,
@@ -13,6 +15,7 @@ from healthfeeds.queries.members_sql import (
     TRANSACTIONS,
 )
 from healthfeeds.queries.store_sql import MEMBER_REGISTRY_APPEND
+from healthfeeds.queries.streams import stream_enrollment_transactions
 from healthfeeds.sources.tables import read_table
 from tests import partner_files
 from tests.support import LATER_RUN, RUN, assert_matches_sql, read_output, values, with_stops
@@ -60,7 +63,14 @@ def test_a_new_file_replaces_all_members(spark, workspace, sheets, tmp_path):
         *("ST", "NM1*IL*no network", "SE"),
         *("ST", "NM1*IL*unknown network", "REF*ZZ*nor", "SE"),
     )
-    assert values(members) == [(0, "last", None, '{"network":"west"}', 0)]
+    assert values(members.drop("start_line_id")) == [("last", None, '{"network":"west"}', 0)]
+    with pytest.raises(EmptyInputError, match="control_sheets"):
+        member_network_changes(spark, workspace.root)
+    workspace.table("control_sheets").replace(sheets, "sheets")
+    changes = member_network_changes(spark, workspace.root)
+    assert values(changes, "subscriber_id", "movement") == [("last", "joined"), ("old", "left")]
+    streamed = stream_enrollment_transactions(spark, workspace.root)
+    assert values(streamed, "file_name", "subscriber_id") == [("1.edi", "old"), ("2.edi", "last")]
     quarantined = read_output(spark, workspace.path("quarantine", "enrollment"))
     assert values(quarantined, "subscriber_id", "reason") == [("no network", "no_network")]
 

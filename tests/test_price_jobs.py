@@ -6,9 +6,10 @@ import pytest
 
 from healthfeeds.errors import MalformedFileError, VersionExistsError
 from healthfeeds.jobs.claims import publish_allowed_amounts
+from healthfeeds.jobs.exchange import import_sheets
 from healthfeeds.jobs.rates import publish_rates
 from healthfeeds.plans.rates import ModifierPolicy, PlanStamp
-from healthfeeds.queries.claims import publish_allowed_amount_versions
+from healthfeeds.queries.claims import allowed_amounts, publish_allowed_amount_versions
 from healthfeeds.queries.claims_sql import ALLOWED_AMOUNTS
 from healthfeeds.queries.rates_sql import NEGOTIATED_RATE_DOCUMENTS
 from healthfeeds.sinks.folder_transports import FolderSearchIndex
@@ -30,6 +31,8 @@ def test_allowed_amounts_are_published_once(spark, workspace, sheets, small_dir,
     published = with_stops(job, every=2)
     assert_matches_sql(published, ALLOWED_AMOUNTS, small_dir)
     assert publication.versions("all") == ["2024-06-30"]
+    import_sheets(workspace, partner_files.sheet_files(small_dir, tmp_path / "sheets"))
+    assert_matches_sql(allowed_amounts(spark, workspace.root), ALLOWED_AMOUNTS, small_dir)
     as_csv = read_output(spark, workspace.path("output", "allowed_amounts"))
     assert as_csv.count() == search.documents(spark).count() == published.count()
     quarantined = read_output(spark, workspace.path("quarantine", "claim_lines"))

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives exactly the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -20,14 +21,46 @@ UNUSUAL_SETTINGS = {
 }
 
 
+def compare_ahead(request, spark, data_dir):
+    """Yield a function that compares a query with its SQL and returns its result.
+
+    One small query leaves most cores idle, so the selected batch queries are started together.
+    """
+
+    def compare(name):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, SQL[name], data_dir)
+        return result
+
+    names = [
+        test.callspec.params["name"] for test in request.session.items if test.cls is request.cls
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        ahead = {
+            name: pool.submit(compare, name) for name in names if not name.startswith("stream")
+        }
+        yield lambda name: ahead[name].result() if name in ahead else compare(name)
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_sample_tables(request, spark, sample_dir):
+    yield from compare_ahead(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="class")
+def on_odd_tables(request, spark, odd_dir):
+    with settings(spark, UNUSUAL_SETTINGS):
+        yield from compare_ahead(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), SQL[name], sample_dir)
+class TestSampleTables:
+    def test_rows(self, on_sample_tables, name):
+        on_sample_tables(name)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, name):
-    with settings(spark, UNUSUAL_SETTINGS):
-        result = QUERIES[name](spark, odd_dir)
-        assert_matches_sql(result, SQL[name], odd_dir)
-        assert_scalable(result)
+class TestOddTablesWithoutBroadcasts:
+    def test_rows_and_plan(self, on_odd_tables, name):
+        assert_scalable(on_odd_tables(name))

@@ -11,14 +11,13 @@ from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError, MalformedFileError
 from healthfeeds.schemas import ROSTER_CELLS
 from healthfeeds.sources.bundles import read_bundles
-from healthfeeds.sources.delimited import read_claim_extract, read_enrollment_lines
+from healthfeeds.sources.delimited import read_claim_extracts, read_enrollment_lines
 from healthfeeds.sources.headed_csv import read_headed_csv
 from healthfeeds.sources.json_arrays import cut_arrays
 from healthfeeds.sources.listing import csv_files, last_named_file
 from healthfeeds.sources.price_files import read_price_arrays
 from healthfeeds.sources.rosters import read_rosters
 from healthfeeds.sources.tables import read_table
-from healthfeeds.tasks import RANGE_BYTES
 from tests.partner_files import bundles, write_csv, write_zip
 from tests.support import assert_same_rows, settings, values
 
@@ -30,7 +29,7 @@ def awkward(rng):
     return "".join(rng.choices(PIECES, k=rng.randrange(1, 7)))
 
 
-@pytest.mark.parametrize("range_bytes", [RANGE_BYTES, 211])
+@pytest.mark.parametrize("range_bytes", [None, 211])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_awkward_csv_cells_keep_their_text_and_position(spark, tmp_path, range_bytes, line_end):
     rng = random.Random(4)
@@ -72,7 +71,7 @@ def test_an_inbox_without_rows_is_an_error(spark, tmp_path):
         last_named_file(spark, tmp_path, [".zip"])
 
 
-@pytest.mark.parametrize(("range_bytes", "indent"), [(RANGE_BYTES, None), (173, None), (401, 2)])
+@pytest.mark.parametrize(("range_bytes", "indent"), [(None, None), (173, None), (401, 2)])
 def test_json_arrays_are_cut_into_their_elements(spark, tmp_path, range_bytes, indent):
     rng = random.Random(6)
     document = {
@@ -139,14 +138,15 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     lines = [f"REF*{'é' * (at % 9)}~" if at % 7 else "" for at in range(300)]
     (tmp_path / "a.edi").write_bytes("\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        read = read_enrollment_lines(spark, last_named_file(spark, tmp_path))
+        read = read_enrollment_lines(spark, [last_named_file(spark, tmp_path)])
     assert values(read, "line_id", "line") == list(enumerate(lines))
 
 
 def test_a_claims_extract_is_latin_text_under_the_names_of_its_layout(spark, tmp_path):
-    (tmp_path / "a.txt").write_bytes('007|Caf\xe9, 2" wide|NA\n008||\n'.encode("latin-1"))
-    lines = read_claim_extract(spark, last_named_file(spark, tmp_path), ["id", "text", "more"])
-    assert values(lines) == [("a.txt", "007", 'Café, 2" wide', "NA"), ("a.txt", "008", None, None)]
+    name = "a +%20é.txt"
+    (tmp_path / name).write_bytes('007|Caf\xe9, 2" wide|NA\n008||\n'.encode("latin-1"))
+    lines = read_claim_extracts(spark, [last_named_file(spark, tmp_path)], ["id", "text", "more"])
+    assert values(lines) == [(name, "007", 'Café, 2" wide', "NA"), (name, "008", None, None)]
 
 
 def test_of_overlapping_pages_the_latest_copy_counts(spark, tmp_path):

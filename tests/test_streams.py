@@ -52,3 +52,8 @@ def test_shuffled_batches_with_a_replay(spark, odd_dir, workspace, tmp_path, mon
         else:
             result = query(spark, odd_dir, workspace.root)
     assert_matches_sql(result, getattr(streams_sql, name.upper()), odd_dir)
+
+
+def test_a_workspaces_store_can_be_streamed(spark, stocked, small_dir):
+    settled = streams.stream_enrollment_updates(spark, stocked.root)
+    assert_matches_sql(settled, streams_sql.STREAM_ENROLLMENT_UPDATES, small_dir)
