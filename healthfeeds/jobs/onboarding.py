@@ -15,7 +15,7 @@ def onboard_partners(workspace: Workspace, run: Run, partner: Partner = Partner(
     A batch is 'pending' while its manifest is written and 'completed' afterwards, so a stopped
     run shows which batches it left unfinished, and a restart finishes them.
     """
-    load = run.load_name("onboarding", partner)
+    load = run.load_name("onboarding", partner, workspace.load_control.base_load())
     described = onboarding.manifests(workspace.load_control.read(), partner)
     manifests = workspace.report("manifests", load, described)
     keys = manifests.select(*BATCH_KEY)
@@ -30,7 +30,8 @@ def onboard_partners(workspace: Workspace, run: Run, partner: Partner = Partner(
 def refresh_batch_status(workspace: Workspace, run: Run) -> DataFrame:
     """Mark each batch by whether all of its feeds have run; return the batches."""
     progress = onboarding.progress(workspace.load_control.read())
-    _set_status(workspace, progress, run.load_name("batch-status"))
+    load = run.load_name("batch-status", workspace.load_control.base_load())
+    _set_status(workspace, progress, load)
     return onboarding.batches(workspace.load_control.read()).select(*BATCH_KEY, "status")
 
 

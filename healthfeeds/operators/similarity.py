@@ -53,7 +53,7 @@ def similar_pairs(
     pairs = alike.union(equal)
     for side in ("left", "right"):
         tiled = pairs.withColumn("tile", _each_tile(F.ceil(F.col(f"{side}_copies") / tile_rows)))
-        pairs = tiled.join(copies.toDF(side, "tile", f"{side}_id").hint("merge"), [side, "tile"])
+        pairs = _join_tiles(tiled, copies.toDF(side, "tile", f"{side}_id"), [side, "tile"])
     once = (F.col("left") != F.col("right")) | (F.col("left_id") < F.col("right_id"))
     return pairs.where(once).select(
         F.least("left_id", "right_id").alias("left_id"),
@@ -140,12 +140,18 @@ def _candidates(buckets: DataFrame, tile_rows: int) -> DataFrame:
     left = spread.toDF("bucket", "left", "left_tile", "right_tile")
     right = spread.toDF("bucket", "right", "right_tile", "left_tile")
     return (
-        left.join(right.hint("merge"), ["bucket", "left_tile", "right_tile"])
+        _join_tiles(left, right, ["bucket", "left_tile", "right_tile"])
         .where(F.col("left") < F.col("right"))
         .select("left", "right")
         .distinct()
     )
 
 
+def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Tiles are small but give many pairs, so Spark must not merge their tasks by input size."""
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    return left.repartition(cores, *keys).join(right, keys)
+
+
 def _each_tile(tiles: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), tiles - 1))

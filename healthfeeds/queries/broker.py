@@ -1,7 +1,6 @@
 """Queries over the broker's coverage and plan files.
 
-`healthfeeds.jobs.broker.load_broker_files` runs the same steps on an inbox, and stores the mapped
-rows, the validation report, the resources, the warnings and the outcome of every row.
+`healthfeeds.jobs.broker.load_broker_files` runs the same steps from an inbox to the store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,26 +21,38 @@ def broker_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_by_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's targets and their values, as the mapping sheet of its feed defines them."""
+    """Every row's targets and their values, as the mapping sheet of its feed defines them.
+
+    `healthfeeds.jobs.broker.load_intake` replaces each feed's ``mapped`` stage with them.
+    """
     rows, sheets = read_tables(spark, data_dir, "broker_rows", "control_sheets")
     return mapped_values(rows, mapping_rules(sheets))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of every rule of a feed's rule sheet, for each day's batch of that feed."""
+    """The result of every rule of a feed's rule sheet, for each day's batch of that feed.
+
+    `healthfeeds.jobs.broker.gate_rows` stores the report of every load.
+    """
     rows, sheets = read_tables(spark, data_dir, "broker_rows", "control_sheets")
     return validation.evaluate_expectations(rows, validation.expectation_rules(sheets))
 
 
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route of every row. A batch goes to success or to failure as a whole."""
+    """The route of every row. A batch goes to success or to failure as a whole.
+
+    `healthfeeds.jobs.broker.gate_rows` writes each batch to the folder of its route.
+    """
     rows = read_table(spark, data_dir, "broker_rows")
     gated = validation.gate_batches(rows, validation_report(spark, data_dir))
     return gated.select("row_id", "feed", "batch_day", "failed_rules", "route")
 
 
 def match_broker_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient of each coverage row: by id, by name and contact, or else the placeholder."""
+    """The patient of each coverage row: by id, by name and contact, or else the placeholder.
+
+    `healthfeeds.jobs.broker.load_intake` stores a warning for each link to the placeholder.
+    """
     return _judged_coverages(spark, data_dir).select("row_id", "patient_id", "match_method")
 
 
@@ -57,7 +68,10 @@ def broker_plan_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, how many rows are processed or unprocessed, and for which reason."""
+    """Per file, how many rows are processed or unprocessed, and for which reason.
+
+    `healthfeeds.jobs.broker.load_intake` keeps the original rows by outcome and run.
+    """
     rows = read_table(spark, data_dir, "broker_rows")
     return broker.summarize_outcomes(broker.row_outcomes(rows, _judged_coverages(spark, data_dir)))
 

@@ -50,7 +50,10 @@ def allowed_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def allowed_amount_model(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The newest extract's lines with the amounts that a model of the earlier ones expects."""
+    """The newest extract's lines with the amounts that a model of the earlier ones expects.
+
+    The model is stored in ``folder``. Given the same one again, no training takes place.
+    """
     model = Table(spark, folder or new_folder(spark, "amount-model"))
     return score_newest_extract(read_table(spark, data_dir, "claim_lines"), model, "model")
 

@@ -4,27 +4,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType
 
 from healthfeeds import filesystem
 from healthfeeds.functions.documents import to_document
 from healthfeeds.functions.text import named
+from healthfeeds.sources.files import FORMAT_OPTIONS, read_files
 from healthfeeds.tasks import copy_files
 
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "text": {},
-    "json": {"ignoreNullFields": "true", "timeZone": "UTC"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timeZone": "UTC",
-    },
-}
-
 
 def write_files(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
@@ -67,31 +54,3 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
         staging = filesystem.join(private, "content")
         yield staging
         filesystem.reveal(spark, staging, path)
-
-
-def read_files(
-    spark: SparkSession,
-    root: str,
-    folders: Sequence[str] = ("",),
-    file_format: str = "parquet",
-    schema: StructType | None = None,
-) -> DataFrame:
-    """What `write_files` wrote to folders below ``root``. ``name=value`` folders become columns."""
-    root = filesystem.qualified(spark, root)
-    paths = [filesystem.literal_path(filesystem.join(root, folder)) for folder in folders]
-    options = FORMAT_OPTIONS[file_format] | {"basePath": root}
-    if schema is None and file_format == "csv":
-        # Looking for the header in multi-line mode, Spark would take the paths as patterns.
-        schema = spark.read.load(paths, file_format, **options | {"multiLine": "false"}).schema
-    return spark.read.load(paths, file_format, schema, **options)
-
-
-def stream_files(
-    spark: SparkSession,
-    pattern: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
-    **options: str,
-) -> DataFrame:
-    """The files that match, as they appear. By default Spark would skip any that is a week late."""
-    return spark.readStream.load(pattern, file_format, schema, maxFileAge="36500d", **options)

@@ -5,6 +5,9 @@ holds the rows that were added, changed or deleted since. Every commit carries t
 load that made it, so a load that is repeated is recognized and skipped. One job at a time may
 write to a table. Commits before the last full one are never read again, and may be expired by
 the storage's own retention rules.
+
+This is the little that the jobs need of a table format. With Delta Lake or Iceberg at hand, `Table`
+is the one class to replace.
 """
 
 from collections.abc import Sequence
@@ -20,7 +23,8 @@ from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError
 from healthfeeds.operators.selection import keep_last
 from healthfeeds.scratch import local_table
-from healthfeeds.sinks.files import read_files, stream_files, write_once
+from healthfeeds.sinks.files import write_once
+from healthfeeds.sources.files import read_files, stream_files
 
 _FULL = "full"
 _DELTA = "delta"
@@ -58,6 +62,10 @@ class Table:
         """The names of the committed loads, oldest first."""
         return [unquote(commit.load) for commit in self._commits()]
 
+    def base_load(self) -> str | None:
+        """The oldest load that still counts. It changes whenever the table is replaced."""
+        return next((unquote(commit.load) for commit in _current(self._commits())), None)
+
     def replace(self, rows: DataFrame, load: str) -> None:
         """Make ``rows`` the whole table. Until that is done, readers see the earlier state."""
         self._commit(rows, _FULL, load)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError, VersionExistsError
-from healthfeeds.sinks.files import read_files, write_files, write_once
+from healthfeeds.sinks.files import write_files, write_once
+from healthfeeds.sources.files import read_files
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds import filesystem
 from healthfeeds.schemas import TABLES
-from healthfeeds.sinks.files import stream_files
+from healthfeeds.sources.files import stream_files
 from healthfeeds.workspace import Workspace
 
 

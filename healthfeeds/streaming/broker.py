@@ -24,8 +24,8 @@ from healthfeeds.plans.broker import (
 from healthfeeds.plans.stored import of_type
 from healthfeeds.schemas import BROKER_CELLS, ENROLLMENTS
 from healthfeeds.scratch import local_table, materialize
-from healthfeeds.sinks.files import stream_files
 from healthfeeds.sinks.tables import Table
+from healthfeeds.sources.files import stream_files
 from healthfeeds.sources.headed_csv import read_headed_csv
 from healthfeeds.streaming.runner import run_stream
 from healthfeeds.workspace import Run, Workspace

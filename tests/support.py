@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from healthfeeds import filesystem
 from healthfeeds.queries.defaults import RUN_DATE
 from healthfeeds.schemas import TABLES
-from healthfeeds.sinks.files import read_files
+from healthfeeds.sources.files import read_files
 from healthfeeds.workspace import Run
 
 RUN, LATER_RUN = Run("first", RUN_DATE), Run("later", RUN_DATE)

@@ -46,6 +46,10 @@ def test_members_are_rebuilt_and_get_their_deductibles(stocked, sheets, small_di
     members = with_stops(lambda: update_deductibles(stocked, balances, RUN), every=3)
     assert_matches_sql(members, updated, small_dir)
     assert_matches_sql(update_deductibles(stocked, balances, LATER_RUN), updated, small_dir)
+
+    # Rebuilding resets the deductibles, so the same run has work to do again.
+    rebuild_members(stocked, enrolled, sheets, "Home Plan", LATER_RUN)
+    assert_matches_sql(update_deductibles(stocked, balances, LATER_RUN), updated, small_dir)
     copies = {path.name for path in Path(stocked.path("processed")).rglob("*_2024*.*")}
     assert copies == {"enroll_834_20240601.edi", "accum_20240630.csv"}
 
