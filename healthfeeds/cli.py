@@ -24,6 +24,8 @@ from healthfeeds.jobs import (
     rates,
 )
 from healthfeeds.jobs.inbox import collect_inbox
+from healthfeeds.plans.broker import Broker
+from healthfeeds.plans.clinical.feed import Source
 from healthfeeds.plans.directory import STEPS, Directory
 from healthfeeds.plans.onboarding import Partner
 from healthfeeds.plans.rates import ModifierPolicy, PlanStamp
@@ -73,6 +75,12 @@ ARGUMENTS = {
     },
     "--search": {"type": _from_file(HttpSearchIndex), "help": "a JSON file with url and headers"},
     "--remote": {"type": _from_file(HttpResourceStore), "help": "a JSON file with url and headers"},
+    "--broker": {
+        "type": _from_file(Broker),
+        "default": Broker(),
+        "help": "a JSON file with the broker's tenant, source_tag, insurer and quote_site",
+    },
+    "--data-source": {"default": Source.tag, "help": "what the resources name as their source"},
     "--tenants": {"nargs": "+", "help": "by default all"},
     "--feeds": {"nargs": "+", "help": "by default all"},
     "--steps": {"nargs": "+", "choices": STEPS, "default": STEPS},
@@ -106,6 +114,10 @@ class Call:
     def sheets(self) -> DataFrame | None:
         return read_sheets(self.spark, self.args.sheets) if self.args.sheets else None
 
+    def options(self, *names: str) -> dict[str, object]:
+        """Those of the named arguments that were given, as keyword arguments for a job."""
+        return {name: value for name in names if (value := getattr(self.args, name)) is not None}
+
 
 Command = Callable[[Call], DataFrame | None]
 COMMANDS: dict[Command, Sequence[str]] = {}
@@ -137,7 +149,7 @@ def query(call: Call) -> None:
 @command("workspace", "source", "sheets", "--aliases", "--search")
 def publish_allowed_amounts(call: Call) -> DataFrame:
     """Publish the allowed amounts of the newest claims extract."""
-    options = {"aliases": call.args.aliases, "search": call.args.search}
+    options = call.options("aliases", "search")
     return claims.publish_allowed_amounts(call.workspace, call.args.source, call.sheets, **options)
 
 
@@ -177,33 +189,33 @@ def collect(call: Call) -> DataFrame:
     return collect_inbox(call.workspace, args.partner, args.source, call.run, args.feeds)
 
 
-@command("workspace", "source", "sheets", "--feeds", "--validate", *RUN)
+@command("workspace", "source", "sheets", "--feeds", "--validate", "--broker", *RUN)
 def load_broker(call: Call) -> DataFrame:
     """Load the broker's new plan and coverage files."""
-    options = {"feeds": call.args.feeds or broker.FEEDS, "validate": call.args.validate}
+    options = call.options("feeds", "validate", "broker")
     return broker.load_broker_files(
         call.workspace, call.args.source, call.sheets, call.run, **options
     )
 
 
-@command("workspace", "--bundles", *RUN)
+@command("workspace", "--bundles", "--broker", *RUN)
 def settle_enrollments(call: Call) -> DataFrame:
     """Settle pending enrollments from the coverages of the run date."""
-    return broker.settle_enrollments(call.workspace, call.run, bundles=call.args.bundles)
+    return broker.settle_enrollments(call.workspace, call.run, **call.options("bundles", "broker"))
 
 
-@command("workspace", "source", "sheets", *RUN)
+@command("workspace", "source", "sheets", "--broker", *RUN)
 def broker_day(call: Call) -> DataFrame:
     """Validate and load the broker's new files, then settle enrollments."""
-    return broker.run_broker_day(call.workspace, call.args.source, call.sheets, call.run)
+    args = call.args
+    return broker.run_broker_day(call.workspace, args.source, call.sheets, call.run, args.broker)
 
 
-@command("workspace", "source", "sheets", "--every")
+@command("workspace", "source", "sheets", "--every", "--broker")
 def watch_coverages(call: Call) -> None:
     """Load the broker's coverage files as a stream."""
-    watch_coverage_inbox(
-        call.workspace, call.args.source, call.sheets, _today, every=call.args.every
-    )
+    options = call.options("every", "broker")
+    watch_coverage_inbox(call.workspace, call.args.source, call.sheets, _today, **options)
 
 
 @command("workspace", "source", "tag", "--steps", "--sheets", "--remote", *RUN)
@@ -216,10 +228,11 @@ def sync_directory(call: Call) -> DataFrame:
     )
 
 
-@command("workspace", "source", "--tenants", "--feeds", "--sheets", *RUN)
+@command("workspace", "source", "--tenants", "--feeds", "--sheets", "--data-source", *RUN)
 def load_clinical(call: Call) -> DataFrame:
     """Load the clinics' new files."""
-    options = {"tenants": call.args.tenants, "feeds": call.args.feeds, "sheets": call.sheets}
+    options = call.options("tenants", "feeds")
+    options |= {"sheets": call.sheets, "source": Source(call.args.data_source)}
     return clinical.load_clinical_feeds(call.workspace, call.args.source, call.run, **options)
 
 

@@ -4,19 +4,16 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds.jobs.exchange import import_tables
 from healthfeeds.queries.defaults import RUN_DATE
-from healthfeeds.schemas import TABLES
 from healthfeeds.session import build_session
 from healthfeeds.sources.tables import read_table
 from healthfeeds.workspace import Run, Workspace
 from tests.odd_tables import write_odd_copy
-
-pytest.register_assert_rewrite("tests.support")
+from tests.small_tables import write_small_tables
 
 
 @pytest.fixture(scope="session")
@@ -58,15 +55,11 @@ def odd_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in TABLES:
-        schema = pq.read_schema(f"{small_dir}/{name}.parquet")
-        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
-    return str(folder)
+def built_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_small_tables(tmp_path_factory.mktemp("built"))
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(params=["built_dir", "sample_dir", "odd_dir"])
 def any_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 

@@ -83,6 +83,11 @@ def landed(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def numbered(column: str, rows: Iterable[dict], **shared: object) -> list[dict]:
+    """The rows with ids from 1 in ``column``, and the ``shared`` values unless they have others."""
+    return [shared | row | {column: at} for at, row in enumerate(rows, 1)]
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Land rows as tables. Columns that a row leaves out are null."""
     folder.mkdir(parents=True, exist_ok=True)

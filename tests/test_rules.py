@@ -7,18 +7,18 @@ from healthfeeds.queries.broker import broker_coverage_load
 from healthfeeds.queries.claims import allowed_amounts
 from healthfeeds.queries.directory import directory_full_sync
 from healthfeeds.queries.rates import negotiated_rate_documents, provider_price_lookup
-from healthfeeds.queries.settlement import reconcile_enrollments
+from healthfeeds.queries.settlement import (
+    changed_coverage_page,
+    changed_coverage_pages,
+    reconcile_enrollments,
+)
 from healthfeeds.sources.tables import read_table
-from tests.support import landed, values, write_tables
+from tests.support import landed, numbered, values, write_tables
 
 MIDNIGHT = datetime(2024, 6, 30, tzinfo=UTC)
 LISTED = [{"row_id": 1, "sheet": "billing_codes", "code": "J1"}]
 
 
-def numbered(column, rows, **shared):
-    return [shared | row | {column: at} for at, row in enumerate(rows, 1)]
-
-
 def entries(*plain, key="type_text", **named):
     return [{"value": value} for value in plain] + [{key: k, "value": v} for k, v in named.items()]
 
@@ -158,3 +158,11 @@ def test_each_roster_address_ends_with_one_tagged_location_and_all_phones(spark,
         ("stored", 2, "keep", ["east"], ["0 3"], 0),
         ("stored", 3, "keep", ["west"], ["0 3", "0 4"], 1),
     ]
+
+
+def test_one_page_is_the_same_as_in_the_whole_listing(spark, sample_dir):
+    second = changed_coverage_pages(spark, sample_dir).where("page = 1")
+    alone = changed_coverage_page(spark, sample_dir, offset=50).collect()
+    assert len(alone) == 50
+    places = list(enumerate(row.coverage_id for row in alone))
+    assert places == values(second, "page_position", "coverage_id")
