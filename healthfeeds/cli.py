@@ -53,7 +53,7 @@ ARGUMENTS = {
     "source": {"help": "the folder to read"},
     "target": {"help": "a new folder to write"},
     "sheets": {"help": "the folder of control sheets, one CSV file each"},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "see list-queries"},
     "table": {"choices": exchange.FLAT_TABLES},
     "sql": {"help": "the query whose result replaces the table"},
     "database": {"type": _from_file(Database), "help": "a JSON file with url and properties"},
@@ -133,6 +133,13 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+@command()
+def list_queries(_: Call) -> None:
+    """Say what each query computes."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 @command("name", "source", "--output", "--format", "--run-date", "--state")
 def query(call: Call) -> None:
     """Run a query over a workspace, or a folder of landed tables."""

@@ -1,4 +1,4 @@
-"""Adding columns that are costly to compute."""
+"""Keeping costly columns from being computed more than once per row."""
 
 from collections.abc import Mapping
 
@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but each value is computed once per row, and the columns come last.
+def pinned(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns computed here, once, and moved to the end.
 
     Spark copies a projected expression into every filter and join condition that uses it, so a
     parsed date would be parsed anew for each comparison. The output of a generator, here of just
     one row, is never copied. Filters on the other columns still move past it to the scan.
     """
-    packed = F.array(F.struct(*columns))
-    return (
-        rows.withColumns(dict(columns))
-        .withColumn("_computed", F.explode(packed))
-        .drop(*columns)
-        .selectExpr("* EXCEPT (_computed)", "_computed.*")
-    )
+    packed = rows.select("*", F.explode(F.array(F.struct(*names))).alias("_pinned"))
+    return packed.selectExpr(f"* EXCEPT ({', '.join(names)}, _pinned)", "_pinned.*")
+
+
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but the new columns are `pinned`."""
+    return pinned(rows.withColumns(dict(columns)), *columns)

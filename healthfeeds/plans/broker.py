@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from healthfeeds.functions.arrays import distinct_present
+from healthfeeds.functions.arrays import compact, distinct_present
 from healthfeeds.functions.dates import as_iso_date, month_first_text, start_of_day
 from healthfeeds.functions.elements import (
     IdScheme,
@@ -33,9 +33,11 @@ from healthfeeds.functions.text import (
     folded,
     recode,
 )
+from healthfeeds.operators.combinations import held_combinations
 from healthfeeds.operators.joins import flag_matches, lookup_join
 from healthfeeds.operators.mapping import Rules, apply_mapping
 from healthfeeds.plans.stored import as_stored, nested_identifiers, of_type
+from healthfeeds.scratch import materialize
 
 COVERAGE_FEED = "coverage"
 PLAN_FEED = "plan"
@@ -128,34 +130,32 @@ def match_patients(rows: DataFrame, stored: DataFrame, broker: Broker = Broker()
     A row with a ``pid`` is matched by that alone. Others need a patient with the same given name,
     family name and contact, which is the email or else the phone. Any miss gets the placeholder.
     """
-    people = of_type(stored, "Patient", broker.person_tenant).select(
-        "resource_id",
-        _folded_set(F.flatten(F.array_compact("person_names.given"))).alias("givens"),
-        _folded_set("person_names.family").alias("families"),
-        _folded_set("telecoms.value").alias("contacts"),
-    )
+    held = {
+        "_contact": _folded_set("telecoms.value"),
+        "_family": _folded_set("person_names.family"),
+        "_given": _folded_set(F.flatten(F.array_compact("person_names.given"))),
+    }
+    people = of_type(stored, "Patient", broker.person_tenant).withColumns(held)
+    people = materialize(people.select("resource_id", *held), "people")
     placeholder = people.where(
-        F.array_contains("families", folded(F.lit(broker.placeholder_family)))
-        & F.array_contains("givens", folded(F.lit(broker.placeholder_given)))
+        F.array_contains("_family", folded(F.lit(broker.placeholder_family)))
+        & F.array_contains("_given", folded(F.lit(broker.placeholder_given)))
     ).agg(F.min("resource_id"))
 
-    # All three parts make the key, so a common name or a dummy phone alone pairs nothing up.
-    by_name = (
-        people.withColumn("_given", F.explode_outer("givens"))
-        .withColumn("_family", F.explode_outer("families"))
-        .withColumn("_contact", F.explode_outer("contacts"))
-        .groupBy("_given", "_family", "_contact")
-        .agg(F.min("resource_id").alias("_named"))
-    )
     keys = {
         "_pid": as_id("pid").try_cast("bigint"),
         "_given": F.when(F.isnull("pid"), folded("first_name")),
         "_family": folded("last_name"),
         "_contact": folded(F.coalesce("email", "phone")),
     }
+    wanted = rows.withColumns(keys)
+    by_name = (
+        held_combinations(people, "resource_id", list(held), wanted)
+        .groupBy(*held)
+        .agg(F.min("resource_id").alias("_named"))
+    )
     own_ids = of_type(stored, "Patient", broker.tenant).select(F.col("resource_id").alias("_pid"))
-    found = flag_matches(rows.withColumns(keys), own_ids, ["_pid"], "_known")
-    found = lookup_join(found, by_name, ["_given", "_family", "_contact"])
+    found = lookup_join(flag_matches(wanted, own_ids, ["_pid"], "_known"), by_name, list(held))
     methods = {"pid": F.col("_known"), "name": F.isnotnull("_named")}
     by_id = F.when(F.col("_known"), F.col("_pid"))
     return found.select(
@@ -342,12 +342,9 @@ def _coverage_identifiers() -> Column:
     transaction, policy, carrier, medicare = map(_typed_identifier, ("", "1", "2", "4"))
     source = _source_identifier("3")
     advantage = F.col("type_coding_code") == MEDICARE_ADVANTAGE
-    without_policy = advantage & F.isnull("identifier_value1")
-    return (
-        F.when(without_policy, F.array(transaction, medicare, carrier, source))
-        .when(advantage, F.array(transaction, policy, carrier, source, medicare))
-        .otherwise(F.array(transaction, policy, carrier, source))
-    )
+    has_policy = F.isnotnull("identifier_value1")
+    second = F.when(advantage & ~has_policy, medicare).otherwise(policy)
+    return compact(transaction, second, carrier, source, F.when(advantage & has_policy, medicare))
 
 
 def _coverage_extension(suffix: str) -> Column:

@@ -33,6 +33,7 @@ from healthfeeds.functions.text import (
     switch,
     trimmed,
 )
+from healthfeeds.operators.columns import pinned
 from healthfeeds.operators.joins import lookup_join, stack
 from healthfeeds.operators.mapping import Rule, Rules, apply_mapping, cell_names
 from healthfeeds.operators.selection import keep_first
@@ -224,7 +225,8 @@ def merge_phones(rows: DataFrame, locations: DataFrame, directory: Directory) ->
     )
     targets = keep_first(tagged, ["address_key"], ["resource_id"])
     phones = (
-        rows.where(F.isnotnull("phone"))
+        pinned(rows, "address_key", "phone")
+        .where(F.isnotnull("phone"))
         .groupBy("address_key", "phone")
         .agg(F.min("row_id").alias("row_id"))
     )
@@ -317,8 +319,9 @@ class _Merge:
                 F.count(tagged_id).alias("tagged_count"),
             )
         )
-        keyed = rows.select(self._key, "row_id", *matching.roster_fields).dropna(subset=self._key)
-        self.matches = keep_first(keyed, [self._key], ["row_id"]).join(holders, self._key, "left")
+        keyed = pinned(rows, self._key).select(self._key, "row_id", *matching.roster_fields)
+        incoming = keep_first(keyed.dropna(subset=self._key), [self._key], ["row_id"])
+        self.matches = incoming.join(holders, self._key, "left")
 
     def inserts(self, **fields: ColumnOrName) -> DataFrame:
         """A new resource for each key that no stored one holds."""

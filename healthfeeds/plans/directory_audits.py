@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.elements import given, record
 from healthfeeds.functions.text import as_id, switch
-from healthfeeds.operators.columns import with_computed
+from healthfeeds.operators.columns import pinned, with_computed
 from healthfeeds.operators.joins import flag_matches, lookup_join
 from healthfeeds.operators.selection import recent_files, rows_of_files
 from healthfeeds.plans.directory import MATCHING, Directory
@@ -61,6 +61,7 @@ def office_changes(offices: DataFrame) -> DataFrame:
     """The pairs of NPI and address that only one of the last two rosters lists."""
     listed = (
         rows_of_files(offices, recent_files(offices, count=2))
+        .transform(pinned, "npi", "address_key")
         .where(F.isnotnull("npi") & F.isnotnull("address_key"))
         .groupBy("npi", F.col("address_key").alias("address"))
         .agg(

@@ -28,6 +28,13 @@ SERVICE = ("network", "billing_code")
 # The kinds of price that are an amount of money, unlike percentages and daily rates.
 AMOUNT_TYPES = ("negotiated", "fee schedule")
 
+# All that these plans need of the rate items.
+ITEM_AMOUNTS = """
+    item_id bigint, network string, file_name string, billing_code string,
+    negotiated_rates array<struct<
+        provider_references: array<string>,
+        negotiated_prices: array<struct<negotiated_rate: double, negotiated_type: string>>>>"""
+
 # Sketches of 2**14 buckets count distinct providers with a standard error of 0.8%.
 SKETCH_BITS = 14
 

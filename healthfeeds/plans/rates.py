@@ -172,8 +172,10 @@ def stamped(documents: DataFrame, plan: PlanStamp) -> DataFrame:
 
 def file_audit(files: PriceFiles, codes: DataFrame) -> DataFrame:
     """Per file: its items, codes, rates and group definitions, and what the allow-list keeps."""
+    # Counting one field of the rates leaves their prices unread.
+    rate_count = length("negotiated_rates.provider_references")
     per_code = files.items.groupBy(*FILE, "billing_code").agg(
-        F.count("*").alias("item_count"), F.sum(length("negotiated_rates")).alias("rate_count")
+        F.count("*").alias("item_count"), F.sum(rate_count).alias("rate_count")
     )
     of_items = flag_matches(per_code, codes, ["billing_code"], "listed").select(
         *FILE,

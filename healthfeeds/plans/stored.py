@@ -15,6 +15,7 @@ from healthfeeds.functions.dates import as_iso_date
 from healthfeeds.functions.documents import leaf_count, pruned, to_document
 from healthfeeds.functions.elements import element, listed, period, record
 from healthfeeds.functions.text import ColumnOrName, as_id, to_column, without_tokens
+from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.schemas import RESOURCE_CONTENT, STORED_RESOURCES
 
@@ -53,9 +54,9 @@ def first_name_entry() -> Column:
 
 def identifier_index(resources: DataFrame) -> DataFrame:
     """Per tenant, resource type and numeric ``link_key``: the first ``resource_id`` that has it."""
+    values = resources.withColumn("value", F.explode("identifiers.value"))
     return (
-        resources.withColumn("link_key", F.explode("identifiers.value"))
-        .withColumn("link_key", as_id("link_key"))
+        with_computed(values, {"link_key": as_id("value")})
         .groupBy("tenant", "resource_type", "link_key")
         .agg(F.min("resource_id").alias("resource_id"))
     )

@@ -71,7 +71,7 @@ def member_network_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What members would pay toward their deductible to repeat a service at the median price."""
     members = deductibles.apply_balances(_members(spark, data_dir), _balances(spark, data_dir))
-    medians = pricing.median_rates(current_prices(spark, data_dir))
+    medians = pricing.median_rates(current_prices(spark, data_dir, pricing.ITEM_AMOUNTS))
     return pricing.cost_estimates(members, read_table(spark, data_dir, "claim_lines"), medians)
 
 

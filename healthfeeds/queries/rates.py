@@ -14,7 +14,7 @@ from healthfeeds.queries.defaults import MODIFIER_POLICIES
 from healthfeeds.scratch import new_folder
 from healthfeeds.sinks.folder_transports import FolderSearchIndex
 from healthfeeds.sinks.search import SearchTransport
-from healthfeeds.sources.tables import read_table, read_tables
+from healthfeeds.sources.tables import read_table
 
 # The most nested objects that the stand-in search service takes in one document.
 MAX_NESTED_OBJECTS = 12
@@ -64,7 +64,7 @@ def unresolved_provider_references(spark: SparkSession, data_dir: str) -> DataFr
 
 def provider_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price-shopping table: a provider's lowest and highest price per network and service."""
-    return pricing.provider_prices(current_prices(spark, data_dir))
+    return pricing.provider_prices(current_prices(spark, data_dir, pricing.ITEM_AMOUNTS))
 
 
 def allowed_versus_negotiated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +75,12 @@ def allowed_versus_negotiated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negotiated_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each service's median price moved between its network's last two price files."""
-    return pricing.rate_changes(read_table(spark, data_dir, "rate_items"))
+    return pricing.rate_changes(read_table(spark, data_dir, "rate_items", pricing.ITEM_AMOUNTS))
 
 
 def network_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network breadth: about how many providers have a negotiated rate for each service."""
-    return pricing.provider_counts(current_prices(spark, data_dir))
+    return pricing.provider_counts(current_prices(spark, data_dir, pricing.ITEM_AMOUNTS))
 
 
 def provider_affiliation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +88,12 @@ def provider_affiliation_clusters(spark: SparkSession, data_dir: str) -> DataFra
     return identity.provider_clusters(read_table(spark, data_dir, "provider_refs"))
 
 
-def current_prices(spark: SparkSession, data_dir: str) -> PriceFiles:
-    """The listed codes of each network's newest price file."""
+def current_prices(spark: SparkSession, data_dir: str, schema: str | None = None) -> PriceFiles:
+    """The listed codes of each network's newest price file, with items of the given schema."""
     codes = listed_codes(read_table(spark, data_dir, "control_sheets"))
-    return _price_files(spark, data_dir).newest().listed(codes)
+    return _price_files(spark, data_dir, schema).newest().listed(codes)
 
 
-def _price_files(spark: SparkSession, data_dir: str) -> PriceFiles:
-    return PriceFiles(*read_tables(spark, data_dir, "rate_items", "provider_refs"))
+def _price_files(spark: SparkSession, data_dir: str, schema: str | None = None) -> PriceFiles:
+    items = read_table(spark, data_dir, "rate_items", schema)
+    return PriceFiles(items, read_table(spark, data_dir, "provider_refs"))

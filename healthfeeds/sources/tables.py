@@ -4,6 +4,8 @@ They are read from a folder with one Parquet file or folder per table, named ``<
 or from a workspace, where the jobs keep them.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds import filesystem
@@ -12,12 +14,15 @@ from healthfeeds.sources.files import stream_files
 from healthfeeds.workspace import Workspace
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """One landed table. A narrower ``schema`` skips fields nested too deep for Spark to prune."""
     if (workspace := Workspace(spark, data_dir)).exists():
-        return workspace.table(name).read()
+        table = workspace.table(name)
+        return replace(table, schema=schema or table.schema).read()
     path = filesystem.literal_path(filesystem.join(data_dir, f"{name}.parquet"))
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(schema or TABLES[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

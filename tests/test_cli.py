@@ -50,6 +50,14 @@ def test_each_command_calls_its_job(tmp_path, line):
     job.assert_called_once()
 
 
+@pytest.mark.usefixtures("spark")
+def test_every_query_says_what_it_computes(capsys):
+    assert cli.main(["list-queries"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(cli.QUERIES)
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_a_query_is_written_to_a_folder(spark, small_dir, tmp_path):
     assert cli.main(["query", "allowed_amounts", small_dir, "--output", f"{tmp_path}/out"]) == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), ALLOWED_AMOUNTS, small_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.errors import SheetError
 from healthfeeds.functions.dates import as_us_date
-from healthfeeds.operators import ordering, selection, sheets, validation
+from healthfeeds.operators import combinations, ordering, selection, sheets, validation
 from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.joins import lookup_join, update_from
 from healthfeeds.operators.mapping import apply_mapping, mapping_rules
@@ -135,6 +135,16 @@ def test_a_hot_key_of_a_lookup_is_split_over_tasks(spark):
         assert "skew=true" in plan_text(largest)
 
 
+@pytest.mark.parametrize("limit", [0, 4, 100])
+def test_short_and_long_lists_hold_the_same_wanted_combinations(spark, monkeypatch, limit):
+    monkeypatch.setattr(combinations, "MAX_COMBINATIONS", limit)
+    lists = [(1, [1, 2], [1]), (2, [1, 2, 3], [1, 2, 3]), (3, [1], []), (4, None, [1])]
+    holders = spark.createDataFrame(lists, "id int, a array<int>, b array<int>")
+    wanted = spark.createDataFrame([(1, 1), (1, 1), (3, 2), (1, 4), (1, None)], "a int, b int")
+    held = combinations.held_combinations(holders, "id", ["a", "b"], wanted)
+    assert values(held.join(wanted, ["a", "b"], "left_semi")) == [(1, 1, 1), (1, 1, 2), (3, 2, 2)]
+
+
 def test_a_computed_column_is_not_copied_into_filters(spark, small_dir):
     lines = read_table(spark, small_dir, "claim_lines")
     dated = with_computed(lines, {"day": as_us_date("svc_service_frm_date")})
