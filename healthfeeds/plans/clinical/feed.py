@@ -46,7 +46,7 @@ class Link:
     cell: str
 
     def reference(self) -> Column:
-        """The Reference to the resource that was found for a row."""
+        """A Reference to the resource that was found for a row."""
         return reference(self.resource_type, "linked_id")
 
 

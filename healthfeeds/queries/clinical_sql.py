@@ -67,7 +67,7 @@ def _feed(name: str) -> str:
 
 
 def _linked_feed(name: str, resource_type: str = "Patient", cell: str = "patient_id") -> str:
-    """The rows of `_feed` that find a stored resource, with the reference to it as ``link``."""
+    """The rows of `_feed` that find a stored resource, with a ``link`` to it."""
     return f"""(
     SELECT *, struct_pack(reference := '{resource_type}/' || resource_id) AS link
     FROM (SELECT *, {as_id(cell)} AS number FROM {_feed(name)})
