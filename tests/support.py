@@ -5,13 +5,14 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout, suppress
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,8 @@ from healthfeeds.workspace import Run
 RUN, LATER_RUN = Run("first", RUN_DATE), Run("later", RUN_DATE)
 MAX_RESTARTS = 20
 
+_STOP = "stopped by the test"
+
 
 def records(rows: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     """Rows as plain dictionaries, nested values included."""
@@ -118,14 +121,17 @@ def with_stops[T](job: Callable[[], T], every: int = 1) -> T:
         nonlocal allowed
         if not allowed:
             allowed = every
-            raise InterruptedError
+            raise InterruptedError(_STOP)
         allowed -= 1
         reveal(*arguments)
 
     with patch.object(filesystem, "reveal", reveal_or_stop):
         for _ in range(MAX_RESTARTS):
-            with suppress(InterruptedError):
+            try:
                 return job()
+            except (InterruptedError, StreamingQueryException) as error:
+                if _STOP not in str(error):
+                    raise
     raise AssertionError("the job makes no progress between stops")
 
 

@@ -1,5 +1,7 @@
 """A stream ends with the same table however its rows arrive, and whenever it is stopped."""
 
+import os
+import time
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -45,6 +47,8 @@ def test_shuffled_batches_with_a_replay(spark, odd_dir, workspace, tmp_path, mon
     cuts = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
     for number, (start, end) in enumerate(pairwise(cuts)):
         pq.write_table(rows[start:end], arrivals / f"{number}.parquet")
+        # Each file is dated a month before the one that arrived ahead of it.
+        os.utime(arrivals / f"{number}.parquet", (0, time.time() - number * 30 * 86_400))
         if number == 1:
             monkeypatch.setattr(filesystem, "reveal", stop_after_committing)
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
