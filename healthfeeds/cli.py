@@ -197,12 +197,13 @@ def collect(call: Call) -> DataFrame:
 
 
 @command("workspace", "source", "sheets", "--feeds", "--validate", "--broker", *RUN)
-def load_broker(call: Call) -> DataFrame:
+def load_broker(call: Call) -> None:
     """Load the broker's new plan and coverage files."""
     options = call.options("feeds", "validate", "broker")
-    return broker.load_broker_files(
+    counts = broker.load_broker_files(
         call.workspace, call.args.source, call.sheets, call.run, **options
     )
+    _show(counts.groupBy("feed", "outcome", "reason").sum("row_count"))
 
 
 @command("workspace", "--bundles", "--broker", *RUN)
@@ -226,21 +227,23 @@ def watch_coverages(call: Call) -> None:
 
 
 @command("workspace", "source", "tag", "--steps", "--sheets", "--remote", *RUN)
-def sync_directory(call: Call) -> DataFrame:
+def sync_directory(call: Call) -> None:
     """Merge the newest provider roster into the directory."""
     args = call.args
     options = {"steps": args.steps, "sheets": call.sheets, "remote": args.remote}
-    return directory.sync_directory(
+    counts = directory.sync_directory(
         call.workspace, args.source, Directory(args.tag), call.run, **options
     )
+    _show(counts)
 
 
 @command("workspace", "source", "--tenants", "--feeds", "--sheets", "--data-source", *RUN)
-def load_clinical(call: Call) -> DataFrame:
+def load_clinical(call: Call) -> None:
     """Load the clinics' new files."""
     options = call.options("tenants", "feeds")
     options |= {"sheets": call.sheets, "source": Source(call.args.data_source)}
-    return clinical.load_clinical_feeds(call.workspace, call.args.source, call.run, **options)
+    counts = clinical.load_clinical_feeds(call.workspace, call.args.source, call.run, **options)
+    _show(counts.groupBy("feed").sum("processed", "unprocessed"))
 
 
 @command("workspace", "--organization", "--affiliate", "--line-of-business", *RUN)
@@ -314,6 +317,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _show(counts: DataFrame) -> None:
+    """Print a load's totals. Its full report is in the workspace."""
+    counts.orderBy(*counts.columns).show(100, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="healthfeeds", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
