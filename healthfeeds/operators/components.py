@@ -95,14 +95,19 @@ def _contract_slab(edges: pa.Table) -> pa.RecordBatch:
     nodes = ends.group_by(["node", "priority"], use_threads=False).aggregate([]).sort_by("priority")
     names, priorities = (nodes[name].combine_chunks() for name in ("node", "priority"))
     left, right = (pc.index_in(edges[end], names).to_numpy() for end in ("source", "target"))
+    roots = lowest_connected(len(names), left, right)
+    return pa.record_batch(
+        {"node": names, "component": names.take(roots), "priority": priorities.take(roots)}
+    )
+
 
-    roots = np.arange(len(names))
+def lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node below ``nodes``, the lowest one that the edges ``left``-``right`` lead to."""
+    roots = np.arange(nodes)
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(jumped := roots[roots], roots):
             roots = jumped
         left, right = roots[left], roots[right]
-    return pa.record_batch(
-        {"node": names, "component": names.take(roots), "priority": priorities.take(roots)}
-    )
+    return roots
