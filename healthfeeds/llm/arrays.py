@@ -98,6 +98,29 @@ def cover(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[opens], starts[np.roll(opens, -1)] + size
 
 
+def leading_bits(keys: np.ndarray) -> np.ndarray:
+    """The first 32 bits of unsigned numbers or of byte strings."""
+    big_endian = keys.astype(keys.dtype.newbyteorder(">"))
+    return big_endian.view(">u4")[:: keys.itemsize // 4].astype(np.uint64)
+
+
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """`numpy.argsort` for evenly spread keys, and several times as fast.
+
+    A plain sort of leading bits with row numbers attached leaves only near ties to be settled.
+    """
+    tagged = np.sort((leading_bits(keys) << 32) | np.arange(len(keys), dtype=np.uint64))
+    order = (tagged & 0xFFFFFFFF).view(np.int64)
+    return order if keys.itemsize == 4 else order[np.argsort(keys[order], kind="stable")]
+
+
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """For each of some evenly spread keys, the number of distinct smaller ones."""
+    order, ranks = sorting_order(keys), np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(changes(keys[order])) - 1
+    return ranks
+
+
 def mix(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of unsigned 64-bit numbers."""
     mixed = numbers + GOLDEN
@@ -108,11 +131,10 @@ def mix(numbers: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def hash_spans(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty ``values[begin:end]``, read eight bytes at a time."""
-    data = np.concatenate([values.view(np.uint8), np.zeros(8, np.uint8)])
-    chunk_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-    begins, sizes = begins * values.itemsize, (ends - begins) * values.itemsize
+def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty ``data[begin:end]``, read eight bytes at a time."""
+    chunk_at = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    sizes = ends - begins
     leading = (sizes - 1) >> 3
     surplus_bits = ((-sizes & 7) << 3).view(np.uint64)
     hashes = mix(chunk_at[begins + (leading << 3)] << surplus_bits) + sizes.view(np.uint64)

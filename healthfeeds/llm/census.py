@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.llm.arrays import Ragged, changes
+from healthfeeds.llm.arrays import Ragged, changes, dense_ranks, leading_bits, sorting_order
 from healthfeeds.llm.slabs import Columns, group_starts, map_slabs
 from healthfeeds.llm.storage import store
 
@@ -43,7 +43,7 @@ class Census:
     value_type: np.dtype
 
     def _reduce(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys)
+        order = sorting_order(keys)
         keys = keys[order]
         starts = np.flatnonzero(changes(keys))
         totals = self.combine(values.take(order, axis=0), starts)
@@ -52,9 +52,7 @@ class Census:
     def ask(self, block: pa.RecordBatch, shards: int) -> Columns:
         """A block's distinct keys and their values, in one row for each shard that owns some."""
         keys, values = self._reduce(*self.tally(_unpack(block)))
-        big_endian = keys.astype(self.key_type.newbyteorder(">"))
-        leading = big_endian.view(">u4")[:: self.key_type.itemsize // 4].astype(np.int64)
-        shard = (leading * shards) >> 32
+        shard = (leading_bits(keys) * shards >> 32).view(np.int64)
         starts = np.flatnonzero(changes(shard))
         offsets = np.append(starts, len(keys))
         return {
@@ -121,7 +119,7 @@ def take_census(
     def finish(block: pa.RecordBatch) -> Columns:
         parts = block["totals"].flatten()
         totals = Ragged.of(parts, census.value_type).values
-        return step(_unpack(block), lambda keys: totals[_ranks(keys)])
+        return step(_unpack(block), lambda keys: totals.take(dense_ranks(keys), axis=0))
 
     return map_slabs(blocks.join(answers, "block", "left"), finish, schema, slab_bytes=1)
 
@@ -136,7 +134,3 @@ def _pack(slab: pa.RecordBatch) -> Columns:
 
 def _unpack(block: pa.RecordBatch) -> pa.RecordBatch:
     return pa.ipc.open_stream(block["rows"][0].as_py()).read_next_batch()
-
-
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    return np.unique(keys, return_inverse=True)[1]

@@ -128,25 +128,27 @@ class _Models:
         tokens, members = self._read(block)
         keys, previous = self.coding.ngrams(tokens), _previous(tokens)
         totals = lookup(keys.ravel()).reshape(*keys.shape, 2)
-        scale = self.sizes[0] / np.maximum(self.sizes, 1)
-        of_document = mix(tokens.owners.view(np.uint64))
-
-        # Single tokens are smoothed by one observation of each.
-        prior = self.coding.tokens - 1
-        probability = 1 / prior
-        own_sizes = np.repeat(tokens.lengths, tokens.lengths)
-        contexts = (self.sizes - own_sizes[:, None] * members) * scale
-        for ngrams, of_corpus in zip(keys, totals, strict=True):
-            _, which, own = np.unique(ngrams + of_document, return_inverse=True, return_counts=True)
-            counts = (of_corpus - own[which, None] * members) * scale
-            probability = (counts + prior * probability) / (contexts + prior)
-            contexts, prior = counts.take(previous, axis=0), self.smoothing
-        target, background = (tokens.sums(bits) for bits in -np.log2(probability).T)
+        of_document = np.repeat(mix(np.arange(len(tokens), dtype=np.uint64)), tokens.lengths)
+        ranks = [dense_ranks(ngrams * GOLDEN + of_document) for ngrams in keys]
+        own_counts = [np.bincount(rank)[rank] for rank in ranks]
+
+        def loss(model: int) -> np.ndarray:
+            scale, member = self.sizes[0] / max(self.sizes[model], 1), members[:, model]
+            contexts = self.sizes[model] - np.repeat(tokens.lengths, tokens.lengths) * member
+            # Single tokens are smoothed by one observation of each.
+            prior = self.coding.tokens - 1
+            probability = 1 / prior
+            for own, of_corpus in zip(own_counts, totals[:, :, model], strict=True):
+                counts = of_corpus - own * member
+                probability = (counts * scale + prior * probability) / (contexts * scale + prior)
+                contexts, prior = counts[previous], self.smoothing
+            return tokens.sums(-np.log2(probability)) / tokens.lengths
+
         return {
             "doc_id": block["doc_id"],
             "n_tokens": tokens.lengths,
-            "target_loss": target / tokens.lengths,
-            "background_loss": background / tokens.lengths,
+            "target_loss": loss(0),
+            "background_loss": loss(1),
         }
 
     def _read(self, block: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:

@@ -120,7 +120,8 @@ def _anchor_runs(slab: pa.RecordBatch, length: int, gram: int) -> Columns:
     hashes = texts.values.astype(np.uint64)
     for step in _doublings(gram):
         head = hashes[:-step] * GOLDEN
-        hashes = (head ^ (head >> 32)) + hashes[step:]
+        head ^= head >> 32
+        hashes = np.add(head, hashes[step:], out=head)
     hashes = least = mix(hashes)
     for step in _doublings(length - gram + 1):
         least = np.minimum(least[:-step], least[step:])

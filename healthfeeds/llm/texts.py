@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -40,13 +41,14 @@ class Words:
         ends = np.flatnonzero(in_word & ~joined[1:]) + 1
         return cls(texts, begins, ends, np.searchsorted(begins, texts.offsets))
 
-    @property
+    @cached_property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
     def hashes(self) -> Ragged:
-        """Each text as the 64-bit hashes of its words."""
-        return Ragged(hash_spans(self.texts.values, self.begins, self.ends), self.offsets)
+        """Each text as the 64-bit hashes of its words. A code point counts by its low byte."""
+        data = self.texts.values.astype(np.uint8, copy=False)
+        return Ragged(hash_spans(data, self.begins, self.ends), self.offsets)
 
     def spelled(self, first: int, count: int) -> list[bytes]:
         """The exact content of ``count`` words, from word number ``first``."""
