@@ -1,10 +1,10 @@
 """Finding benchmark items inside documents.
 
-For every length that an item has, each window of that many words gets the SimHash of its words.
-Fingerprints are cut into four blocks. One that lies within the radius of an item's lies within a
-quarter of it in some block, so tables of those block values miss none (Norouzi, Punjani and Fleet,
-"Fast search in Hamming space with multi-index hashing", 2012). Each candidate is then compared
-with its item exactly, shingle by shingle.
+Every item-sized window of every document gets the SimHash of its word pairs. Fingerprints are cut
+into four blocks. One that lies within the radius of an item's lies within a quarter of it in some
+block, so tables of those block values miss none (Norouzi, Punjani and Fleet, "Fast search in
+Hamming space with multi-index hashing", 2012). Each candidate is then compared with the whole
+item exactly, shingle by shingle.
 
 The benchmark travels to the documents, which are scanned and never shuffled.
 """
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.llm.arrays import ranges
+from healthfeeds.llm.arrays import mix, offsets_of, ranges
 from healthfeeds.llm.corpus import encoded, identified, whole_text
 from healthfeeds.llm.slabs import Columns, map_slabs
 from healthfeeds.llm.storage import store
@@ -36,13 +36,13 @@ _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _OWN_BLOCK_BITS = sum((1 << block) << (8 * block) for block in range(_BLOCKS))
 _ITEM_BYTES = 64
 _SLAB_BYTES = 1 << 17
+_WINDOWS_IN_CACHE = 2048
 
 _FIELDS = {
     "doc_id": "bigint",
     "item_id": "bigint",
     "start": "bigint",
     "end": "bigint",
-    "distance": "int",
     "similarity": "double",
 }
 _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
@@ -56,12 +56,22 @@ class Matching:
     shingles is at least ``min_similarity``. A shingle weighs its characters times its count, so
     runs of short, common words count for less. Items of fewer than ``min_words`` words could
     occur by chance, and match nothing.
+
+    Each window size costs a pass over the words. Sizes are therefore rounded down to ``size_bits``
+    leading bits, which by default loses under a fifth, and an item is indexed under each of its
+    own windows of that size. A verbatim copy is found whatever these settings are.
     """
 
     radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
     min_words: int = 5
+    size_bits: int = 3
+
+    def window_size(self, item_size: int) -> int:
+        """The number of words in the windows by which an item is sought; 0 if it is not."""
+        dropped = max(item_size.bit_length() - self.size_bits, 0)
+        return item_size >> dropped << dropped if item_size >= max(self.min_words, 2) else 0
 
 
 def find_benchmark_leaks(
@@ -73,8 +83,8 @@ def find_benchmark_leaks(
     """A row for each ``doc_id`` and each ``item_id`` of the ``benchmark`` whose ``text`` it holds.
 
     Words are runs of letters, marks and digits, compared without case. The row describes the
-    most similar window, the first among equals: its ``start`` and ``end`` in words, the Hamming
-    ``distance`` and the ``similarity``. Repeated items count once; an item may lack an id.
+    most similar window, the first among equals: its ``start`` and ``end`` in words, and its
+    ``similarity``. Repeated items count once; an item may lack an id.
     """
     texts = encoded(identified(documents))
     found = [local_table(documents.sparkSession, [], _SCHEMA)]
@@ -122,8 +132,13 @@ class WindowFingerprints:
         if counter not in self._running:
             self._running[counter] = self._bits.astype(counter).view(np.uint64).cumsum(axis=0)
         running = self._running[counter]
-        votes = (running[size:] - running[:-size]).view(counter)
-        return np.packbits(votes > size // 2).view(np.uint64)
+        ends, begins = running[size:], running[:-size]
+        fingerprints = np.empty(len(ends), np.uint64)
+        for at in range(0, len(ends), _WINDOWS_IN_CACHE):
+            part = slice(at, at + _WINDOWS_IN_CACHE)
+            votes = (ends[part] - begins[part]).view(counter)
+            fingerprints[part] = np.packbits(votes > size // 2).view(np.uint64)
+        return fingerprints
 
 
 class HammingBlocks:
@@ -134,8 +149,9 @@ class HammingBlocks:
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         keys = (self._block_keys(fingerprints)[:, None] ^ flips).ravel()
-        order = np.argsort(keys)
-        self._keys, self._listed = keys[order], (order // (_BLOCKS * len(flips))).astype(np.int32)
+        self._listed = (np.argsort(keys) // (_BLOCKS * len(flips))).astype(np.int32)
+        listings = np.bincount(keys, minlength=_BLOCKS * _BLOCK_VALUES)
+        self._firsts = offsets_of(listings).astype(np.int32)
         self._blocks_with = np.zeros(_BLOCK_VALUES, np.uint8)
         blocks, near = np.divmod(keys, _BLOCK_VALUES)
         np.bitwise_or.at(self._blocks_with, near, (1 << blocks).astype(np.uint8))
@@ -144,10 +160,11 @@ class HammingBlocks:
         """Rows of a query's number and that of a fingerprint close to it, in that order."""
         hits = self._blocks_with.take(queries.view(np.uint16), mode="wrap").view("<u4")
         hit = np.flatnonzero((hits & _OWN_BLOCK_BITS) != 0)
-        keys = self._block_keys(queries[hit])
-        firsts = np.searchsorted(self._keys, keys)
-        counts = np.searchsorted(self._keys, keys, side="right") - firsts
-        asked = np.repeat(np.repeat(hit, _BLOCKS), counts)
+        blocks = np.flatnonzero((hits[hit] & _OWN_BLOCK_BITS).view(np.uint8) != 0)
+        keys = self._block_keys(queries[hit])[blocks]
+        firsts = self._firsts[keys]
+        counts = self._firsts[keys + 1] - firsts
+        asked = np.repeat(hit[blocks // _BLOCKS], counts)
         listed = self._listed[ranges(firsts, counts)]
         close = np.bitwise_count(queries[asked] ^ self._fingerprints[listed]) <= self._radius
         pairs = np.unique(asked[close] * len(self._fingerprints) + listed[close])
@@ -159,6 +176,10 @@ class HammingBlocks:
         return (blocks + np.arange(_BLOCKS, dtype=np.int32) * _BLOCK_VALUES).ravel()
 
 
+def _pair_windows(words: np.ndarray) -> WindowFingerprints:
+    return WindowFingerprints(mix(mix(words[:-1]) + words[1:]))
+
+
 @dataclass
 class _ItemIndex:
     """Part of a benchmark. Only its texts are sent; each task builds the tables for itself."""
@@ -172,40 +193,42 @@ class _ItemIndex:
         return plain_words(pa.array(self.texts, pa.binary()))
 
     @cached_property
-    def fingerprints(self) -> np.ndarray:
-        hashes = self.words.hashes()
-        majorities = (2 * hashes.sums(hashes.values >> b & 1) > hashes.lengths for b in range(64))
-        return sum(is_set.astype(np.uint64) << bit for bit, is_set in enumerate(majorities))
-
-    @cached_property
-    def by_size(self) -> dict[int, tuple[np.ndarray, HammingBlocks]]:
-        sizes, tables = self.words.counts, {}
-        for size in np.unique(sizes[sizes >= max(self.matching.min_words, 1)]).tolist():
+    def by_size(self) -> dict[int, tuple[np.ndarray, np.ndarray, HammingBlocks]]:
+        """Per window size: the item of each indexed window, its place in it, and the index."""
+        sizes = np.array([self.matching.window_size(size) for size in self.words.counts.tolist()])
+        hashes, tables = self.words.hashes(), {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
             items = np.flatnonzero(sizes == size)
-            tables[size] = items, HammingBlocks(self.fingerprints[items], self.matching.radius)
+            lengths = hashes.lengths[items]
+            windows = _pair_windows(hashes.values[ranges(hashes.offsets[items], lengths)])
+            counts = lengths - size + 1
+            fingerprints = windows.of_size(size - 1)[ranges(offsets_of(lengths)[:-1], counts)]
+            blocks = HammingBlocks(fingerprints, self.matching.radius)
+            tables[size] = np.repeat(items, counts), ranges(0, counts), blocks
         return tables
 
     def search(self, slab: pa.RecordBatch) -> Columns:
         rows = list(self._matches(slab["doc_id"].to_pylist(), plain_words(slab["text"])))
         return {name: [row[at] for row in rows] for at, name in enumerate(_FIELDS)}
 
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """A document's row, an item, and the word at which that item would begin."""
+        hashes = words.hashes()
+        windows = _pair_windows(hashes.values)
+        for size, (items, places, blocks) in self.by_size.items():
+            if size <= words.counts.max():
+                found, listed = blocks.within_radius(windows.of_size(size - 1)).T
+                begins = found - places[listed]
+                yield from zip(hashes.owner_of(found), items[listed], begins, strict=True)
+
     def _matches(self, doc_ids: list[int], words: Words) -> Iterator[tuple]:
-        hashes, longest = words.hashes(), words.counts.max()
-        windows = WindowFingerprints(hashes.values)
-        for size, (items, blocks) in self.by_size.items():
-            if size > longest:
-                break
-            fingerprints = windows.of_size(size)
-            for at, listed in blocks.within_radius(fingerprints).tolist():
-                row, item = hashes.owner_of(at), items[listed]
-                if at + size > hashes.offsets[row + 1]:
-                    continue
-                item_words = self.words.spelled(self.words.offsets[item], size)
-                similarity = self._similarity(words.spelled(at, size), item_words)
-                if similarity >= self.matching.min_similarity:
-                    start = at - hashes.offsets[row]
-                    distance = int(fingerprints[at] ^ self.fingerprints[item]).bit_count()
-                    yield doc_ids[row], self.ids[item], start, start + size, distance, similarity
+        for row, item, begin in set(self._candidates(words)):
+            size, (first, last) = self.words.counts[item], words.offsets[row : row + 2]
+            start, end = max(begin, first), min(begin + size, last)
+            item_words = self.words.spelled(self.words.offsets[item], size)
+            similarity = self._similarity(words.spelled(start, end - start), item_words)
+            if similarity >= self.matching.min_similarity:
+                yield doc_ids[row], self.ids[item], start - first, end - first, similarity
 
     def _similarity(self, window: list[bytes], item: list[bytes]) -> float:
         left, right = self._shingle_weights(window), self._shingle_weights(item)
