@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+# Markers, checksums and unfinished copies that tools leave beside a partner's files.
+_NOT_DATA = re.compile(r"_SUCCESS|\.DS_Store|\..*\.crc|\.partial-[0-9a-f]{32}|.*\._COPYING_")
+
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -75,20 +78,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """The visible files directly inside ``folder``, by name."""
+    """The data files directly inside ``folder``, by name, even those that Spark would hide."""
     files, parse = [], _path_class(spark)
     for status in _list(spark, folder):
         if status.isFile():
             path = status.getPath().toString()
             uri = parse(path).toUri().toString()
             files.append(FileInfo(path, uri, status.getLen(), status.getModificationTime()))
-    return sorted((file for file in files if _is_visible(file.name)), key=lambda file: file.name)
+    return sorted((f for f in files if not _NOT_DATA.fullmatch(f.name)), key=lambda f: f.name)
 
 
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the visible folders directly inside ``folder``, sorted."""
     names = (status.getPath().getName() for status in _list(spark, folder) if status.isDirectory())
-    return sorted(filter(_is_visible, names))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def reveal(spark: SparkSession, staged: str, target: str) -> None:
@@ -114,10 +117,6 @@ def private_folder(spark: SparkSession, parent: str, prefix: str = "_staging") -
         system.delete(location, True)
 
 
-def _is_visible(name: str) -> bool:
-    return not name.startswith(("_", "."))
-
-
 def _list(spark: SparkSession, folder: str) -> list:
     system, location = _locate(spark, folder)
     return list(system.listStatus(location)) if system.exists(location) else []

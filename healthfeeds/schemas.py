@@ -4,12 +4,33 @@ Feed cells are always text. Types are given later and explicitly, so that leadin
 and one unreadable cell cannot change the type of its column.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+
+
+def typed_columns(types: Mapping[str, str]) -> str:
+    """The DDL of columns, given their SQL types by name."""
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in types.items())
 
 
 def text_columns(names: Iterable[str]) -> str:
     """The DDL of string columns with the given names."""
-    return ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    return typed_columns(dict.fromkeys(names, "string"))
+
+
+def rate_item(price_fields: Mapping[str, str]) -> str:
+    """The DDL of a billing item of a price file, whose prices have the given fields."""
+    return f"""
+        billing_code string, billing_code_type string, billing_code_type_version string,
+        name string, negotiation_arrangement string,
+        negotiated_rates array<struct<
+            provider_references array<string>,
+            negotiated_prices array<struct<{typed_columns(price_fields)}>>>>"""
+
+
+def provider_reference(provider_fields: Mapping[str, str]) -> str:
+    """The DDL of a provider reference of a price file, whose groups have the given fields."""
+    groups = f"array<struct<{typed_columns(provider_fields)}>>"
+    return f"provider_group_id string, provider_groups {groups}"
 
 
 def _names(text: str) -> tuple[str, ...]:
@@ -124,20 +145,20 @@ _STACKED_CLINICAL_CELLS = dict.fromkeys(name for cells in CLINICAL_CELLS.values(
 # Columns of a landed inbox row that say where it came from. All others are cells of its file.
 LINEAGE_COLUMNS = ("row_id", "feed", "file_name", "modified_at")
 
-PROVIDER_GROUPS = "array<struct<npi: array<string>, tin: string>>"
-NEGOTIATED_PRICES = """array<struct<
-    negotiated_rate: double, negotiated_type: string, billing_class: string,
-    service_code: array<string>, modifier: string>>"""
+PROVIDER_FIELDS = {"npi": "array<string>", "tin": "string"}
+PRICE_FIELDS = {
+    "negotiated_rate": "double",
+    "negotiated_type": "string",
+    "billing_class": "string",
+    "service_code": "array<string>",
+    "modifier": "string",
+}
 
 # The top-level arrays of a price file, and one element of each.
 ITEMS_ARRAY = "in_network"
 REFERENCES_ARRAY = "provider_references"
-RATE_ITEM = f"""
-    billing_code string, billing_code_type string, billing_code_type_version string, name string,
-    negotiation_arrangement string,
-    negotiated_rates array<struct<
-        provider_references: array<string>, negotiated_prices: {NEGOTIATED_PRICES}>>"""
-PROVIDER_REFERENCE = f"provider_group_id string, provider_groups {PROVIDER_GROUPS}"
+RATE_ITEM = rate_item(PRICE_FIELDS)
+PROVIDER_REFERENCE = provider_reference(PROVIDER_FIELDS)
 
 PERSON_NAMES = """array<struct<
     text: string, family: string, given: array<string>, prefix: array<string>>>"""
@@ -156,6 +177,11 @@ STORED_RESOURCES = f"""
     resource_id bigint, tenant string, resource_type string, last_updated timestamp,
     {RESOURCE_CONTENT}"""
 
+# A resource of another store, under that store's own id and with its whole JSON text.
+IMPORTED_KEY = ("tenant", "resource_type", "id")
+IMPORTED_RESOURCES = f"""
+    {text_columns(IMPORTED_KEY)}, last_updated timestamp, {RESOURCE_CONTENT}, document string"""
+
 ENROLLMENTS = """
     sid bigint, status string, start_date date, expiry_date date, policy_number string,
     hot_link string, insurer string"""

@@ -6,6 +6,7 @@ gives each range its starting state, from which it cuts out the elements that be
 holds more than a range and one element, and Spark's JSON parser still does the parsing.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,14 +22,14 @@ from healthfeeds.functions.text import stripped
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.scratch import materialize, precompute
 from healthfeeds.task_files import read_range
-from healthfeeds.tasks import MAX_RANGE_BYTES, byte_ranges, range_size, run_step, task_per_range
+from healthfeeds.tasks import MAX_RANGE_BYTES, byte_ranges, range_size, run_step, spread_ranges
 
 _LOOKAROUND_BYTES = 4 << 10
 _QUOTE, _COMMA, _ARRAY_START = b'",['
 _DEPTH_STEPS = np.zeros(256, np.int8)
 _DEPTH_STEPS[list(b"[{")], _DEPTH_STEPS[list(b"]}")] = 1, -1
 _IS_MARK = np.isin(np.arange(256), list(b'"[]{},'))
-_MEMBER_NAME = re.compile(rb'[{,]\s*"([^"\\]*)"\s*:\s*\Z')
+_MEMBER_NAME = re.compile(rb'[{,]\s*("(?:[^"\\]|\\.)*+")\s*:\s*\Z')
 
 
 def cut_arrays(
@@ -42,7 +43,7 @@ def cut_arrays(
     starts = _starting_states(byte_ranges(spark, files, range_bytes))
     schema = "path string, start bigint, run bigint, serial bigint, opens string, text string"
     pieces = materialize(
-        run_step(task_per_range(starts, files, range_bytes), _cut, schema), "elements"
+        run_step(spread_ranges(starts, files, range_bytes), _cut, schema), "elements"
     )
 
     # A run is the part of one array that lies in one range; only an array's first run names it.
@@ -197,6 +198,12 @@ def _is_escaped(path: str, offset: int) -> bool:
 
 
 def _member_name(path: str, value_start: int) -> str:
-    before = read_range(path, max(value_start - _LOOKAROUND_BYTES, 0), value_start)
-    name = _MEMBER_NAME.search(before)
-    return name[1].decode(errors="replace") if name else ""
+    """The name before a value, however much white space lies around it."""
+    length = _LOOKAROUND_BYTES
+    while True:
+        before = read_range(path, max(value_start - length, 0), value_start)
+        if name := _MEMBER_NAME.search(before):
+            return json.loads(name[1].decode(errors="replace"), strict=False)
+        if length >= value_start or before.rstrip()[-1:] not in (b"", b":"):
+            raise MalformedFileError(f"{path} has an array without a name at byte {value_start}")
+        length *= 2

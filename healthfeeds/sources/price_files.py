@@ -1,46 +1,125 @@
 """Price files: one JSON object each, plain or gzipped, and possibly larger than any machine."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthfeeds.filesystem import FileInfo
+from healthfeeds.functions.documents import to_document
+from healthfeeds.functions.elements import record
+from healthfeeds.functions.text import in_form
 from healthfeeds.operators.joins import lookup_join
-from healthfeeds.schemas import ITEMS_ARRAY, PROVIDER_REFERENCE, RATE_ITEM, REFERENCES_ARRAY
+from healthfeeds.schemas import (
+    ITEMS_ARRAY,
+    PRICE_FIELDS,
+    PROVIDER_FIELDS,
+    REFERENCES_ARRAY,
+    provider_reference,
+    rate_item,
+    typed_columns,
+)
 from healthfeeds.scratch import local_table
-from healthfeeds.sources.archives import open_gzip, unpack
+from healthfeeds.sources.archives import plain_files
 from healthfeeds.sources.json_arrays import cut_arrays
 
-ARRAY_SCHEMAS = {ITEMS_ARRAY: RATE_ITEM, REFERENCES_ARRAY: PROVIDER_REFERENCE}
+_PRICE = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|NaN|-?Infinity"
+
+
+@dataclass(frozen=True)
+class FurtherFields:
+    """What a partner sends beyond the standard fields, as SQL types by name.
+
+    Attributes:
+        item: Fields of a billing item. Documents carry them in the struct ``item_fields``.
+        price: Fields of a price, such as ``{"expiration_date": "string"}``.
+        provider: Fields of a provider group. This may also give ``tin`` another type.
+    """
+
+    item: Mapping[str, str] = field(default_factory=dict)
+    price: Mapping[str, str] = field(default_factory=dict)
+    provider: Mapping[str, str] = field(default_factory=dict)
 
 
 def read_price_arrays(
-    spark: SparkSession, files: Mapping[str, Sequence[FileInfo]]
+    spark: SparkSession,
+    files: Mapping[str, Sequence[FileInfo]],
+    further: FurtherFields = FurtherFields(),
 ) -> dict[str, DataFrame]:
     """A table per array name, of the files given by network.
 
     Rows have ``network``, ``file_name``, ``position``, a ``number`` that also tells the files
-    apart, and the element's fields. An element that does not fit its schema keeps what could be
-    read, and its text in ``malformed``.
+    apart, and the element's fields. An element that does not fit its schema has its text in
+    ``malformed``, and neither rates nor a group id, so that nothing half read is used.
+
+    Prices may be quoted. A rate with a price that is no number becomes null, and is listed with
+    its text in ``unreadable_rates``. With further provider fields, ``provider_groups`` keeps the
+    shape that all queries read, and the whole groups are in ``declared_groups``.
     """
-    gzipped = [file for listed in files.values() for file in listed if file.name.endswith(".gz")]
-    unpacked = unpack(spark, gzipped, open_gzip)
+    plain = plain_files(spark, [file for listed in files.values() for file in listed])
     origins = {
-        unpacked.get(file, file): {"network": network, "file_name": file.name}
+        plain[file]: {"network": network, "file_name": file.name}
         for network, listed in files.items()
         for file in listed
     }
     # A file has fewer elements than bytes, so the bytes before it keep its numbers apart.
-    offsets = accumulate((plain.size for plain in origins), initial=0)
+    offsets = accumulate((file.size for file in origins), initial=0)
     names = local_table(
         spark,
-        ({"path": plain.path, "offset": next(offsets)} | origins[plain] for plain in origins),
+        ({"path": file.path, "offset": next(offsets)} | origins[file] for file in origins),
         "path string, offset bigint, network string, file_name string",
     )
     elements = lookup_join(cut_arrays(spark, list(origins)), names, ["path"])
-    return {name: _parse(elements, name, schema) for name, schema in ARRAY_SCHEMAS.items()}
+    return {ITEMS_ARRAY: _items(elements, further), REFERENCES_ARRAY: _groups(elements, further)}
+
+
+def _items(elements: DataFrame, further: FurtherFields) -> DataFrame:
+    def amount(price: Column) -> Column:
+        return in_form(price["negotiated_rate"], _PRICE).try_cast("double")
+
+    def is_unreadable(rate: Column) -> Column:
+        prices = rate["negotiated_prices"]
+        lost = F.exists(prices, lambda p: p["negotiated_rate"].isNotNull() & amount(p).isNull())
+        return lost.eqNullSafe(True)
+
+    def with_amounts(rate: Column) -> Column:
+        prices = F.transform(
+            rate["negotiated_prices"], lambda p: p.withField("negotiated_rate", amount(p))
+        )
+        return F.when(~is_unreadable(rate), rate.withField("negotiated_prices", prices))
+
+    def as_text(rate: Column, at: Column) -> Column:
+        return F.when(is_unreadable(rate), record(rate_index=at, rate_text=to_document(rate)))
+
+    schema = rate_item({**PRICE_FIELDS, **further.price, "negotiated_rate": "string"})
+    items = _parse(elements, ITEMS_ARRAY, schema)
+    if further.item:
+        items = items.withColumn("item_fields", F.from_json("text", typed_columns(further.item)))
+    rates = F.when(F.isnull("malformed"), F.col("negotiated_rates"))
+    read = {
+        "negotiated_rates": F.transform(rates, with_amounts),
+        "unreadable_rates": F.array_compact(F.transform(rates, as_text)),
+    }
+    return items.withColumns(read).drop("text")
+
+
+def _groups(elements: DataFrame, further: FurtherFields) -> DataFrame:
+    def standard(group: Column) -> Column:
+        number = F.when(group["tin"].startswith("{"), F.get_json_object(group["tin"], "$.value"))
+        return group.withField("tin", number.otherwise(group["tin"]))
+
+    schema = provider_reference({**PROVIDER_FIELDS, **further.provider})
+    references, groups = _parse(elements, REFERENCES_ARRAY, schema), F.col("provider_groups")
+    if further.provider:
+        references = references.withColumn("declared_groups", groups)
+        groups = F.from_json("text", provider_reference(PROVIDER_FIELDS))["provider_groups"]
+    read = {
+        "provider_group_id": F.when(F.isnull("malformed"), F.col("provider_group_id")),
+        "provider_groups": F.transform(groups, standard),
+    }
+    return references.withColumns(read).drop("text")
 
 
 def _parse(elements: DataFrame, array_name: str, schema: str) -> DataFrame:
@@ -49,5 +128,5 @@ def _parse(elements: DataFrame, array_name: str, schema: str) -> DataFrame:
     return (
         elements.where(F.col("array_name") == array_name)
         .withColumns({"element": parsed, "number": F.col("offset") + F.col("position")})
-        .select("number", "network", "file_name", "position", "element.*")
+        .select("number", "network", "file_name", "position", "element.*", "text")
     )

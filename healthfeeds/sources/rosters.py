@@ -2,30 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from healthfeeds.filesystem import FileInfo, literal_path
+from healthfeeds.filesystem import FileInfo
 from healthfeeds.functions.text import stripped
-from healthfeeds.operators.joins import lookup_join
 from healthfeeds.schemas import ROSTER_CELLS
-from healthfeeds.scratch import local_table
 from healthfeeds.sources.archives import open_text_member, unpack
-from healthfeeds.sources.positions import with_origin, with_positions
+from healthfeeds.sources.csv_records import TOO_MANY_CELLS
+from healthfeeds.sources.delimited import Records
+from healthfeeds.sources.positions import read_lines
 
 
-def read_rosters(spark: SparkSession, archives: Sequence[FileInfo]) -> DataFrame:
+def read_rosters(spark: SparkSession, archives: Sequence[FileInfo]) -> Records:
     """One row per line: ``file_name``, its position as ``batch_index``, and the trimmed cells."""
-    members = unpack(spark, archives, open_text_member)
-    scan = spark.read.text([literal_path(member.path) for member in members.values()])
-    lines = with_positions(with_origin(scan, "value")).rows
-    names = ({"file": member.uri, "file_name": archive.name} for archive, member in members.items())
-    return (
-        lookup_join(lines, local_table(spark, names, "file string, file_name string"), ["file"])
-        .withColumn("cells", F.split("value", "\t"))
+    lines = (
+        read_lines(spark, unpack(spark, archives, open_text_member))
+        .withColumn("cells", F.split("line", "\t"))
         .select(
             "file_name",
             F.col("position").alias("batch_index"),
             *(stripped(F.get("cells", at)).alias(name) for at, name in enumerate(ROSTER_CELLS)),
+            F.when(F.size("cells") > len(ROSTER_CELLS), F.col("line")).alias("record"),
         )
     )
+    overlong = lines.where(F.isnotnull("record")).drop(*ROSTER_CELLS)
+    fitting = lines.where(F.isnull("record")).drop("record")
+    return Records(fitting, overlong.withColumn("reason", F.lit(TOO_MANY_CELLS)))

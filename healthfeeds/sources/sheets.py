@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from healthfeeds.errors import SheetError
 from healthfeeds.functions.text import named
 from healthfeeds.operators.joins import stack
 from healthfeeds.schemas import CONTROL_SHEETS
 from healthfeeds.scratch import local_table, materialize
+from healthfeeds.sources.csv_records import UTF_8
 from healthfeeds.sources.headed_csv import read_headed_csv
 from healthfeeds.sources.headers import SHEET_HEADERS, cell_namer
 from healthfeeds.sources.listing import csv_files
@@ -19,8 +21,10 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
         csv_files(spark, folder),
         reserved=["row_id", "sheet"],
         rename=lambda _, header: cell_namer(SHEET_HEADERS)(header),
-        encoding="UTF-8",
+        encoding=UTF_8,
     )
+    if shifted := batch.overlong.first():
+        raise SheetError(f"{shifted.file_name} has too many cells in {shifted.record!r}")
     rows = batch.rows.select(
         F.col("batch_index").alias("row_id"),
         F.col("file_stem").alias("sheet"),

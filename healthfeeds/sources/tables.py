@@ -13,6 +13,8 @@ from healthfeeds.schemas import TABLES
 from healthfeeds.sources.files import stream_files
 from healthfeeds.workspace import Workspace
 
+BATCH_BYTES = 64 << 30
+
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: str | None = None
@@ -30,13 +32,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table as a stream of the rows that are added to it."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """One landed table as a stream of the rows that are added to it.
+
+    A backlog is drained whole, in batches of about ``batch_bytes`` of files.
+    """
+    pace = {"maxBytesPerTrigger": str(batch_bytes)}
     if (workspace := Workspace(spark, data_dir)).exists():
-        return workspace.table(name).stream()
+        return workspace.table(name).stream(**pace)
     # A pattern lets the table be a single file; a plain path would have to be a folder.
     pattern = filesystem.join(filesystem.literal_path(str(data_dir)), f"{{{name}.parquet}}")
-    return stream_files(spark, pattern, TABLES[name])
+    return stream_files(spark, pattern, TABLES[name], **pace)
 
 
 def spread(scan: DataFrame) -> DataFrame:

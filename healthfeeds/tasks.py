@@ -53,14 +53,16 @@ def byte_ranges(spark: SparkSession, files: Sequence[FileInfo], range_bytes: int
         local_table(spark, listing, "path string, size bigint")
         .withColumn("start", start)
         .withColumn("end", F.least(F.col("start") + range_bytes, "size"))
-        .transform(task_per_range, files, range_bytes)
+        .transform(spread_ranges, files, range_bytes)
     )
 
 
-def task_per_range(ranges: DataFrame, files: Sequence[FileInfo], range_bytes: int) -> DataFrame:
-    """Give each of the `byte_ranges` a task of its own."""
+def spread_ranges(ranges: DataFrame, files: Sequence[FileInfo], range_bytes: int) -> DataFrame:
+    """Give each of the `byte_ranges` a task of its own, but let many small files share one."""
     count = sum(math.ceil(file.size / range_bytes) for file in files)
-    return ranges.repartitionByRange(max(count, 1), "path", "start")
+    full = sum(file.size for file in files) // range_bytes
+    tasks = min(count, full + ranges.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartitionByRange(max(tasks, 1), "path", "start")
 
 
 def copy_files(

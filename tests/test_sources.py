@@ -22,7 +22,7 @@ from tests.partner_files import bundles, write_csv, write_zip
 from tests.support import assert_same_rows, settings, values
 
 # Made up for the tests: the pieces from which awkward cells and JSON strings are put together.
-PIECES = ['"', '""', ",", "\n", "\\", '\\"', " ", "[", "]}", "{", ":", "#", "é", "NA", "007", "x"]
+PIECES = ['"', '""', ",", "\n", "\r", "\\", '\\"', " ", "[", "]}", "{", ":", "#", "é", "NA", "007"]
 
 
 def awkward(rng):
@@ -30,7 +30,7 @@ def awkward(rng):
 
 
 @pytest.mark.parametrize("range_bytes", [None, 211])
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_awkward_csv_cells_keep_their_text_and_position(spark, tmp_path, range_bytes, line_end):
     rng = random.Random(4)
     rows = [(awkward(rng), awkward(rng)) for _ in range(150)] + [("long\n" * 200, "end")]
@@ -43,7 +43,7 @@ def test_awkward_csv_cells_keep_their_text_and_position(spark, tmp_path, range_b
 def test_csv_files_line_up_by_name_in_order_of_arrival(spark, tmp_path):
     files = {
         "late.csv": (3, [["Org. Name ", "id"], ["x", "3"], ["y"]]),
-        "tied_b.csv": (2, [["id", "file_name"], ["2", "own", "surplus"]]),
+        "tied_b.csv": (2, [["id", "file_name"], ["2", "own"]]),
         "tied_a.csv.part": (2, [["id"], ["1"]]),
         "header_only.csv": (1, [["id"]]),
         "empty.csv": (1, []),
@@ -63,6 +63,32 @@ def test_csv_files_line_up_by_name_in_order_of_arrival(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("range_bytes", [None, 7])
+def test_an_unclosed_quote_is_an_error_at_any_size(spark, tmp_path, range_bytes):
+    # Corrupted on purpose for the test.
+    (tmp_path / "a.csv").write_text('a,b\n1,x\n2,"y\n3,z\n4,w\n')
+    with pytest.raises(MalformedFileError, match="a.csv ends inside a quoted cell"):
+        read_headed_csv(spark, csv_files(spark, tmp_path), range_bytes=range_bytes)
+
+
+def test_records_with_too_many_cells_are_set_aside_whatever_the_file_is_called(spark, tmp_path):
+    (tmp_path / "_resend.csv").write_bytes(b'\xef\xbb\xbf"a",b\n1,Lee, Ann\n2,"x\r\ny"')
+    (tmp_path / ".packed.csv.gz").write_bytes(gzip.compress(b"b,a\nz,3\n4,5,\n"))
+    batch = read_headed_csv(spark, csv_files(spark, tmp_path))
+    assert values(batch.rows, "a", "b") == [("2", "x\r\ny"), ("3", "z")]
+    assert values(batch.overlong, "file_name", "file_index", "record", "reason") == [
+        (".packed.csv.gz", 1, "4,5,", "too_many_cells"),
+        ("_resend.csv", 0, "1,Lee, Ann", "too_many_cells"),
+    ]
+
+
+def test_only_the_marks_of_tools_are_hidden_from_a_listing(spark, tmp_path):
+    for name in ("_SUCCESS", ".a.crc", "b._COPYING_", "_resend", ".late"):
+        (tmp_path / name).write_text("ST~")
+    lines = read_enrollment_lines(spark, filesystem.list_files(spark, tmp_path))
+    assert values(lines, "file_name", "line") == [(".late", "ST~"), ("_resend", "ST~")]
+
+
 def test_an_inbox_without_rows_is_an_error(spark, tmp_path):
     write_csv(tmp_path / "header_only.csv", [["id"]])
     with pytest.raises(EmptyInputError):
@@ -91,6 +117,13 @@ def test_json_arrays_are_cut_into_their_elements(spark, tmp_path, range_bytes, i
     ]
 
 
+def test_an_array_is_named_across_any_white_space(spark, tmp_path):
+    gap = " " * 5000
+    (tmp_path / "a.json").write_text(f'{{{gap}"fir\\u0073t"{gap}:{gap}[1, 2]}}')
+    elements = cut_arrays(spark, filesystem.list_files(spark, tmp_path))
+    assert values(elements, "array_name", "text") == [("first", "1"), ("first", "2")]
+
+
 def test_price_arrays_read_numbers_as_ids_and_keep_what_does_not_fit(spark, tmp_path):
     rate = {"provider_references": [7], "negotiated_prices": [{"negotiated_rate": 5}]}
     document = {
@@ -119,9 +152,11 @@ def test_a_truncated_price_file_is_an_error(spark, tmp_path, name):
 
 
 def test_a_roster_is_its_own_member_trimmed(spark, tmp_path):
-    write_zip(tmp_path / "may.v2.zip", decoy="x\n", may=' "Lee,  Ann" \t \t007\r\n\n日本\n')
-    rows = read_rosters(spark, filesystem.list_files(spark, tmp_path))
-    assert values(rows, "file_name", "batch_index", *ROSTER_CELLS[:3]) == [
+    lines = ' "Lee,  Ann" \t \t007\r\n\n日本\n' + "\t" * 16
+    write_zip(tmp_path / "may.v2.zip", decoy="x\n", may=lines)
+    records = read_rosters(spark, filesystem.list_files(spark, tmp_path))
+    assert values(records.overlong, "batch_index", "record") == [(3, "\t" * 16)]
+    assert values(records.rows, "file_name", "batch_index", *ROSTER_CELLS[:3]) == [
         ("may.v2.zip", 0, '"Lee,  Ann"', None, "007"),
         ("may.v2.zip", 1, None, None, None),
         ("may.v2.zip", 2, "日本", None, None),
@@ -144,9 +179,15 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
 
 def test_a_claims_extract_is_latin_text_under_the_names_of_its_layout(spark, tmp_path):
     name = "a +%20é.txt"
-    (tmp_path / name).write_bytes('007|Caf\xe9, 2" wide|NA\n008||\n'.encode("latin-1"))
+    text = '007|Caf\xe9, 2" wide|NA\n008||\n2|a|7|20\n009|" a|\r\n""b"" "\n'
+    (tmp_path / name).write_bytes(text.encode("latin-1"))
     lines = read_claim_extracts(spark, [last_named_file(spark, tmp_path)], ["id", "text", "more"])
-    assert values(lines) == [(name, "007", 'Café, 2" wide', "NA"), (name, "008", None, None)]
+    assert values(lines.rows) == [
+        (name, "007", 'Café, 2" wide', "NA"),
+        (name, "008", None, None),
+        (name, "009", ' a|\r\n"b" ', None),
+    ]
+    assert values(lines.overlong) == [(name, "2|a|7|20", "too_many_cells")]
 
 
 def test_of_overlapping_pages_the_latest_copy_counts(spark, tmp_path):
@@ -164,11 +205,12 @@ def test_of_overlapping_pages_the_latest_copy_counts(spark, tmp_path):
 
     pages = [page("new", "2024-06-30T01:00:00Z"), {}, page("old", "2024-06-30T02:00:00+02:00")]
     (tmp_path / "pages.json").write_text("\n".join(map(json.dumps, pages)))
-    columns = "resource_id tenant status identifiers.type_text type_code class_value".split()
+    columns = "id tenant status identifiers.type_text type_code class_value".split()
     found = values(read_bundles(spark, str(tmp_path)), *columns)
-    assert found == [(5, "north", "new", ["transaction_id"], "MA", "001")]
+    assert found == [("5", "north", "new", ["transaction_id"], "MA", "001")]
 
 
 def test_stored_resources_survive_the_way_through_fhir(spark, sample_dir, tmp_path):
     stored = read_table(spark, sample_dir, "stored_resources")
-    assert_same_rows(read_bundles(spark, bundles(stored, tmp_path)), stored)
+    read = read_bundles(spark, bundles(stored, tmp_path)).withColumnRenamed("id", "resource_id")
+    assert_same_rows(read.selectExpr("bigint(resource_id)", *stored.columns[1:]), stored)
