@@ -19,3 +19,7 @@ class SheetError(FeedError):
 
 class VersionExistsError(FeedError):
     """A write-once version was published before."""
+
+
+class DeliveryError(FeedError):
+    """A remote service has not answered for some rows. Running the job again resends just those."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.documents import to_document
 from healthfeeds.functions.elements import record
-from healthfeeds.sinks.delivery import Reply, deliver
+from healthfeeds.sinks.delivery import Reply, deliver, outcome
 
 REQUEST_DOCUMENTS = 20
 
@@ -31,8 +31,9 @@ def bulk_load(
 ) -> DataFrame:
     """Index each row's JSON ``document`` in its ``index_name``, under the given id.
 
-    Returns the rows with ``outcome`` ('indexed' or 'failed') and ``reason``. A failed document
-    stops no other, and only failed rows keep theirs. See `deliver` for how they are stored.
+    Returns the rows with ``outcome`` ('indexed', 'failed' or 'pending') and ``reason``. A failed
+    document stops no other, and indexed ones are not kept. See `deliver` for how the rows are
+    stored and resent.
     """
     action = to_document(record(index=record(_index="index_name", _id=document_id)))
     message = record(action=action, source="document")
@@ -43,10 +44,9 @@ def bulk_load(
         request_size=request_size,
         connections=connections,
     )
-    outcome = F.when(F.isnotnull("reply_id"), "indexed").otherwise("failed")
     return replies.select(
         *documents.drop("document").columns,
-        outcome.alias("outcome"),
+        outcome("indexed"),
         "reason",
         F.col("message.source").alias("document"),
     )

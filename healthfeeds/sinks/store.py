@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds import filesystem
 from healthfeeds.plans.resource_schemas import resource_schemas
-from healthfeeds.schemas import STORED_RESOURCES
+from healthfeeds.schemas import IMPORTED_KEY, IMPORTED_RESOURCES, STORED_RESOURCES
 from healthfeeds.sinks.tables import Table
 
 
@@ -31,6 +31,12 @@ class ResourceStore:
         folder = filesystem.join(self.root, "index")
         return Table(self.spark, folder, ["resource_id"], STORED_RESOURCES, ["resource_type"])
 
+    @property
+    def imported(self) -> Table:
+        """The resources of a FHIR server's exports, whole and under that server's text ids."""
+        folder, by = filesystem.join(self.root, "imported"), ["tenant", "resource_type"]
+        return Table(self.spark, folder, IMPORTED_KEY, IMPORTED_RESOURCES, by)
+
     def resources(self, resource_type: str) -> Table:
         """The nested resources of one type. All feeds that make this type share its schema."""
         folder = filesystem.join(self.root, "resources", resource_type)

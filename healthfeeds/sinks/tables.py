@@ -29,6 +29,7 @@ from healthfeeds.sources.files import read_files, stream_files
 _FULL = "full"
 _DELTA = "delta"
 _DELETED = "is_deleted"
+_COMPACTED = "-compacted"
 
 
 @dataclass(frozen=True)
@@ -83,19 +84,24 @@ class Table:
         flag = (F.lit(False) if deleted is None else deleted).alias(_DELETED)
         self._commit(rows.select(*columns, flag), _DELTA, load)
         if len(_current(self._commits())) > self.max_deltas:
-            self._commit(self.read(), _FULL, f"{load}-compacted")
+            self._commit(self.read(), _FULL, load + _COMPACTED)
 
     def written_by(self, load: str) -> DataFrame:
         """The rows that one load committed."""
         own = [commit for commit in self._commits() if commit.load == filesystem.segment(load)]
         return self._load(own).drop("commit", _DELETED)
 
-    def stream(self) -> DataFrame:
+    def as_replaced(self) -> DataFrame:
+        """The rows that the last `replace` left, without what was upserted since."""
+        whole = [c for c in self._commits() if c.kind == _FULL and not c.load.endswith(_COMPACTED)]
+        return self._load(whole[-1:]).drop("commit", _DELETED) if whole else self.read().limit(0)
+
+    def stream(self, **options: str) -> DataFrame:
         """The rows that are added or changed, as a stream. Compaction repeats a table's rows."""
         root = filesystem.qualified(self.spark, self.root)
         filesystem.make_folder(self.spark, root)
         pattern = filesystem.literal_path(root)
-        written = stream_files(self.spark, pattern, self._file_schema(), basePath=root)
+        written = stream_files(self.spark, pattern, self._file_schema(), basePath=root, **options)
         return written.where(~F.col(_DELETED).eqNullSafe(True)).to(self._struct())
 
     def read(self, before: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from healthfeeds import filesystem
 from healthfeeds.queries.defaults import RUN_DATE
 from healthfeeds.schemas import TABLES
+from healthfeeds.sinks import delivery
 from healthfeeds.sources.files import read_files
 from healthfeeds.workspace import Run
 
@@ -135,6 +136,20 @@ def with_stops[T](job: Callable[[], T], every: int = 1) -> T:
     raise AssertionError("the job makes no progress between stops")
 
 
+@contextmanager
+def outage() -> Iterator[object]:
+    """A transport of either kind that never answers, and is tried without pauses."""
+
+    class Unreachable:
+        def send(self, _request):
+            raise ConnectionError("no answer")
+
+        bulk = send
+
+    with patch.dict(delivery.deliver.__kwdefaults__, retry_pauses=()):
+        yield Unreachable()
+
+
 def read_output(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """What a job wrote to a folder."""
     return read_files(spark, path, file_format=file_format)

@@ -14,7 +14,7 @@ from healthfeeds import scratch
 from healthfeeds.errors import EmptyInputError, FeedError, VersionExistsError
 from healthfeeds.queries.directory import resource_store_delivery
 from healthfeeds.queries.rates import search_bulk_load
-from healthfeeds.sinks.database import replace_table
+from healthfeeds.sinks.database import append_rows, replace_table, update_rows
 from healthfeeds.sinks.delivery import Reply, deliver
 from healthfeeds.sinks.folder_transports import FolderResourceStore, FolderSearchIndex
 from healthfeeds.sinks.http_transports import HttpResourceStore, HttpSearchIndex
@@ -105,7 +105,20 @@ def test_a_database_table_is_replaced_whole_and_read_in_ranges(spark):
             ) == content
 
 
-def test_requests_are_bounded_retried_and_never_sent_for_a_stored_delivery(spark, workspace):
+def test_keyed_updates_and_appends_keep_what_another_system_wrote(spark):
+    database = embedded_database(spark)
+    assert append_rows(rows(spark, (1, "open"), (2, "open"), (3, "a")), database, "t", "key") == 3
+    assert append_rows(rows(spark, (3, "again"), (4, "theirs")), database, "t", "key") == 1
+    assert update_rows(rows(spark, (2, "it's 日本")), database, "t", "key") == 1
+
+    ours = rows(spark, (1, None), (2, "too late"), (9, "unknown"))
+    for changed in (1, 0):
+        assert update_rows(ours, database, "t", "key", """ "value" LIKE 'open' """) == changed
+    content = values(read_query(spark, database, "SELECT * FROM t"))
+    assert content == [(1, None), (2, "it's 日本"), (3, "a"), (4, "theirs")]
+
+
+def test_requests_are_bounded_retried_and_resent_only_without_an_answer(spark, workspace):
     seen = set()
 
     def send(messages):
@@ -119,10 +132,14 @@ def test_requests_are_bounded_retried_and_never_sent_for_a_stored_delivery(spark
     expected = [(at, "one of 3", None) for at in range(3)]
     expected += [(at, None, "transport_error: no answer") for at in range(3, 6)]
     expected += [(at, "one of 2", None) for at in range(6, 8)]
-    for sender in (send, None):
-        replies = deliver(outgoing, sender, workspace.path("o"), request_size=3, retry_pauses=[0])
+    replies = deliver(outgoing, send, workspace.path("o"), request_size=3, retry_pauses=[0])
+    assert values(replies, "id", "reply_id", "reason") == expected
+    assert values(replies.dropna(subset="message"), "message.id") == [3, 4, 5]
+
+    expected[3:6] = [(at, "at last", None) for at in range(3, 6)]
+    for sender in (lambda messages: [Reply("at last")] * len(messages), None):
+        replies = deliver(outgoing, sender, workspace.path("o"), request_size=3)
         assert values(replies, "id", "reply_id", "reason") == expected
-        assert values(replies.dropna(subset="message"), "message.id") == [3, 4, 5]
 
 
 def test_an_index_holds_each_accepted_document_once(spark, small_dir, workspace):
