@@ -23,10 +23,11 @@ def as_us_date(text: ColumnOrName) -> Column:
     return F.regexp_replace(written, "(..)/(..)/(....)", "$3-$1-$2").try_cast("date")
 
 
-def date_from_file_name(file_name: ColumnOrName) -> Column:
-    """The ``yyyyMMdd`` day that is the fourth ``_`` token before the first dot, else null."""
-    token = F.regexp_extract(file_name, rf"^(?:[^._]*+_){{3}}({_YEAR}[0-9]{{4}})(?:[._]|\z)", 1)
-    return F.regexp_replace(non_blank(token), "(....)(..)(..)", "$1-$2-$3").try_cast("date")
+def date_from_file_name(file_name: ColumnOrName, token: int = 4) -> Column:
+    """The ``yyyyMMdd`` day that is the given ``_`` token before the first dot, else null."""
+    pattern = rf"^(?:[^._]*+_){{{token - 1}}}({_YEAR}[0-9]{{4}})(?:[._]|\z)"
+    digits = non_blank(F.regexp_extract(file_name, pattern, 1))
+    return F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
 
 def month_first_text(day: Column) -> Column:

@@ -1,38 +1,85 @@
 """Looking rows up by several of their lists at once, such as a given name, family and contact."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from math import prod
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.arrays import length
+from healthfeeds.operators.joins import lookup_join
+from healthfeeds.scratch import counted, materialize
 
-# A row with more combinations than this is searched by those that are wanted instead.
+# A row with more combinations than this is indexed by its single values instead.
 MAX_COMBINATIONS = 256
 
 
-def held_combinations(
-    holders: DataFrame, holder_id: str, keys: Sequence[str], wanted: DataFrame
-) -> DataFrame:
-    """One row per holder and ``wanted`` combination of ``keys`` that it holds; maybe others too.
+@dataclass(frozen=True)
+class CombinationIndex:
+    """Finds the holders that have one wanted value in each of their lists ``keys``.
 
-    In ``holders`` each key is a list without repeats, and in the result one value of that list.
     Joining on one key and checking the others would pair everyone who shares a common value, so a
-    holder with short lists is written out under all its combinations. Long lists would multiply;
-    they are joined to the wanted combinations one key at a time.
+    holder with short lists is ``written_out`` under all its combinations. Long lists would
+    multiply; they get ``postings`` of single values, which a wanted combination probes by its
+    rarest value. Holders are only ever sought within the same ``scope``.
     """
-    is_wide = prod(length(key).cast("double") for key in keys) > MAX_COMBINATIONS
-    narrow, wide = holders.where(~is_wide), holders.where(is_wide)
-    for key in keys:
-        narrow = narrow.withColumn(key, F.explode_outer(key))
-    if not wide.count():
-        return narrow
-
-    first, *others = keys
-    found = wide.drop(*others).withColumn(first, F.explode(first))
-    found = found.join(wanted.select(*keys).distinct(), first)
-    for key in others:
-        held = wide.select(holder_id, F.explode(key).alias(key))
-        found = found.join(held, [holder_id, key], "left_semi")
-    return narrow.unionByName(found)
+
+    scope: Sequence[str]
+    keys: Sequence[str]
+    written_out: DataFrame
+    postings: DataFrame | None
+
+    @classmethod
+    def of(cls, holders: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> Self:
+        """Index rows with a unique, sortable ``holder``. Each key is a list without repeats."""
+        is_wide = prod(length(key).cast("double") for key in keys) > MAX_COMBINATIONS
+        written_out = holders.where(~is_wide).select(*scope, *keys, "holder")
+        for key in keys:
+            written_out = written_out.withColumn(key, F.explode_outer(key))
+        postings = (
+            holders.where(is_wide)
+            .select(*scope, "holder", F.posexplode(F.array(*keys)).alias("_key", "_value"))
+            .withColumn("_value", F.explode("_value"))
+        )
+        return cls(scope, keys, written_out, postings)
+
+    def stored(self) -> Self:
+        """The same index computed once, for use on many batches."""
+        postings, count = counted(self.postings, "postings")
+        written_out = materialize(self.written_out, "combinations")
+        return replace(self, written_out=written_out, postings=postings if count else None)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """Add ``holder_count`` and ``first_holder``, both null where nobody holds a row's keys."""
+        combination, held = [*self.scope, *self.keys], self.written_out
+        if self.postings is not None:
+            held = held.unionByName(self._verified(self.candidates(wanted)))
+        found = held.groupBy(*combination).agg(
+            F.count("*").alias("holder_count"), F.min("holder").alias("first_holder")
+        )
+        return lookup_join(wanted, found, combination)
+
+    def candidates(self, wanted: DataFrame) -> DataFrame:
+        """Each distinct wanted combination with every posted ``holder`` of its rarest value."""
+        combination, term = [*self.scope, *self.keys], [*self.scope, "_key", "_value"]
+        terms = self._with_terms(wanted.select(*combination).dropna())
+        rarest = (
+            lookup_join(terms, self.postings.groupBy(*term).count(), term, "inner")
+            .groupBy(*combination)
+            .agg(F.collect_set(F.struct("count", "_key", "_value")).alias("_terms"))
+            .where(F.size("_terms") == len(self.keys))
+            .withColumn("_rarest", F.array_min("_terms"))
+            .select(*combination, "_rarest._key", "_rarest._value")
+        )
+        return lookup_join(rarest, self.postings, term, "inner").select(*combination, "holder")
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        posting = self.postings.columns
+        held = lookup_join(self._with_terms(candidates), self.postings, posting, "left_semi")
+        counts = held.groupBy(*candidates.columns).count()
+        return counts.where(F.col("count") == len(self.keys)).drop("count")
+
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode(F.array(*self.keys)).alias("_key", "_value"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.text import ColumnOrName
 from healthfeeds.operators.columns import with_computed
+from healthfeeds.operators.components import connected_components
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.scratch import counted, materialize
 
@@ -42,7 +43,9 @@ def similar_pairs(
     Returns ``left_id`` below ``right_id``, the scope and the exact ``similarity``. Equal texts are
     always paired, so the result itself is quadratic in their number; `similar_links` is not.
     """
-    texts, alike = _search(rows, scope, threshold, tile_rows)
+    texts, buckets = _index(rows, scope, threshold)
+    apart = buckets.withColumn("component", F.col("text_id"))
+    alike = _alike(_candidates(apart, tile_rows), texts, scope, threshold)
     tiles = F.ceil(F.col("copies") / tile_rows)
     copies = lookup_join(rows, texts, [*scope, "text"], "inner").select(
         "text_id", F.pmod(F.xxhash64("id"), tiles).alias("tile"), "id"
@@ -66,11 +69,24 @@ def similar_pairs(
 def similar_links(rows: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
     """Edges (``source``, ``target``) that connect the same ids as `similar_pairs` does.
 
-    A copy is linked only to the first row with its text, and only those rows to each other.
+    A copy is linked only to the first row with its text. The texts of a bucket are first compared
+    with just its first one, and after that only with those that they are not yet connected to.
+    A chain of stores with numbered names so costs a few comparisons per name.
     """
-    texts, alike = _search(rows, scope, threshold, TILE_ROWS)
+    texts, buckets = _index(rows, scope, threshold)
+    firsts = buckets.groupBy("bucket").agg(F.min("text_id").alias("left"))
+    spokes = lookup_join(buckets, firsts, ["bucket"]).selectExpr("left", "text_id AS right")
+
+    def edges(pairs: DataFrame) -> DataFrame:
+        alike = _alike(pairs, texts, scope, threshold)
+        return alike.selectExpr("left AS source", "right AS target")
+
+    linked = materialize(edges(spokes.where(F.col("left") < F.col("right")).distinct()), "links")
+    labels = connected_components(linked).withColumnRenamed("node", "text_id")
+    labelled = lookup_join(buckets, materialize(labels, "labels"), ["text_id"])
+    labelled = labelled.withColumn("component", F.coalesce("component", "text_id"))
     copies = lookup_join(rows, texts, [*scope, "text"], "inner").select("id", "text_id")
-    return copies.union(alike.select("left", "right")).toDF("source", "target")
+    return linked.union(edges(_candidates(labelled, TILE_ROWS))).union(copies)
 
 
 def banding(text_count: int, threshold: float) -> tuple[int, int]:
@@ -83,10 +99,8 @@ def banding(text_count: int, threshold: float) -> tuple[int, int]:
     return math.ceil(-math.log(MISS_RATE) / threshold**width), width
 
 
-def _search(
-    rows: DataFrame, scope: Sequence[str], threshold: float, tile_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct texts, each under the first id that has it, and the similar pairs of those."""
+def _index(rows: DataFrame, scope: Sequence[str], threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts, each under the first id that has it, and the buckets that they share."""
     texts, count = counted(
         rows.where(F.length("text") >= 3)
         .groupBy(*scope, "text")
@@ -94,7 +108,13 @@ def _search(
         .withColumn("grams", trigrams("text")),
         "texts",
     )
-    pairs = _candidates(materialize(_buckets(texts, scope, count, threshold), "buckets"), tile_rows)
+    buckets = materialize(_buckets(texts, scope, count, threshold), "buckets")
+    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    return texts, materialize(lookup_join(buckets, shared, ["bucket"], "left_semi"), "buckets")
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
+    """The pairs of texts whose exact similarity reaches the threshold."""
     for side in ("left", "right"):
         described = texts.select(*scope, "text_id", "copies", "grams")
         described = described.toDF(*scope, side, f"{side}_copies", f"{side}_grams")
@@ -103,7 +123,7 @@ def _search(
     either = F.array_size("left_grams") + F.array_size("right_grams") - shared
     alike = with_computed(pairs, {"similarity": shared / either})
     alike = alike.where(F.col("similarity") >= threshold)
-    return texts, alike.select(*scope, "left", "left_copies", "right", "right_copies", "similarity")
+    return alike.select(*scope, "left", "left_copies", "right", "right_copies", "similarity")
 
 
 def _buckets(texts: DataFrame, scope: Sequence[str], count: int, threshold: float) -> DataFrame:
@@ -131,18 +151,29 @@ def _buckets(texts: DataFrame, scope: Sequence[str], count: int, threshold: floa
 
 
 def _candidates(buckets: DataFrame, tile_rows: int) -> DataFrame:
-    """The distinct pairs of texts, ``left`` below ``right``, that share a bucket."""
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    tiles = F.ceil(F.col("count") / tile_rows)
-    spread = lookup_join(buckets, shared, ["bucket"], "inner").select(
-        "bucket", "text_id", F.pmod(F.xxhash64("text_id"), tiles), _each_tile(tiles)
+    """The distinct pairs, ``left`` below ``right``, that share a bucket but not a ``component``.
+
+    Only the texts outside a bucket's largest component seek partners.
+    """
+    sizes = (
+        buckets.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
+        .withColumn("seekers", F.col("size") - F.col("largest.count"))
+        .where(F.col("seekers") > 0)
     )
-    left = spread.toDF("bucket", "left", "left_tile", "right_tile")
-    right = spread.toDF("bucket", "right", "right_tile", "left_tile")
+    members = lookup_join(buckets, sizes, ["bucket"], "inner")
+    left_tiles, right_tiles = (F.ceil(F.col(count) / tile_rows) for count in ("seekers", "size"))
+    text, draw = F.struct("text_id", "component"), F.xxhash64("text_id")
+    seekers = members.where(F.col("component") != F.col("largest.component"))
+    left = seekers.select("bucket", F.pmod(draw, left_tiles), _each_tile(right_tiles), text)
+    right = members.select("bucket", _each_tile(left_tiles), F.pmod(draw, right_tiles), text)
+    tile, ids = ["bucket", "left_tile", "right_tile"], ["a.text_id", "b.text_id"]
     return (
-        _join_tiles(left, right, ["bucket", "left_tile", "right_tile"])
-        .where(F.col("left") < F.col("right"))
-        .select("left", "right")
+        _join_tiles(left.toDF(*tile, "a"), right.toDF(*tile, "b"), tile)
+        .where(F.col("a.component") != F.col("b.component"))
+        .select(F.least(*ids).alias("left"), F.greatest(*ids).alias("right"))
         .distinct()
     )
 

@@ -7,6 +7,7 @@ number at the end of a name tells which identifier or extension it fills, and 0
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,11 +34,12 @@ from healthfeeds.functions.text import (
     folded,
     recode,
 )
-from healthfeeds.operators.combinations import held_combinations
-from healthfeeds.operators.joins import flag_matches, lookup_join
+from healthfeeds.operators.columns import with_computed
+from healthfeeds.operators.combinations import CombinationIndex
+from healthfeeds.operators.joins import flag_matches
 from healthfeeds.operators.mapping import Rules, apply_mapping
 from healthfeeds.plans.stored import as_stored, nested_identifiers, of_type
-from healthfeeds.scratch import materialize
+from healthfeeds.scratch import materialize, precompute
 
 COVERAGE_FEED = "coverage"
 PLAN_FEED = "plan"
@@ -124,49 +126,71 @@ def feed_rows(rows: DataFrame, feed: str) -> DataFrame:
     return rows.where(F.col("feed") == feed)
 
 
-def match_patients(rows: DataFrame, stored: DataFrame, broker: Broker = Broker()) -> DataFrame:
+def is_placeholder(broker: Broker) -> Column:
+    """Whether a stored Patient is one that stands in for anyone not found."""
+    names = _sought_by()
+    return (
+        (F.col("tenant") == broker.person_tenant)
+        & F.array_contains(names["_family"], folded(F.lit(broker.placeholder_family)))
+        & F.array_contains(names["_given"], folded(F.lit(broker.placeholder_given)))
+    )
+
+
+@dataclass(frozen=True)
+class PatientIndex:
+    """The Patients that a broker's rows can be matched to, by name, by id or as a last resort."""
+
+    by_name: CombinationIndex
+    own_ids: DataFrame
+    placeholder: DataFrame
+
+    @classmethod
+    def of(cls, stored: DataFrame, broker: Broker = Broker()) -> Self:
+        """The index of a store. Names and contacts are folded once, and kept for all uses."""
+        lists = {name: values.alias(name) for name, values in _sought_by().items()}
+        people = of_type(stored, "Patient", broker.person_tenant).select(
+            F.col("resource_id").alias("holder"),
+            is_placeholder(broker).alias("is_placeholder"),
+            *lists.values(),
+        )
+        people = materialize(people, "people")
+        return cls(
+            CombinationIndex.of(people, list(lists)),
+            of_type(stored, "Patient", broker.tenant).select(F.col("resource_id").alias("_pid")),
+            people.where("is_placeholder").agg(F.min("holder").alias("holder")),
+        )
+
+    def stored(self) -> Self:
+        """The same index computed once, for use on many batches."""
+        own_ids = materialize(self.own_ids, "patient-ids")
+        return type(self)(self.by_name.stored(), own_ids, precompute(self.placeholder))
+
+
+def match_patients(rows: DataFrame, patients: PatientIndex) -> DataFrame:
     """Add ``patient_id`` and ``match_method`` to mapped coverage rows.
 
     A row with a ``pid`` is matched by that alone. Others need a patient with the same given name,
     family name and contact, which is the email or else the phone. Any miss gets the placeholder.
     """
-    held = {
-        "_contact": _folded_set("telecoms.value"),
-        "_family": _folded_set("person_names.family"),
-        "_given": _folded_set(F.flatten(F.array_compact("person_names.given"))),
-    }
-    people = of_type(stored, "Patient", broker.person_tenant).withColumns(held)
-    people = materialize(people.select("resource_id", *held), "people")
-    placeholder = people.where(
-        F.array_contains("_family", folded(F.lit(broker.placeholder_family)))
-        & F.array_contains("_given", folded(F.lit(broker.placeholder_given)))
-    ).agg(F.min("resource_id"))
-
     keys = {
         "_pid": as_id("pid").try_cast("bigint"),
         "_given": F.when(F.isnull("pid"), folded("first_name")),
         "_family": folded("last_name"),
         "_contact": folded(F.coalesce("email", "phone")),
     }
-    wanted = rows.withColumns(keys)
-    by_name = (
-        held_combinations(people, "resource_id", list(held), wanted)
-        .groupBy(*held)
-        .agg(F.min("resource_id").alias("_named"))
-    )
-    own_ids = of_type(stored, "Patient", broker.tenant).select(F.col("resource_id").alias("_pid"))
-    found = lookup_join(flag_matches(wanted, own_ids, ["_pid"], "_known"), by_name, list(held))
-    methods = {"pid": F.col("_known"), "name": F.isnotnull("_named")}
+    named = patients.by_name.look_up(with_computed(rows, keys))
+    found = flag_matches(named, patients.own_ids, ["_pid"], "_known")
+    methods = {"pid": F.col("_known"), "name": F.isnotnull("first_holder")}
     by_id = F.when(F.col("_known"), F.col("_pid"))
     return found.select(
         *rows.columns,
-        F.coalesce(by_id, "_named", placeholder.scalar()).alias("patient_id"),
+        F.coalesce(by_id, "first_holder", patients.placeholder.scalar()).alias("patient_id"),
         first_reason(methods, "placeholder").alias("match_method"),
     )
 
 
 def judge_coverages(
-    rows: DataFrame, rules: Mapping[str, Rules], stored: DataFrame, broker: Broker = Broker()
+    rows: DataFrame, rules: Mapping[str, Rules], patients: PatientIndex
 ) -> DataFrame:
     """Map and match the coverage rows, and give each exactly one ``outcome`` and ``reason``.
 
@@ -180,7 +204,7 @@ def judge_coverages(
     warnings = {"placeholder": F.col("match_method") == "placeholder"}
     outcome = F.when(F.col("reason").isin(*failures), UNPROCESSED).otherwise(PROCESSED)
     return (
-        match_patients(mapped, stored, broker)
+        match_patients(mapped, patients)
         .withColumn("reason", first_reason(failures | warnings, "ok"))
         .withColumn("outcome", outcome)
     )
@@ -316,8 +340,13 @@ def _mapped(
     return apply_mapping(feed_rows(rows, feed), rules.get(feed, {}), targets=targets, keep=_LINEAGE)
 
 
-def _folded_set(values: ColumnOrName) -> Column:
-    return distinct_present(F.transform(values, folded))
+def _sought_by() -> dict[str, Column]:
+    lists = {
+        "_contact": "telecoms.value",
+        "_family": "person_names.family",
+        "_given": F.flatten(F.array_compact("person_names.given")),
+    }
+    return {name: distinct_present(F.transform(values, folded)) for name, values in lists.items()}
 
 
 def _plan_id(plan_type: str) -> Column:

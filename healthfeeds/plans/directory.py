@@ -4,8 +4,9 @@ A roster row is one provider at one office. It is matched to Practitioners by NP
 by name and to Locations by address. A resource is *tagged* when one of its identifier values
 names the roster that lists it.
 
-Each merge returns every resource of its type in the store's schema, with ``origin`` ('stored' or
-'roster') and ``action``. An insert's ``resource_id`` is the ``row_id`` of its roster row.
+Each merge takes the result of `match_keys`, and returns every resource of its type in the store's
+schema, with ``origin`` ('stored' or 'roster') and ``action``. An insert's ``resource_id`` is the
+``row_id`` of its roster row.
 """
 
 from collections.abc import Callable, Collection
@@ -44,9 +45,11 @@ from healthfeeds.plans.stored import (
     identifier_ids,
     of_type,
 )
+from healthfeeds.scratch import materialize
 
 STORED = "stored"
 ROSTER = "roster"
+LOCATION = ("origin", "resource_id")
 
 # Which roster cells fill which resource fields. Pass other rules for a roster of another shape.
 ROSTER_MAPPING: Rules = {
@@ -151,12 +154,48 @@ def rejected_offices(rows: DataFrame, resource_type: str) -> DataFrame:
     return keyless.withColumn("reason", F.lit(matching.missing_reason))
 
 
-def merge_practitioners(rows: DataFrame, stored: DataFrame, directory: Directory) -> DataFrame:
+def held_keys(stored: DataFrame, directory: Directory) -> DataFrame:
+    """The directory's resources, each once per ``match_key`` that it holds."""
+    by_type = {name: matching.stored_keys() for name, matching in MATCHING.items()}
+    keys = F.explode(switch("resource_type", by_type, F.array()))
+    return stored.where(F.col("tenant") == directory.tenant).withColumn("match_key", keys)
+
+
+def match_keys(
+    rows: DataFrame, stored: DataFrame, directory: Directory, kinds: Collection[str]
+) -> DataFrame:
+    """Per resource type and ``match_key``: the first roster row, next to the key's holders.
+
+    Each side is read once for all ``kinds``, and reduced to one row per key before they meet, so
+    a hot key multiplies nothing. ``chosen_id`` is the first tagged holder, or else the first one.
+    """
+    key = ["resource_type", "match_key"]
+    fields = [name for kind in kinds for name in MATCHING[kind].roster_fields]
+
+    def as_kind(kind: str) -> Column:
+        own = {name: name if name in MATCHING[kind].roster_fields else None for name in fields}
+        return record(resource_type=F.lit(kind), match_key=MATCHING[kind].roster_key, **own)
+
+    keyed = rows.select("row_id", F.inline(F.array(*map(as_kind, kinds))))
+    tagged_id = F.when(directory.is_tagged(), F.col("resource_id"))
+    holders = (
+        held_keys(stored.where(F.col("resource_type").isin(*kinds)), directory)
+        .groupBy(*key)
+        .agg(
+            F.coalesce(F.min(tagged_id), F.min("resource_id")).alias("chosen_id"),
+            F.count(tagged_id).alias("tagged_count"),
+        )
+    )
+    incoming = keep_first(keyed.dropna(subset="match_key"), key, ["row_id"])
+    return materialize(incoming.join(holders, key, "left"), "matches")
+
+
+def merge_practitioners(matches: DataFrame, stored: DataFrame, directory: Directory) -> DataFrame:
     """Insert unknown NPIs, tag known ones, and fill in given names that are missing.
 
     A name is filled in only where exactly one tagged Practitioner has the NPI.
     """
-    merge = _Merge(rows, stored, "Practitioner", directory)
+    merge = _Merge(matches, stored, "Practitioner", directory)
     name = element(
         text="name_text",
         family="name_family",
@@ -182,18 +221,18 @@ def merge_practitioners(rows: DataFrame, stored: DataFrame, directory: Directory
     return merge.result(_act(edited, "backfill", fills, person_names=filled), inserts)
 
 
-def merge_organizations(rows: DataFrame, stored: DataFrame, directory: Directory) -> DataFrame:
+def merge_organizations(matches: DataFrame, stored: DataFrame, directory: Directory) -> DataFrame:
     """Insert unknown names and tag known ones. A stored name must equal the cleaned one exactly."""
-    merge = _Merge(rows, stored, "Organization", directory)
+    merge = _Merge(matches, stored, "Organization", directory)
     inserts = merge.inserts(
         identifiers=directory.new_identifiers(), name="organization", active=F.lit(True)
     )
     return merge.result(merge.tag_by_key(F.col("name")), inserts)
 
 
-def merge_locations(rows: DataFrame, stored: DataFrame, directory: Directory) -> DataFrame:
+def merge_locations(matches: DataFrame, stored: DataFrame, directory: Directory) -> DataFrame:
     """Insert unknown addresses, tag known ones, and delete all but the first tagged copy."""
-    merge = _Merge(rows, stored, "Location", directory)
+    merge = _Merge(matches, stored, "Location", directory)
     inserts = merge.inserts(
         identifiers=directory.new_identifiers(),
         address=record(line="line", city="city", state="state", postal_code="postal_code"),
@@ -212,16 +251,13 @@ def unchanged(stored: DataFrame, resource_type: str, directory: Directory) -> Da
     return resources.withColumns({"origin": F.lit(STORED), "action": F.lit("keep")})
 
 
-def merge_phones(rows: DataFrame, locations: DataFrame, directory: Directory) -> DataFrame:
-    """Append unseen roster phones to the first tagged Location at their address.
+def offered_phones(rows: DataFrame, locations: DataFrame, directory: Directory) -> DataFrame:
+    """Each roster ``phone`` with its first ``row_id``, by the first tagged Location at its address.
 
-    ``locations`` is the result of a merge; ``phones_added`` is added to it. Repeats and addresses
-    without a target drop out as single rows, so the only phones that are ever gathered are those
-    that the Location's own list holds afterwards.
+    ``locations`` is the result of a merge, and a Location is its ``origin`` and ``resource_id``.
     """
-    location = ["origin", "resource_id"]
     tagged = locations.where(directory.is_tagged()).select(
-        folded("address.line").alias("address_key"), *location
+        folded("address.line").alias("address_key"), *LOCATION
     )
     targets = keep_first(tagged, ["address_key"], ["resource_id"])
     phones = (
@@ -230,9 +266,25 @@ def merge_phones(rows: DataFrame, locations: DataFrame, directory: Directory) ->
         .groupBy("address_key", "phone")
         .agg(F.min("row_id").alias("row_id"))
     )
+    return lookup_join(phones, targets, ["address_key"], "inner").drop("address_key")
+
+
+def added_phones(rows: DataFrame, locations: DataFrame, directory: Directory) -> DataFrame:
+    """The `offered_phones` that their Location lacks: what `merge_phones` appends, a row each."""
+    held = locations.select(*LOCATION, F.explode("telecoms.value").alias("phone"))
+    return offered_phones(rows, locations, directory).join(held, held.columns, "left_anti")
+
+
+def merge_phones(rows: DataFrame, locations: DataFrame, directory: Directory) -> DataFrame:
+    """Append unseen roster phones to the first tagged Location at their address.
+
+    ``locations`` is the result of a merge; ``phones_added`` is added to it. Repeats and addresses
+    without a target drop out as single rows, so the only phones that are ever gathered are those
+    that the Location's own list holds afterwards.
+    """
     offered = (
-        lookup_join(phones, targets, ["address_key"], "inner")
-        .groupBy(*location)
+        offered_phones(rows, locations, directory)
+        .groupBy(*LOCATION)
         .agg(sorted_field(F.collect_list(F.struct("row_id", "phone")), "phone").alias("phones"))
     )
     unseen = F.array_except(or_empty("phones"), values_of("telecoms"))
@@ -241,7 +293,7 @@ def merge_phones(rows: DataFrame, locations: DataFrame, directory: Directory) ->
     )
     telecoms = F.when(F.col("phones_added") > 0, appended).otherwise(F.col("telecoms"))
     return (
-        locations.join(offered, location, "left")
+        locations.join(offered, list(LOCATION), "left")
         .withColumn("phones", unseen)
         .withColumn("phones_added", F.array_size("phones"))
         .withColumn("telecoms", telecoms)
@@ -265,7 +317,9 @@ def merge_all(
 
     Deleted Locations are still listed, with action 'delete'.
     """
-    merged = {name: MERGES[name](rows, stored, directory) for name in steps if name != PHONES}
+    kinds = [name for name in steps if name != PHONES]
+    matches = match_keys(rows, stored, directory, kinds) if kinds else None
+    merged = {name: MERGES[name](matches, stored, directory) for name in kinds}
     if PHONES in steps:
         locations = merged.get("Location") or unchanged(stored, "Location", directory)
         merged["Location"] = merge_phones(rows, locations, directory)
@@ -299,35 +353,17 @@ def remote_changes(merged: DataFrame, ids: IdScheme = landing_id) -> DataFrame:
 
 
 class _Merge:
-    """What the merges share: each roster key's first row, next to the resources that hold the key.
+    """What the merges share: the resources of one type, and the matches of its roster keys."""
 
-    Both sides are reduced to one row per key before they meet, so a hot key multiplies nothing.
-    A key's ``chosen_id`` is its first tagged holder, or else its first holder.
-    """
-
-    def __init__(self, rows: DataFrame, stored: DataFrame, kind: str, directory: Directory):
-        matching = MATCHING[kind]
-        self._kind, self._key, self._directory = kind, matching.roster_key, directory
+    def __init__(self, matches: DataFrame, stored: DataFrame, kind: str, directory: Directory):
+        self._kind, self._key, self._directory = kind, MATCHING[kind].roster_key, directory
         self.existing = unchanged(stored, kind, directory)
-
-        tagged_id = F.when(directory.is_tagged(), F.col("resource_id"))
-        holders = (
-            self.existing.withColumn(self._key, F.explode(matching.stored_keys()))
-            .groupBy(self._key)
-            .agg(
-                F.coalesce(F.min(tagged_id), F.min("resource_id")).alias("chosen_id"),
-                F.count(tagged_id).alias("tagged_count"),
-            )
-        )
-        keyed = pinned(rows, self._key).select(self._key, "row_id", *matching.roster_fields)
-        incoming = keep_first(keyed.dropna(subset=self._key), [self._key], ["row_id"])
-        self.matches = incoming.join(holders, self._key, "left")
+        self.matches = of_type(matches, kind).withColumnRenamed("match_key", self._key)
 
     def inserts(self, **fields: ColumnOrName) -> DataFrame:
         """A new resource for each key that no stored one holds."""
-        # Asking for both columns, as the edits do, lets Spark run their aggregation only once.
         return as_stored(
-            self.matches.where(F.isnull("chosen_id") & F.isnull("tagged_count")),
+            self.matches.where(F.isnull("chosen_id")),
             resource_id="row_id",
             tenant=F.lit(self._directory.tenant),
             resource_type=F.lit(self._kind),

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.elements import given, record
-from healthfeeds.functions.text import as_id, switch
+from healthfeeds.functions.text import as_id
 from healthfeeds.operators.columns import pinned, with_computed
 from healthfeeds.operators.joins import flag_matches, lookup_join
 from healthfeeds.operators.selection import recent_files, rows_of_files
-from healthfeeds.plans.directory import MATCHING, Directory
+from healthfeeds.plans.directory import Directory, held_keys
 from healthfeeds.plans.pricing import group_npis
 from healthfeeds.plans.rates import defined_groups
 from healthfeeds.plans.stored import distinct_ids, identifier_ids
@@ -43,11 +43,8 @@ def dedupe_counts(offices: DataFrame) -> DataFrame:
 
 def tagged_duplicates(stored: DataFrame, directory: Directory) -> DataFrame:
     """The match keys that several tagged resources hold, with the ids of those resources."""
-    by_type = {name: matching.stored_keys() for name, matching in MATCHING.items()}
-    keys = switch("resource_type", by_type, F.array())
     return (
-        stored.where((F.col("tenant") == directory.tenant) & directory.is_tagged())
-        .select("resource_type", F.explode(keys).alias("match_key"), "resource_id")
+        held_keys(stored.where(directory.is_tagged()), directory)
         .groupBy("resource_type", "match_key")
         .agg(
             F.count("*").alias("resource_count"),
@@ -57,6 +54,14 @@ def tagged_duplicates(stored: DataFrame, directory: Directory) -> DataFrame:
     )
 
 
+def tagged_duplicate_holders(stored: DataFrame, directory: Directory) -> DataFrame:
+    """`tagged_duplicates` with one row per key and resource, so that no key's row can grow."""
+    key = ["resource_type", "match_key"]
+    holders = held_keys(stored.where(directory.is_tagged()), directory).select(*key, "resource_id")
+    shared = holders.groupBy(*key).agg(F.count("*").alias("resource_count"))
+    return lookup_join(holders, shared.where(F.col("resource_count") > 1), key, "inner")
+
+
 def office_changes(offices: DataFrame) -> DataFrame:
     """The pairs of NPI and address that only one of the last two rosters lists."""
     listed = (

@@ -10,6 +10,7 @@ from healthfeeds.operators.components import connected_components
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.operators.similarity import similar_links, similar_pairs
 from healthfeeds.plans.directory import clean_organization_name
+from healthfeeds.plans.stored import personal_details
 from healthfeeds.scratch import materialize
 
 # Two names nearly agree when they share this part of their trigrams.
@@ -33,6 +34,31 @@ def patient_clusters(patients: DataFrame) -> DataFrame:
     return _clustered(patients, lookup_join(contacts, holders, shared, "inner"))
 
 
+def member_crosswalk(patients: DataFrame) -> DataFrame:
+    """Each ``patient_id`` with its ``tenant`` and ``member_id``, the id of its cluster."""
+    clusters = patient_clusters(patients)
+    return clusters.selectExpr("resource_id AS patient_id", "tenant", "cluster_id AS member_id")
+
+
+def master_members(patients: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """One row per member, each of whose details comes from the newest Patient that has it."""
+    details, age = personal_details(), F.struct("last_updated", "patient_id")
+    flat = patients.withColumns({"patient_id": F.col("resource_id"), **details})
+    newest = (
+        F.max_by(name, F.when(F.col(name).cast("string") != "", age)).alias(name)
+        for name in details
+    )
+    return (
+        flat.join(crosswalk.drop("tenant"), "patient_id")
+        .groupBy("member_id", "tenant")
+        .agg(
+            F.count("*").alias("patient_count"),
+            F.max(age)["patient_id"].alias("latest_patient_id"),
+            *newest,
+        )
+    )
+
+
 def provider_clusters(references: DataFrame) -> DataFrame:
     """Group the NPIs that chains of shared tax numbers in the price files connect."""
     ties = (

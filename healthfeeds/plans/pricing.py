@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.arrays import distinct_present
 from healthfeeds.functions.text import ColumnOrName, first_reason, to_column
+from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.operators.medians import lower_medians
 from healthfeeds.operators.selection import keep_last, recent_files, rows_of_files
@@ -20,7 +21,6 @@ from healthfeeds.plans.rates import (
     checked_rates,
     defined_groups,
     rates_of,
-    resolve_rates,
 )
 
 SERVICE = ("network", "billing_code")
@@ -56,20 +56,37 @@ def group_npis(groups: ColumnOrName) -> Column:
 
 
 def provider_prices(files: PriceFiles) -> DataFrame:
-    """Each provider's lowest and highest amount per network and service, and of how many rates."""
-    groups = defined_groups(files.references).select(
-        *GROUP, group_npis("provider_groups").alias("members")
+    """Each provider's lowest and highest amount per network and service, and of how many rates.
+
+    A service's rates are first reduced to one row per distinct set of provider groups, and only
+    those rows meet the groups' providers. No list of providers is copied or gathered per rate.
+    """
+    offer = [*FILE, "billing_code", "group_set"]
+    offers = (
+        rates_of(files.items)
+        .withColumn("group_set", F.sort_array(F.array_distinct("rate.provider_references")))
+        .transform(with_computed, {"amounts": rate_amounts()})
+        .where(F.array_size("amounts") > 0)
+        .groupBy(*offer)
+        .agg(
+            F.min(F.array_min("amounts")).alias("low"),
+            F.max(F.array_max("amounts")).alias("high"),
+            F.count("*").alias("rates"),
+        )
+        .withColumn("offer_id", F.unhex(F.sha2(F.to_json(F.struct(*offer)), 256)))
     )
+    uses = offers.withColumn("provider_group_id", F.explode("group_set")).drop("group_set")
+    unresolved = lookup_join(uses, files.references.select(*GROUP).distinct(), GROUP, "left_anti")
+    groups = defined_groups(files.references).withColumn("npis", group_npis("provider_groups"))
     return (
-        accepted(resolve_rates(files.items, groups, *SERVICE, amounts=rate_amounts()))
-        .where(F.array_size("amounts") > 0)
-        .withColumns({"low": F.array_min("amounts"), "high": F.array_max("amounts")})
-        .withColumn("npi", F.explode(F.array_distinct("members")))
+        lookup_join(uses.join(unresolved, "offer_id", "left_anti"), groups, GROUP, "inner")
+        .select(*SERVICE, F.explode("npis").alias("npi"), "offer_id", "low", "high", "rates")
+        .distinct()
         .groupBy(*SERVICE, "npi")
         .agg(
             F.min("low").alias("min_rate"),
             F.max("high").alias("max_rate"),
-            F.count("*").alias("document_count"),
+            F.sum("rates").alias("document_count"),
         )
     )
 

@@ -132,7 +132,8 @@ def accepted(rates: DataFrame) -> DataFrame:
 def rate_documents(files: PriceFiles, policies: Mapping[str, ModifierPolicy]) -> DataFrame:
     """One document per rate, unless the rate is null or has a null or unknown reference.
 
-    ``policies`` is by network; other networks fill missing modifiers.
+    ``policies`` is by network; other networks fill missing modifiers. Files that were read with
+    further fields pass them on: their ``item_fields``, and their ``declared_groups``.
     """
 
     def normalized(price: Column) -> Column:
@@ -148,7 +149,12 @@ def rate_documents(files: PriceFiles, policies: Mapping[str, ModifierPolicy]) ->
         "coding_system_version": "billing_code_type_version",
         "negotiated_arrangement": "negotiation_arrangement",
     }
-    groups = defined_groups(files.references).withColumnRenamed("provider_groups", "members")
+    if "item_fields" in files.items.columns:
+        item["item_fields"] = "item_fields"
+    references = files.references
+    if "declared_groups" in references.columns:
+        references = references.withColumn("provider_groups", F.col("declared_groups"))
+    groups = defined_groups(references).withColumnRenamed("provider_groups", "members")
     rates = resolve_rates(files.items, groups, **item, prices="rate.negotiated_prices")
     return accepted(rates).select(
         *RATE,

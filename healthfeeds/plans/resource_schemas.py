@@ -24,7 +24,8 @@ def resource_schemas(spark: SparkSession) -> dict[str, StructType]:
         accepted = load.accepted_rows(load.judge_rows(no_rows, [feed], no_store), feed, no_store)
         for resource_type, resources in load.resources(accepted, feed).items():
             shapes[resource_type].append(resources)
-    coverages = broker.coverages(broker.judge_coverages(no_rows, {}, no_store))
+    no_patients = broker.PatientIndex.of(no_store)
+    coverages = broker.coverages(broker.judge_coverages(no_rows, {}, no_patients))
     shapes["Coverage"].append(broker.nested_coverages(coverages))
     shapes["InsurancePlan"].append(broker.nested_plans(broker.insurance_plans(no_rows, {})))
     return {name: stack(tables).schema.toNullable() for name, tables in shapes.items()}

@@ -62,18 +62,25 @@ def identifier_index(resources: DataFrame) -> DataFrame:
     )
 
 
+def personal_details() -> dict[str, Column]:
+    """A Patient's name, contacts and birth date as flat values."""
+    name = first_name_entry()
+    return {
+        "first_name": F.get(name["given"], 0),
+        "last_name": name["family"],
+        "email": last_value("telecoms", "system", "email"),
+        "phone": last_value("telecoms", "system", "phone"),
+        "birth_date": as_iso_date("birth_date"),
+    }
+
+
 def member_registry(patients: DataFrame, affiliates: DataFrame, run_date: date) -> DataFrame:
     """One flat, dated member row per Patient. ``affiliates`` has an id per ``tenant``."""
-    name = first_name_entry()
     return lookup_join(patients, affiliates, ["tenant"]).select(
         F.col("resource_id").alias("patient_id"),
         "tenant",
         "affiliate_id",
-        F.get(name["given"], 0).alias("first_name"),
-        name["family"].alias("last_name"),
-        last_value("telecoms", "system", "email").alias("email"),
-        last_value("telecoms", "system", "phone").alias("phone"),
-        as_iso_date("birth_date").alias("birth_date"),
+        *(value.alias(name) for name, value in personal_details().items()),
         F.lit(run_date).alias("created_on"),
         F.lit(run_date).alias("updated_on"),
     )

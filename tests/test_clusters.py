@@ -9,15 +9,17 @@ from itertools import combinations, pairwise
 import pytest
 
 from healthfeeds.operators.components import connected_components
-from healthfeeds.operators.similarity import MISS_RATE, banding, similar_pairs
+from healthfeeds.operators.similarity import MISS_RATE, banding, similar_links, similar_pairs
 from healthfeeds.queries.rates import provider_affiliation_clusters
 from healthfeeds.queries.store import (
+    master_member_index,
     near_duplicate_organizations,
     organization_duplicate_clusters,
     patient_identity_clusters,
 )
-from healthfeeds.scratch import local_table
-from tests.support import assert_same_rows, landed, values
+from healthfeeds.queries.store_sql import MEMBER_REGISTRY_APPEND
+from healthfeeds.scratch import counted, local_table
+from tests.support import assert_same_rows, landed, run_sql, values
 
 
 def reachable(nodes, edges) -> dict[object, set]:
@@ -130,6 +132,35 @@ def test_crowded_buckets_and_many_copies_are_tiled_without_loss(spark):
     assert found == sorted(true_pairs(organizations))
 
 
+def test_a_chain_of_numbered_stores_is_one_cluster_with_few_edges(spark):
+    name = "'saint example regional medical centre pharmacy and drug store no ' || id"
+    rows = spark.range(2000).selectExpr("'t' AS tenant", "id", f"{name} AS text")
+    links, count = counted(similar_links(rows, ["tenant"], 0.8), "links")
+    assert count < 30 * 2000
+    assert values(connected_components(links).groupBy("component").count(), "count") == [2000]
+
+
+def test_a_master_member_has_the_newest_value_of_each_field(spark, workspace, odd_dir):
+    members = master_member_index(spark, odd_dir, workspace.root)
+    patients, clusters = stored(odd_dir, "Patient"), defaultdict(list)
+    flat = {row["patient_id"]: row for row in run_sql(MEMBER_REGISTRY_APPEND, odd_dir).to_pylist()}
+    crosswalk = values(workspace.member_crosswalk.read(), "patient_id", "member_id")
+    clustered = patient_identity_clusters(spark, odd_dir)
+    assert crosswalk == values(clustered, "resource_id", "cluster_id")
+    for patient_id, member_id in crosswalk:
+        clusters[member_id].append(patient_id)
+
+    expected = []
+    for member_id, ids in clusters.items():
+        ids.sort(key=lambda at: (patients[at]["last_updated"], at), reverse=True)
+        member = {"member_id": member_id, "tenant": patients[member_id]["tenant"]}
+        member |= {"patient_count": len(ids), "latest_patient_id": ids[0]}
+        for field in ("first_name", "last_name", "email", "phone", "birth_date"):
+            member[field] = next((flat[at][field] for at in ids if flat[at][field]), None)
+        expected.append(member)
+    assert_same_rows(members, expected)
+
+
 @pytest.mark.parametrize("text_count", [0, 100, 10**9])
 def test_banding_keeps_the_miss_rate_at_any_size(text_count):
     bands, width = banding(text_count, 0.8)

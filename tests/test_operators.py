@@ -139,10 +139,19 @@ def test_a_hot_key_of_a_lookup_is_split_over_tasks(spark):
 def test_short_and_long_lists_hold_the_same_wanted_combinations(spark, monkeypatch, limit):
     monkeypatch.setattr(combinations, "MAX_COMBINATIONS", limit)
     lists = [(1, [1, 2], [1]), (2, [1, 2, 3], [1, 2, 3]), (3, [1], []), (4, None, [1])]
-    holders = spark.createDataFrame(lists, "id int, a array<int>, b array<int>")
+    holders = spark.createDataFrame(lists, "holder int, a array<int>, b array<int>")
     wanted = spark.createDataFrame([(1, 1), (1, 1), (3, 2), (1, 4), (1, None)], "a int, b int")
-    held = combinations.held_combinations(holders, "id", ["a", "b"], wanted)
-    assert values(held.join(wanted, ["a", "b"], "left_semi")) == [(1, 1, 1), (1, 1, 2), (3, 2, 2)]
+    index = combinations.CombinationIndex.of(holders, ["a", "b"])
+    found = [(1, 1, 2, 1), (1, 1, 2, 1), (1, 4, None, None), (1, None, None, None), (3, 2, 1, 2)]
+    assert values(index.look_up(wanted)) == values(index.stored().look_up(wanted)) == found
+
+
+def test_wide_holders_of_one_hot_value_are_not_paired_with_all_who_seek_it(spark):
+    own = "array_append(sequence(id * 100 + 1, id * 100 + 20), 0L)"
+    holders = spark.range(300).selectExpr("id holder", "id % 2 tenant", f"{own} a", f"{own} b")
+    wanted = spark.range(1, 3001).selectExpr("0L AS tenant", "0L AS a", "id AS b")
+    index = combinations.CombinationIndex.of(holders, ["a", "b"], ["tenant"])
+    assert index.candidates(wanted).count() == index.look_up(wanted).dropna().count() == 15 * 20
 
 
 def test_a_computed_column_is_not_copied_into_filters(spark, small_dir):
