@@ -19,6 +19,7 @@ from healthfeeds.jobs import (
     clinical,
     directory,
     exchange,
+    intake,
     members,
     onboarding,
     rates,
@@ -34,6 +35,7 @@ from healthfeeds.session import build_session
 from healthfeeds.sinks.files import write_files
 from healthfeeds.sinks.http_transports import HttpResourceStore, HttpSearchIndex
 from healthfeeds.sources.database import Database
+from healthfeeds.sources.price_files import FurtherFields
 from healthfeeds.sources.sheets import read_sheets
 from healthfeeds.streaming.broker import watch_coverage_inbox
 from healthfeeds.workspace import Run, Workspace
@@ -63,6 +65,8 @@ ARGUMENTS = {
     "organization": {"help": "the name of the organization that the members belong to"},
     "partner": {"help": "the name under which the inbox is recorded"},
     "tag": {"help": "the identifier value that marks what this roster lists"},
+    "feed": {"choices": intake.FEEDS},
+    "columns": {"nargs": "+", "help": "the names of a record's cells, in order"},
     "--run-id": {"help": "repeat it to restart a run; by default the run date"},
     "--run-date": {"type": date.fromisoformat, "help": "a job takes today, in UTC, without it"},
     "--sheets": {"help": "a folder of mapping sheets, for files with other columns than ours"},
@@ -73,6 +77,13 @@ ARGUMENTS = {
     "--modifiers": {
         "choices": [policy.value for policy in ModifierPolicy], "default": "fill-missing"
     },
+    "--fields": {
+        "type": _from_file(FurtherFields),
+        "default": FurtherFields(),
+        "help": "a JSON file with the types of further item, price and provider fields",
+    },
+    "--guard": {"help": "a SQL condition that a database row must meet to be changed"},
+    "--columns": {"nargs": "+", "help": "by default all"},
     "--search": {"type": _from_file(HttpSearchIndex), "help": "a JSON file with url and headers"},
     "--remote": {"type": _from_file(HttpResourceStore), "help": "a JSON file with url and headers"},
     "--broker": {
@@ -153,6 +164,19 @@ def query(call: Call) -> None:
         result.show()
 
 
+@command("workspace", "feed", "source", "columns", *RUN)
+def land_files(call: Call) -> None:
+    """Land all new claim extracts or accumulator files of a folder, and show their totals."""
+    args = call.args
+    _show(intake.land_partner_files(call.workspace, args.feed, args.source, args.columns, call.run))
+
+
+@command("workspace", *RUN)
+def rebuild_ledger(call: Call) -> DataFrame:
+    """Replace the claim ledger from all landed extracts and enrollment files."""
+    return claims.rebuild_ledger(call.workspace, call.run)
+
+
 @command("workspace", "source", "sheets", "--aliases", "--search")
 def publish_allowed_amounts(call: Call) -> DataFrame:
     """Publish the allowed amounts of the newest claims extract."""
@@ -160,11 +184,14 @@ def publish_allowed_amounts(call: Call) -> DataFrame:
     return claims.publish_allowed_amounts(call.workspace, call.args.source, call.sheets, **options)
 
 
-@command("workspace", "network", "source", "sheets", "plan", "--modifiers", "--search", *RUN)
+@command(
+    "workspace", "network", "source", "sheets", "plan", "--modifiers", "--fields", "--search", *RUN
+)
 def publish_rates(call: Call) -> DataFrame:
     """Publish the rate documents of a network's newest price file."""
     args = call.args
-    options = {"policy": ModifierPolicy(args.modifiers), "search": args.search}
+    options = {"policy": ModifierPolicy(args.modifiers), "further": args.fields}
+    options |= call.options("search")
     return rates.publish_rates(
         call.workspace, args.network, args.source, call.sheets, args.plan, call.run, **options
     )
@@ -189,6 +216,12 @@ def register_members(call: Call) -> DataFrame:
     return members.register_members(call.workspace, call.run)
 
 
+@command("workspace", *RUN)
+def rebuild_master_index(call: Call) -> DataFrame:
+    """Replace the one record per person, and the crosswalk from every stored patient."""
+    return members.rebuild_master_index(call.workspace, call.run)
+
+
 @command("workspace", "partner", "source", "--feeds", *RUN)
 def collect(call: Call) -> DataFrame:
     """Gather an inbox's new CSV files into one stage per feed."""
@@ -219,6 +252,13 @@ def broker_day(call: Call) -> DataFrame:
     return broker.run_broker_day(call.workspace, args.source, call.sheets, call.run, args.broker)
 
 
+@command("workspace", "sheets", "--broker", *RUN)
+def relink_coverages(call: Call) -> DataFrame:
+    """Repair the coverages that point to the placeholder patient or to nobody."""
+    rows = call.workspace.table("broker_rows").read()
+    return broker.relink_coverages(call.workspace, rows, call.sheets, call.run, call.args.broker)
+
+
 @command("workspace", "source", "sheets", "--every", "--broker")
 def watch_coverages(call: Call) -> None:
     """Load the broker's coverage files as a stream."""
@@ -271,6 +311,12 @@ def import_sheets(call: Call) -> None:
     exchange.import_sheets(call.workspace, call.args.sheets)
 
 
+@command("workspace", "source")
+def import_bundles(call: Call) -> DataFrame:
+    """Bring the store's imported resources up to a FHIR server's exported bundles."""
+    return exchange.import_bundles(call.workspace, call.args.source)
+
+
 @command("workspace", "table", "database", "sql", *RUN)
 def pull_table(call: Call) -> None:
     """Replace a table of the workspace by the result of a database query."""
@@ -284,6 +330,19 @@ def push_table(call: Call) -> None:
     exchange.push_table(call.workspace, call.args.table, call.args.database)
 
 
+@command("workspace", "table", "database", "--guard", "--columns")
+def push_updates(call: Call) -> None:
+    """Write back, by key, only the rows that jobs changed since the table was pulled."""
+    args, options = call.args, call.options("guard", "columns")
+    print(f"{exchange.push_updates(call.workspace, args.table, args.database, **options)} rows")
+
+
+@command("workspace", "table", "database")
+def push_new_rows(call: Call) -> None:
+    """Append the rows whose keys a database table does not have yet."""
+    print(f"{exchange.push_new_rows(call.workspace, call.args.table, call.args.database)} rows")
+
+
 @command("workspace", "target")
 def export_index(call: Call) -> None:
     """Write the store's searchable resources as JSON lines, by tenant and type."""

@@ -9,17 +9,19 @@ from healthfeeds.errors import MalformedFileError
 from healthfeeds.functions.arrays import total
 from healthfeeds.functions.dates import date_from_file_name
 from healthfeeds.functions.documents import to_document
-from healthfeeds.operators.sheets import layout_columns, listed_codes
-from healthfeeds.plans import amount_model, claims
+from healthfeeds.operators.sheets import layout_columns, listed_codes, network_codes
+from healthfeeds.plans import amount_model, claims, ledger
 from healthfeeds.plans.claims import Eligibility
 from healthfeeds.scratch import local_table, materialize, precompute
+from healthfeeds.sinks.delivery import require_answers
 from healthfeeds.sinks.files import write_once
 from healthfeeds.sinks.search import SearchTransport, bulk_load
 from healthfeeds.sinks.tables import Table
 from healthfeeds.sinks.versions import Publication
 from healthfeeds.sources.delimited import read_claim_extracts
 from healthfeeds.sources.listing import last_named_file
-from healthfeeds.workspace import Workspace, file_load
+from healthfeeds.sources.tables import read_tables
+from healthfeeds.workspace import Run, Workspace, file_load, files_of
 
 DATASET = "allowed_amounts"
 DEFAULT_ALIASES = ("all",)
@@ -38,7 +40,8 @@ def publish_allowed_amounts(
 
     The version is the date in the file's name; one that is already published is refused before
     anything is written. Unreadable lines are quarantined, the rows are also written as CSV and,
-    given a transport, indexed for search. Publishing comes last, so it vouches for all the rest.
+    given a transport, indexed for search. Publishing comes last, so it vouches for all the rest:
+    while the search service has not answered for a row, the job ends with a `DeliveryError`.
     """
     spark, publication = workspace.spark, workspace.publication(DATASET)
     file = last_named_file(spark, extracts)
@@ -48,8 +51,9 @@ def publish_allowed_amounts(
     version, load = file_date.isoformat(), file_load(file)
     publication.require_new(version)
 
-    lines = read_claim_extracts(spark, [file], layout_columns(sheets, "claims"))
-    lines = workspace.land("claim_lines", lines, load)
+    records = read_claim_extracts(spark, [file], layout_columns(sheets, "claims"))
+    lines = workspace.land("claim_lines", records.rows, load)
+    workspace.quarantine_records("claim_lines", load, records.overlong)
     workspace.quarantine("claim_lines", load, claims.unreadable_lines(lines))
     prices = claims.price_rows(lines, listed_codes(sheets), eligibility).drop("file_date")
     prices = materialize(prices, "prices")
@@ -59,7 +63,8 @@ def publish_allowed_amounts(
             F.lit(f"{DATASET}_{version}").alias("index_name"),
             to_document(F.struct("*")).alias("document"),
         ).withColumn("id", F.sha2("document", 256))
-        bulk_load(documents, F.col("id"), search, workspace.path("deliveries", DATASET, load=load))
+        outcomes_folder = workspace.path("deliveries", DATASET, load=load)
+        require_answers(bulk_load(documents, F.col("id"), search, outcomes_folder))
     workspace.keep_copy("archive", "claim_extracts", load, file)
     publication.publish(prices, version, aliases)
     return publication.read_version(version)
@@ -103,6 +108,21 @@ def publish_history(
     )
 
 
+def rebuild_ledger(workspace: Workspace, run: Run, data_dir: str | None = None) -> DataFrame:
+    """Replace the claim ledger from all landed extracts and enrollment files, and return it.
+
+    They are read from the workspace, or from ``data_dir``. Lines without a key are quarantined.
+    """
+    source = data_dir or workspace.root
+    tables = read_tables(workspace.spark, source, "claim_lines", "edi_lines", "control_sheets")
+    load, (lines, edi_lines, sheets) = run.load_name("ledger", *map(files_of, tables)), tables
+    workspace.quarantine("ledger_lines", load, ledger.keyless_lines(lines))
+    members = ledger.enrolled_members(edi_lines, network_codes(sheets))
+    checked = ledger.checked_lines(lines, ledger.enrollment_periods(edi_lines), members)
+    workspace.claim_ledger.replace(checked, load)
+    return workspace.claim_ledger.read()
+
+
 def score_newest_extract(lines: DataFrame, model: Table, load: str) -> DataFrame:
     """Train on the earlier extracts, store the model, and predict the newest extract's amounts.
 

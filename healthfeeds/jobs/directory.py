@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from healthfeeds.functions.dates import start_of_day
 from healthfeeds.functions.elements import link, serial_id
 from healthfeeds.operators.mapping import mapping_rules
-from healthfeeds.plans import directory as plans
 from healthfeeds.plans import directory_audits
+from healthfeeds.plans import directory as plans
 from healthfeeds.plans.directory import MERGES, ROSTER_MAPPING, STEPS, Directory
 from healthfeeds.scratch import materialize
+from healthfeeds.sinks.delivery import require_answers
 from healthfeeds.sinks.remote_store import StoreTransport, deliver_changes
 from healthfeeds.sources.listing import last_named_file
 from healthfeeds.sources.rosters import read_rosters
@@ -33,15 +34,18 @@ def sync_directory(
     ``steps`` chooses among the three resource types and the phones. All their changes reach the
     store in one commit, so no stop can leave a state between two steps, and only the changed
     resources are written. Given a transport, the changes are then also sent to a remote store.
+    If that leaves some unanswered, the job fails; repeat it with the same run id to resend them.
     A sheet ``roster_mapping`` among ``sheets`` overrides rules of `ROSTER_MAPPING`.
     """
     overrides = {} if sheets is None else mapping_rules(sheets).get("roster", {})
     file = last_named_file(workspace.spark, rosters, [".zip"])
     load, index = run.load_name(file, directory, sorted(steps)), workspace.store.index
-    lines = read_rosters(workspace.spark, [file])
+    records = read_rosters(workspace.spark, [file])
+    workspace.quarantine_records("roster_rows", file_load(file), records.overlong)
+    lines, count = records.rows, records.rows.count() + records.overlong.count()
     as_landed = lines.withColumnRenamed("batch_index", "row_id")
     workspace.land("roster_rows", as_landed, file_load(file), "row_id")
-    row_id = F.col("batch_index") + workspace.store.reserve_ids(load, lines.count())
+    row_id = F.col("batch_index") + workspace.store.reserve_ids(load, count)
     lines = lines.withColumn("row_id", row_id)
     offices = plans.offices(lines.drop("batch_index"), {**ROSTER_MAPPING, **overrides})
     stored = index.read(before=load)
@@ -61,7 +65,8 @@ def sync_directory(
     workspace.report("new_locations", load, _new_locations(changes))
     if remote:
         outcomes_folder = workspace.path("deliveries", "directory", load=load)
-        deliver_changes(plans.remote_changes(changes, serial_id), remote, outcomes_folder)
+        outgoing = plans.remote_changes(changes, serial_id)
+        require_answers(deliver_changes(outgoing, remote, outcomes_folder))
     counts = changes.groupBy("resource_type", "action").agg(
         F.count("*").alias("resources"), F.sum("phones_added").alias("phones_added")
     )

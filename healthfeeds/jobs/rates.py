@@ -13,19 +13,24 @@ from healthfeeds.plans import rates
 from healthfeeds.plans.rates import RATE, ModifierPolicy, PlanStamp, PriceFiles
 from healthfeeds.schemas import ITEMS_ARRAY, REFERENCES_ARRAY
 from healthfeeds.scratch import materialize
+from healthfeeds.sinks.delivery import require_answers
 from healthfeeds.sinks.files import write_once
 from healthfeeds.sinks.search import SearchTransport, bulk_load
 from healthfeeds.sources.listing import last_named_file
-from healthfeeds.sources.price_files import read_price_arrays
+from healthfeeds.sources.price_files import FurtherFields, read_price_arrays
 from healthfeeds.workspace import Run, Workspace, load_name
 
 PRICE_FILE_SUFFIXES = (".json", ".json.gz")
 
 
-def land_price_files(workspace: Workspace, files: Mapping[str, Sequence[FileInfo]]) -> PriceFiles:
+def land_price_files(
+    workspace: Workspace,
+    files: Mapping[str, Sequence[FileInfo]],
+    further: FurtherFields = FurtherFields(),
+) -> PriceFiles:
     """Store both arrays of the files, given by network, as nested tables, and return those."""
-    load = load_name("prices", sorted(files.items()))
-    arrays = read_price_arrays(workspace.spark, files)
+    load = load_name("prices", sorted(files.items()), further)
+    arrays = read_price_arrays(workspace.spark, files, further)
 
     def land(array_name: str, table: str, key: str) -> DataFrame:
         return workspace.land(table, arrays[array_name].withColumnRenamed("number", key), load, key)
@@ -43,31 +48,35 @@ def publish_rates(
     run: Run,
     *,
     policy: ModifierPolicy = ModifierPolicy.FILL_MISSING,
+    further: FurtherFields = FurtherFields(),
+    suffixes: Sequence[str] = PRICE_FILE_SUFFIXES,
     search: SearchTransport | None = None,
 ) -> DataFrame:
     """Publish the rate documents of the network's last-named price file, and return them.
 
     The version is the run date; one that is already published is refused. Malformed elements and
-    rejected rates are quarantined, the documents are also written as JSON lines and, given a
-    transport, indexed for search.
+    rejected rates are quarantined, and none of them is published. The documents carry the
+    ``further`` fields too. They are also written as JSON lines and, given a transport, indexed for
+    search; nothing is published while the search service owes an answer.
     """
     publication, version = workspace.publication("rates", network), run.date.isoformat()
     publication.require_new(version)
-    file = last_named_file(workspace.spark, folder, PRICE_FILE_SUFFIXES)
-    load = load_name(f"{network}-{version}", file, plan, policy)
+    file = last_named_file(workspace.spark, folder, suffixes)
+    load = load_name(f"{network}-{version}", file, plan, policy, further)
 
-    landed = land_price_files(workspace, {network: [file]})
+    landed = land_price_files(workspace, {network: [file]}, further)
     for name, rows in ((ITEMS_ARRAY, landed.items), (REFERENCES_ARRAY, landed.references)):
         malformed = rows.where(F.isnotnull("malformed"))
         workspace.quarantine(name, load, malformed.select("file_name", "position", "malformed"))
     listed = landed.listed(listed_codes(sheets))
-    workspace.quarantine("rates", load, rates.rejected_rates(listed))
+    workspace.quarantine("rates", load, _rejected(listed))
 
     documents = rates.stamped(rates.rate_documents(listed, {network: policy}), plan)
     documents = materialize(documents, "rates")
     write_once(documents, workspace.path("output", "rates", network, load=load), "json")
     if search:
-        index_rates(documents, search, workspace.path("deliveries", "rates", load=load))
+        outcomes_folder = workspace.path("deliveries", "rates", load=load)
+        require_answers(index_rates(documents, search, outcomes_folder))
     publication.publish(documents, version)
     return publication.read_version(version)
 
@@ -81,3 +90,14 @@ def index_rates(documents: DataFrame, search: SearchTransport, outcomes_folder:
         to_document(F.struct("*")).alias("document"),
     )
     return bulk_load(described, F.concat_ws("-", *RATE), search, outcomes_folder)
+
+
+def _rejected(files: PriceFiles) -> DataFrame:
+    """The rejected rates as JSON. Those that landed as null for a price get their text back."""
+    unreadable = files.items.select("item_id", F.inline("unreadable_rates"))
+    explained = {
+        "rate": F.coalesce("rate_text", to_document("rate")),
+        "reason": F.when(F.isnotnull("rate_text"), "unreadable_price").otherwise(F.col("reason")),
+    }
+    rejected = rates.rejected_rates(files).join(unreadable, list(RATE), "left")
+    return rejected.withColumns(explained).drop("rate_text")

@@ -3,14 +3,19 @@
 `healthfeeds.jobs.broker.load_broker_files` runs the same steps from an inbox to the store.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds.functions.text import to_column
+from healthfeeds.jobs.broker import keep_outcomes, relink_coverages
 from healthfeeds.operators import validation
 from healthfeeds.operators.casting import with_types
 from healthfeeds.operators.mapping import mapped_values, mapping_rules
 from healthfeeds.plans import broker
+from healthfeeds.queries.defaults import RUN_DATE, run_on, workspace_in
 from healthfeeds.sources.tables import read_table, read_tables
+from healthfeeds.workspace import files_of
 
 
 def broker_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +72,37 @@ def broker_plan_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return broker.insurance_plans(rows, mapping_rules(sheets))
 
 
-def broker_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_outcome_summary(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Per file, how many rows are processed or unprocessed, and for which reason.
 
-    `healthfeeds.jobs.broker.load_intake` keeps the original rows by outcome and run.
+    The original rows are kept by outcome and run in the workspace ``folder``.
     """
-    rows = read_table(spark, data_dir, "broker_rows")
-    return broker.summarize_outcomes(broker.row_outcomes(rows, _judged_coverages(spark, data_dir)))
+    rows, run = read_table(spark, data_dir, "broker_rows"), run_on(run_date)
+    outcomes = broker.row_outcomes(rows, _judged_coverages(spark, data_dir))
+    load = run.load_name("outcomes", files_of(rows))
+    return keep_outcomes(workspace_in(spark, folder), rows, outcomes, run.id, load)
+
+
+def coverage_patient_relink(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
+    """Repair the Coverages that point to the placeholder or to nobody, and show every link.
+
+    The repairs go to the store of the workspace ``folder``, which starts as a copy if it is empty.
+    """
+    rows, sheets, stored = read_tables(
+        spark, data_dir, "broker_rows", "control_sheets", "stored_resources"
+    )
+    workspace = workspace_in(spark, folder)
+    if not workspace.store.index.loads():
+        workspace.store.index.replace(stored, "start")
+    return relink_coverages(workspace, rows, sheets, run_on(run_date))
 
 
 def _judged_coverages(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, sheets, stored = read_tables(
         spark, data_dir, "broker_rows", "control_sheets", "stored_resources"
     )
-    return broker.judge_coverages(rows, mapping_rules(sheets), stored)
+    return broker.judge_coverages(rows, mapping_rules(sheets), broker.PatientIndex.of(stored))

@@ -220,3 +220,34 @@ SELECT feed, file_name,
     reason, count(*) AS row_count, file_rows
 FROM judged
 GROUP BY ALL"""
+
+
+_TRANSACTION = "([one.value FOR one IN identifiers IF one.type_text = 'transaction_id'])[-1]"
+_GIVEN_NAMES = "flatten([one.given FOR one IN person_names])"
+
+COVERAGE_PATIENT_RELINK = f"""
+WITH patients AS (
+    SELECT resource_id AS patient_id, 'Patient/' || resource_id AS reference,
+        tenant = 'DEFAULT'
+            AND list_contains([{folded("given")} FOR given IN {_GIVEN_NAMES}], 'broker')
+            AND list_contains(
+                [{folded("one.family")} FOR one IN person_names], 'unmatched patients'
+            ) AS stands_in
+    FROM stored_resources
+    WHERE resource_type = 'Patient' AND tenant IN ('broker', 'DEFAULT')
+), repairs AS (
+    SELECT {as_id("transaction_id")} AS number,
+        max(row_id) AS source_row_id,
+        arg_max(reference, row_id) AS repaired
+    FROM broker_rows JOIN ({MATCH_BROKER_PATIENTS}) USING (row_id) JOIN patients USING (patient_id)
+    WHERE stands_in IS NOT TRUE
+    GROUP BY ALL
+), coverages AS (
+    SELECT resource_id AS coverage_id, beneficiary, {as_id(_TRANSACTION)} AS number,
+        CASE WHEN patient_id IS NULL THEN 'dangling' WHEN stands_in THEN 'placeholder'
+            ELSE 'sound' END AS old_link
+    FROM stored_resources LEFT JOIN patients ON reference = beneficiary
+    WHERE resource_type = 'Coverage' AND tenant = 'broker'
+)
+SELECT coverage_id, old_link, coalesce(repaired, beneficiary) AS beneficiary, source_row_id
+FROM coverages LEFT JOIN repairs ON repairs.number = coverages.number AND old_link <> 'sound'"""

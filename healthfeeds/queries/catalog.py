@@ -11,6 +11,7 @@ from healthfeeds.queries import (
     clinical,
     control,
     directory,
+    ledger,
     members,
     rates,
     settlement,
@@ -20,6 +21,7 @@ from healthfeeds.queries import (
 
 SUBJECTS = (
     claims,
+    ledger,
     rates,
     members,
     broker,

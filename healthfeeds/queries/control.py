@@ -17,6 +17,13 @@ def partner_onboarding_manifest(
     return onboarding.manifests(read_table(spark, data_dir, "load_control"), partner)
 
 
+def partner_onboarding_feeds(
+    spark: SparkSession, data_dir: str, partner: Partner = Partner()
+) -> DataFrame:
+    """The manifests with one row per feed, for batches too large for one row."""
+    return onboarding.manifest_feeds(read_table(spark, data_dir, "load_control"), partner)
+
+
 def load_batch_status_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load batch's old and new status: 'completed' once all its feeds ran, else 'pending'.
 

@@ -29,6 +29,13 @@ JOIN load_control affiliate ON affiliate.record_id = batch.affiliate_id
 JOIN listed ON listed.batch_id = batch.record_id
 WHERE batch.kind = 'batch' AND affiliate.kind = 'affiliate'"""
 
+PARTNER_ONBOARDING_FEEDS = f"""
+SELECT batch_id, resource_sequence, record_id, resource,
+    file_type, start_date, schedule_time, frequency
+FROM load_control
+WHERE kind = 'resource' AND resource IS NOT NULL
+    AND batch_id IN (SELECT batch_id FROM ({PARTNER_ONBOARDING_MANIFEST}))"""
+
 LOAD_BATCH_STATUS_UPDATE = """
 SELECT *, status IS DISTINCT FROM old_status AS changed
 FROM (

@@ -2,10 +2,24 @@
 
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from healthfeeds.plans.directory import Directory
 from healthfeeds.plans.rates import ModifierPolicy
+from healthfeeds.scratch import new_folder
+from healthfeeds.workspace import Run, Workspace
 
 RUN_DATE = date(2024, 6, 30)
 ORGANIZATION = "Home Plan"
 DIRECTORY = Directory(tag="west")
 MODIFIER_POLICIES = {"west": ModifierPolicy.BLANK_ALL}
+
+
+def run_on(day: date = RUN_DATE) -> Run:
+    """The run of a day, named after it."""
+    return Run(day.isoformat(), day)
+
+
+def workspace_in(spark: SparkSession, folder: str | None) -> Workspace:
+    """Where a query writes: in the given folder, or else in a new one of the shared folder."""
+    return Workspace(spark, folder or new_folder(spark, "workspace"))

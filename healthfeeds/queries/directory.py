@@ -12,8 +12,8 @@ from healthfeeds import filesystem
 from healthfeeds.functions.arrays import values_of
 from healthfeeds.functions.text import ColumnOrName
 from healthfeeds.operators.selection import newest_file
-from healthfeeds.plans import directory as plans
 from healthfeeds.plans import directory_audits
+from healthfeeds.plans import directory as plans
 from healthfeeds.plans.directory import Directory
 from healthfeeds.plans.stored import first_name_entry, of_type
 from healthfeeds.queries.defaults import DIRECTORY
@@ -30,7 +30,7 @@ def directory_practitioner_sync(
     spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
 ) -> DataFrame:
     """Practitioners after merging the newest roster by NPI: inserted, tagged or given a name."""
-    merged = plans.merge_practitioners(*_offices_and_store(spark, data_dir), directory)
+    merged = plans.merge_all(*_offices_and_store(spark, data_dir), directory, ["Practitioner"])
     name = first_name_entry()
     return merged.select(
         *_origin(),
@@ -44,7 +44,7 @@ def directory_organization_sync(
     spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
 ) -> DataFrame:
     """Organizations after merging the newest roster by cleaned name: inserted or tagged."""
-    merged = plans.merge_organizations(*_offices_and_store(spark, data_dir), directory)
+    merged = plans.merge_all(*_offices_and_store(spark, data_dir), directory, ["Organization"])
     return merged.select(*_origin(), "name", "active", _identifier_values())
 
 
@@ -52,7 +52,7 @@ def directory_location_sync(
     spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
 ) -> DataFrame:
     """Locations after merging the newest roster by address: inserted, tagged or deleted."""
-    merged = plans.merge_locations(*_offices_and_store(spark, data_dir), directory)
+    merged = plans.merge_all(*_offices_and_store(spark, data_dir), directory, ["Location"])
     return merged.select(*_origin(), "address.*", _identifier_values(), _telecom_values())
 
 
@@ -65,6 +65,15 @@ def directory_phone_merge(
     return merged.select("resource_id", _telecom_values(), F.col("phones_added").alias("added"))
 
 
+def directory_phone_additions(
+    spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
+) -> DataFrame:
+    """The phones that the newest roster adds, one row each, however many one address gets."""
+    offices, stored = _offices_and_store(spark, data_dir)
+    added = plans.added_phones(offices, plans.unchanged(stored, "Location", directory), directory)
+    return added.select("resource_id", "phone")
+
+
 def directory_full_sync(
     spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
 ) -> DataFrame:
@@ -113,6 +122,14 @@ def duplicate_tagged_resources(
     return directory_audits.tagged_duplicates(stored, directory)
 
 
+def duplicate_tagged_holders(
+    spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
+) -> DataFrame:
+    """The tagged resources that share an NPI, name or address, one row each per shared key."""
+    stored = read_table(spark, data_dir, "stored_resources")
+    return directory_audits.tagged_duplicate_holders(stored, directory)
+
+
 def directory_gaps(
     spark: SparkSession, data_dir: str, directory: Directory = DIRECTORY
 ) -> DataFrame:

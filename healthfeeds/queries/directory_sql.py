@@ -130,6 +130,10 @@ SELECT origin_id AS resource_id,
     CAST(len(new_phones) AS INTEGER) AS added
 FROM ({_with_new_phones(_STORED_LOCATIONS)})"""
 
+DIRECTORY_PHONE_ADDITIONS = f"""
+SELECT origin_id AS resource_id, unnest(new_phones) AS phone
+FROM ({_with_new_phones(_STORED_LOCATIONS)})"""
+
 DIRECTORY_FULL_SYNC = f"""
 SELECT merged.resource_type, origin, origin_id, action, merged.identifier_values,
     coalesce(telecom_values, []) AS telecom_values, 0 AS phones_added
@@ -192,6 +196,10 @@ FROM (SELECT *, unnest(match_keys) AS match_key FROM ({RESOURCES}) WHERE tagged)
 GROUP BY ALL
 HAVING count(*) > 1"""
 
+DUPLICATE_TAGGED_HOLDERS = f"""
+SELECT resource_type, match_key, unnest(resource_ids) AS resource_id, resource_count
+FROM ({DUPLICATE_TAGGED_RESOURCES})"""
+
 DIRECTORY_GAPS = f"""
 WITH newest AS (
     SELECT network, max(file_name) AS file_name FROM provider_refs GROUP BY ALL

@@ -59,9 +59,9 @@ def as_us_date(text: str) -> str:
     return _in_form(text, "[0-9]{2}/[0-9]{2}/[0-9]{4}", _day(trimmed(text), "%m/%d/%Y"))
 
 
-def date_from_file_name(name: str) -> str:
-    """The day that is the fourth ``_`` token before the first dot."""
-    token = f"split_part(split_part({name}, '.', 1), '_', 4)"
+def date_from_file_name(name: str, place: int = 4) -> str:
+    """The day that is the ``_`` token at that place before the first dot."""
+    token = f"split_part(split_part({name}, '.', 1), '_', {place})"
     return f"CASE WHEN regexp_full_match({token}, '[0-9]{{8}}') THEN {_day(token, '%Y%m%d')} END"
 
 

@@ -5,29 +5,50 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthfeeds.plans import identity, onboarding
-from healthfeeds.plans.stored import member_registry, of_type, with_document
-from healthfeeds.queries.defaults import RUN_DATE
+from healthfeeds.jobs.exchange import write_documents
+from healthfeeds.jobs.members import rebuild_master_index, register_patients
+from healthfeeds.plans import identity
+from healthfeeds.plans.stored import of_type, with_document
+from healthfeeds.queries.defaults import RUN_DATE, run_on, workspace_in
+from healthfeeds.scratch import materialize
 from healthfeeds.sources.tables import read_table, spread
+from healthfeeds.workspace import files_of, load_name
 
 
 def member_registry_append(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, folder: str | None = None
 ) -> DataFrame:
-    """Every stored Patient as a flat, dated row of the member registry.
+    """The member registry, after every stored Patient is appended to it as a flat, dated row.
 
-    `healthfeeds.jobs.members.register_members` appends them to the global and per-tenant tables.
+    The global and the per-tenant table lie in the workspace ``folder``; no patient is added twice.
     """
-    affiliates = onboarding.tenant_affiliates(read_table(spark, data_dir, "load_control"))
-    return member_registry(_resources(spark, data_dir, "Patient"), affiliates, run_date)
+    patients = _resources(spark, data_dir, "Patient")
+    control = read_table(spark, data_dir, "load_control")
+    workspace, run = workspace_in(spark, folder), run_on(run_date)
+    register_patients(workspace, patients, run, run.load_name(files_of(patients)), control)
+    return workspace.member_registry.read()
 
 
-def resource_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_member_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One current record per person, put together from the newest values of their Patients.
+
+    The table, and a crosswalk from every Patient, are replaced in the workspace ``folder``.
+    """
+    return rebuild_master_index(workspace_in(spark, folder), run_on(), data_dir)
+
+
+def resource_json_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every stored resource as one JSON document without absent fields.
 
-    `healthfeeds.jobs.exchange.export_index` writes them to folders by tenant and type.
+    They are written one per line, by tenant and type, to the output of the workspace ``folder``.
     """
-    documents = with_document(spread(read_table(spark, data_dir, "stored_resources")))
+    stored = read_table(spark, data_dir, "stored_resources")
+    described = ["resource_id", "tenant", "resource_type", "document", "leaf_count"]
+    documents = materialize(with_document(spread(stored)).select(*described), "documents")
+    load = load_name("export", files_of(stored))
+    write_documents(documents, workspace_in(spark, folder).path("output", "resources", load=load))
     top_keys = F.sort_array(F.json_object_keys("document")).alias("top_keys")
     return documents.select("resource_id", "tenant", "document", top_keys, "leaf_count")
 

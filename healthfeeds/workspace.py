@@ -46,6 +46,11 @@ def file_load(file: FileInfo) -> str:
     return load_name(file.name, file)
 
 
+def files_of(table: DataFrame) -> list[str]:
+    """The files that a table is read from, by which a load name tells its states apart."""
+    return sorted(table.inputFiles())
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The folder ``root``, on a file system that every executor can reach."""
@@ -112,6 +117,21 @@ class Workspace:
         folder = self.path("tables", "tenant_members")
         return Table(self.spark, folder, schema=REGISTERED_MEMBERS, partition_by=["tenant"])
 
+    @property
+    def master_members(self) -> Table:
+        """One current record per person."""
+        return Table(self.spark, self.path("tables", "master_members"))
+
+    @property
+    def member_crosswalk(self) -> Table:
+        """The master member of every stored Patient."""
+        return Table(self.spark, self.path("tables", "member_crosswalk"))
+
+    @property
+    def claim_ledger(self) -> Table:
+        """Every claim line once, with its member's eligibility."""
+        return Table(self.spark, self.path("tables", "claim_ledger"))
+
     def stage(self, *names: str) -> Table:
         """An intermediate result as headed CSV, for people to inspect. Each load replaces it."""
         return Table(self.spark, self.path("stages", *names), file_format="csv")
@@ -124,6 +144,10 @@ class Workspace:
         """Set a load's rejected rows aside, as headed CSV."""
         write_once(rows, self.path("quarantine", name, load=load), "csv")
 
+    def quarantine_records(self, name: str, load: str, records: DataFrame) -> DataFrame:
+        """Set records aside that could not be read as rows, exactly as written, and return them."""
+        return stored_once(records, self.path("quarantine", f"{name}_records", load=load))
+
     def report(self, name: str, load: str, rows: DataFrame) -> DataFrame:
         """Store a load's report, and return it as stored."""
         return stored_once(rows, self.path("reports", name, load=load))

@@ -28,6 +28,13 @@ JOBS = {
     "refresh-batches w": "onboarding.refresh_batch_status",
     "pull-table w enrollments {site} query": "exchange.pull_table",
     "push-table w members {site}": "exchange.push_table",
+    "push-updates w enrollments {site} --columns status --guard true": "exchange.push_updates",
+    "push-new-rows w member_registry {site}": "exchange.push_new_rows",
+    "import-bundles w in": "exchange.import_bundles",
+    "land-files w claims in clm_id rev_allowed_amt": "intake.land_partner_files",
+    "rebuild-ledger w": "claims.rebuild_ledger",
+    "rebuild-master-index w": "members.rebuild_master_index",
+    "relink-coverages w s": "broker.relink_coverages",
     "export-resources w out": "exchange.export_resources",
     "deliver-resources w {site}": "exchange.deliver_resources",
 }

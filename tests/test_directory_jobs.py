@@ -1,8 +1,14 @@
 """From a zipped roster to the stored directory, with stops on the way."""
 
+import re
+
+import pytest
+
+from healthfeeds.errors import DeliveryError
 from healthfeeds.functions.arrays import values_of
 from healthfeeds.jobs.directory import sync_directory
 from healthfeeds.queries.defaults import DIRECTORY
+from healthfeeds.queries.directory import directory_full_sync
 from healthfeeds.queries.directory_sql import DIRECTORY_FULL_SYNC
 from healthfeeds.schemas import CONTROL_SHEETS, ROSTER_CELLS
 from healthfeeds.scratch import local_table
@@ -14,6 +20,8 @@ from tests.support import (
     RUN,
     assert_matches_sql,
     assert_same_rows,
+    outage,
+    plan_text,
     read_output,
     values,
     with_stops,
@@ -23,7 +31,9 @@ from tests.support import (
 def test_a_full_sync_and_a_second_one(spark, stocked, small_dir, tmp_path):
     rosters = partner_files.rosters(small_dir, tmp_path / "in")
     remote = FolderResourceStore(f"{tmp_path}/remote")
-    counts = with_stops(lambda: sync_directory(stocked, rosters, DIRECTORY, RUN, remote=remote), 6)
+    with outage() as unreachable, pytest.raises(DeliveryError):
+        with_stops(lambda: sync_directory(stocked, rosters, DIRECTORY, RUN, remote=unreachable), 6)
+    counts = sync_directory(stocked, rosters, DIRECTORY, RUN, remote=remote)
 
     store = stocked.store.index.read()
     directory = store.where("tenant = 'directory'").select(
@@ -64,3 +74,10 @@ def test_one_step_with_a_mapping_of_its_own(spark, workspace, tmp_path):
     assert inserted == [("AandB", True, "secondary")]
     quarantined = read_output(spark, workspace.path("quarantine", "roster_organization"))
     assert values(quarantined, "serv_name", "reason") == [("Unmapped", "no_name")]
+
+
+def test_a_full_sync_scans_its_sources_few_times(spark, small_dir):
+    plan = plan_text(directory_full_sync(spark, small_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert sum("tenant#" in columns for columns in scans) <= 4
+    assert sum("file_name#" in columns for columns in scans) == 1

@@ -1,10 +1,11 @@
 """From claim extracts and price files to published versions, with stops on the way."""
 
+import json
 from pathlib import Path
 
 import pytest
 
-from healthfeeds.errors import MalformedFileError, VersionExistsError
+from healthfeeds.errors import DeliveryError, MalformedFileError, VersionExistsError
 from healthfeeds.jobs.claims import publish_allowed_amounts
 from healthfeeds.jobs.exchange import import_sheets
 from healthfeeds.jobs.rates import publish_rates
@@ -12,9 +13,12 @@ from healthfeeds.plans.rates import ModifierPolicy, PlanStamp
 from healthfeeds.queries.claims import allowed_amounts, publish_allowed_amount_versions
 from healthfeeds.queries.claims_sql import ALLOWED_AMOUNTS
 from healthfeeds.queries.rates_sql import NEGOTIATED_RATE_DOCUMENTS
+from healthfeeds.schemas import CONTROL_SHEETS
+from healthfeeds.scratch import local_table
 from healthfeeds.sinks.folder_transports import FolderSearchIndex
+from healthfeeds.sources.price_files import FurtherFields
 from tests import partner_files
-from tests.support import RUN, assert_matches_sql, read_output, values, with_stops
+from tests.support import RUN, assert_matches_sql, outage, read_output, values, with_stops
 
 PLAN = PlanStamp("12", "Example Plan", "EIN", "Example Inc", "administrator", "3", "2024-06-01")
 
@@ -24,10 +28,12 @@ def test_allowed_amounts_are_published_once(spark, workspace, sheets, small_dir,
     publication = workspace.publication("allowed_amounts")
     search = FolderSearchIndex(f"{tmp_path}/search")
 
-    def job():
+    def job(search=search):
         assert publication.versions("all") == []
         return publish_allowed_amounts(workspace, extracts, sheets, search=search)
 
+    with outage() as unreachable, pytest.raises(DeliveryError, match="got no answer"):
+        with_stops(lambda: job(unreachable), every=2)
     published = with_stops(job, every=2)
     assert_matches_sql(published, ALLOWED_AMOUNTS, small_dir)
     assert publication.versions("all") == ["2024-06-30"]
@@ -80,3 +86,48 @@ def test_rates_are_published_once(spark, workspace, sheets, sample_dir, tmp_path
     assert "unknown_reference" in values(quarantined, "reason")
     with pytest.raises(VersionExistsError):
         job()
+
+
+def test_a_real_price_file_is_published_whole_and_only_after_an_outage(spark, workspace, tmp_path):
+    def rate(price, group=1):
+        prices = [{"negotiated_rate": price, "expiration_date": "2024-12-31"}]
+        return {"provider_references": [group], "negotiated_prices": prices}
+
+    # Partly malformed on purpose for the test.
+    half_read = {"provider_references": [1], "negotiated_prices": [{"service_code": 11}]}
+    groups = [{"npi": [12], "tin": {"type": "ein", "value": "34"}}]
+    document = {
+        "provider_references": [
+            {"provider_group_id": 1, "provider_groups": groups},
+            {"provider_group_id": 2, "provider_groups": "none"},
+        ],
+        "in_network": [
+            {"billing_code": "A", "negotiated_rates": [rate("7.50"), rate("n/a"), rate(3, 2)]},
+            {"billing_code": "A", "negotiated_rates": [half_read]},
+        ],
+    }
+    (tmp_path / "_june.json").write_text(json.dumps(document))
+    sheets = local_table(spark, [{"sheet": "billing_codes", "code": "A"}], CONTROL_SHEETS)
+    further = FurtherFields(
+        price={"expiration_date": "string"}, provider={"tin": "struct<type string, value string>"}
+    )
+
+    def job(search):
+        options = {"further": further, "search": search}
+        return publish_rates(workspace, "east", str(tmp_path), sheets, PLAN, RUN, **options)
+
+    with outage() as unreachable, pytest.raises(DeliveryError, match="1 of 1"):
+        job(unreachable)
+    assert workspace.publication("rates", "east").versions() == []
+
+    search = FolderSearchIndex(f"{tmp_path}/search")
+    fields = ["negotiated_prices[0].negotiated_rate", "negotiated_prices[0].expiration_date"]
+    published = values(job(search), *fields, "provider_groups[0].tin")
+    assert published == [(7.5, "2024-12-31", ("ein", "34"))]
+    assert search.documents(spark).count() == 1
+    assert values(workspace.table("provider_refs").read(), "provider_groups.tin") == [["34"], None]
+    quarantined = read_output(spark, workspace.path("quarantine", "rates"))
+    assert values(quarantined, "reason", "contains(rate, 'n/a')") == [
+        ("unknown_reference", False),
+        ("unreadable_price", True),
+    ]
