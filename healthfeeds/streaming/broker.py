@@ -10,7 +10,7 @@ from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError
 from healthfeeds.filesystem import FileInfo
 from healthfeeds.jobs.broker import broker_inbox, load_intake
-from healthfeeds.jobs.inbox import Intake
+from healthfeeds.jobs.inbox import Pickup
 from healthfeeds.operators.mapping import Rules
 from healthfeeds.operators.selection import keep_first
 from healthfeeds.plans import settlement
@@ -18,20 +18,22 @@ from healthfeeds.plans.broker import (
     COVERAGE_FEED,
     PROCESSED,
     Broker,
+    PatientIndex,
     coverage_fields,
     judge_coverages,
 )
-from healthfeeds.plans.stored import of_type
 from healthfeeds.schemas import BROKER_CELLS, ENROLLMENTS
 from healthfeeds.scratch import local_table, materialize
 from healthfeeds.sinks.tables import Table
 from healthfeeds.sources.files import stream_files
-from healthfeeds.sources.headed_csv import read_headed_csv
 from healthfeeds.streaming.runner import run_stream
 from healthfeeds.workspace import Run, Workspace
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Runs of 2**16 enrollment numbers share a folder, so a day's applications lie in few of them.
+_RUN_BITS, _BUCKETS = 16, 1024
+
 
 def watch_coverage_inbox(
     workspace: Workspace,
@@ -58,11 +60,10 @@ def watch_coverage_inbox(
     def load_files(listing: DataFrame, load: str) -> None:
         arrived = sorted((FileInfo(*file) for file in listing.collect()), key=lambda f: f.path)
         try:
-            batch = read_headed_csv(spark, arrived, columns=columns, reserved=files.reserved)
+            intake = files.read(Pickup(load, load, arrived), columns)
         except EmptyInputError:
             pass
         else:
-            intake = Intake(load, load, arrived, batch)
             load_intake(workspace, intake, sheets, Run(load, today()), broker, validate=False)
         files.archive(arrived, load)
 
@@ -81,14 +82,14 @@ def maintain_coverages(
     """Append each landed coverage row's outcome and Coverage, and return the table.
 
     The two share a row, so neither can be stored without the other. The Coverage's fields are
-    null where the row is unprocessed.
+    null where the row is unprocessed. The patients of ``stored`` are indexed once per run.
     """
-    spark = rows.sparkSession
+    spark, patients = rows.sparkSession, PatientIndex.of(stored, broker).stored()
     processed = F.col("outcome") == PROCESSED
     resource = [F.when(processed, value).alias(name) for name, value in coverage_fields().items()]
 
     def loaded(batch: DataFrame) -> DataFrame:
-        judged = judge_coverages(batch, rules, stored, broker)
+        judged = judge_coverages(batch, rules, patients)
         return judged.select("row_id", "file_name", "outcome", "reason", *resource)
 
     table = Table(spark, filesystem.join(folder, "coverages"))
@@ -110,23 +111,31 @@ def maintain_enrollments(
     ``enrollments`` starts the table the first time, and ``stored`` supplies the plans. A pending
     enrollment ends up settled by its earliest coverage: the table remembers which one settled it,
     and an earlier one that arrives late takes over. Rejected coverages are quarantined.
+
+    The plans are indexed once per run, and a batch reads only the enrollments' folders that its
+    coverages point into, so its cost does not follow the size of either.
     """
-    spark, plans = resources.sparkSession, of_type(stored, "InsurancePlan", broker.tenant)
-    schema = f"{ENROLLMENTS}, coverage_id bigint, last_updated timestamp"
-    table = Table(spark, filesystem.join(folder, "enrollments"), ["sid"], schema)
+    spark, plans = resources.sparkSession, settlement.plan_index(stored, broker.tenant).stored()
+    schema = f"{ENROLLMENTS}, coverage_id bigint, last_updated timestamp, bucket bigint"
+    root = filesystem.join(folder, "enrollments")
+    table = Table(spark, root, ["sid", "bucket"], schema, partition_by=["bucket"])
     quarantine = Table(spark, filesystem.join(folder, "quarantine"))
-    table.replace(enrollments, "start")
+    bucket = F.pmod(F.shiftright("sid", _RUN_BITS), F.lit(_BUCKETS))
+    table.replace(enrollments.withColumn("bucket", bucket), "start")
     rank = F.struct("last_updated", "coverage_id")
 
     def settle(coverages: DataFrame, load: str) -> None:
-        offers = materialize(settlement.offers(coverages, plans, broker), "offers")
-        quarantine.append(offers.where(F.isnotnull("reason")), load)
+        offers = settlement.offers(coverages, plans, broker).withColumn("bucket", bucket)
+        offers = materialize(offers, "offers")
+        quarantine.append(offers.where(F.isnotnull("reason")).drop("bucket"), load)
 
+        touched = F.col("bucket").isin(offers.agg(F.collect_set("bucket")).first()[0])
         was_pending = F.isnotnull("coverage_id") | (F.col("status") == settlement.PENDING)
-        open_rows = table.read(before=load).where(was_pending).select("sid", rank.alias("held"))
+        open_rows = table.read(before=load).where(touched & was_pending)
+        open_rows = open_rows.select("sid", rank.alias("held"))
         best = keep_first(offers.where(F.isnull("reason")), ["sid"], [rank])
         wins = F.isnull("held.coverage_id") | (rank < F.col("held"))
         table.upsert(best.join(open_rows, "sid").where(wins), load)
 
     run_stream(settlement.broker_coverages(resources, broker), folder, settle, every)
-    return table.read().drop("last_updated")
+    return table.read().drop("last_updated", "bucket")

@@ -67,24 +67,22 @@ def maintain_links(
 def maintain_hourly_counts(rows: DataFrame, folder: str, *, every: str | None = None) -> DataFrame:
     """Keep the rows and files per tenant, feed and UTC hour current, and return the table.
 
-    Spark's state holds one running count per file and hour; the hours that a batch touches are
-    summed up from those.
+    Each batch appends its counts per file and hour to a table, from which the hours that it
+    touches are summed up anew. The stream itself keeps no state.
     """
     spark = rows.sparkSession
     arrival = {"arrival_day": utc_day("modified_at"), "arrival_hour": utc_hour("modified_at")}
-    per_file = rows.withColumns(arrival).groupBy(*HOUR, "file_name").count()
-    files = Table(spark, filesystem.join(folder, "files"), [*HOUR, "file_name"], per_file.schema)
+    files = Table(spark, filesystem.join(folder, "file_counts"))
     hours = Table(spark, filesystem.join(folder, "hours"), HOUR, _HOURS)
 
-    def upsert(changed: DataFrame, load: str) -> None:
-        if load in files.loads():
-            # Spark saves its state while the batch is read, so a replayed one must be read too.
-            changed.write.save(format="noop", mode="overwrite")
-        files.upsert(changed, load)
+    def upsert(batch: DataFrame, load: str) -> None:
+        files.append(batch.groupBy(*batch.columns).count(), load)
         touched = files.written_by(load).select(*HOUR).distinct()
         of_hours = lookup_join(files.read(), touched, HOUR, "left_semi").groupBy(*HOUR)
-        totals = of_hours.agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"))
+        totals = of_hours.agg(
+            F.sum("count").alias("row_count"), F.count_distinct("file_name").alias("file_count")
+        )
         hours.upsert(totals, load)
 
-    run_stream(per_file, folder, upsert, every)
+    run_stream(rows.withColumns(arrival).select(*HOUR, "file_name"), folder, upsert, every)
     return hours.read()

@@ -12,9 +12,9 @@ Handler = Callable[[DataFrame, str], None]
 def run_stream(stream: DataFrame, folder: str, handle: Handler, every: str | None = None) -> None:
     """Call ``handle(batch, load)`` for all that has arrived since the last run, and stop.
 
-    With ``every``, such as ``"1 hour"``, keep looking for more at that interval instead. For an
-    aggregation, a batch holds the groups that changed. A batch that is replayed after a stop has
-    the same load name, so the tables that already have its commit skip it.
+    With ``every``, such as ``"1 hour"``, keep looking for more at that interval instead. A batch
+    that is replayed after a stop has the same load name, so the tables that already have its
+    commit skip it.
     """
     spark = stream.sparkSession
 
