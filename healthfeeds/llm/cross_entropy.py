@@ -20,7 +20,6 @@ from healthfeeds.llm.corpus import encoded, identified
 from healthfeeds.llm.slabs import Columns, map_slabs, numbers
 from healthfeeds.llm.storage import store
 from healthfeeds.llm.texts import Words
-from healthfeeds.operators.joins import flag_matches
 
 # Token 0 is unused, so n-grams of different lengths never share a number. A word outside the
 # vocabulary becomes one of 256 tokens, by its last byte.
@@ -54,7 +53,9 @@ def score_cross_entropy_difference(
     tokens = map_slabs(
         texts, lambda slab: coding.encode(slab, words), "doc_id bigint, size bigint, tokens binary"
     )
-    tokens = store(flag_matches(tokens, target, ["doc_id"], "in_target"), "tokens")
+    # The target grows with the corpus, so it is never broadcast.
+    members = target.select("doc_id", F.lit(True).alias("in_target")).distinct().hint("merge")
+    tokens = store(tokens.join(members, "doc_id", "left").fillna({"in_target": False}), "tokens")
     sizes = tokens.agg(F.sum(F.when(F.col("in_target"), F.col("size"))), F.sum("size")).first()
     models = _Models(coding, np.array([size or 0 for size in sizes]), smoothing)
 

@@ -7,10 +7,11 @@ projection, without a shuffle or a join.
 import json
 import math
 import string
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthfeeds.llm.storage import store
@@ -19,6 +20,8 @@ ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+
+# In training, the bias is the weight of a bucket that every URL has.
 _BIAS = -1
 _STEP_SIZE, _WEIGHT_DECAY = 0.5, 1e-5
 
@@ -52,7 +55,7 @@ class UrlModel:
         """For a row that has the ``buckets`` of its n-grams."""
         weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
         total = F.aggregate("buckets", F.lit(0.0), lambda sum_, at: sum_ + F.get(weights, at))
-        return 1 / (1 + F.exp(-self.bias - total * _bucket_value()))
+        return _sigmoid(self.bias + total * _bucket_value())
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -91,25 +94,33 @@ def fit_url_model(
     sample = labelled.select("url", "blocked").where(F.isnotnull("blocked"))
     sample = sample.orderBy(F.xxhash64("url"), "url", "blocked").limit(sample_size)
     examples = _with_buckets(sample.select("blocked", *_host_and_path()), buckets)
-    examples = store(examples, "labelled-urls").coalesce(1)
-    count = examples.count()
+    examples = store(examples.withColumn("example", F.monotonically_increasing_id()), "urls")
+    count, value = examples.count(), F.when(F.col("at") == _BIAS, 1.0).otherwise(_bucket_value())
+    terms = examples.coalesce(1).withColumn("at", F.explode(F.array_append("buckets", _BIAS)))
+    terms = terms.withColumn("value", value)
 
-    # The last parameter is the bias.
-    parameters, squares = [0.0] * (buckets + 1), [1e-12] * (buckets + 1)
+    weights, squares = defaultdict(float), defaultdict(lambda: 1e-12)
     for _ in range(steps if count else 0):
-        for at, total in _gradient(examples, UrlModel(parameters[:_BIAS], parameters[_BIAS])):
-            slope = total / count + _WEIGHT_DECAY * parameters[at]
+        for at, total in _gradient(terms, weights):
+            slope = total / count + _WEIGHT_DECAY * weights[at]
             squares[at] += slope**2
-            parameters[at] -= _STEP_SIZE * slope / math.sqrt(squares[at])
-    return UrlModel(parameters[:_BIAS], parameters[_BIAS])
+            weights[at] -= _STEP_SIZE * slope / math.sqrt(squares[at])
+    return UrlModel([round(weights.get(at, 0), 6) for at in range(buckets)], weights[_BIAS])
+
+
+def _gradient(terms: DataFrame, weights: Mapping[int, float]) -> list[tuple[int, float]]:
+    """The slope of the summed log loss in each bucket, from a row per example and bucket."""
+    listed = F.from_json(F.lit(json.dumps(list(weights.items()))), "array<array<double>>")
+    pairs = terms.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("pair"))
+    current = F.broadcast(pairs.selectExpr("int(pair[0]) AS at", "pair[1] AS weight"))
+    margin = F.sum(F.col("weight") * F.col("value")).over(Window.partitionBy("example"))
+    error = _sigmoid(F.zeroifnull(margin)) - F.col("blocked").cast("double")
+    slopes = terms.join(current, "at", "left").withColumn("slope", error * F.col("value"))
+    return slopes.groupBy("at").agg(F.sum("slope")).collect()
 
 
-def _gradient(examples: DataFrame, model: UrlModel) -> list[tuple[int, float]]:
-    error = model.block_probability() - F.col("blocked").cast("double")
-    errors = examples.select("buckets", error.alias("error"), _bucket_value().alias("value"))
-    terms = errors.withColumn("at", F.explode(F.array_append("buckets", _BIAS)))
-    value = F.when(F.col("at") == _BIAS, 1.0).otherwise(F.col("value"))
-    return terms.groupBy("at").agg(F.sum(F.col("error") * value)).collect()
+def _sigmoid(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
 
 
 def _host_and_path() -> tuple[Column, Column]:
