@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.llm.arrays import GOLDEN, Ragged, mix, offsets_of
+from healthfeeds.llm.arrays import GOLDEN, Ragged, dense_ranks, mix, offsets_of
 from healthfeeds.llm.census import BLOCK_BYTES, Census, Lookup, take_census
 from healthfeeds.llm.corpus import encoded, identified
 from healthfeeds.llm.slabs import Columns, map_slabs, numbers
