@@ -1,7 +1,8 @@
 """Looking rows up by several of their lists at once, such as a given name, family and contact."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 from math import prod
 from typing import Self
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.arrays import length
 from healthfeeds.operators.joins import lookup_join
-from healthfeeds.scratch import counted, materialize
+from healthfeeds.scratch import counted
 
 # A row with more combinations than this is indexed by its single values instead.
 MAX_COMBINATIONS = 256
@@ -21,40 +22,36 @@ class CombinationIndex:
     """Finds the holders that have one wanted value in each of their lists ``keys``.
 
     Joining on one key and checking the others would pair everyone who shares a common value, so a
-    holder with short lists is ``written_out`` under all its combinations. Long lists would
-    multiply; they get ``postings`` of single values, which a wanted combination probes by its
-    rarest value. Holders are only ever sought within the same ``scope``.
+    holder with short lists is written out under all its combinations. Long lists would multiply;
+    they are posted under their single values, which a wanted combination probes by its rarest
+    value. Holders are only ever sought within the same ``scope``.
     """
 
-    scope: Sequence[str]
+    holders: DataFrame
     keys: Sequence[str]
-    written_out: DataFrame
-    postings: DataFrame | None
+    scope: Sequence[str]
+    has_postings: bool
 
     @classmethod
     def of(cls, holders: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> Self:
-        """Index rows with a unique, sortable ``holder``. Each key is a list without repeats."""
+        """Store rows with a unique, sortable ``holder``. Each key is a list without repeats."""
         is_wide = prod(length(key).cast("double") for key in keys) > MAX_COMBINATIONS
-        written_out = holders.where(~is_wide).select(*scope, *keys, "holder")
-        for key in keys:
-            written_out = written_out.withColumn(key, F.explode_outer(key))
-        postings = (
-            holders.where(is_wide)
-            .select(*scope, "holder", F.posexplode(F.array(*keys)).alias("_key", "_value"))
-            .withColumn("_value", F.explode("_value"))
-        )
-        return cls(scope, keys, written_out, postings)
+        stored, wide = counted(holders.withColumn("_wide", is_wide), "holders", F.col("_wide"))
+        return cls(stored, keys, scope, wide > 0)
 
-    def stored(self) -> Self:
-        """The same index computed once, for use on many batches."""
-        postings, count = counted(self.postings, "postings")
-        written_out = materialize(self.written_out, "combinations")
-        return replace(self, written_out=written_out, postings=postings if count else None)
+    @cached_property
+    def postings(self) -> DataFrame:
+        """Each holder with long lists, once per ``_value`` of each ``_key``."""
+        lists = self._with_terms(self.holders.where("_wide"))
+        return lists.select(*self.scope, "holder", "_key", F.explode("_value").alias("_value"))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """Add ``holder_count`` and ``first_holder``, both null where nobody holds a row's keys."""
-        combination, held = [*self.scope, *self.keys], self.written_out
-        if self.postings is not None:
+        combination = [*self.scope, *self.keys]
+        held = self.holders.where(~F.col("_wide")).select(*combination, "holder")
+        for key in self.keys:
+            held = held.withColumn(key, F.explode_outer(key))
+        if self.has_postings:
             held = held.unionByName(self._verified(self.candidates(wanted)))
         found = held.groupBy(*combination).agg(
             F.count("*").alias("holder_count"), F.min("holder").alias("first_holder")

@@ -34,12 +34,10 @@ from healthfeeds.functions.text import (
     folded,
     recode,
 )
-from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.combinations import CombinationIndex
 from healthfeeds.operators.joins import flag_matches
 from healthfeeds.operators.mapping import Rules, apply_mapping
 from healthfeeds.plans.stored import as_stored, nested_identifiers, of_type
-from healthfeeds.scratch import materialize, precompute
 
 COVERAGE_FEED = "coverage"
 PLAN_FEED = "plan"
@@ -142,7 +140,6 @@ class PatientIndex:
 
     by_name: CombinationIndex
     own_ids: DataFrame
-    placeholder: DataFrame
 
     @classmethod
     def of(cls, stored: DataFrame, broker: Broker = Broker()) -> Self:
@@ -153,17 +150,12 @@ class PatientIndex:
             is_placeholder(broker).alias("is_placeholder"),
             *lists.values(),
         )
-        people = materialize(people, "people")
-        return cls(
-            CombinationIndex.of(people, list(lists)),
-            of_type(stored, "Patient", broker.tenant).select(F.col("resource_id").alias("_pid")),
-            people.where("is_placeholder").agg(F.min("holder").alias("holder")),
-        )
+        own = of_type(stored, "Patient", broker.tenant).select(F.col("resource_id").alias("_pid"))
+        return cls(CombinationIndex.of(people, list(lists)), own)
 
-    def stored(self) -> Self:
-        """The same index computed once, for use on many batches."""
-        own_ids = materialize(self.own_ids, "patient-ids")
-        return type(self)(self.by_name.stored(), own_ids, precompute(self.placeholder))
+    def placeholder(self) -> Column:
+        """The id of the first placeholder, as a scalar subquery; null without one."""
+        return self.by_name.holders.where("is_placeholder").agg(F.min("holder")).scalar()
 
 
 def match_patients(rows: DataFrame, patients: PatientIndex) -> DataFrame:
@@ -178,13 +170,13 @@ def match_patients(rows: DataFrame, patients: PatientIndex) -> DataFrame:
         "_family": folded("last_name"),
         "_contact": folded(F.coalesce("email", "phone")),
     }
-    named = patients.by_name.look_up(with_computed(rows, keys))
+    named = patients.by_name.look_up(rows.withColumns(keys))
     found = flag_matches(named, patients.own_ids, ["_pid"], "_known")
     methods = {"pid": F.col("_known"), "name": F.isnotnull("first_holder")}
     by_id = F.when(F.col("_known"), F.col("_pid"))
     return found.select(
         *rows.columns,
-        F.coalesce(by_id, "first_holder", patients.placeholder.scalar()).alias("patient_id"),
+        F.coalesce(by_id, "first_holder", patients.placeholder()).alias("patient_id"),
         first_reason(methods, "placeholder").alias("match_method"),
     )
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,10 +68,10 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     return spark.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
 
-def counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """`materialize`, with the number of rows as counted on the way."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
+def counted(rows: DataFrame, purpose: str, where: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows, or of those ``where``, as counted on the way."""
+    written, count = Observation(), F.count("*") if where is None else F.count_if(where)
+    stored = materialize(rows.observe(written, count.alias("rows")), purpose)
     return stored, written.get["rows"]
 
 

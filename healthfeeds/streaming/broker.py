@@ -84,7 +84,7 @@ def maintain_coverages(
     The two share a row, so neither can be stored without the other. The Coverage's fields are
     null where the row is unprocessed. The patients of ``stored`` are indexed once per run.
     """
-    spark, patients = rows.sparkSession, PatientIndex.of(stored, broker).stored()
+    spark, patients = rows.sparkSession, PatientIndex.of(stored, broker)
     processed = F.col("outcome") == PROCESSED
     resource = [F.when(processed, value).alias(name) for name, value in coverage_fields().items()]
 
@@ -115,7 +115,7 @@ def maintain_enrollments(
     The plans are indexed once per run, and a batch reads only the enrollments' folders that its
     coverages point into, so its cost does not follow the size of either.
     """
-    spark, plans = resources.sparkSession, settlement.plan_index(stored, broker.tenant).stored()
+    spark, plans = resources.sparkSession, settlement.plan_index(stored, broker.tenant)
     schema = f"{ENROLLMENTS}, coverage_id bigint, last_updated timestamp, bucket bigint"
     root = filesystem.join(folder, "enrollments")
     table = Table(spark, root, ["sid", "bucket"], schema, partition_by=["bucket"])

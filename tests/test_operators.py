@@ -143,7 +143,7 @@ def test_short_and_long_lists_hold_the_same_wanted_combinations(spark, monkeypat
     wanted = spark.createDataFrame([(1, 1), (1, 1), (3, 2), (1, 4), (1, None)], "a int, b int")
     index = combinations.CombinationIndex.of(holders, ["a", "b"])
     found = [(1, 1, 2, 1), (1, 1, 2, 1), (1, 4, None, None), (1, None, None, None), (3, 2, 1, 2)]
-    assert values(index.look_up(wanted)) == values(index.stored().look_up(wanted)) == found
+    assert values(index.look_up(wanted)) == found
 
 
 def test_wide_holders_of_one_hot_value_are_not_paired_with_all_who_seek_it(spark):
