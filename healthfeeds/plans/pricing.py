@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.arrays import distinct_present
 from healthfeeds.functions.text import ColumnOrName, first_reason, to_column
-from healthfeeds.operators.columns import with_computed
-from healthfeeds.operators.joins import lookup_join
+from healthfeeds.operators.joins import lookup_join, stack
 from healthfeeds.operators.medians import lower_medians
 from healthfeeds.operators.selection import keep_last, recent_files, rows_of_files
 from healthfeeds.plans.claims import billing_code
@@ -21,7 +20,9 @@ from healthfeeds.plans.rates import (
     checked_rates,
     defined_groups,
     rates_of,
+    resolve_rates,
 )
+from healthfeeds.scratch import materialize
 
 SERVICE = ("network", "billing_code")
 
@@ -58,37 +59,44 @@ def group_npis(groups: ColumnOrName) -> Column:
 def provider_prices(files: PriceFiles) -> DataFrame:
     """Each provider's lowest and highest amount per network and service, and of how many rates.
 
-    A service's rates are first reduced to one row per distinct set of provider groups, and only
-    those rows meet the groups' providers. No list of providers is copied or gathered per rate.
+    Rates are reduced per service and largest provider group before they meet that group's
+    providers, so a huge group is expanded once per service. Only a rate's smaller groups are
+    expanded per rate, less the providers that its largest group has counted already.
     """
-    offer = [*FILE, "billing_code", "group_set"]
-    offers = (
-        rates_of(files.items)
-        .withColumn("group_set", F.sort_array(F.array_distinct("rate.provider_references")))
-        .transform(with_computed, {"amounts": rate_amounts()})
+    groups = defined_groups(files.references).withColumn("npis", group_npis("provider_groups"))
+    groups = materialize(groups.select(*GROUP, "npis"), "groups")
+    size_and_id = F.struct(F.size("npis"), "provider_group_id")
+    sized = groups.select(*GROUP, F.array(size_and_id).alias("members"))
+    ids = F.array_distinct(F.sort_array("members", asc=False)["provider_group_id"])
+    resolved = resolve_rates(files.items, sized, *FILE, "billing_code", amounts=rate_amounts())
+    rates = materialize(
+        accepted(resolved)
         .where(F.array_size("amounts") > 0)
-        .groupBy(*offer)
-        .agg(
-            F.min(F.array_min("amounts")).alias("low"),
-            F.max(F.array_max("amounts")).alias("high"),
-            F.count("*").alias("rates"),
-        )
-        .withColumn("offer_id", F.unhex(F.sha2(F.to_json(F.struct(*offer)), 256)))
+        .withColumns({"low": F.array_min("amounts"), "high": F.array_max("amounts")})
+        .withColumns({"members": ids, "rates": F.lit(1), "provider_group_id": F.get(ids, 0)})
+        .drop("amounts"),
+        "rates",
     )
-    uses = offers.withColumn("provider_group_id", F.explode("group_set")).drop("group_set")
-    unresolved = lookup_join(uses, files.references.select(*GROUP).distinct(), GROUP, "left_anti")
-    groups = defined_groups(files.references).withColumn("npis", group_npis("provider_groups"))
-    return (
-        lookup_join(uses.join(unresolved, "offer_id", "left_anti"), groups, GROUP, "inner")
-        .select(*SERVICE, F.explode("npis").alias("npi"), "offer_id", "low", "high", "rates")
-        .distinct()
-        .groupBy(*SERVICE, "npi")
-        .agg(
-            F.min("low").alias("min_rate"),
-            F.max("high").alias("max_rate"),
-            F.sum("rates").alias("document_count"),
+
+    def reduced(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.min("low").alias("low"), F.max("high").alias("high"), F.sum("rates").alias("rates")
         )
+
+    def per_provider(rows: DataFrame) -> DataFrame:
+        listed = lookup_join(rows, groups, GROUP, "inner")
+        return listed.withColumn("npi", F.explode("npis")).drop("npis", "provider_group_id")
+
+    of_largest = per_provider(reduced(rates, *GROUP, "billing_code"))
+    smaller = rates.withColumnRenamed("provider_group_id", "largest").withColumn(
+        "provider_group_id", F.explode(F.array_remove("members", F.col("largest")))
     )
+    of_smaller = per_provider(smaller.drop("members"))
+    of_smaller = of_smaller.withColumnRenamed("largest", "provider_group_id")
+    counted = groups.select(*GROUP, F.explode("npis").alias("npi"))
+    of_smaller = lookup_join(of_smaller, counted, counted.columns, "left_anti").distinct()
+    prices = reduced(stack([of_largest, of_smaller]), *SERVICE, "npi")
+    return prices.toDF(*SERVICE, "npi", "min_rate", "max_rate", "document_count")
 
 
 def provider_counts(files: PriceFiles) -> DataFrame:
