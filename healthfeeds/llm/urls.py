@@ -110,6 +110,7 @@ def fit_url_model(
 
 def _gradient(terms: DataFrame, weights: Mapping[int, float]) -> list[tuple[int, float]]:
     """The slope of the summed log loss in each bucket, from a row per example and bucket."""
+    # There is at most a weight per bucket, so they fit in a literal and in a broadcast.
     listed = F.from_json(F.lit(json.dumps(list(weights.items()))), "array<array<double>>")
     pairs = terms.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("pair"))
     current = F.broadcast(pairs.selectExpr("int(pair[0]) AS at", "pair[1] AS weight"))
