@@ -22,7 +22,7 @@ from healthfeeds.llm.storage import store
 BLOCK_BYTES = 1 << 20
 
 # There is a shard for this many full blocks, which bounds the distinct keys that it holds.
-BLOCKS_PER_SHARD = 2
+BLOCKS_PER_SHARD = 8
 
 # Takes the keys that a block tallied, in any order, and returns the total of each.
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -126,11 +126,12 @@ def take_census(
 
 def _pack(slab: pa.RecordBatch) -> Columns:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, slab.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, slab.schema, options=options) as writer:
         writer.write_batch(slab)
-    packed = sink.getvalue().to_pybytes()
-    return {"size": [len(packed)], "rows": [packed]}
+    return {"size": [slab.nbytes], "rows": [sink.getvalue().to_pybytes()]}
 
 
 def _unpack(block: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.ipc.open_stream(block["rows"][0].as_py()).read_next_batch()
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(block["rows"][0].as_py(), options=options).read_next_batch()

@@ -1,9 +1,10 @@
 """Removing long repeated word sequences, by recompression.
 
-Each pass over the cluster climbs one level: it names that level's runs and pairs, and counts the
-names over the whole corpus. A window with a unique name in its interior cannot be a repeat, so
-only the passages around the other windows go on to the next pass. The last pass verifies them by
-their signatures, the symbols of all levels that spell them out, and finds each one's first place.
+Each pass over the cluster climbs two levels higher: it names the runs and pairs up to there, and
+counts the names over all passages. A window with a unique name in its interior cannot be a repeat,
+so only the passages around the other windows go on to the next pass. The last pass verifies them
+by their signatures, the symbols of all levels that spell them out, and finds each one's first
+place.
 """
 
 from dataclasses import dataclass
@@ -22,17 +23,18 @@ from healthfeeds.llm.slabs import Columns, map_slabs, numbers
 from healthfeeds.llm.spans import SPANS, cut_out, with_spans
 from healthfeeds.llm.texts import Words
 
+_LEVELS_PER_PASS = 2
 _PASSAGES = "doc_id bigint, start bigint, text binary"
 _REPEATS = "doc_id bigint, start bigint, end bigint"
 
 
 def remove_repeated_words(
-    documents: DataFrame, length: int = 20, levels: int = 2, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, length: int = 20, sieves: int = 2, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Cut every sequence of ``length`` words that also starts earlier in the corpus.
 
     Earlier is in a document with a smaller id, or further up in the same one. Copies may overlap,
-    and never cross documents. ``levels`` is the number of passes that narrow the search; like
+    and never cross documents. ``sieves`` is the number of passes that narrow the search; like
     ``block_bytes``, it does not change the result.
 
     Returns per document ``n_words``, the ``removed`` spans of words, and the words that are
@@ -40,8 +42,8 @@ def remove_repeated_words(
     """
     texts = encoded(identified(documents))
     passages = texts.withColumn("start", F.lit(0).cast("bigint"))
-    for level in range(1, levels + 1):
-        sieve = _Sieve(length, level)
+    for number in range(1, sieves + 1):
+        sieve = _Sieve(length, number * _LEVELS_PER_PASS)
         census = Census(sieve.tally, _count_to_two, np.dtype(np.uint64), np.dtype(np.uint8))
         passages = take_census(census, passages, sieve.survivors, _PASSAGES, block_bytes)
 
@@ -72,21 +74,23 @@ class _Windows:
 
 @dataclass(frozen=True)
 class _Sieve:
-    """The pass that keeps the windows whose interior symbols of one level are all shared."""
+    """The pass that keeps the windows whose interior symbols up to ``level`` are all shared."""
 
     length: int
     level: int
 
     def tally(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        names = _fresh_names(self._parses(_Windows(block, self.length)))
+        words, no_windows = Words.of(block["text"]).hashes().values, np.empty(0, np.int64)
+        names = _fresh_names(self._parses(Parse.of(words, no_windows, self.length)))
         return names, np.ones(len(names), np.uint8)
 
     def survivors(self, block: pa.RecordBatch, lookup: Lookup) -> Columns:
         windows = _Windows(block, self.length)
-        parses = self._parses(windows)
-        counts = np.split(lookup(_fresh_names(parses)), [len(parses[0].fresh)])
+        parses = self._parses(windows.parse)
+        counts = lookup(_fresh_names(parses))
         shared = np.ones(len(windows.starts), bool)
-        for parse, seen in zip(parses, counts, strict=True):
+        for parse in parses:
+            seen, counts = np.split(counts, [len(parse.fresh)])
             unique = np.zeros(len(parse.names), bool)
             unique[parse.fresh] = seen == 1
             unique_before = offsets_of(unique)
@@ -98,9 +102,9 @@ class _Sieve:
         bounds = zip(words.begins[begins].tolist(), words.ends[ends - 1].tolist(), strict=True)
         return {"doc_id": doc_ids, "start": starts, "text": [data[a:b] for a, b in bounds]}
 
-    def _parses(self, windows: _Windows) -> list[Parse]:
-        """The level's runs, and its pairs."""
-        return list(islice(windows.parse.steps(), 2 * self.level - 1, 2 * self.level + 1))
+    def _parses(self, lowest: Parse) -> list[Parse]:
+        """Each level's runs, and its pairs."""
+        return list(islice(lowest.steps(), 1, 2 * self.level + 1))
 
 
 @dataclass(frozen=True)
