@@ -22,7 +22,7 @@ from healthfeeds.llm.storage import store
 BLOCK_BYTES = 1 << 20
 
 # There is a shard for this many full blocks, which bounds the distinct keys that it holds.
-BLOCKS_PER_SHARD = 8
+BLOCKS_PER_SHARD = 4
 
 # Takes the keys that a block tallied, in any order, and returns the total of each.
 Lookup = Callable[[np.ndarray], np.ndarray]

@@ -12,9 +12,14 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give each text its sorted ``spans``, null without any. Its length bounds their number."""
+    """Give each text its sorted ``spans``, null without any. Its length bounds their number.
+
+    The spans grow with the corpus, and are many times larger than their files let Spark assume,
+    so they are never broadcast.
+    """
     gathered = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    return texts.join(store(spans.groupBy("doc_id").agg(gathered), "spans"), "doc_id", "left")
+    by_document = store(spans.groupBy("doc_id").agg(gathered), "spans")
+    return texts.join(by_document.hint("merge"), "doc_id", "left")
 
 
 def cut_out(
