@@ -15,7 +15,10 @@ from healthfeeds.sources.positions import read_lines
 
 
 def read_rosters(spark: SparkSession, archives: Sequence[FileInfo]) -> Records:
-    """One row per line: ``file_name``, its position as ``batch_index``, and the trimmed cells."""
+    """One row per line: ``file_name``, its position as ``batch_index``, and the trimmed cells.
+
+    A line with more cells than a roster has is returned apart, as it was written.
+    """
     lines = (
         read_lines(spark, unpack(spark, archives, open_text_member))
         .withColumn("cells", F.split("line", "\t"))
