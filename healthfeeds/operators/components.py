@@ -30,10 +30,10 @@ def connected_components(edges: DataFrame, slab_edges: int = SLAB_EDGES) -> Data
     is named after one of its nodes; which one is not specified.
     """
     edges = edges.select("source", "target").where(F.col("source") != F.col("target"))
-    edges = materialize(edges, "edges")
+    edges, left = counted(edges, "edges")
     renamings = []
     for seed in count():
-        renaming = materialize(_choose_names(edges, seed, slab_edges), "components")
+        renaming = materialize(_choose_names(edges, left, seed, slab_edges), "components")
         renamings.append(renaming)
         renamed = _rename(_rename(edges, "source", renaming), "target", renaming)
         edges, left = counted(renamed.where(F.col("source") != F.col("target")).distinct(), "edges")
@@ -53,7 +53,7 @@ def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_name", column)).drop("_name")
 
 
-def _choose_names(edges: DataFrame, seed: int, slab_edges: int) -> DataFrame:
+def _choose_names(edges: DataFrame, edge_count: int, seed: int, slab_edges: int) -> DataFrame:
     """Per node, the lowest-priority node that any task found connected to it."""
     node_type = edges.schema["source"].dataType.simpleString()
 
@@ -61,9 +61,11 @@ def _choose_names(edges: DataFrame, seed: int, slab_edges: int) -> DataFrame:
         for slab in _slabs(batches, slab_edges):
             yield _contract_slab(slab)
 
-    # Rebalancing brings a node's edges together, and splits the partition of a hot node.
+    # Rebalancing brings a node's edges together, and splits the partition of a hot node. Tasks
+    # get full slabs, since a few edges scattered over many tasks would need many more passes.
     return (
         edges.hint("rebalance", "source")
+        .coalesce(edge_count // slab_edges + 1)
         .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in edges.columns})
         .mapInArrow(contract, f"node {node_type}, component {node_type}, priority bigint")
         .groupBy("node")

@@ -5,9 +5,11 @@ import re
 from collections import defaultdict
 from datetime import date
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 
+from healthfeeds.operators import components
 from healthfeeds.operators.components import connected_components
 from healthfeeds.operators.similarity import MISS_RATE, banding, similar_links, similar_pairs
 from healthfeeds.queries.rates import provider_affiliation_clusters
@@ -19,7 +21,7 @@ from healthfeeds.queries.store import (
 )
 from healthfeeds.queries.store_sql import MEMBER_REGISTRY_APPEND
 from healthfeeds.scratch import counted, local_table
-from tests.support import assert_same_rows, landed, run_sql, values
+from tests.support import assert_same_rows, landed, run_sql, settings, values
 
 
 def reachable(nodes, edges) -> dict[object, set]:
@@ -132,6 +134,17 @@ def test_crowded_buckets_and_many_copies_are_tiled_without_loss(spark):
     assert found == sorted(true_pairs(organizations))
 
 
+def test_few_edges_take_one_pass_however_many_partitions_there_are(spark):
+    chain = spark.range(300).selectExpr("id AS source", "id + 1 AS target")
+    with (
+        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        patch.object(components, "_choose_names", wraps=components._choose_names) as passes,
+    ):
+        labels = values(connected_components(chain), "component")
+    assert (len(labels), len(set(labels)), passes.call_count) == (301, 1, 1)
+    assert connected_components(chain.limit(0)).isEmpty()
+
+
 def test_a_chain_of_numbered_stores_is_one_cluster_with_few_edges(spark):
     name = "'saint example regional medical centre pharmacy and drug store no ' || id"
     rows = spark.range(2000).selectExpr("'t' AS tenant", "id", f"{name} AS text")
