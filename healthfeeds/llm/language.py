@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from healthfeeds.llm.arrays import Ragged, offsets_of
 from healthfeeds.llm.corpus import encoded, identified, whole_text
 from healthfeeds.llm.kneser_ney import CharacterModel, Level, levels_of
+from healthfeeds.llm.sampling import sample_per_group
 from healthfeeds.llm.slabs import Columns, map_slabs
 from healthfeeds.llm.storage import store
 from healthfeeds.llm.texts import code_points, per_character
@@ -27,6 +28,9 @@ ORDER = 5
 
 _SPACE = ord(" ")
 
+# A language's n-grams compete for its quota in shards of this size, each in a task of its own.
+_NGRAMS_PER_SHARD = 2048
+
 # Texts longer than this vary more by subject than by chance.
 _SETTLED_LENGTH = 200
 
@@ -87,11 +91,10 @@ def fit_language_identifier(
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """A third of the documents may calibrate, unless that would leave a language no others."""
-    draw = F.xxhash64("doc_id")
-    ids = labelled.select("doc_id", "lang", (F.pmod(draw, F.lit(3)) == 0).alias("calibrates"))
-    rank = F.row_number().over(Window.partitionBy("lang", "calibrates").orderBy(draw, "doc_id"))
+    calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    ids = labelled.select("doc_id", "lang", calibrates.alias("calibrates"))
     has_others = F.bool_or(~F.col("calibrates")).over(Window.partitionBy("lang"))
-    chosen = ids.withColumn("rank", rank).where(F.col("rank") <= size)
+    chosen = sample_per_group(ids, ["lang", "calibrates"], size)
     chosen = chosen.select("doc_id", (F.col("calibrates") & has_others).alias("calibrates"))
     texts = labelled.select(
         "doc_id", F.col("lang").cast("string"), whole_text().cast("binary").alias("text")
@@ -102,13 +105,15 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
 
 def _estimate(sample: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
     quota = max_ngrams // max(sample.select("lang").distinct().count(), 1)
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
+    shards = quota // _NGRAMS_PER_SHARD + 1
+    shard = F.pmod(F.xxhash64("gram"), F.lit(shards))
+    by_frequency = Window.partitionBy("lang", shard).orderBy(F.desc("count"), "gram")
     counts = (
         map_slabs(encoded(sample, "lang"), _count, "lang string, gram binary, count bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= quota)
+        .where(F.col("rank") <= quota // shards)
         .toArrow()
     )
     return {
