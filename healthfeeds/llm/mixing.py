@@ -77,9 +77,14 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents, with their own columns, each as often as a `plan_mix` takes it."""
+    """The documents, with their own columns, each as often as a `plan_mix` takes it.
+
+    The counts are stored first, so Spark knows their size and spares the texts a shuffle if they
+    are few enough to broadcast.
+    """
     rows = identified(documents).select("doc_id", F.struct("*").alias("row"))
-    taken = rows.join(plan.where(F.col("copies") > 0).select("doc_id", "copies"), "doc_id")
+    counts = store(plan.where(F.col("copies") > 0).select("doc_id", "copies"), "copies")
+    taken = rows.join(counts, "doc_id")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
