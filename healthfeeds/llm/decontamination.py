@@ -1,10 +1,13 @@
 """Finding benchmark items inside documents.
 
-Every item-sized window of every document gets the SimHash of its word pairs. Fingerprints are cut
-into four blocks. One that lies within the radius of an item's lies within a quarter of it in some
-block, so tables of those block values miss none (Norouzi, Punjani and Fleet, "Fast search in
-Hamming space with multi-index hashing", 2012). Each candidate is then compared with the whole
-item exactly, shingle by shingle.
+Every shingle of every document is looked up among those of the items. By the Cauchy-Schwarz
+inequality, a window's squared cosine with an item is at most the share of the item's squared weight
+that lies on shingles of the window. Only windows that this bound rules out are skipped, so no copy
+is missed. The others are compared with the whole item exactly, shingle by shingle.
+
+Given a radius, the candidates come from the SimHash of each window's word pairs instead, by
+multi-index hashing (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
+hashing", 2012). That search can miss edited copies.
 
 The benchmark travels to the documents, which are scanned and never shuffled.
 """
@@ -21,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.llm.arrays import mix, offsets_of, ranges
+from healthfeeds.llm.arrays import Ragged, changes, hash_spans, mix, offsets_of, ranges
 from healthfeeds.llm.corpus import encoded, identified, whole_text
 from healthfeeds.llm.slabs import Columns, map_slabs
 from healthfeeds.llm.storage import store
@@ -38,6 +41,9 @@ _ITEM_BYTES = 64
 _SLAB_BYTES = 1 << 17
 _WINDOWS_IN_CACHE = 2048
 
+# Added to every bound, so that rounding never rules a window out.
+_SLACK = 1e-6
+
 _FIELDS = {
     "doc_id": "bigint",
     "item_id": "bigint",
@@ -47,22 +53,26 @@ _FIELDS = {
 }
 _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
 
+# A document's row, an item, the words at which it may begin, and a bound on each one's similarity.
+_Candidates = tuple[int, int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Matching:
     """When a window counts as a copy of an item.
 
-    Its fingerprint differs in at most ``radius`` bits, and the cosine between the two sets of
-    shingles is at least ``min_similarity``. A shingle weighs its characters times its count, so
-    runs of short, common words count for less. Items of fewer than ``min_words`` words could
-    occur by chance, and match nothing.
+    A window has as many words as the item, or fewer at either end of its document. The cosine
+    between the two sets of shingles is at least ``min_similarity``. A shingle weighs its
+    characters times its count, so runs of short, common words count for less. Items of fewer than
+    ``min_words`` words could occur by chance, and match nothing.
 
-    Each window size costs a pass over the words. Sizes are therefore rounded down to ``size_bits``
-    leading bits, which by default loses under a fifth, and an item is indexed under each of its
-    own windows of that size. A verbatim copy is found whatever these settings are.
+    With a ``radius``, the fingerprints must also differ in at most that many bits. Each window
+    size then costs a pass over the words, so sizes are rounded down to ``size_bits`` leading bits,
+    and an item is indexed under each of its own windows of that size. A verbatim copy is found
+    whatever these settings are.
     """
 
-    radius: int = 7
+    radius: int | None = None
     shingle_words: int = 5
     min_similarity: float = 0.8
     min_words: int = 5
@@ -180,6 +190,60 @@ def _pair_windows(words: np.ndarray) -> WindowFingerprints:
     return WindowFingerprints(mix(mix(words[:-1]) + words[1:]))
 
 
+def _shingle_hashes(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    hashes = words[starts]
+    for step in range(1, width):
+        hashes = mix(hashes) + words[starts + step]
+    return hashes
+
+
+class _ShingleTable:
+    """The distinct shingles of some items, each with its share of its item's squared weight."""
+
+    def __init__(self, words: Words, items: np.ndarray, width: int):
+        self._sizes, self._width = words.counts, width
+        counts = words.counts[items] - width + 1
+        starts, owners = ranges(words.offsets[items], counts), np.repeat(items, counts)
+        # The keys see only the low byte of a code point. The weights must tell all words apart.
+        points = words.texts.values
+        spans = words.begins * points.itemsize, words.ends * points.itemsize
+        names = _shingle_hashes(hash_spans(points.view(np.uint8), *spans), starts, width)
+        names = mix(names) + owners.view(np.uint64)
+        _, firsts, repeats = np.unique(names, return_index=True, return_counts=True)
+        starts, owners = starts[firsts], owners[firsts]
+        characters = offsets_of(words.ends - words.begins)
+        squares = (repeats * (characters[starts + width] - characters[starts])) ** 2.0
+        shares = squares / np.bincount(owners, squares)[owners]
+        keys = _shingle_hashes(words.hashes().values, starts, width)
+        order = np.argsort(keys)
+        self._keys, self._items, self._shares = keys[order], owners[order], shares[order]
+
+    def candidates(self, hashes: Ragged, min_similarity: float) -> Iterator[_Candidates]:
+        """Every window of these texts that shares enough with an item to be so similar to it."""
+        items, places, shares = self._hits(hashes)
+        rows = hashes.owner_of(places)
+        pairs = Ragged(shares, np.append(np.flatnonzero(changes(items, rows)), len(shares)))
+        for pair in np.flatnonzero(pairs.sums(shares) + _SLACK >= min_similarity**2):
+            first, last = pairs.offsets[pair : pair + 2]
+            at, reach = places[first:last], self._sizes[items[first]] - self._width
+            begins, before = np.arange(at[0] - reach, at[-1] + 1), np.append(0, shares[first:last])
+            low, high = before.cumsum()[np.searchsorted(at, [begins, begins + reach + 1])]
+            bounds = np.sqrt(np.minimum(high - low + _SLACK, 1))
+            possible = bounds >= min_similarity
+            yield rows[first], items[first], begins[possible], bounds[possible]
+
+    def _hits(self, hashes: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, place and share of each listed shingle in the texts, by item and place."""
+        starts = hashes.window_starts(self._width)
+        keys = _shingle_hashes(hashes.values, starts, self._width)
+        firsts = np.searchsorted(self._keys, keys)
+        hit = np.flatnonzero(self._keys.take(firsts, mode="clip") == keys)
+        counts = np.searchsorted(self._keys, keys[hit], side="right") - firsts[hit]
+        listed, places = ranges(firsts[hit], counts), np.repeat(starts[hit], counts)
+        order = np.argsort(self._items[listed], kind="stable")
+        return self._items[listed[order]], places[order], self._shares[listed[order]]
+
+
 @dataclass
 class _ItemIndex:
     """Part of a benchmark. Only its texts are sent; each task builds the tables for itself."""
@@ -192,6 +256,16 @@ class _ItemIndex:
     def words(self) -> Words:
         return plain_words(pa.array(self.texts, pa.binary()))
 
+    @cached_property
+    def shingles(self) -> list[_ShingleTable]:
+        """A table per width of shingle. An item shorter than a shingle is a single one."""
+        sought = np.array([self.matching.window_size(n) > 0 for n in self.words.counts.tolist()])
+        widths = np.minimum(self.words.counts, self.matching.shingle_words) * sought
+        return [
+            _ShingleTable(self.words, np.flatnonzero(widths == width), width)
+            for width in np.unique(widths[sought]).tolist()
+        ]
+
     @cached_property
     def by_size(self) -> dict[int, tuple[np.ndarray, np.ndarray, HammingBlocks]]:
         """Per window size: the item of each indexed window, its place in it, and the index."""
@@ -211,7 +285,16 @@ class _ItemIndex:
         rows = list(self._matches(slab["doc_id"].to_pylist(), plain_words(slab["text"])))
         return {name: [row[at] for row in rows] for at, name in enumerate(_FIELDS)}
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+    def _candidates(self, words: Words) -> Iterator[_Candidates]:
+        if self.matching.radius is None:
+            hashes = words.hashes()
+            for table in self.shingles:
+                yield from table.candidates(hashes, self.matching.min_similarity)
+        else:
+            for row, item, begin in set(self._within_radius(words)):
+                yield row, item, np.array([begin]), np.ones(1)
+
+    def _within_radius(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """A document's row, an item, and the word at which that item would begin."""
         hashes = words.hashes()
         windows = _pair_windows(hashes.values)
@@ -222,13 +305,21 @@ class _ItemIndex:
                 yield from zip(hashes.owner_of(found), items[listed], begins, strict=True)
 
     def _matches(self, doc_ids: list[int], words: Words) -> Iterator[tuple]:
-        for row, item, begin in set(self._candidates(words)):
+        """The best of each set of candidates. They are tried until no bound promises a better."""
+        for row, item, begins, bounds in self._candidates(words):
             size, (first, last) = self.words.counts[item], words.offsets[row : row + 2]
-            start, end = max(begin, first), min(begin + size, last)
+            starts, ends = np.maximum(begins, first), np.minimum(begins + size, last)
             item_words = self.words.spelled(self.words.offsets[item], size)
-            similarity = self._similarity(words.spelled(start, end - start), item_words)
-            if similarity >= self.matching.min_similarity:
-                yield doc_ids[row], self.ids[item], start - first, end - first, similarity
+            distinct, best, most = np.flatnonzero(changes(starts, ends)), 0, -math.inf
+            for at in distinct[np.argsort(-bounds[distinct], kind="stable")]:
+                if bounds[at] <= most:
+                    break
+                window = words.spelled(starts[at], ends[at] - starts[at])
+                similarity = self._similarity(window, item_words)
+                if (similarity, -at) > (most, -best):
+                    best, most = at, similarity
+            if most >= self.matching.min_similarity:
+                yield doc_ids[row], self.ids[item], starts[best] - first, ends[best] - first, most
 
     def _similarity(self, window: list[bytes], item: list[bytes]) -> float:
         left, right = self._shingle_weights(window), self._shingle_weights(item)

@@ -1,6 +1,8 @@
 """Benchmark items are found in documents, and each step of the search equals brute force."""
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -63,6 +65,39 @@ def test_leaks_are_found_despite_case_punctuation_and_small_edits(spark, index_b
     assert (found[0]["start"], found[0]["end"]) == (30_000, 30_014)
 
 
+def test_edited_copies_are_found_as_by_comparing_every_window(spark):
+    def words(seed: int, count: int) -> list[str]:
+        return re.findall(r"\w+", prose(seed, count, "cc" if seed % 2 else "aa").lower())
+
+    def weights(text: list[str]) -> Counter:
+        counts = Counter(tuple(text[at : at + 5]) for at in range(max(len(text) - 4, 1)))
+        return Counter({shingle: n * len("".join(shingle)) for shingle, n in counts.items()})
+
+    def cosine(left: Counter, right: Counter) -> float:
+        squares = math.prod(sum(n**2 for n in side.values()) for side in (left, right))
+        return sum(n * right[shingle] for shingle, n in left.items()) / math.sqrt(squares)
+
+    items = [*(words(size, size) for size in range(15, 60)), words(1, 4) * 9, ["ha"] * 20]
+    texts, expected = [], []
+    # Deliberately edited copies, made up for the test.
+    for item_id, item in enumerate(items):
+        size, of_item = len(item), weights(item)
+        for at in (0, 2, size // 3, size // 2, size - 1):
+            for put, taken in ((["changed"], 1), (["added"], 0), ([], 1)):
+                margin = words(100 + len(texts), len(texts) % 4 * 3)
+                text = [*margin, *item[:at], *put, *item[at + taken :], *margin]
+                spans = ((max(n, 0), min(n + size, len(text))) for n in range(1 - size, len(text)))
+                best, *span = min((-cosine(weights(text[a:b]), of_item), a, b) for a, b in spans)
+                expected += [(len(texts), item_id, *span, -best)] * (-best >= 0.8)
+                texts.append(" ".join(text))
+
+    rows = ({"item_id": n, "text": " ".join(item)} for n, item in enumerate(items))
+    benchmark = local_table(spark, rows, "item_id int, text string")
+    leaks = find_benchmark_leaks(documents_of(spark, texts), benchmark)
+    assert 500 < len(expected) < len(texts)
+    assert values(leaks, "doc_id", "item_id", "start", "end", "similarity") == expected
+
+
 def test_leak_query_finds_the_documents_that_quote_an_item(spark, sample_dir):
     def plain(table: str, key: str) -> dict[int, str]:
         found = {row[key]: row["text"].casefold() for row in landed(sample_dir, table)}
