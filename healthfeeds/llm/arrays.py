@@ -131,6 +131,32 @@ def mix(numbers: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def to_varints(numbers: np.ndarray) -> Ragged:
+    """Each non-negative number in as few bytes as hold it, seven bits to a byte, lowest first."""
+    sizes = np.ones(len(numbers), np.uint8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        sizes += numbers >= 1 << bits
+    offsets = offsets_of(sizes)
+    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(at):
+        more = np.flatnonzero(numbers > 0x7F)
+        data[at] = numbers.astype(np.uint8)
+        data[at[more]] |= 0x80
+        at, numbers = at[more] + 1, numbers[more] >> 7
+    return Ragged(data, offsets)
+
+
+def from_varints(data: np.ndarray) -> np.ndarray:
+    """The numbers that `to_varints` wrote."""
+    at = np.flatnonzero(data < 0x80)
+    numbers, longer = data[at].astype(np.int64), np.flatnonzero(data[at - 1] > 0x7F)
+    while len(longer):
+        at[longer] -= 1
+        numbers[longer] = numbers[longer] << 7 | data[at[longer]] & 0x7F
+        longer = longer[data[at[longer] - 1] > 0x7F]
+    return numbers
+
+
 def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty ``data[begin:end]``, read eight bytes at a time."""
     chunk_at = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)

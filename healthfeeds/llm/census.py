@@ -6,6 +6,7 @@ shards that own their ranges. A shard totals what it gets and returns the totals
 were asked for. So the most frequent key costs one entry per block, and no position travels.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -15,9 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.llm.arrays import Ragged, changes, dense_ranks, leading_bits, sorting_order
+from healthfeeds.llm.arrays import (
+    Ragged,
+    changes,
+    dense_ranks,
+    from_varints,
+    leading_bits,
+    sorting_order,
+    to_varints,
+)
 from healthfeeds.llm.slabs import Columns, group_starts, map_slabs
 from healthfeeds.llm.storage import store
+from healthfeeds.operators.joins import stack
 
 BLOCK_BYTES = 1 << 20
 
@@ -42,6 +52,14 @@ class Census:
     key_type: np.dtype
     value_type: np.dtype
 
+    def encode(self, values: Ragged) -> pa.Array:
+        """Rows of values, as the binary column in which they travel."""
+        return values.to_arrow()
+
+    def decode(self, column: pa.Array) -> np.ndarray:
+        """The values of all rows that `encode` wrote."""
+        return Ragged.of(column, self.value_type).values
+
     def _reduce(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = sorting_order(keys)
         keys = keys[order]
@@ -59,7 +77,7 @@ class Census:
             "block": np.full(len(starts), block["block"][0].as_py()),
             "shard": shard[starts],
             "keys": Ragged(keys, offsets).to_arrow(),
-            "values": Ragged(values, offsets).to_arrow(),
+            "values": self.encode(Ragged(values, offsets)),
         }
 
     def answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,23 +93,39 @@ class Census:
                 asked = Ragged.of(piece["keys"], self.key_type)
                 if piece["answering"][0].as_py():
                     found = totals.take(np.searchsorted(keys, asked.values), axis=0)
-                    answer = Ragged(found, asked.offsets).to_arrow()
+                    answer = self.encode(Ragged(found, asked.offsets))
                     yield piece.select(["block", "shard"]).append_column("totals", answer)
                 else:
-                    values = Ragged.of(piece["values"], self.value_type).values
+                    values = self.decode(piece["values"])
                     keys, totals = self._reduce(
                         np.concatenate([keys, asked.values]), np.concatenate([totals, values])
                     )
 
 
+class CountCensus(Census):
+    """A census of 64-bit counts. Most are small, so each travels in as few bytes as hold it."""
+
+    def encode(self, values: Ragged) -> pa.Array:
+        packed, width = to_varints(values.values.ravel()), math.prod(self.value_type.shape)
+        return Ragged(packed.values, packed.offsets[values.offsets * width]).to_arrow()
+
+    def decode(self, column: pa.Array) -> np.ndarray:
+        return from_varints(Ragged.of(column).values).reshape(-1, *self.value_type.shape)
+
+
 def take_census(
     census: Census,
     rows: DataFrame,
     step: Callable[[pa.RecordBatch, Lookup], Columns],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    passes: int = 1,
 ) -> DataFrame:
-    """The rows that ``step`` returns for each block of ``rows``, knowing the totals of all."""
+    """The rows that ``step`` returns for each block of ``rows``, knowing the totals of all.
+
+    The shards take turns in ``passes`` groups. Each pass tallies the blocks anew, and only its
+    own keys are on disk at a time.
+    """
     blocks = map_slabs(rows, _pack, "size bigint, rows binary", block_bytes)
     blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
     size = blocks.agg(F.sum("size")).first()[0] or 0
@@ -103,22 +137,31 @@ def take_census(
         "block bigint, shard bigint, keys binary, values binary",
         slab_bytes=1,
     )
-    # A shard sees its questions twice, to total and then to answer them, and so holds none.
+
+    def answered(asked: DataFrame) -> DataFrame:
+        # A shard sees its questions twice, to total and then to answer them, and so holds none.
+        return (
+            asked.repartition("shard")
+            .withColumn("answering", F.explode(F.lit([False, True])))
+            .withColumn("values", F.when(~F.col("answering"), F.col("values")))
+            .sortWithinPartitions("shard", "answering")
+            .mapInArrow(census.answer, "block bigint, shard bigint, totals binary")
+        )
+
+    if min(passes, shards) > 1:
+        turns = (questions.where(F.col("shard") % passes == turn) for turn in range(passes))
+        answers = stack([store(answered(asked), "totals") for asked in turns])
+    else:
+        answers = answered(questions)
     answers = (
-        questions.repartition("shard")
-        .withColumn("answering", F.explode(F.lit([False, True])))
-        .withColumn("values", F.when(~F.col("answering"), F.col("values")))
-        .sortWithinPartitions("shard", "answering")
-        .mapInArrow(census.answer, "block bigint, shard bigint, totals binary")
-        .repartition("block")
+        answers.repartition("block")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("shard", "totals"))).alias("answers"))
         .select("block", "answers.totals")
     )
 
     def finish(block: pa.RecordBatch) -> Columns:
-        parts = block["totals"].flatten()
-        totals = Ragged.of(parts, census.value_type).values
+        totals = census.decode(block["totals"].flatten())
         return step(_unpack(block), lambda keys: totals.take(dense_ranks(keys), axis=0))
 
     return map_slabs(blocks.join(answers, "block", "left"), finish, schema, slab_bytes=1)

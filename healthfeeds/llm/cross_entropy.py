@@ -10,27 +10,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.llm.arrays import GOLDEN, Ragged, dense_ranks, mix, offsets_of
-from healthfeeds.llm.census import BLOCK_BYTES, Census, Lookup, take_census
+from healthfeeds.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    changes,
+    dense_ranks,
+    mix,
+    offsets_of,
+    sorting_order,
+)
+from healthfeeds.llm.census import BLOCK_BYTES, CountCensus, Lookup, take_census
 from healthfeeds.llm.corpus import encoded, identified
 from healthfeeds.llm.slabs import Columns, map_slabs, numbers
 from healthfeeds.llm.storage import store
 from healthfeeds.llm.texts import Words
 
-# Token 0 is unused, so n-grams of different lengths never share a number. A word outside the
-# vocabulary becomes one of 256 tokens, by its last byte.
-BOUNDARY, FIRST_RARE, FIRST_WORD = 1, 2, 258
+# A word's token is its 64-bit hash. A word that occurs only once has no count but its own, which is
+# left out when it is scored, so it becomes one of 256 tokens, by its last byte.
+BOUNDARY, FIRST_RARE, RARE_TOKENS = 1, 2, 256
+
+# The keys of all n-grams are larger than the text, so half of them are exchanged at a time.
+_CENSUS_PASSES = 2
 
 
 def score_cross_entropy_difference(
     documents: DataFrame,
     target: DataFrame,
     order: int = 2,
-    token_bits: int = 16,
     smoothing: float = 500.0,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -41,76 +50,82 @@ def score_cross_entropy_difference(
     own n-grams are taken out of both models before it is scored. The end of a text is a token too,
     so an empty text has a score. With an empty target all scores are 0.
 
-    The vocabulary is the most frequent words of the corpus that ``token_bits`` can number.
+    The vocabulary is every word that occurs more than once in the corpus, however many there are.
     ``smoothing`` is the number of observations that the next shorter context is worth.
     """
-    if order < 2 or not 9 <= token_bits <= min(64 // order, 22):
-        raise ValueError("order must be at least 2, with 9 to 22 bits per token and 64 in all")
+    if order < 2:
+        raise ValueError("order must be at least 2")
     texts = encoded(identified(documents))
-    words = _vocabulary(texts, (1 << token_bits) - FIRST_WORD)
-    coding = _Coding(order, token_bits, FIRST_WORD + len(words))
+    words = _distinct_words(texts)
+    coding = _Coding(order, 1 + RARE_TOKENS + words.where(F.isnull("doc_id")).count())
+    singles = words.where(F.isnotnull("doc_id"))
+    rare = singles.groupBy("doc_id").agg(F.collect_list("at").alias("rare"))
 
-    tokens = map_slabs(
-        texts, lambda slab: coding.encode(slab, words), "doc_id bigint, size bigint, tokens binary"
-    )
-    # The target grows with the corpus, so it is never broadcast.
+    # The target and the rare words grow with the corpus, so they are never broadcast.
     members = target.select("doc_id", F.lit(True).alias("in_target")).distinct().hint("merge")
-    tokens = store(tokens.join(members, "doc_id", "left").fillna({"in_target": False}), "tokens")
-    sizes = tokens.agg(F.sum(F.when(F.col("in_target"), F.col("size"))), F.sum("size")).first()
+    lengths = map_slabs(texts, coding.measure, "doc_id bigint, size bigint")
+    lengths = lengths.join(members, "doc_id", "left")
+    sizes = lengths.agg(F.sum(F.when(F.col("in_target"), F.col("size"))), F.sum("size")).first()
     models = _Models(coding, np.array([size or 0 for size in sizes]), smoothing)
+    marked = texts.join(rare.hint("merge"), "doc_id", "left").join(members, "doc_id", "left")
+    marked = marked.fillna({"in_target": False})
 
-    census = Census(models.tally, np.add.reduceat, coding.key_type, np.dtype((np.int64, 2)))
+    census = CountCensus(
+        models.tally, np.add.reduceat, np.dtype(np.uint64), np.dtype((np.int64, 2))
+    )
     schema = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
-    losses = take_census(census, tokens, models.losses, schema, block_bytes)
+    losses = take_census(census, marked, models.losses, schema, block_bytes, _CENSUS_PASSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(texts: DataFrame, size: int) -> np.ndarray:
-    """The hashes of the ``size`` most frequent words that occur more than once."""
+def _distinct_words(texts: DataFrame) -> DataFrame:
+    """A row per word: the ``doc_id`` and place ``at`` of its only occurrence, or nulls."""
 
     def count(slab: pa.RecordBatch) -> Columns:
-        words, counts = np.unique(Words.of(slab["text"]).hashes().values, return_counts=True)
-        return {"word": words.view(np.int64), "count": counts}
+        hashes = Words.of(slab["text"]).hashes()
+        order = sorting_order(hashes.values)
+        starts = np.flatnonzero(changes(hashes.values[order]))
+        firsts = order[starts]
+        rows = hashes.owners[firsts]
+        return {
+            "word": hashes.values[firsts].view(np.int64),
+            "count": np.diff(starts, append=len(order)),
+            "doc_id": slab["doc_id"].take(rows),
+            "at": firsts - hashes.offsets[rows],
+        }
 
-    counts = map_slabs(texts, count, "word bigint, count bigint", slab_bytes=4 << 20)
-    repeated = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-    frequent = repeated.orderBy(F.desc("count"), "word").limit(size).toArrow()
-    return frequent["word"].to_numpy().view(np.uint64)
+    schema = "word bigint, count bigint, doc_id bigint, at bigint"
+    counts = map_slabs(texts, count, schema, slab_bytes=4 << 20)
+    place = (F.when(F.sum("count") == 1, F.min(name)).alias(name) for name in ("doc_id", "at"))
+    return store(counts.groupBy("word").agg(*place).drop("word"), "words")
 
 
 @dataclass(frozen=True)
 class _Coding:
-    """How tokens and n-grams are numbered. Different n-grams always get different keys."""
+    """How texts become tokens, of which there are ``tokens`` kinds, and n-grams 64-bit keys."""
 
     order: int
-    token_bits: int
     tokens: int
 
-    @property
-    def token_type(self) -> np.dtype:
-        return np.dtype(np.uint16 if self.token_bits <= 16 else np.uint32)
-
-    @property
-    def key_type(self) -> np.dtype:
-        return np.dtype(np.uint32 if self.order * self.token_bits <= 32 else np.uint64)
-
-    def encode(self, slab: pa.RecordBatch, vocabulary: np.ndarray) -> Columns:
-        words = Words.of(slab["text"])
-        known = pc.index_in(words.hashes().values, pa.array(vocabulary)).fill_null(-1).to_numpy()
-        last_bytes = words.texts.values[words.ends - 1].astype(np.int32)
-        tokens = np.where(known < 0, FIRST_RARE + last_bytes, FIRST_WORD + known)
-        ends = np.repeat(words.offsets[1:], self.order - 1)
-        closed = np.insert(tokens.astype(self.token_type), ends, BOUNDARY)
-        sizes = words.counts + self.order - 1
-        packed = Ragged(closed, offsets_of(sizes)).to_arrow()
-        return {"doc_id": slab["doc_id"], "size": sizes, "tokens": packed}
+    def measure(self, slab: pa.RecordBatch) -> Columns:
+        return {"doc_id": slab["doc_id"], "size": Words.of(slab["text"]).counts + self.order - 1}
+
+    def encode(self, block: pa.RecordBatch) -> Ragged:
+        """The tokens of each ``text``, given the places of its ``rare`` words."""
+        words, places = Words.of(block["text"]), block["rare"]
+        rare = np.repeat(words.offsets[:-1], places.value_lengths().fill_null(0).to_numpy())
+        rare += places.flatten().to_numpy()
+        tokens = words.hashes().values
+        tokens[rare] = FIRST_RARE + words.texts.values[words.ends[rare] - 1].astype(np.uint64)
+        closed = np.insert(tokens, np.repeat(words.offsets[1:], self.order - 1), BOUNDARY)
+        return Ragged(closed, offsets_of(words.counts + self.order - 1))
 
     def ngrams(self, tokens: Ragged) -> np.ndarray:
         """Per length from 1, the key of the n-gram that ends in each token."""
-        previous, keys = _previous(tokens), [tokens.values.astype(self.key_type)]
+        previous, keys = _previous(tokens), [mix(tokens.values)]
         while len(keys) < self.order:
-            keys.append((keys[-1][previous] << self.token_bits) | keys[0])
-        return np.array(keys) * GOLDEN.astype(self.key_type)
+            keys.append(mix(keys[-1][previous] * GOLDEN + tokens.values))
+        return np.array(keys)
 
 
 @dataclass(frozen=True)
@@ -137,7 +152,7 @@ class _Models:
             scale, member = self.sizes[0] / max(self.sizes[model], 1), members[:, model]
             contexts = self.sizes[model] - np.repeat(tokens.lengths, tokens.lengths) * member
             # Single tokens are smoothed by one observation of each.
-            prior = self.coding.tokens - 1
+            prior = self.coding.tokens
             probability = 1 / prior
             for own, of_corpus in zip(own_counts, totals[:, :, model], strict=True):
                 counts = of_corpus - own * member
@@ -154,7 +169,7 @@ class _Models:
 
     def _read(self, block: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
         """The tokens, and whether each counts for the target and for the background."""
-        tokens = Ragged.of(block["tokens"], self.coding.token_type)
+        tokens = self.coding.encode(block)
         members = np.column_stack([*numbers(block, "in_target"), np.ones(len(block), np.int8)])
         return tokens, np.repeat(members, tokens.lengths, axis=0)
 

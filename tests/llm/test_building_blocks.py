@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from healthfeeds.llm.arrays import dense_ranks
+from healthfeeds.llm.arrays import dense_ranks, from_varints, to_varints
 from healthfeeds.llm.census import Census, take_census
 from healthfeeds.llm.corpus import encoded, identified
 from healthfeeds.llm.slabs import cut_slabs
@@ -64,3 +64,11 @@ def test_every_block_learns_the_totals_of_the_whole_corpus(spark):
     counts = Counter(word for text in words for word in text)
     assert values(found) == [(at, sum(map(counts.get, text))) for at, text in enumerate(words)]
     assert spark.conf.getAll == before
+
+
+@quickly
+@given(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1)))
+def test_varints_hold_any_count_in_the_fewest_bytes(counts):
+    packed = to_varints(np.array(counts, np.int64))
+    assert from_varints(packed.values).tolist() == counts
+    assert packed.lengths.tolist() == [max(-(-n.bit_length() // 7), 1) for n in counts]

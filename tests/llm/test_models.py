@@ -111,10 +111,12 @@ def test_language_without_labels_rejects_only_texts_without_letters(spark):
     assert values(found, "doc_id", "lang_pred", "rejected") == [(0, "und", False), (1, "und", True)]
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_cross_entropy_equals_counting_by_hand(spark, order):
+@pytest.mark.parametrize(("order", "more_words"), [(2, 0), (3, 0), (2, 70_000)])
+def test_cross_entropy_equals_counting_by_hand(spark, order, more_words):
     texts = [*(prose(n, 60, lang) for lang in ("aa", "bb") for n in range(15)), *ODD_TEXTS]
     texts += [texts[0], prose(99, 9000)]
+    for doc_id in (1, 20):
+        texts[doc_id] += "".join(f" w{n}" for n in range(more_words))
     target = [*range(10), 31]
     words = {doc_id: text.split() for doc_id, text in numbered_texts(texts).items()}
     frequency = Counter(word for text in words.values() for word in text)
