@@ -9,7 +9,7 @@ Given a radius, the candidates come from the SimHash of each window's word pairs
 multi-index hashing (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
 hashing", 2012). That search can miss edited copies.
 
-The benchmark travels to the documents, which are scanned and never shuffled.
+Tasks read the benchmark from the shared folder. The documents are scanned and never shuffled.
 """
 
 import math
@@ -21,18 +21,20 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from healthfeeds import filesystem, task_files
 from healthfeeds.llm.arrays import Ragged, changes, hash_spans, mix, offsets_of, ranges
 from healthfeeds.llm.corpus import encoded, identified, whole_text
 from healthfeeds.llm.slabs import Columns, map_slabs
 from healthfeeds.llm.storage import store
 from healthfeeds.llm.texts import Words, code_points, per_character
 from healthfeeds.operators.joins import stack
-from healthfeeds.scratch import local_table
+from healthfeeds.scratch import local_table, new_folder
 
-# The most benchmark text that one scan carries. A larger benchmark takes several scans.
+# About the most benchmark text that one scan seeks. A larger benchmark takes several scans.
 INDEX_BYTES = 4 << 20
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
@@ -98,8 +100,8 @@ def find_benchmark_leaks(
     """
     texts = encoded(identified(documents))
     found = [local_table(documents.sparkSession, [], _SCHEMA)]
-    for ids, items in _portions(benchmark, index_bytes):
-        index = _ItemIndex(ids, items, matching)
+    for folder in _store_portions(benchmark, index_bytes):
+        index = _ItemIndex(folder, matching)
         found.append(store(map_slabs(texts, index.search, _SCHEMA, _SLAB_BYTES), "leaks"))
     details = [name for name in _FIELDS if name not in ("doc_id", "item_id")]
     best = F.min(F.struct(-F.col("similarity"), *details)).alias("best")
@@ -107,19 +109,15 @@ def find_benchmark_leaks(
     return leaks.select("doc_id", "item_id", *(f"best.{name}" for name in details))
 
 
-def _portions(benchmark: DataFrame, index_bytes: int) -> Iterator[tuple[list, list[bytes]]]:
-    """The ids and texts of the items, about ``index_bytes`` at a time."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().cast("binary"))
-    ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        ids.append(item_id)
-        texts.append(bytes(text))
-        size += len(text) + _ITEM_BYTES
-        if size >= index_bytes:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
+def _store_portions(benchmark: DataFrame, index_bytes: int) -> list[str]:
+    """Write the distinct items to shared folders of about ``index_bytes`` each, and list those."""
+    spark, text = benchmark.sparkSession, whole_text().cast("binary").alias("text")
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), text).distinct()
+    size = items.agg(F.sum(F.length("text") + _ITEM_BYTES)).first()[0] or 0
+    portion = F.pmod(F.xxhash64("item_id", "text"), F.lit(size // index_bytes + 1))
+    folder, numbered = new_folder(spark, "benchmark"), items.withColumn("portion", portion)
+    numbered.repartition("portion").write.partitionBy("portion").parquet(folder)
+    return [filesystem.join(folder, name) for name in filesystem.list_folders(spark, folder)]
 
 
 def plain_words(column: pa.Array) -> Words:
@@ -246,15 +244,23 @@ class _ShingleTable:
 
 @dataclass
 class _ItemIndex:
-    """Part of a benchmark. Only its texts are sent; each task builds the tables for itself."""
+    """Part of a benchmark. Only its path is sent; each task reads it and builds the tables."""
 
-    ids: list[int | None]
-    texts: list[bytes]
+    folder: str
     matching: Matching
 
+    @cached_property
+    def items(self) -> pa.Table:
+        system, location = task_files.resolve(self.folder)
+        return pq.read_table(location, filesystem=system, partitioning=None, use_threads=False)
+
+    @cached_property
+    def ids(self) -> list[int | None]:
+        return self.items["item_id"].to_pylist()
+
     @cached_property
     def words(self) -> Words:
-        return plain_words(pa.array(self.texts, pa.binary()))
+        return plain_words(self.items["text"].combine_chunks())
 
     @cached_property
     def shingles(self) -> list[_ShingleTable]:

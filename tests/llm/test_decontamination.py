@@ -1,14 +1,16 @@
 """Benchmark items are found in documents, and each step of the search equals brute force."""
 
 import math
+import pickle
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from healthfeeds.llm import queries
+from healthfeeds.llm import decontamination, queries
 from healthfeeds.llm.decontamination import HammingBlocks, WindowFingerprints, find_benchmark_leaks
+from healthfeeds.llm.slabs import map_slabs
 from healthfeeds.scratch import local_table
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose
 from tests.support import landed, records, values
@@ -98,6 +100,24 @@ def test_edited_copies_are_found_as_by_comparing_every_window(spark):
     assert values(leaks, "doc_id", "item_id", "start", "end", "similarity") == expected
 
 
+def test_tasks_read_the_items_instead_of_being_sent_them(spark, monkeypatch):
+    sent = []
+
+    def recording(rows, step, *others):
+        sent.append(len(pickle.dumps(step)))
+        return map_slabs(rows, step, *others)
+
+    monkeypatch.setattr(decontamination, "map_slabs", recording)
+    items = [prose(seed, 400) for seed in range(8)]
+    rows = ({"item_id": n, "text": text} for n, text in enumerate(items))
+    benchmark = local_table(spark, rows, "item_id int, text string")
+    documents = documents_of(spark, items)
+    leaks = find_benchmark_leaks(documents, benchmark, index_bytes=15_000)
+    assert values(leaks, "doc_id", "item_id") == [(n, n) for n in range(8)]
+    assert len(sent) == 2 and max(sent) < 1000
+    assert find_benchmark_leaks(documents, benchmark.limit(0)).isEmpty()
+
+
 def test_leak_query_finds_the_documents_that_quote_an_item(spark, sample_dir):
     def plain(table: str, key: str) -> dict[int, str]:
         found = {row[key]: row["text"].casefold() for row in landed(sample_dir, table)}
