@@ -42,6 +42,10 @@ _LONG_WORD = 20
 
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 600, 0.05, 1e-3
 _PRIOR_BINS, _PRIOR_RISK = 50, 0.1
+_MOST_PASSES, _SETTLED = 10, 1e-3
+
+# A mean loss, and its gradient.
+_Loss = tuple[float, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -77,16 +81,21 @@ def text_features(documents: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(features: DataFrame, trusted: DataFrame, sample_size: int) -> QualityModel:
-    """Fit on at most ``sample_size`` trusted and as many unlabelled rows of `text_features`.
+    """Fit on at most ``sample_size`` trusted rows of `text_features`, and on all as unlabelled.
 
-    The prior is measured on all rows.
+    A pass over the corpus per step would be slow. The steps therefore see a sample, plus the gap
+    between the corpus's loss and the sample's at the last solution, until that solution settles
+    (Jordan, Lee and Yang, "Communication-efficient distributed statistical inference", 2019).
+    There the loss and gradient are those of the whole corpus.
     """
     corpus = features.where(F.col("words") > 0)
     positives = _sample(corpus.join(trusted.select("doc_id"), "doc_id", "left_semi"), sample_size)
     if not len(positives):
         return QualityModel()
     unlabelled = _sample(corpus, sample_size)
-    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.05
+    moments = (F.array(*map(moment, FEATURES)) for moment in (F.avg, F.stddev_pop))
+    count, means, spreads = corpus.agg(F.count("*"), *moments).first()
+    centre, scale = np.array(means), np.array(spreads) + 0.05
     good, mixed = (
         np.column_stack([(rows - centre) / scale, np.ones(len(rows))])
         for rows in (positives, unlabelled)
@@ -96,19 +105,49 @@ def fit_quality_model(features: DataFrame, trusted: DataFrame, sample_size: int)
         weights = fitted[:-1] / scale
         return QualityModel(tuple(weights.tolist()), float(fitted[-1] - weights @ centre), prior)
 
-    ranking = _minimise(lambda w: _loss(good, w, 1)[1] + _loss(mixed, w, -1)[1])
+    def on_corpus(fitted: np.ndarray) -> _Loss:
+        """`_loss` of giving every row the label -1."""
+        margin, loss = as_model(fitted, 0.5).margin(), F.col("loss")
+        losses = corpus.withColumn("loss", (1 + F.tanh(margin / 2)) / 2)
+        slopes = (F.avg(loss * (1 - loss) * by) for by in (*map(F.col, FEATURES), F.lit(1)))
+        mean, *raw, of_bias = losses.agg(F.avg(loss), *slopes).first()
+        return mean, np.append((np.array(raw) - centre * of_bias) / scale, of_bias)
+
+    def fit(gradient: Callable[[np.ndarray, _Loss], np.ndarray]) -> np.ndarray:
+        fitted = _minimise(lambda w: gradient(w, _loss(mixed, w, -1)))
+        for _ in range(_MOST_PASSES if count > len(mixed) else 0):
+            last, fitted = fitted, _refit(gradient, mixed, fitted, on_corpus(fitted))
+            if np.abs(fitted - last).max() < _SETTLED:
+                break
+        return fitted
+
+    ranking = fit(lambda w, on_all: _loss(good, w, 1)[1] + on_all[1])
     prior = _estimate_prior(corpus, as_model(ranking, 0.5).margin(), good @ ranking)
-    return as_model(_minimise(lambda w: _risk_gradient(good, mixed, prior, w)), prior)
+    return as_model(fit(lambda w, on_all: _risk_gradient(good, on_all, prior, w)), prior)
 
 
-def _risk_gradient(
-    good: np.ndarray, mixed: np.ndarray, prior: float, weights: np.ndarray
+def _refit(
+    gradient: Callable[[np.ndarray, _Loss], np.ndarray],
+    mixed: np.ndarray,
+    last: np.ndarray,
+    on_corpus: _Loss,
 ) -> np.ndarray:
+    """Minimise with the loss on ``mixed`` tilted so that at ``last`` it is that ``on_corpus``."""
+    gap, tilt = (a - b for a, b in zip(on_corpus, _loss(mixed, last, -1), strict=True))
+
+    def tilted(weights: np.ndarray) -> np.ndarray:
+        loss, slope = _loss(mixed, weights, -1)
+        return gradient(weights, (loss + gap + tilt @ (weights - last), slope + tilt))
+
+    return _minimise(tilted)
+
+
+def _risk_gradient(good: np.ndarray, mixed: _Loss, prior: float, weights: np.ndarray) -> np.ndarray:
     """The risk on bad documents is that on the corpus, less the part that good ones make up.
 
     It can only fall below zero by overfitting, and then the step leads back up instead.
     """
-    (on_mixed, mixed_slope), (on_good, good_slope) = (_loss(x, weights, -1) for x in (mixed, good))
+    (on_mixed, mixed_slope), (on_good, good_slope) = mixed, _loss(good, weights, -1)
     bad_slope = mixed_slope - prior * good_slope
     if on_mixed - prior * on_good < 0:
         return -bad_slope

@@ -13,7 +13,7 @@ from healthfeeds.llm import queries
 from healthfeeds.llm.cross_entropy import score_cross_entropy_difference
 from healthfeeds.llm.kneser_ney import CharacterModel, levels_of
 from healthfeeds.llm.language import fit_language_identifier, identify_languages
-from healthfeeds.llm.quality import fit_quality_model, score_quality, text_features
+from healthfeeds.llm.quality import FEATURES, fit_quality_model, score_quality, text_features
 from healthfeeds.scratch import local_table
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, documents_of, numbered_texts, prose
 from tests.support import landed, values
@@ -47,6 +47,21 @@ def test_quality_prior_and_junk_are_found_without_a_bad_example(spark):
     assert len(passed) >= 295 and max(passed) < 300
 
 
+def test_quality_fit_learns_from_the_unlabelled_rows_beyond_the_sample(spark):
+    table = np.random.default_rng(0).normal(0.4, 0.1, (8000, len(FEATURES)))
+    table[5000:, :4] += 0.2
+    rows = (
+        {"doc_id": n, "words": 9, **dict(zip(FEATURES, row, strict=True))}
+        for n, row in enumerate(table.tolist())
+    )
+    schema = "doc_id bigint, words bigint, " + ", ".join(f"{name} double" for name in FEATURES)
+    features, trusted = local_table(spark, rows, schema), ids_of(spark, range(1500))
+    part, whole = (fit_quality_model(features, trusted, size) for size in (2000, 8000))
+    assert part.prior == pytest.approx(whole.prior, abs=0.001)
+    margins = [table @ model.weights + model.bias for model in (part, whole)]
+    assert np.abs(margins[0] - margins[1]).max() < 0.05
+
+
 def test_quality_without_trusted_texts_is_undecided(spark):
     documents = documents_of(spark, [prose(0, 50_000), *ODD_TEXTS])
     found = by_id(score_quality(documents, ids_of(spark, [None, 1, 1, 999])))
