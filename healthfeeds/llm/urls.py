@@ -96,7 +96,10 @@ def fit_url_model(
     examples = _with_buckets(sample.select("blocked", *_host_and_path()), buckets)
     examples = store(examples.withColumn("example", F.monotonically_increasing_id()), "urls")
     count, value = examples.count(), F.when(F.col("at") == _BIAS, 1.0).otherwise(_bucket_value())
-    terms = examples.coalesce(1).withColumn("at", F.explode(F.array_append("buckets", _BIAS)))
+    # Dealt out before they are exploded, an example's terms need no shuffle to give its margin.
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    examples = examples.repartition(cores, "example")
+    terms = examples.withColumn("at", F.explode(F.array_append("buckets", _BIAS)))
     terms = terms.withColumn("value", value)
 
     weights, squares = defaultdict(float), defaultdict(lambda: 1e-12)

@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from healthfeeds.llm import urls
 from healthfeeds.llm.urls import ALLOW, BLOCK, Rule, UrlModel, fit_url_model, judge_urls
 from healthfeeds.scratch import local_table
 from tests.llm.corpora import prose
@@ -46,6 +49,21 @@ def test_the_model_is_right_on_unseen_urls(spark):
     ]
 
 
+def test_the_gradient_is_shared_among_tasks(spark, monkeypatch):
+    gradient, tasks = urls._gradient, []
+
+    def recording(terms, weights):
+        tasks.append(terms.selectExpr("spark_partition_id()").distinct().count())
+        slopes = gradient(terms, weights)
+        assert dict(slopes) == pytest.approx(dict(gradient(terms.coalesce(1), weights)))
+        return slopes
+
+    monkeypatch.setattr(urls, "_gradient", recording)
+    rows = ({"url": f"http://site{n}.test/", "blocked": n % 3 == 0} for n in range(100))
+    fit_url_model(local_table(spark, rows, PAGES), steps=2)
+    assert min(tasks) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_without_labels_all_rows_are_allowed_whatever_their_ids(spark):
     empty = local_table(spark, [], PAGES)
     model = fit_url_model(empty)
