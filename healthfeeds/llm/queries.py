@@ -1,12 +1,15 @@
 """The corpus operators applied, with production settings, to the tables of a folder.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``quality``) and ``benchmark`` (``item_id``, ``text``). Reports carry digests instead of texts.
+``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``). Reports carry digests instead of
+texts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from healthfeeds.llm import filter_audit
+from healthfeeds.llm.collocations import best_per_language, mine_collocations
 from healthfeeds.llm.corpus import in_fold, read_corpus_table
 from healthfeeds.llm.cross_entropy import score_cross_entropy_difference
 from healthfeeds.llm.decontamination import find_benchmark_leaks
@@ -17,13 +20,22 @@ from healthfeeds.llm.near_copies import find_near_copies
 from healthfeeds.llm.quality import score_quality
 from healthfeeds.llm.repeated_bytes import remove_repeated_bytes
 from healthfeeds.llm.repeated_words import remove_repeated_words
+from healthfeeds.llm.toxicity import fit_toxicity_model, score_toxicity
 
 # The documents whose labels are kept from each model, so that it can be measured on them.
 QUALITY_HOLDOUT = {"fold": 1, "folds": 3}
 LANGUAGE_HOLDOUT = {"fold": 2, "folds": 4}
+TOXICITY_HOLDOUT = {"fold": 0, "folds": 5}
 
 NEAR_COPIES = {"shingle_words": 4, "radius": 4}
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_copies": 2}
+AUDITED_FILTERS = (
+    filter_audit.too_short("A", min_words=200),
+    filter_audit.too_repetitive("B", min_distinct_percent=50),
+    filter_audit.too_many_capitals("C", max_percent=2),
+    filter_audit.matches("D", "[#$%&*|]"),
+    filter_audit.Filter("E"),
+)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +96,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(_documents(spark, data_dir), **MIX)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from voters and the labels outside the held-out fifth."""
+    documents, held_out = _documents(spark, data_dir), in_fold(**TOXICITY_HOLDOUT)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scores = score_toxicity(documents, fit_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` all words.
+    """
+    best = best_per_language(mine_collocations(_documents(spark, data_dir)), 2000)
+    counts = ["count AS a", "left_count AS l", "right_count AS r", "total_words AS n"]
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the `AUDITED_FILTERS` removes from each source, in all 120 of their orders."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(_documents(spark, data_dir), labels, AUDITED_FILTERS)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

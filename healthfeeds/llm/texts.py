@@ -1,5 +1,6 @@
 """The words and characters of many texts at once, inside a task."""
 
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,6 +15,10 @@ from healthfeeds.llm.arrays import Ragged, hash_spans, offsets_of
 # What separates words: the space, and the control characters from tab to carriage return.
 WHITESPACE = r"[\x20\x09-\x0D]"
 
+# How Unicode's names begin for the characters of scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI")
+_SEPARATOR, _JOINING, _ALONE = range(3)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -32,10 +37,14 @@ class Words:
         return cls.marked(texts, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
 
     @classmethod
-    def marked(cls, texts: Ragged, in_word: np.ndarray) -> Self:
-        """The longest stretches of each text in which ``in_word`` holds."""
+    def marked(cls, texts: Ragged, in_word: np.ndarray, joins: np.ndarray | None = None) -> Self:
+        """The longest stretches of each text in which ``in_word`` holds.
+
+        Given ``joins``, a character for which it does not hold is a word by itself.
+        """
+        joins = in_word if joins is None else joins
         joined = np.zeros(len(in_word) + 1, bool)
-        joined[1:-1] = in_word[:-1] & in_word[1:]
+        joined[1:-1] = joins[:-1] & joins[1:]
         joined[texts.offsets] = False
         begins = np.flatnonzero(in_word & ~joined[:-1])
         ends = np.flatnonzero(in_word & ~joined[1:]) + 1
@@ -72,3 +81,19 @@ def per_character(
     present, table = np.flatnonzero(seen), np.zeros(len(seen), dtype)
     table[present] = [rule(chr(point)) for point in present]
     return table.take(points)
+
+
+def plain_words(column: pa.Array) -> Words:
+    """The runs of letters, marks and digits of UTF-8 texts, whatever their case and Unicode form.
+
+    In scripts that are written without spaces, each character counts as a word.
+    """
+    texts = code_points(column, lambda text: unicodedata.normalize("NFKC", text).casefold())
+    roles = per_character(texts.values, _role_in_word, np.uint8)
+    return Words.marked(texts, roles != _SEPARATOR, roles == _JOINING)
+
+
+def _role_in_word(character: str) -> int:
+    if unicodedata.category(character)[0] not in "LMN":
+        return _SEPARATOR
+    return _ALONE if unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS) else _JOINING

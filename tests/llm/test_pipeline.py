@@ -20,7 +20,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
         "documents": documents_of(spark, []),
-        "labels": local_table(spark, [], "doc_id bigint, quality int"),
+        "labels": local_table(spark, [], "doc_id bigint, quality int, toxic int"),
         "benchmark": local_table(spark, [{"item_id": 0, "text": ITEM}], "item_id int, text string"),
     }
     for name, rows in tables.items():
@@ -53,9 +53,17 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, corpus_dir):
     [
         corpus_pipeline.run,
         queries.quality_scores,
+        queries.language_id,
         queries.cross_entropy_scores,
+        queries.exact_dedup,
         queries.suffix_array_dedup,
+        queries.benchmark_leaks,
+        queries.simhash_dedup,
         queries.substring_dedup,
+        queries.source_mix,
+        queries.toxicity_scores,
+        queries.phrase_collocations,
+        queries.filter_interactions,
     ],
 )
 def test_no_documents_give_no_rows(spark, corpus_dir, query):
