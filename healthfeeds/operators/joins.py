@@ -24,6 +24,36 @@ def lookup_join(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def fan_out_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    weight: Column,
+    row_key: Sequence[str],
+    max_weight: int,
+) -> DataFrame:
+    """Left-join narrow ``rows`` to a ``lookup`` whose one row per key may be very large.
+
+    Spark splits a hot partition by the size of its input, and so misses a key that is heavy only in
+    the output. Here a key's load is its number of rows times the ``weight`` of its lookup row. That
+    row is copied once for every ``max_weight`` of load, and its rows are dealt among the copies by
+    their ``row_key``. The copies therefore never weigh more than the output itself.
+    """
+    uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
+    load = F.col("_uses").cast("double") * F.col("_weight")
+    heavy = (
+        uses.join(lookup.select(*keys, weight.alias("_weight")), list(keys))
+        .where(load > max_weight)
+        .select(*keys, F.least(F.ceil(load / max_weight), F.col("_uses")).alias("_copies"))
+    )
+    copies = F.coalesce("_copies", F.lit(1))
+    dealt = lookup_join(rows, heavy, keys).withColumn("_copy", F.pmod(F.xxhash64(*row_key), copies))
+    each_copy = F.explode(F.sequence(F.lit(0), copies - 1))
+    copied = lookup_join(lookup, heavy, keys).withColumn("_copy", each_copy)
+    joined = lookup_join(dealt.drop("_copies"), copied.drop("_copies"), [*keys, "_copy"])
+    return joined.drop("_copy")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that says whether ``others`` has the row's key."""
     known = others.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.arrays import distinct_present
+from healthfeeds.functions.elements import record
 from healthfeeds.functions.text import ColumnOrName, first_reason, to_column
+from healthfeeds.operators.columns import with_computed
 from healthfeeds.operators.joins import lookup_join, stack
 from healthfeeds.operators.medians import lower_medians
 from healthfeeds.operators.selection import keep_last, recent_files, rows_of_files
@@ -22,7 +24,6 @@ from healthfeeds.plans.rates import (
     rates_of,
     resolve_rates,
 )
-from healthfeeds.scratch import materialize
 
 SERVICE = ("network", "billing_code")
 
@@ -36,6 +37,9 @@ ITEM_AMOUNTS = """
         provider_references: array<string>,
         negotiated_prices: array<struct<negotiated_rate: double, negotiated_type: string>>>>"""
 
+# A provider group with more NPIs than this is never expanded for a single rate.
+LARGE_GROUP = 64
+
 # Sketches of 2**14 buckets count distinct providers with a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -56,47 +60,50 @@ def group_npis(groups: ColumnOrName) -> Column:
     return F.array_remove(distinct_present(npis), "")
 
 
-def provider_prices(files: PriceFiles) -> DataFrame:
+def provider_prices(files: PriceFiles, large_group: int = LARGE_GROUP) -> DataFrame:
     """Each provider's lowest and highest amount per network and service, and of how many rates.
 
-    Rates are reduced per service and largest provider group before they meet that group's
-    providers, so a huge group is expanded once per service. Only a rate's smaller groups are
-    expanded per rate, less the providers that its largest group has counted already.
+    A provider who is in one of a rate's large groups gets that rate through them, together with all
+    others of the same set, so what the small groups add is then not counted again.
     """
-    groups = defined_groups(files.references).withColumn("npis", group_npis("provider_groups"))
-    groups = materialize(groups.select(*GROUP, "npis"), "groups")
-    size_and_id = F.struct(F.size("npis"), "provider_group_id")
-    sized = groups.select(*GROUP, F.array(size_and_id).alias("members"))
-    ids = F.array_distinct(F.sort_array("members", asc=False)["provider_group_id"])
-    resolved = resolve_rates(files.items, sized, *FILE, "billing_code", amounts=rate_amounts())
-    rates = materialize(
+    offers = provider_offers(files, large_group)
+    rates = F.coalesce(F.max("shared_rates"), F.count("*"))
+    per_set = offers.groupBy(*SERVICE, "large_set", "npi").agg(*_bounds(), rates.alias("rates"))
+    prices = per_set.groupBy(*SERVICE, "npi").agg(*_bounds(), F.sum("rates"))
+    return prices.toDF(*SERVICE, "npi", "min_rate", "max_rate", "document_count")
+
+
+def provider_offers(files: PriceFiles, large_group: int = LARGE_GROUP) -> DataFrame:
+    """The ``low`` and ``high`` amounts that reach each ``npi``, by service and ``large_set``.
+
+    Rates are reduced per service and set of large groups before they meet those groups' providers,
+    so each set is expanded once, with the number of its ``shared_rates``. Only small groups are
+    expanded per rate.
+    """
+    groups = defined_groups(files.references)
+    groups = with_computed(groups, {"npis": group_npis("provider_groups")})
+    is_large = F.size("npis") > large_group
+    part = record(
+        id=F.when(is_large, F.col("provider_group_id")), npi=F.when(~is_large, F.col("npis"))
+    )
+    parts = groups.select(*GROUP, F.array(part).alias("members"))
+    resolved = resolve_rates(files.items, parts, *FILE, "billing_code", amounts=rate_amounts())
+    rates = (
         accepted(resolved)
         .where(F.array_size("amounts") > 0)
         .withColumns({"low": F.array_min("amounts"), "high": F.array_max("amounts")})
-        .withColumns({"members": ids, "rates": F.lit(1), "provider_group_id": F.get(ids, 0)})
-        .drop("amounts"),
-        "rates",
+        .withColumn("large", F.sort_array(distinct_present("members.id")))
+        .withColumn("large_set", F.struct("file_name", "large"))
     )
-
-    def reduced(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.min("low").alias("low"), F.max("high").alias("high"), F.sum("rates").alias("rates")
-        )
-
-    def per_provider(rows: DataFrame) -> DataFrame:
-        listed = lookup_join(rows, groups, GROUP, "inner")
-        return listed.withColumn("npi", F.explode("npis")).drop("npis", "provider_group_id")
-
-    of_largest = per_provider(reduced(rates, *GROUP, "billing_code"))
-    smaller = rates.withColumnRenamed("provider_group_id", "largest").withColumn(
-        "provider_group_id", F.explode(F.array_remove("members", F.col("largest")))
+    sets = (
+        rates.groupBy(*SERVICE, "large_set")
+        .agg(*_bounds(), F.count("*").alias("shared_rates"))
+        .select("*", "large_set.file_name", F.explode("large_set.large").alias("provider_group_id"))
     )
-    of_smaller = per_provider(smaller.drop("members"))
-    of_smaller = of_smaller.withColumnRenamed("largest", "provider_group_id")
-    counted = groups.select(*GROUP, F.explode("npis").alias("npi"))
-    of_smaller = lookup_join(of_smaller, counted, counted.columns, "left_anti").distinct()
-    prices = reduced(stack([of_largest, of_smaller]), *SERVICE, "npi")
-    return prices.toDF(*SERVICE, "npi", "min_rate", "max_rate", "document_count")
+    kept = [*SERVICE, "large_set", "low", "high"]
+    of_large = lookup_join(sets, groups.where(is_large), GROUP, "inner")
+    of_small = rates.select(*kept, F.explode(group_npis("members")).alias("npi"))
+    return stack([of_large.select(*kept, "shared_rates", F.explode("npis").alias("npi")), of_small])
 
 
 def provider_counts(files: PriceFiles) -> DataFrame:
@@ -197,3 +204,7 @@ def cost_estimates(members: DataFrame, lines: DataFrame, medians: DataFrame) ->
         "deductible_value",
         F.least(F.col("deductible_value").cast("double"), "median_rate").alias("deductible_share"),
     )
+
+
+def _bounds() -> tuple[Column, Column]:
+    return F.min("low").alias("low"), F.max("high").alias("high")

@@ -4,9 +4,10 @@ A price file lists billing items, each with rates, and each rate points to provi
 are defined elsewhere in the same file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from healthfeeds.functions.arrays import length, or_empty, sorted_field, total
 from healthfeeds.functions.elements import record
 from healthfeeds.functions.text import ColumnOrName, first_reason, non_blank, null_text, switch
-from healthfeeds.operators.joins import flag_matches, lookup_join, stack
+from healthfeeds.operators.joins import fan_out_join, flag_matches, lookup_join, stack
 from healthfeeds.operators.selection import keep_last, recent_files, rows_of_files
 from healthfeeds.schemas import ITEMS_ARRAY, REFERENCES_ARRAY
 
@@ -22,6 +23,9 @@ FILE = ("network", "file_name")
 GROUP = (*FILE, "provider_group_id")
 RATE = ("item_id", "rate_index")
 
+# About the most providers that one task writes out for any one provider group.
+TASK_PROVIDERS = 2_000_000
+
 
 class ModifierPolicy(Enum):
     """What a network's documents show as the modifier of a price."""
@@ -82,7 +86,11 @@ def defined_groups(references: DataFrame) -> DataFrame:
 
 
 def resolve_rates(
-    items: DataFrame, groups: DataFrame, *columns: str, **computed: ColumnOrName
+    items: DataFrame,
+    groups: DataFrame,
+    *columns: str,
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = lookup_join,
+    **computed: ColumnOrName,
 ) -> DataFrame:
     """Follow the provider references of every rate.
 
@@ -100,7 +108,7 @@ def resolve_rates(
     )
     once = F.when(F.zeroifnull("position") == 0, F.col("fields"))
     resolved = (
-        lookup_join(references.withColumn("fields", once), groups, GROUP)
+        join(references.withColumn("fields", once), groups, GROUP)
         .groupBy(*RATE)
         .agg(
             F.first("fields", ignorenulls=True).alias("fields"),
@@ -129,11 +137,14 @@ def accepted(rates: DataFrame) -> DataFrame:
     return rates.where(F.isnull("reason")).drop("reason")
 
 
-def rate_documents(files: PriceFiles, policies: Mapping[str, ModifierPolicy]) -> DataFrame:
+def rate_documents(
+    files: PriceFiles, policies: Mapping[str, ModifierPolicy], task_providers: int = TASK_PROVIDERS
+) -> DataFrame:
     """One document per rate, unless the rate is null or has a null or unknown reference.
 
     ``policies`` is by network; other networks fill missing modifiers. Files that were read with
-    further fields pass them on: their ``item_fields``, and their ``declared_groups``.
+    further fields pass them on: their ``item_fields``, and their ``declared_groups``. A large and
+    much-cited group is inlined by as many tasks as keep each near ``task_providers``.
     """
 
     def normalized(price: Column) -> Column:
@@ -155,7 +166,9 @@ def rate_documents(files: PriceFiles, policies: Mapping[str, ModifierPolicy]) ->
     if "declared_groups" in references.columns:
         references = references.withColumn("provider_groups", F.col("declared_groups"))
     groups = defined_groups(references).withColumnRenamed("provider_groups", "members")
-    rates = resolve_rates(files.items, groups, **item, prices="rate.negotiated_prices")
+    providers = total(F.transform("members", lambda group: length(group["npi"]) + 1))
+    join = partial(fan_out_join, weight=providers, row_key=RATE, max_weight=task_providers)
+    rates = resolve_rates(files.items, groups, join=join, **item, prices="rate.negotiated_prices")
     return accepted(rates).select(
         *RATE,
         *item,
