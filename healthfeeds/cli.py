@@ -17,6 +17,7 @@ from healthfeeds.jobs import (
     broker,
     claims,
     clinical,
+    delivery,
     directory,
     exchange,
     intake,
@@ -25,15 +26,19 @@ from healthfeeds.jobs import (
     rates,
 )
 from healthfeeds.jobs.inbox import collect_inbox
+from healthfeeds.jobs.server_load import load_onto_export
 from healthfeeds.plans.broker import Broker
 from healthfeeds.plans.clinical.feed import Source
 from healthfeeds.plans.directory import STEPS, Directory
+from healthfeeds.plans.layouts import Layout
 from healthfeeds.plans.onboarding import Partner
 from healthfeeds.plans.rates import ModifierPolicy, PlanStamp
+from healthfeeds.plans.records import PAGE_SIZE
 from healthfeeds.queries.catalog import QUERIES
 from healthfeeds.session import build_session
 from healthfeeds.sinks.files import write_files
 from healthfeeds.sinks.http_transports import HttpResourceStore, HttpSearchIndex
+from healthfeeds.sources.bundles import ExportFormat
 from healthfeeds.sources.database import Database
 from healthfeeds.sources.price_files import FurtherFields
 from healthfeeds.sources.sheets import read_sheets
@@ -98,11 +103,21 @@ ARGUMENTS = {
     "--validate": {"action": "store_true", "help": "set batches aside that fail their rules"},
     "--bundles": {"help": "read coverages and plans from the exported bundles in this folder"},
     "--every": {"help": "keep watching at this interval, such as '1 hour'"},
+    "--export": {"help": "first import the server's export in this folder"},
+    "--layout": {"type": Layout, "choices": list(Layout), "help": "how the export spells JSON"},
+    "--tenant": {"help": "the tenant of exported resources that name none"},
+    "--serial-ids": {"action": "store_true", "help": "the server's ids count up"},
+    "--clinical-inbox": {"help": "the clinics' folder"},
+    "--broker-inbox": {"help": "the broker's folder"},
+    "--after": {"type": int, "default": 0, "help": "the last run that you already have"},
+    "--page-size": {"type": int, "default": PAGE_SIZE},
+    "--connections": {"type": int, "help": "the most tasks that send at once"},
     "--organization": {},
     "--affiliate": {},
     "--line-of-business": {},
 }
 RUN = ("--run-id", "--run-date")
+FORM = ("--layout", "--tenant", "--serial-ids")
 
 
 @dataclass(frozen=True)
@@ -125,6 +140,10 @@ class Call:
     def sheets(self) -> DataFrame | None:
         return read_sheets(self.spark, self.args.sheets) if self.args.sheets else None
 
+    @property
+    def form(self) -> ExportFormat:
+        return ExportFormat(**self.options("layout", "tenant", "serial_ids"))
+
     def options(self, *names: str) -> dict[str, object]:
         """Those of the named arguments that were given, as keyword arguments for a job."""
         return {name: value for name in names if (value := getattr(self.args, name)) is not None}
@@ -266,11 +285,11 @@ def watch_coverages(call: Call) -> None:
     watch_coverage_inbox(call.workspace, call.args.source, call.sheets, _today, **options)
 
 
-@command("workspace", "source", "tag", "--steps", "--sheets", "--remote", *RUN)
+@command("workspace", "source", "tag", "--steps", "--sheets", "--export", "--remote", *FORM, *RUN)
 def sync_directory(call: Call) -> None:
     """Merge the newest provider roster into the directory."""
     args = call.args
-    options = {"steps": args.steps, "sheets": call.sheets, "remote": args.remote}
+    options = call.options("steps", "export", "remote") | {"sheets": call.sheets, "form": call.form}
     counts = directory.sync_directory(
         call.workspace, args.source, Directory(args.tag), call.run, **options
     )
@@ -311,10 +330,19 @@ def import_sheets(call: Call) -> None:
     exchange.import_sheets(call.workspace, call.args.sheets)
 
 
-@command("workspace", "source")
+@command("workspace", "source", *FORM)
 def import_bundles(call: Call) -> DataFrame:
-    """Bring the store's imported resources up to a FHIR server's exported bundles."""
-    return exchange.import_bundles(call.workspace, call.args.source)
+    """Bring the store up to a FHIR server's exported bundles or resources."""
+    return exchange.import_bundles(call.workspace, call.args.source, call.form)
+
+
+@command(
+    "workspace", "source", "sheets", "--clinical-inbox", "--broker-inbox", "--broker", *FORM, *RUN
+)
+def import_and_load(call: Call) -> DataFrame:
+    """Import a FHIR server's export, and load the inboxes so that they cite its resources."""
+    options = call.options("clinical_inbox", "broker_inbox", "broker") | {"form": call.form}
+    return load_onto_export(call.workspace, call.args.source, call.sheets, call.run, **options)
 
 
 @command("workspace", "table", "database", "sql", *RUN)
@@ -351,14 +379,28 @@ def export_index(call: Call) -> None:
 
 @command("workspace", "target")
 def export_resources(call: Call) -> None:
-    """Write all loaded resources as FHIR JSON lines, by tenant and type."""
+    """Write all resources of the store as JSON lines, by tenant and type."""
     exchange.export_resources(call.workspace, call.args.target)
 
 
-@command("workspace", "remote", *RUN)
-def deliver_resources(call: Call) -> DataFrame:
-    """Send the loaded resources that a remote FHIR store does not have yet."""
-    return exchange.deliver_resources(call.workspace, call.args.remote, call.run)
+@command("workspace", "target", "--after")
+def export_changes(call: Call) -> DataFrame:
+    """Write every create, update and delete since a run as JSON lines, by run."""
+    return exchange.export_changes(call.workspace, call.args.target, call.args.after)
+
+
+@command("workspace", "target", "--page-size")
+def export_records(call: Call) -> DataFrame:
+    """Write every patient's whole record as paged FHIR bundles, by tenant."""
+    return exchange.export_patient_records(call.workspace, call.args.target, call.args.page_size)
+
+
+@command("workspace", "remote", "--connections")
+def deliver_resources(call: Call) -> None:
+    """Send a FHIR server the store's changes that it does not have yet, in dependency order."""
+    options = call.options("connections")
+    outcomes = delivery.deliver_resources(call.workspace, call.args.remote, **options)
+    _show(outcomes.groupBy("resource_type", "method", "outcome").count())
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 # Markers, checksums and unfinished copies that tools leave beside a partner's files.
 _NOT_DATA = re.compile(r"_SUCCESS|\.DS_Store|\..*\.crc|\.partial-[0-9a-f]{32}|.*\._COPYING_")
 
+# The working folders of this library and of Spark. A partner's folder may have any other name.
+_WORKING_FOLDER = re.compile(r"_staging-[0-9a-f]{32}|_temporary|_spark_metadata")
+
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -89,9 +92,9 @@ def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
 
 
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the visible folders directly inside ``folder``, sorted."""
+    """The names of the folders directly inside ``folder``, sorted, less any working folders."""
     names = (status.getPath().getName() for status in _list(spark, folder) if status.isDirectory())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not _WORKING_FOLDER.fullmatch(name))
 
 
 def reveal(spark: SparkSession, staged: str, target: str) -> None:

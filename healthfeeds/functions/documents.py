@@ -1,18 +1,19 @@
 """Nested values to JSON documents, and amounts out of JSON text."""
 
 import re
+from collections.abc import Mapping
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from healthfeeds.functions.arrays import total
-from healthfeeds.functions.elements import element
+from healthfeeds.functions.elements import element, record
 from healthfeeds.functions.text import WHITE_SPACE, ColumnOrName, to_column
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def to_document(value: ColumnOrName) -> Column:
@@ -59,6 +60,14 @@ def camel_cased(data_type: DataType) -> DataType:
             return data_type
 
 
+def resource_document(
+    rows: DataFrame, resource_type: str, fields: Mapping[str, ColumnOrName]
+) -> Column:
+    """The FHIR JSON of a resource whose nested ``fields`` are built from ``rows``."""
+    body = record(resource_type=F.lit(resource_type), **fields)
+    return to_document(body.cast(camel_cased(rows.select(body.alias("body")).schema[0].dataType)))
+
+
 def json_members(text: ColumnOrName) -> Column:
     """The members of a strict JSON object as a map of text, or null for any other input.
 
@@ -66,7 +75,7 @@ def json_members(text: ColumnOrName) -> Column:
     """
     text = to_column(text)
     marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', "\"'$1")
-    return F.when(_is_one_value(text), F.from_json(marked, "map<string,string>", _STRICT_JSON))
+    return F.when(is_one_value(text), F.from_json(marked, "map<string,string>", STRICT_JSON))
 
 
 def json_amounts(members: ColumnOrName) -> Column:
@@ -80,7 +89,7 @@ def json_amounts(members: ColumnOrName) -> Column:
     return F.array_compact(F.transform(counted, lambda value: value.try_cast("double")))
 
 
-def _is_one_value(text: Column) -> Column:
+def is_one_value(text: Column) -> Column:
     """Whether nothing follows the first JSON value; Spark's parser would ignore the rest."""
     ends_at_first_brace = text.rlike(rf"^[^}}]*+\}}[{WHITE_SPACE}]*+\z")
     alone, followed = (

@@ -23,11 +23,6 @@ def landing_id(resource_type: str, row_id: ColumnOrName) -> Column:
     return F.concat(F.lit(f"{resource_type.lower()}-"), F.format_string("%s", row_id))
 
 
-def serial_id(_resource_type: str, row_id: ColumnOrName) -> Column:
-    """The row's number itself, for rows that were numbered by the resource store."""
-    return F.format_string("%s", row_id)
-
-
 def record(**fields: ColumnOrName | None) -> Column:
     """A struct that is there even when it has no content. ``None`` stands for absent text."""
     parts = []

@@ -1,21 +1,32 @@
 """Bringing the provider directory in line with a network's newest roster."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.dates import start_of_day
-from healthfeeds.functions.elements import link, serial_id
+from healthfeeds.functions.references import own_reference
+from healthfeeds.functions.text import null_text, switch
+from healthfeeds.jobs.delivery import deliver_resources
+from healthfeeds.jobs.exchange import import_bundles
+from healthfeeds.jobs.landed import Landed
+from healthfeeds.operators.joins import stack
 from healthfeeds.operators.mapping import mapping_rules
-from healthfeeds.plans import directory_audits
 from healthfeeds.plans import directory as plans
+from healthfeeds.plans import directory_audits
 from healthfeeds.plans.directory import MERGES, ROSTER_MAPPING, STEPS, Directory
+from healthfeeds.plans.layouts import Layout, with_spelled
+from healthfeeds.plans.resources import revised
+from healthfeeds.plans.stored import of_type
 from healthfeeds.scratch import materialize
-from healthfeeds.sinks.delivery import require_answers
-from healthfeeds.sinks.remote_store import StoreTransport, deliver_changes
+from healthfeeds.sinks.remote_store import StoreTransport
+from healthfeeds.sinks.store import searchable
+from healthfeeds.sources.bundles import ExportFormat
 from healthfeeds.sources.listing import last_named_file
 from healthfeeds.sources.rosters import read_rosters
+from healthfeeds.tasks import side_by_side
 from healthfeeds.workspace import Run, Workspace, file_load
 
 
@@ -27,54 +38,89 @@ def sync_directory(
     *,
     steps: Collection[str] = STEPS,
     sheets: DataFrame | None = None,
+    export: str | None = None,
+    form: ExportFormat = ExportFormat(),
     remote: StoreTransport | None = None,
 ) -> DataFrame:
-    """Merge the last-named zip in a folder into the store; return resource counts by action.
+    """Merge the last-named zip in a folder into the store; see `merge_roster`.
 
-    ``steps`` chooses among the three resource types and the phones. All their changes reach the
-    store in one commit, so no stop can leave a state between two steps, and only the changed
-    resources are written. Given a transport, the changes are then also sent to a remote store.
-    If that leaves some unanswered, the job fails; repeat it with the same run id to resend them.
-    A sheet ``roster_mapping`` among ``sheets`` overrides rules of `ROSTER_MAPPING`.
+    Given the folder of a server's ``export``, the store is first brought up to it. Given a
+    transport, the store's changes are then delivered, each as a whole document. If that leaves
+    some unanswered, the job fails; repeat it to resend them.
     """
-    overrides = {} if sheets is None else mapping_rules(sheets).get("roster", {})
+    if export:
+        import_bundles(workspace, export, form)
     file = last_named_file(workspace.spark, rosters, [".zip"])
-    load, index = run.load_name(file, directory, sorted(steps)), workspace.store.index
+    load = run.load_name(file, directory, sorted(steps))
     records = read_rosters(workspace.spark, [file])
     workspace.quarantine_records("roster_rows", file_load(file), records.overlong)
-    lines, count = records.rows, records.rows.count() + records.overlong.count()
-    as_landed = lines.withColumnRenamed("batch_index", "row_id")
-    workspace.land("roster_rows", as_landed, file_load(file), "row_id")
-    row_id = F.col("batch_index") + workspace.store.reserve_ids(load, count)
-    lines = lines.withColumn("row_id", row_id)
-    offices = plans.offices(lines.drop("batch_index"), {**ROSTER_MAPPING, **overrides})
-    stored = index.read(before=load)
+    lines = records.rows.withColumnRenamed("batch_index", "row_id")
+    workspace.land("roster_rows", lines, file_load(file), "row_id")
+    first = workspace.store.reserve_ids(load, lines.count() + records.overlong.count())
+
+    landed = Landed(lines, run.id, load, shift=first, id_shift=first)
+    counts = merge_roster(workspace, landed, directory, run, steps, sheets, form.layout)
+    if remote:
+        deliver_resources(workspace, remote)
+    return counts
 
+
+def merge_roster(
+    workspace: Workspace,
+    roster: Landed,
+    directory: Directory,
+    run: Run,
+    steps: Collection[str] = STEPS,
+    sheets: DataFrame | None = None,
+    layout: Layout = Layout.FHIR,
+) -> DataFrame:
+    """Merge one roster's rows into the store; return resource counts by action.
+
+    ``steps`` chooses among the three resource types and the phones. All their changes are one run
+    of the store, so no stop can leave a state between two steps. A changed document keeps every
+    field that the merge does not know, and an inserted one is spelled in the given ``layout``.
+    A sheet ``roster_mapping`` among ``sheets`` overrides rules of `ROSTER_MAPPING`.
+    """
+    overrides = {} if sheets is None else mapping_rules(sheets).get("roster", {})
+    offices, load = plans.offices(roster.rows, {**ROSTER_MAPPING, **overrides}), roster.load
+    held = workspace.store.read(before=load).where(F.col("tenant") == directory.tenant)
+    stored = searchable(held)
+
+    merged = plans.merge_all(offices, stored, directory, steps)
+    changes = materialize(plans.changed(merged), "changes")
+    is_insert = F.col("action") == "insert"
+    if (made := workspace.store.made_by(load)) is None:
+        inserts = with_spelled(_numbered(changes.where(is_insert), roster, run), layout)
+        updates = revised(held, changes.where(~is_insert), run.date)
+        made = workspace.store.commit(stack([updates, inserts]), load)
+
+    # What other systems need in order to register each inserted Location.
+    new = of_type(made, "Location").where(is_insert)
+    reports = {
+        "new_locations": new.select(own_reference().alias("location"), "address.line"),
+        "roster_counts": directory_audits.dedupe_counts(offices),
+        "tagged_duplicates": directory_audits.tagged_duplicates(stored, directory),
+    }
+    writes = [partial(workspace.report, name, load, rows) for name, rows in reports.items()]
     for kind in (step for step in steps if step in MERGES):
         keyless = plans.rejected_offices(offices, kind).select("row_id", "reason")
-        rejected = lines.join(keyless, "row_id").drop("row_id")
-        workspace.quarantine(f"roster_{kind.lower()}", load, rejected)
-    workspace.report("roster_counts", load, directory_audits.dedupe_counts(offices))
-    workspace.report(
-        "tagged_duplicates", load, directory_audits.tagged_duplicates(stored, directory)
-    )
-
-    changes = plans.changed(plans.merge_all(offices, stored, directory, steps))
-    changes = materialize(changes.withColumn("last_updated", start_of_day(run.date)), "changes")
-    index.upsert(changes, load, deleted=F.col("action") == "delete")
-    workspace.report("new_locations", load, _new_locations(changes))
-    if remote:
-        outcomes_folder = workspace.path("deliveries", "directory", load=load)
-        outgoing = plans.remote_changes(changes, serial_id)
-        require_answers(deliver_changes(outgoing, remote, outcomes_folder))
+        rejected = roster.rows.join(keyless, "row_id").drop("row_id")
+        writes.append(partial(workspace.quarantine, f"roster_{kind.lower()}", load, rejected))
+    side_by_side(workspace.spark, *writes)
     counts = changes.groupBy("resource_type", "action").agg(
         F.count("*").alias("resources"), F.sum("phones_added").alias("phones_added")
     )
     return workspace.report("directory_changes", load, counts)
 
 
-def _new_locations(changes: DataFrame) -> DataFrame:
-    """What other systems need in order to register each inserted Location."""
-    is_new = (F.col("resource_type") == "Location") & (F.col("action") == "insert")
-    location = link("Location", F.col("resource_id").cast("string"))
-    return changes.where(is_new).select(location.alias("location"), "address.line")
+def _numbered(inserts: DataFrame, roster: Landed, run: Run) -> DataFrame:
+    """A merge's inserts, which go by their roster row so far, under the store's own ids."""
+    ids = {kind: roster.ids(kind, "resource_id") for kind in MERGES}
+    return inserts.withColumns(
+        {
+            "origin_id": F.col("resource_id"),
+            "resource_id": roster.number("resource_id"),
+            "id": switch("resource_type", ids, null_text()),
+            "last_updated": start_of_day(run.date),
+        }
+    )

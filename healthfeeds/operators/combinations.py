@@ -6,7 +6,7 @@ from functools import cached_property
 from math import prod
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.functions.arrays import length
@@ -17,6 +17,11 @@ from healthfeeds.scratch import counted
 MAX_COMBINATIONS = 256
 
 
+def is_wide(keys: Sequence[str]) -> Column:
+    """Whether a row's lists have more than `MAX_COMBINATIONS`."""
+    return prod(length(key).cast("double") for key in keys) > MAX_COMBINATIONS
+
+
 @dataclass(frozen=True)
 class CombinationIndex:
     """Finds the holders that have one wanted value in each of their lists ``keys``.
@@ -35,8 +40,8 @@ class CombinationIndex:
     @classmethod
     def of(cls, holders: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> Self:
         """Store rows with a unique, sortable ``holder``. Each key is a list without repeats."""
-        is_wide = prod(length(key).cast("double") for key in keys) > MAX_COMBINATIONS
-        stored, wide = counted(holders.withColumn("_wide", is_wide), "holders", F.col("_wide"))
+        marked = holders.withColumn("_wide", is_wide(keys))
+        stored, wide = counted(marked, "holders", F.col("_wide"))
         return cls(stored, keys, scope, wide > 0)
 
     @cached_property

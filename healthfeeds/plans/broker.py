@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from healthfeeds.functions.arrays import compact, distinct_present
 from healthfeeds.functions.dates import as_iso_date, month_first_text, start_of_day
+from healthfeeds.functions.documents import resource_document
 from healthfeeds.functions.elements import (
     IdScheme,
     element,
@@ -35,9 +36,10 @@ from healthfeeds.functions.text import (
     recode,
 )
 from healthfeeds.operators.combinations import CombinationIndex
-from healthfeeds.operators.joins import flag_matches
+from healthfeeds.operators.joins import lookup_join, stack
 from healthfeeds.operators.mapping import Rules, apply_mapping
 from healthfeeds.plans.stored import as_stored, nested_identifiers, of_type
+from healthfeeds.schemas import SHARED_TENANT
 
 COVERAGE_FEED = "coverage"
 PLAN_FEED = "plan"
@@ -72,6 +74,12 @@ CELL_READERS = {
     "end_date": as_iso_date,
 }
 
+# The lists of a Patient in which a row must find one value each.
+NAME_KEYS = ("_contact", "_family", "_given")
+
+# The targets by which a coverage row seeks its patient.
+PERSON_TARGETS = ("pid", "first_name", "last_name", "email", "phone")
+
 _LINEAGE = ("row_id", "feed", "file_name")
 _EXTENSION_SUFFIXES = ("", *"1234567")
 _BIRTH_DATE_TARGET = "extension_valueString1"
@@ -83,8 +91,9 @@ COVERAGE_TARGETS = (
     *(f"extension_valueString{suffix}" for suffix in _EXTENSION_SUFFIXES),
     *"""
     identifier_use3 identifier_system3 status type_coding_code type_coding_display period_start
-    period_end class_type_text class_name cms_plan_id plan_id pid first_name last_name email phone
+    period_end class_type_text class_name cms_plan_id plan_id
     """.split(),
+    *PERSON_TARGETS,
 )
 
 PLAN_TARGETS = tuple(
@@ -114,7 +123,7 @@ class Broker:
     source_tag: str = "BROKER"
     insurer: str = "broker"
     quote_site: str = "https://quotes.example"
-    person_tenant: str = "DEFAULT"
+    person_tenant: str = SHARED_TENANT
     placeholder_given: str = "broker"
     placeholder_family: str = "unmatched patients"
 
@@ -124,9 +133,33 @@ def feed_rows(rows: DataFrame, feed: str) -> DataFrame:
     return rows.where(F.col("feed") == feed)
 
 
+def sought_by() -> dict[str, Column]:
+    """A stored Patient's `NAME_KEYS`: its contacts, family names and given names, folded."""
+    lists = {
+        "_contact": "telecoms.value",
+        "_family": "person_names.family",
+        "_given": F.flatten(F.array_compact("person_names.given")),
+    }
+    return {name: distinct_present(F.transform(values, folded)) for name, values in lists.items()}
+
+
+def sought_names() -> dict[str, Column]:
+    """The one value of each of the `NAME_KEYS` that a mapped row without ``pid`` looks for."""
+    return {
+        "_contact": folded(F.coalesce("email", "phone")),
+        "_family": folded("last_name"),
+        "_given": F.when(F.isnull("pid"), folded("first_name")),
+    }
+
+
+def sought_number() -> Column:
+    """A mapped row's ``pid`` as the number of a Patient."""
+    return as_id("pid").try_cast("bigint")
+
+
 def is_placeholder(broker: Broker) -> Column:
     """Whether a stored Patient is one that stands in for anyone not found."""
-    names = _sought_by()
+    names = sought_by()
     return (
         (F.col("tenant") == broker.person_tenant)
         & F.array_contains(names["_family"], folded(F.lit(broker.placeholder_family)))
@@ -136,49 +169,79 @@ def is_placeholder(broker: Broker) -> Column:
 
 @dataclass(frozen=True)
 class PatientIndex:
-    """The Patients that a broker's rows can be matched to, by name, by id or as a last resort."""
+    """The Patients that a broker's rows can be matched to, by name, by id or as a last resort.
+
+    ``own`` has the ``holder`` numbers of the broker's tenant. Both parts have a ``text_id``, or
+    neither has.
+    """
 
     by_name: CombinationIndex
-    own_ids: DataFrame
+    own: DataFrame
 
     @classmethod
     def of(cls, stored: DataFrame, broker: Broker = Broker()) -> Self:
         """The index of a store. Names and contacts are folded once, and kept for all uses."""
-        lists = {name: values.alias(name) for name, values in _sought_by().items()}
+        ids = [F.col("resource_id").alias("holder"), *{"text_id"}.intersection(stored.columns)]
         people = of_type(stored, "Patient", broker.person_tenant).select(
-            F.col("resource_id").alias("holder"),
+            *ids,
             is_placeholder(broker).alias("is_placeholder"),
-            *lists.values(),
+            *(values.alias(name) for name, values in sought_by().items()),
         )
-        own = of_type(stored, "Patient", broker.tenant).select(F.col("resource_id").alias("_pid"))
-        return cls(CombinationIndex.of(people, list(lists)), own)
+        own = of_type(stored, "Patient", broker.tenant).select(*ids)
+        return cls(CombinationIndex.of(people, NAME_KEYS), own)
+
+    def with_own(self, rows: DataFrame) -> DataFrame:
+        """Add ``_own``, the Patient of a row's ``pid``. A text id must be spelled exactly."""
+        numbered = self.own.where(F.isnull("text_id")) if self._has_text_ids else self.own
+        by_number = numbered.selectExpr("holder AS _pid", "holder AS _own")
+        found = lookup_join(rows.withColumn("_pid", sought_number()), by_number, ["_pid"])
+        if not self._has_text_ids:
+            return found
+        by_text = self.own.selectExpr("text_id AS pid", "holder AS _spelled")
+        return lookup_join(found, by_text, ["pid"]).withColumn("_own", F.nvl("_spelled", "_own"))
+
+    def with_cited_ids(self, matched: DataFrame) -> DataFrame:
+        """Add ``cited_id``, by which a reference names the Patient with a row's ``patient_id``."""
+        number = F.col("patient_id").cast("string")
+        if not self._has_text_ids:
+            return matched.withColumn("cited_id", number)
+        ids = stack([self.by_name.holders, self.own]).selectExpr("holder AS patient_id", "text_id")
+        named = lookup_join(matched, ids.dropna().distinct(), ["patient_id"])
+        return named.withColumn("cited_id", F.coalesce("text_id", number)).drop("text_id")
 
     def placeholder(self) -> Column:
         """The id of the first placeholder, as a scalar subquery; null without one."""
         return self.by_name.holders.where("is_placeholder").agg(F.min("holder")).scalar()
 
+    @property
+    def _has_text_ids(self) -> bool:
+        return "text_id" in self.own.columns
+
 
 def match_patients(rows: DataFrame, patients: PatientIndex) -> DataFrame:
-    """Add ``patient_id`` and ``match_method`` to mapped coverage rows.
+    """Add ``patient_id``, its ``cited_id`` and the ``match_method`` to mapped coverage rows.
 
     A row with a ``pid`` is matched by that alone. Others need a patient with the same given name,
     family name and contact, which is the email or else the phone. Any miss gets the placeholder.
     """
-    keys = {
-        "_pid": as_id("pid").try_cast("bigint"),
-        "_given": F.when(F.isnull("pid"), folded("first_name")),
-        "_family": folded("last_name"),
-        "_contact": folded(F.coalesce("email", "phone")),
-    }
-    named = patients.by_name.look_up(rows.withColumns(keys))
-    found = flag_matches(named, patients.own_ids, ["_pid"], "_known")
-    methods = {"pid": F.col("_known"), "name": F.isnotnull("first_holder")}
-    by_id = F.when(F.col("_known"), F.col("_pid"))
-    return found.select(
+    found = patients.with_own(patients.by_name.look_up(rows.withColumns(sought_names())))
+    methods = {"pid": F.isnotnull("_own"), "name": F.isnotnull("first_holder")}
+    matched = found.select(
         *rows.columns,
-        F.coalesce(by_id, "first_holder", patients.placeholder()).alias("patient_id"),
+        F.coalesce("_own", "first_holder", patients.placeholder()).alias("patient_id"),
         first_reason(methods, "placeholder").alias("match_method"),
     )
+    return patients.with_cited_ids(matched)
+
+
+def mapped_coverages(rows: DataFrame, rules: Mapping[str, Rules]) -> DataFrame:
+    """The coverage rows among ``rows``, with all `COVERAGE_TARGETS`."""
+    return _mapped(rows, rules, COVERAGE_FEED, COVERAGE_TARGETS)
+
+
+def has_bad_birth_date() -> Column:
+    """Whether a mapped coverage row is unusable whoever its patient is."""
+    return as_iso_date(_BIRTH_DATE_TARGET).isNull()
 
 
 def judge_coverages(
@@ -188,15 +251,11 @@ def judge_coverages(
 
     A link to the placeholder is a warning: its row is processed, with reason 'placeholder'.
     """
-    mapped = _mapped(rows, rules, COVERAGE_FEED, COVERAGE_TARGETS)
-    failures = {
-        "bad_birth_date": as_iso_date(_BIRTH_DATE_TARGET).isNull(),
-        "no_patient": F.isnull("patient_id"),
-    }
+    failures = {"bad_birth_date": has_bad_birth_date(), "no_patient": F.isnull("patient_id")}
     warnings = {"placeholder": F.col("match_method") == "placeholder"}
     outcome = F.when(F.col("reason").isin(*failures), UNPROCESSED).otherwise(PROCESSED)
     return (
-        match_patients(mapped, patients)
+        match_patients(mapped_coverages(rows, rules), patients)
         .withColumn("reason", first_reason(failures | warnings, "ok"))
         .withColumn("outcome", outcome)
     )
@@ -216,14 +275,14 @@ def coverage_fields(ids: IdScheme = landing_id) -> dict[str, Column]:
         "class_value": _plan_id("class_type_text"),
         "class_name": F.col("class_name"),
         "class_type_text": F.col("class_type_text"),
-        "beneficiary": link("Patient", F.col("patient_id").cast("string")),
+        "beneficiary": link("Patient", "cited_id"),
     }
 
 
-def coverages(judged: DataFrame, ids: IdScheme = landing_id) -> DataFrame:
-    """One Coverage per processed row of `judge_coverages`."""
+def coverages(judged: DataFrame, ids: IdScheme = landing_id, *others: Column) -> DataFrame:
+    """One Coverage per processed row of `judge_coverages`, with any ``others`` beside it."""
     return judged.where(F.col("outcome") == PROCESSED).select(
-        "row_id", *(value.alias(name) for name, value in coverage_fields(ids).items())
+        "row_id", *(value.alias(name) for name, value in coverage_fields(ids).items()), *others
     )
 
 
@@ -251,7 +310,7 @@ def insurance_plans(
 def searchable(
     new_plans: DataFrame, new_coverages: DataFrame, run_date: date, broker: Broker = Broker()
 ) -> DataFrame:
-    """`insurance_plans` and `coverages` as rows of the store's index, under their ``row_id``."""
+    """`insurance_plans` and `coverages` as stored resources, under their ``row_id``."""
     shared = {
         "resource_id": "row_id",
         "tenant": F.lit(broker.tenant),
@@ -280,7 +339,7 @@ def searchable(
     return of_plans.unionByName(of_coverages)
 
 
-def nested_coverages(built: DataFrame, broker: Broker = Broker()) -> DataFrame:
+def nested_coverages(built: DataFrame, broker: Broker = Broker(), *kept: str) -> DataFrame:
     """`coverages` with FHIR's nesting. One patient is beneficiary, subscriber and policy holder."""
     patient = record(reference="beneficiary")
     plan_type = element(code="type_coding_code", display="type_coding_display")
@@ -292,6 +351,7 @@ def nested_coverages(built: DataFrame, broker: Broker = Broker()) -> DataFrame:
         element(coding=listed(plan_type)).alias("type"),
         period("period_start", "period_end").alias("period"),
         listed(plan).alias("class"),
+        *kept,
     )
 
 
@@ -306,6 +366,29 @@ def nested_plans(built: DataFrame, broker: Broker = Broker()) -> DataFrame:
     )
 
 
+def documents(
+    judged: DataFrame, offered: DataFrame, ids: IdScheme, broker: Broker = Broker()
+) -> DataFrame:
+    """The FHIR documents that `judge_coverages` and `insurance_plans` give rise to.
+
+    A Coverage whose patient was not found by id cites one of the shared tenant.
+    """
+    cited_tenant = F.when(F.col("match_method") != "pid", broker.person_tenant)
+    built = coverages(judged, ids, cited_tenant.alias("cited_tenant"))
+    nested = {
+        "Coverage": nested_coverages(built, broker, "cited_tenant"),
+        "InsurancePlan": nested_plans(offered, broker),
+    }
+
+    def spelled(kind: str, rows: DataFrame) -> DataFrame:
+        fields = {name: name for name in rows.drop("row_id", "tenant", "cited_tenant").columns}
+        document = resource_document(rows, kind, fields).alias("document")
+        beside = rows.drop(*fields).columns
+        return rows.select(*beside, "id", F.lit(kind).alias("resource_type"), document)
+
+    return stack(spelled(*made) for made in nested.items()).withColumn("searchable", F.lit(True))
+
+
 def row_outcomes(rows: DataFrame, judged: DataFrame) -> DataFrame:
     """The ``outcome`` and ``reason`` of rows of any feed, given `judge_coverages` of them."""
     is_plan = F.col("feed") == PLAN_FEED
@@ -332,15 +415,6 @@ def _mapped(
     return apply_mapping(feed_rows(rows, feed), rules.get(feed, {}), targets=targets, keep=_LINEAGE)
 
 
-def _sought_by() -> dict[str, Column]:
-    lists = {
-        "_contact": "telecoms.value",
-        "_family": "person_names.family",
-        "_given": F.flatten(F.array_compact("person_names.given")),
-    }
-    return {name: distinct_present(F.transform(values, folded)) for name, values in lists.items()}
-
-
 def _plan_id(plan_type: str) -> Column:
     is_medicare = F.col(plan_type).isin(*MEDICARE_PLAN_TYPES)
     return F.when(is_medicare, F.col("cms_plan_id")).otherwise(F.col("plan_id"))

@@ -24,7 +24,7 @@ from healthfeeds.functions.text import as_integer, as_number, folded, recode, st
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.operators.selection import keep_first
 from healthfeeds.plans.clinical.feed import TO_PATIENT, Feed, Fields, Source, rename, take
-from healthfeeds.plans.stored import of_type
+from healthfeeds.plans.stored import cited_id, of_type
 
 
 def _coverage(source: Source) -> Fields:
@@ -126,15 +126,14 @@ def with_issuers(invoices: DataFrame, stored: DataFrame, source: Source) -> Data
     key = ["tenant", "issuer_key"]
     invoices = invoices.withColumn("issuer_key", folded("organization_name"))
     known = of_type(stored, "Organization").select(
-        "tenant", folded("name"), F.lit(False), "resource_id", "name"
+        "tenant", folded("name"), F.lit(False), "resource_id", cited_id(stored), "name"
     )
-    named = invoices.select(*key, F.lit(True), "row_id", "organization_name")
-    candidates = known.union(named).toDF(*key, "is_new", "number", "issuer_name")
+    new_id = source.new_id("Organization")
+    named = invoices.select(*key, F.lit(True), "row_id", new_id, "organization_name")
+    candidates = known.union(named).toDF(*key, "is_new", "number", "issuer_id", "issuer_name")
 
     is_new, number = F.col("is_new"), F.col("number")
-    new_id = source.ids("Organization", number)
     issuer = {
-        "issuer_id": F.when(is_new, new_id).otherwise(number.cast("string")),
         "stored_issuer_id": F.when(~is_new, number),
         "creates_issuer": is_new & (number == F.col("row_id")),
     }

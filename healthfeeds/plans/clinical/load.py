@@ -5,15 +5,12 @@ may be stacked in one DataFrame; they are then judged in one scan and one join.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.functions.dates import start_of_day
-from healthfeeds.functions.documents import camel_cased, to_document
-from healthfeeds.functions.elements import element, record
+from healthfeeds.functions.documents import resource_document
+from healthfeeds.functions.elements import record
 from healthfeeds.functions.text import (
     as_id,
     first_reason,
@@ -25,7 +22,8 @@ from healthfeeds.functions.text import (
 )
 from healthfeeds.operators.joins import lookup_join, stack
 from healthfeeds.plans.clinical.feed import Feed, Fields, Link, Source
-from healthfeeds.plans.stored import as_stored, identifier_index
+from healthfeeds.plans.resources import CHILD, ISSUER, MAIN
+from healthfeeds.plans.stored import cited_id, identifier_index
 
 LINK_KEY = ("tenant", "resource_type", "link_key")
 
@@ -72,7 +70,7 @@ def judge_rows(
         new_id = switch("resource_type", by_type, new_id)
     targets = index.select(
         *LINK_KEY,
-        F.coalesce(F.col("resource_id").cast("string"), new_id).alias("linked_id"),
+        F.coalesce(cited_id(index), new_id).alias("linked_id"),
         F.isnull("resource_id").alias("linked_new"),
     )
     missing = {name: f"unknown_{name.lower()}" for name in types}
@@ -117,37 +115,13 @@ def resources(accepted: DataFrame, feed: Feed, source: Source = Source()) -> dic
     }
 
 
-def searchable(built: DataFrame, resource_type: str, run_date: date) -> DataFrame:
-    """New Patients, Practitioners or Organizations as rows of the store's index."""
-    home = F.get("address", 0)
-    fields = {
-        "Patient": {
-            "identifiers": "identifier",
-            "person_names": "name",
-            "telecoms": "telecom",
-            "address": element(line=F.get(home["line"], 0), postal_code=home["postal_code"]),
-            "gender": "gender",
-            "birth_date": "birth_date",
-        },
-        "Practitioner": {"identifiers": "identifier", "active": "active", "gender": "gender"},
-        "Organization": {"name": "name"},
-    }
-    return as_stored(
-        built,
-        resource_id="row_id",
-        tenant="tenant",
-        resource_type=F.lit(resource_type),
-        last_updated=start_of_day(run_date),
-        **fields[resource_type],
-    )
-
-
 def documents(
     judged: DataFrame, feeds: Sequence[Feed], stored: DataFrame | None, source: Source = Source()
 ) -> DataFrame:
     """Every resource that the accepted rows make, children included, as one FHIR JSON document.
 
-    Feeds that need nothing more from the store share a single pass over the rows.
+    Its ``role`` is 'main', 'child', or 'issuer' for an Organization that invoices share. Feeds that
+    need nothing more from the store share a single pass over the rows.
     """
     plain = [feed for feed in feeds if not feed.prepare]
     passes = [(judged.where(F.isnull("rejection")), plain)]
@@ -169,14 +143,14 @@ def load_summary(judged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def _documents(accepted: DataFrame, feeds: Sequence[Feed], source: Source) -> DataFrame:
-    def entry(resource_type: str, fields: Fields) -> Column:
-        body = record(resource_type=F.lit(resource_type), **fields)
-        spelled = body.cast(camel_cased(accepted.select(body.alias("body")).schema[0].dataType))
-        kind = F.lit(resource_type)
-        return record(resource_type=kind, id=fields["id"], document=to_document(spelled))
+    def entry(feed: Feed, kind: str, fields: Fields) -> Column:
+        role = MAIN if kind == feed.resource_type else CHILD if feed.children_per_row else ISSUER
+        names = {"resource_type": F.lit(kind), "role": F.lit(role), "id": fields["id"]}
+        return record(**names, document=resource_document(accepted, kind, fields))
 
     by_feed = {
-        feed.name: F.array(*starmap(entry, resource_fields(feed, source).items())) for feed in feeds
+        feed.name: F.array(*(entry(feed, *made) for made in resource_fields(feed, source).items()))
+        for feed in feeds
     }
     return (
         accepted.withColumn("made", switch("feed", by_feed, F.array()))

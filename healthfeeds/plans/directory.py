@@ -38,8 +38,10 @@ from healthfeeds.operators.columns import pinned
 from healthfeeds.operators.joins import lookup_join, stack
 from healthfeeds.operators.mapping import Rule, Rules, apply_mapping, cell_names
 from healthfeeds.operators.selection import keep_first
+from healthfeeds.plans.resources import ROSTER, STORED
 from healthfeeds.plans.stored import (
     as_stored,
+    cited_id,
     fhir_document,
     first_name_entry,
     identifier_ids,
@@ -47,8 +49,6 @@ from healthfeeds.plans.stored import (
 )
 from healthfeeds.scratch import materialize
 
-STORED = "stored"
-ROSTER = "roster"
 LOCATION = ("origin", "resource_id")
 
 # Which roster cells fill which resource fields. Pass other rules for a roster of another shape.
@@ -334,7 +334,7 @@ def changed(merged: DataFrame) -> DataFrame:
 
 def remote_changes(merged: DataFrame, ids: IdScheme = landing_id) -> DataFrame:
     """The `changed` resources as creates, updates and deletes for a remote store."""
-    stored_id = F.col("resource_id").cast("string")
+    stored_id = cited_id(merged)
     new_id = switch("resource_type", {name: ids(name, "resource_id") for name in MERGES}, stored_id)
     method = recode("action", {"insert": "create", "delete": "delete"}, F.lit("update"))
     return (
@@ -384,7 +384,7 @@ class _Merge:
 
     def result(self, edited: DataFrame, inserts: DataFrame) -> DataFrame:
         """The stored resources without their working columns, and the new ones."""
-        return edited.select(*self.existing.columns).unionByName(inserts)
+        return stack([edited.select(*self.existing.columns), inserts])
 
 
 def _act(resources: DataFrame, action: str, where: Column, **changes: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from healthfeeds.operators.joins import lookup_join
 from healthfeeds.operators.selection import keep_last
 from healthfeeds.plans.broker import Broker, is_placeholder
 from healthfeeds.plans.settlement import transaction_id
-from healthfeeds.plans.stored import of_type
+from healthfeeds.plans.stored import cited_id, of_type
 
 SOUND = "sound"
 
@@ -22,13 +22,17 @@ def relinked_coverages(
 
     ``matched`` has the ``patient_id`` of the broker's ``rows``. A link that is not sound takes the
     real patient of the last row of the coverage's transaction, which ``source_row_id`` names.
+
+    Text ids may recur in the shared tenant. A link leads there if the coverage's ``cited_tenant``
+    says so, or if the broker's own tenant has no such Patient.
     """
     patients = (
         of_type(stored, "Patient")
         .where(F.col("tenant").isin(broker.tenant, broker.person_tenant))
         .select(
             F.col("resource_id").alias("patient_id"),
-            link("Patient", F.col("resource_id").cast("string")).alias("beneficiary"),
+            F.col("tenant").alias("home"),
+            link("Patient", cited_id(stored)).alias("beneficiary"),
             first_reason({"placeholder": is_placeholder(broker)}, SOUND).alias("old_link"),
         )
     )
@@ -36,15 +40,20 @@ def relinked_coverages(
     candidates = (
         lookup_join(matched.select("row_id", "patient_id"), real, ["patient_id"], "inner")
         .join(rows.select("row_id", as_id("transaction_id").alias("transaction")), "row_id")
-        .selectExpr("transaction", "row_id AS source_row_id", "beneficiary AS repaired")
+        .selectExpr("transaction", "row_id AS source_row_id", "beneficiary AS repaired", "home")
     )
     repairs = keep_last(candidates, ["transaction"], ["source_row_id"])
 
     coverages = of_type(stored, "Coverage", broker.tenant)
-    judged = lookup_join(coverages, patients, ["beneficiary"]).fillna({"old_link": "dangling"})
+    by_home = F.map_from_entries(F.collect_list(F.struct("home", "old_link"))).alias("links")
+    homes = F.coalesce("cited_tenant", "tenant"), F.lit(broker.person_tenant)
+    old_link = F.coalesce(*(F.try_element_at("links", home) for home in homes), F.lit("dangling"))
+    judged = lookup_join(coverages, patients.groupBy("beneficiary").agg(by_home), ["beneficiary"])
+    judged = judged.withColumn("old_link", old_link)
     broken = {"transaction": F.when(F.col("old_link") != SOUND, transaction_id())}
     return (
         lookup_join(with_computed(judged, broken), repairs, ["transaction"])
         .withColumn("beneficiary", F.coalesce("repaired", "beneficiary"))
+        .withColumn("cited_tenant", F.coalesce("home", "cited_tenant"))
         .select(*stored.columns, "old_link", "source_row_id")
     )

@@ -1,6 +1,7 @@
 """Looking resources up in the store, and flattening or exporting what it holds.
 
-Wherever several stored resources match, the one with the smallest ``resource_id`` counts.
+Wherever several stored resources match, the one with the smallest ``resource_id`` counts. A table
+of stored resources may have a ``text_id``, by which a resource is cited instead of by that number.
 """
 
 from datetime import date
@@ -26,6 +27,12 @@ def of_type(stored: DataFrame, resource_type: str, tenant: str | None = None) ->
     return stored.where(wanted if tenant is None else wanted & (F.col("tenant") == tenant))
 
 
+def cited_id(stored: DataFrame) -> Column:
+    """The id by which references name a resource of this table."""
+    number = F.col("resource_id").cast("string")
+    return F.coalesce("text_id", number) if "text_id" in stored.columns else number
+
+
 def as_stored(rows: DataFrame, **fields: ColumnOrName) -> DataFrame:
     """Rows in the store's own schema. Fields that are not given are null, at any depth."""
     given = rows.select(*(to_column(value).alias(name) for name, value in fields.items()))
@@ -55,10 +62,11 @@ def first_name_entry() -> Column:
 def identifier_index(resources: DataFrame) -> DataFrame:
     """Per tenant, resource type and numeric ``link_key``: the first ``resource_id`` that has it."""
     values = resources.withColumn("value", F.explode("identifiers.value"))
+    text_ids = [F.min_by("text_id", "resource_id").alias("text_id")] * ("text_id" in values.columns)
     return (
         with_computed(values, {"link_key": as_id("value")})
         .groupBy("tenant", "resource_type", "link_key")
-        .agg(F.min("resource_id").alias("resource_id"))
+        .agg(F.min("resource_id").alias("resource_id"), *text_ids)
     )
 
 
@@ -86,10 +94,10 @@ def member_registry(patients: DataFrame, affiliates: DataFrame, run_date: date)
     )
 
 
-def nested_identifiers() -> Column:
+def nested_identifiers(identifiers: ColumnOrName = "identifiers") -> Column:
     """A resource's ``identifiers`` with their type as FHIR nests it."""
     return F.transform(
-        "identifiers",
+        identifiers,
         lambda one: one.withField("type", element(text=one["type_text"])).dropFields("type_text"),
     )
 
@@ -133,11 +141,11 @@ def fhir_document(resource_id: ColumnOrName) -> Column:
     )
 
 
-def with_document(resources: DataFrame) -> DataFrame:
+def with_document(resources: DataFrame, id_column: str | None = None) -> DataFrame:
     """Add each resource's JSON ``document``, without absent fields, and its ``leaf_count``."""
     body = F.struct(
         F.col("resource_type").alias("resourceType"),
-        F.col("resource_id").cast("string").alias("id"),
+        (F.col(id_column) if id_column else cited_id(resources)).alias("id"),
         *StructType.fromDDL(RESOURCE_CONTENT).names,
     )
     resources = resources.withColumn("_body", body)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds.functions.text import to_column
 from healthfeeds.jobs.broker import keep_outcomes, relink_coverages
+from healthfeeds.jobs.exchange import stock_store
 from healthfeeds.operators import validation
 from healthfeeds.operators.casting import with_types
 from healthfeeds.operators.mapping import mapped_values, mapping_rules
@@ -96,8 +97,7 @@ def coverage_patient_relink(
         spark, data_dir, "broker_rows", "control_sheets", "stored_resources"
     )
     workspace = workspace_in(spark, folder)
-    if not workspace.store.index.loads():
-        workspace.store.index.replace(stored, "start")
+    stock_store(workspace, stored)
     return relink_coverages(workspace, rows, sheets, run_on(run_date))
 
 

@@ -159,7 +159,8 @@ _EXTENSION = """struct_pack(
     url := t['extension_url{name}'], value := t['extension_valueString{name}'])"""
 _BIRTH_DATE = as_iso_date("t['extension_valueString1']")
 
-BROKER_COVERAGE_LOAD = f"""
+# The Coverage of every row with a usable birth date, whether or not it has a patient.
+DATED_COVERAGES = f"""
 SELECT row_id,
     'coverage-' || row_id AS id,
     list_select(
@@ -186,7 +187,9 @@ SELECT row_id,
     t['class_type_text'] AS class_type_text,
     'Patient/' || patient_id AS beneficiary
 FROM ({TARGETS}) JOIN ({MATCH_BROKER_PATIENTS}) USING (row_id)
-WHERE patient_id IS NOT NULL AND {_BIRTH_DATE} IS NOT NULL"""
+WHERE {_BIRTH_DATE} IS NOT NULL"""
+
+BROKER_COVERAGE_LOAD = f"FROM ({DATED_COVERAGES}) WHERE beneficiary IS NOT NULL"
 
 BROKER_PLAN_LOAD = f"""
 SELECT row_id,

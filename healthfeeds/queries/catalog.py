@@ -11,6 +11,7 @@ from healthfeeds.queries import (
     clinical,
     control,
     directory,
+    exchange,
     ledger,
     members,
     rates,
@@ -29,6 +30,7 @@ SUBJECTS = (
     directory,
     clinical,
     store,
+    exchange,
     control,
     streams,
 )

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from healthfeeds.operators.mapping import mapping_rules
 from healthfeeds.operators.sheets import listed_codes, network_codes
 from healthfeeds.scratch import new_folder
-from healthfeeds.sources.tables import read_table, read_tables, stream_table
-from healthfeeds.streaming import broker, claims, clinical, members
+from healthfeeds.sources.tables import read_table, stream_table
+from healthfeeds.streaming import broker, claims, clinical, links, members
+
+_BROKER_INPUTS = ("broker_rows", "stored_resources")
 
 
 def stream_allowed_amounts(
@@ -27,9 +29,9 @@ def stream_broker_inbox(spark: SparkSession, data_dir: str, folder: str | None =
 
     `healthfeeds.streaming.broker.watch_coverage_inbox` does so from the broker's CSV inbox.
     """
-    rows = stream_table(spark, data_dir, "broker_rows")
-    sheets, stored = read_tables(spark, data_dir, "control_sheets", "stored_resources")
-    loaded = broker.maintain_coverages(rows, mapping_rules(sheets), stored, _or_new(spark, folder))
+    rows, resources = (stream_table(spark, data_dir, name) for name in _BROKER_INPUTS)
+    rules = mapping_rules(read_table(spark, data_dir, "control_sheets"))
+    loaded = broker.maintain_coverages(rows, rules, resources, _or_new(spark, folder))
     return loaded.select("row_id", "file_name", "outcome", "status", "class_value", "beneficiary")
 
 
@@ -38,8 +40,15 @@ def stream_enrollment_updates(
 ) -> DataFrame:
     """The enrollment table, with each pending row settled by its earliest coverage to arrive."""
     changes = stream_table(spark, data_dir, "stored_resources")
-    stored, enrollments = read_tables(spark, data_dir, "stored_resources", "enrollments")
-    return broker.maintain_enrollments(changes, stored, enrollments, _or_new(spark, folder))
+    enrollments = read_table(spark, data_dir, "enrollments")
+    return broker.maintain_enrollments(changes, enrollments, _or_new(spark, folder))
+
+
+def stream_broker_links(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The patient and plan of every coverage row, as rows and resources arrive in any order."""
+    rows, resources = (stream_table(spark, data_dir, name) for name in _BROKER_INPUTS)
+    rules = mapping_rules(read_table(spark, data_dir, "control_sheets"))
+    return links.maintain_broker_links(rows, resources, rules, _or_new(spark, folder))
 
 
 def stream_enrollment_transactions(

@@ -1,6 +1,11 @@
 """The tables that `healthfeeds.queries.streams` end up with, in DuckDB SQL."""
 
-from healthfeeds.queries.broker_sql import BROKER_COVERAGE_LOAD
+from healthfeeds.queries.broker_sql import (
+    BROKER_COVERAGE_LOAD,
+    BROKER_PLAN_LOAD,
+    DATED_COVERAGES,
+    MATCH_BROKER_PATIENTS,
+)
 from healthfeeds.queries.claims_sql import PRICE_ROWS_BY_FILE
 from healthfeeds.queries.clinical_sql import DEPENDENT_ROWS, NEW_PATIENTS, PATIENT_INDEX
 from healthfeeds.queries.forms_sql import in_utc
@@ -19,6 +24,34 @@ STREAM_ENROLLMENT_UPDATES = settled_enrollments(
     "stored_resources", "true", "last_updated, coverage_id"
 )
 
+STREAM_BROKER_LINKS = f"""
+WITH plans AS (
+    SELECT plan_origin, plan_id, [one.value FOR one IN identifiers] AS carried FROM (
+        SELECT 'stored' AS plan_origin, resource_id AS plan_id, identifiers FROM stored_resources
+        WHERE resource_type = 'InsurancePlan' AND tenant = 'broker'
+        UNION ALL SELECT 'feed', row_id, identifiers FROM ({BROKER_PLAN_LOAD})
+    )
+), coverages AS (
+    SELECT row_id, class_value,
+        ([one.value FOR one IN identifiers IF one.type_text = 'cms_contract_id/carrier_id'])[-1]
+            AS contract_id
+    FROM ({DATED_COVERAGES})
+), matched AS (
+    SELECT row_id, patient_id, match_method, plan_origin, plan_id
+    FROM coverages
+    JOIN ({MATCH_BROKER_PATIENTS}) USING (row_id)
+    LEFT JOIN plans ON list_contains(carried, class_value) AND list_contains(carried, contract_id)
+        AND class_value NOT IN ('', 'nan') AND contract_id NOT IN ('', 'nan')
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY plan_origin DESC, plan_id) = 1
+)
+SELECT row_id,
+    CASE WHEN match_method IS NULL THEN 'rejected'
+        WHEN match_method <> 'placeholder' AND plan_origin IS NOT NULL THEN 'linked'
+        ELSE 'waiting' END AS state,
+    matched.* EXCLUDE (row_id)
+FROM broker_rows LEFT JOIN matched USING (row_id)
+WHERE feed = 'coverage'"""
+
 STREAM_ENROLLMENT_TRANSACTIONS = MEMBERS_BY_FILE
 
 STREAM_DEDUCTIBLE_UPDATES = f"""

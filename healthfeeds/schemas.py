@@ -177,10 +177,32 @@ STORED_RESOURCES = f"""
     resource_id bigint, tenant string, resource_type string, last_updated timestamp,
     {RESOURCE_CONTENT}"""
 
-# A resource of another store, under that store's own id and with its whole JSON text.
-IMPORTED_KEY = ("tenant", "resource_type", "id")
-IMPORTED_RESOURCES = f"""
-    {text_columns(IMPORTED_KEY)}, last_updated timestamp, {RESOURCE_CONTENT}, document string"""
+# The tenant of resources that belong to no single partner.
+SHARED_TENANT = "DEFAULT"
+
+# How documents name a resource, and how the store numbers it. Children share their parent's number.
+RESOURCE_KEY = ("tenant", "resource_type", "id")
+RESOURCE_NUMBER = ("resource_type", "resource_id")
+
+# A resource of a server's export, under that server's own id and with its whole JSON text.
+EXPORTED_RESOURCES = f"""
+    {text_columns(RESOURCE_KEY)}, last_updated timestamp, {RESOURCE_CONTENT},
+    document string, layout string"""
+
+# One version of a resource in the store. Its references lead into its own tenant, unless
+# ``cited_tenant`` names another. ``action`` says what a merge or a repair did to make it.
+RESOURCE_VERSIONS = f"""
+    {STORED_RESOURCES}, searchable boolean, id string, document string, layout string,
+    cites array<string>, cited_tenant string, origin string, origin_id bigint, role string,
+    run_no int, version int, method string, action string, from_server boolean"""
+
+SERVER_IDS = f"{text_columns(RESOURCE_KEY)}, server_id string"
+
+_CHANGE_OUTCOME = f"""
+    {text_columns(RESOURCE_KEY)}, version int, method string, origin string, origin_id bigint,
+    role string, cites array<string>, outcome string, reason string"""
+DELIVERY_OUTCOMES = f"{_CHANGE_OUTCOME}, wave int, server_id string"
+UNDELIVERED_CHANGES = f"{_CHANGE_OUTCOME}, is_new boolean, cited_tenant string, document string"
 
 ENROLLMENTS = """
     sid bigint, status string, start_date date, expiry_date date, policy_number string,

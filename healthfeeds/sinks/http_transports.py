@@ -8,6 +8,7 @@ from itertools import groupby
 from urllib import request
 from urllib.parse import quote
 
+from healthfeeds.functions.patches import splice
 from healthfeeds.sinks.delivery import Reply
 from healthfeeds.sinks.remote_store import Change
 
@@ -41,24 +42,50 @@ class HttpSearchIndex(_Service):
         ]
 
 
+@dataclass(frozen=True)
 class HttpResourceStore(_Service):
-    """Posts batch bundles to ``<url>/<tenant>``. ``headers`` carries the caller's authorization."""
+    """Posts batch bundles to ``<url>/<tenant>``. ``headers`` carries the caller's authorization.
+
+    A create is a PUT under the sender's id, unless the server ``assigns_ids``. It is then a POST
+    that names the sender's id in ``meta.source``, and that the server skips if it has that already.
+    Workspaces that share a server each need a ``source`` of their own.
+    """
+
+    assigns_ids: bool = False
+    source: str = "urn:healthfeeds"
 
     def send(self, changes: Sequence[Change]) -> list[Reply]:
-        """Send one bundle per tenant. Creates and updates are both a PUT under the change's id."""
-        replies = []
-        for tenant, grouped in groupby(changes, key=lambda change: change.tenant):
+        """Send one bundle per tenant. Documents are passed on as text, and so lose nothing."""
+        replies = {}
+        by_tenant = sorted(changes, key=lambda change: change.tenant)
+        for tenant, grouped in groupby(by_tenant, key=lambda change: change.tenant):
             of_tenant = list(grouped)
-            bundle = {"resourceType": "Bundle", "type": "batch", "entry": [*map(_entry, of_tenant)]}
-            answer = self._post(quote(tenant, safe=""), json.dumps(bundle), "application/fhir+json")
+            entries = ",".join(map(self._entry, of_tenant))
+            bundle = f'{{"resourceType":"Bundle","type":"batch","entry":[{entries}]}}'
+            answer = self._post(quote(tenant, safe=""), bundle, "application/fhir+json")
             for change, entry in zip(of_tenant, answer["entry"], strict=True):
-                status = entry["response"]["status"]
-                replies.append(Reply(change.id) if status.startswith("2") else Reply(reason=status))
-        return replies
+                replies[change] = self._reply(change, entry["response"])
+        return [replies[change] for change in changes]
+
+    def _is_post(self, change: Change) -> bool:
+        return self.assigns_ids and change.method == "create"
 
+    def _entry(self, change: Change) -> str:
+        url, document = f"{change.resource_type}/{change.id}", change.document
+        if change.method == "delete":
+            return json.dumps({"request": {"method": "DELETE", "url": url}})
+        asked = {"method": "PUT", "url": url}
+        if self._is_post(change):
+            source = f"{self.source}:{url}"
+            guard = f"_source={quote(source, safe='')}"
+            asked = {"method": "POST", "url": change.resource_type, "ifNoneExist": guard}
+            document = splice(document, ["meta", "source"], json.dumps(source))
+        return f'{{"request":{json.dumps(asked)},"resource":{document}}}'
 
-def _entry(change: Change) -> dict:
-    url = f"{change.resource_type}/{change.id}"
-    if change.method == "delete":
-        return {"request": {"method": "DELETE", "url": url}}
-    return {"request": {"method": "PUT", "url": url}, "resource": json.loads(change.document)}
+    def _reply(self, change: Change, response: Mapping[str, str]) -> Reply:
+        status = response["status"]
+        if not status.startswith("2"):
+            return Reply(reason=status)
+        if not self._is_post(change):
+            return Reply(change.id)
+        return Reply(response["location"].partition("/_history")[0].rpartition("/")[2])

@@ -1,65 +1,174 @@
-"""The FHIR resource store, kept as tables."""
+"""The FHIR resource store: one table of every version of every resource."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from healthfeeds import filesystem
+from healthfeeds.functions.documents import camel_cased
+from healthfeeds.functions.text import first_reason
 from healthfeeds.plans.resource_schemas import resource_schemas
-from healthfeeds.schemas import IMPORTED_KEY, IMPORTED_RESOURCES, STORED_RESOURCES
+from healthfeeds.plans.resources import BROKER, FEED, IMPORTED, MAIN, cites
+from healthfeeds.plans.stored import of_type
+from healthfeeds.schemas import RESOURCE_NUMBER, RESOURCE_VERSIONS, STORED_RESOURCES
+from healthfeeds.scratch import precompute
 from healthfeeds.sinks.tables import Table
 
+_START = "start."
+
 
 @dataclass(frozen=True)
 class ResourceStore:
-    """The store in the folder ``root``.
+    """The store in the folder ``root``, which all loads, merges, exports and deliveries share.
+
+    A *run* appends the versions that it makes in one commit, in folders by type and tenant. The
+    table is thus its own change feed, and the current state is whatever no later version replaces.
+    A version holds the whole document beside the fields that it is found by, so the two cannot
+    drift apart, and a lookup reads no document.
 
-    The *index* has one row for each resource that can be looked up or merged, with the fields
-    that it is found by. Loaded resources are also kept in full, nested, in one table per type
-    with folders by tenant. Ids are numbers that grow with each load, so that among several
-    matches the smallest id is the oldest.
+    A resource is cited by its text ``id``. It also has a number, ``resource_id``, which grows with
+    each run, so that among several matches the smallest is the oldest.
     """
 
     spark: SparkSession
     root: str
 
-    @property
-    def index(self) -> Table:
-        """The searchable resources, by ``resource_id``."""
-        folder = filesystem.join(self.root, "index")
-        return Table(self.spark, folder, ["resource_id"], STORED_RESOURCES, ["resource_type"])
+    def start(self, resources: DataFrame, load: str) -> None:
+        """Begin anew from what a server holds. These have version 1, and are no changes."""
+        self.claim_ids(resources.agg(F.max("resource_id")).first()[0], load)
+        rows = self._versioned(resources, self.last_run(), from_server=True)
+        self._table.replace(rows.withColumn("method", F.lit("start")), _START + load)
 
-    @property
-    def imported(self) -> Table:
-        """The resources of a FHIR server's exports, whole and under that server's text ids."""
-        folder, by = filesystem.join(self.root, "imported"), ["tenant", "resource_type"]
-        return Table(self.spark, folder, IMPORTED_KEY, IMPORTED_RESOURCES, by)
-
-    def resources(self, resource_type: str) -> Table:
-        """The nested resources of one type. All feeds that make this type share its schema."""
-        folder = filesystem.join(self.root, "resources", resource_type)
-        schema = resource_schemas(self.spark)[resource_type]
-        return Table(self.spark, folder, schema=schema, partition_by=["tenant"])
+    def commit(self, resources: DataFrame, load: str, from_server: bool = False) -> DataFrame:
+        """Store a run's changes, each resource at most once, and return them as stored.
+
+        A row that was read from the store still has its ``version``, and becomes the next one: an
+        update, or without a document a delete. Any other row is a create. A load that comes again
+        adds nothing. What is ``from_server`` is never delivered back to it.
+        """
+        self._table.append(self._versioned(resources, self.run_number(load), from_server), load)
+        return self.made_by(load)
+
+    def made_by(self, load: str) -> DataFrame | None:
+        """The changes of a load's run, or None if it has not been committed."""
+        return _named(self._table.written_by(load)) if load in self.runs() else None
+
+    def runs(self) -> list[str]:
+        """The load names of the runs, which are numbered from 1 in this order."""
+        return [load for load in self._table.loads() if not load.startswith(_START)]
+
+    def last_run(self) -> int:
+        """The number of the latest run, or 0."""
+        return len(self.runs())
+
+    def run_number(self, load: str) -> int:
+        """The number that a load's run has, or will have."""
+        return [*self.runs(), load].index(load) + 1
+
+    def last_start(self) -> str | None:
+        """The load from which the store last began anew."""
+        return next((load for load in self._table.loads()[::-1] if load.startswith(_START)), None)
+
+    def state(self) -> list[str]:
+        """A name for the store as it stands, which any commit changes. Empty before the first."""
+        return self._table.loads()[-1:]
+
+    def changes(self, after: int = 0) -> DataFrame:
+        """Every create, update and delete of the runs after the given one."""
+        return self.history().where((F.col("run_no") > after) & (F.col("method") != "start"))
+
+    def history(self, before: str | None = None) -> DataFrame:
+        """All versions since the start; with ``before``, those that this load first found."""
+        return _named(self._table.read(before))
+
+    def latest(self, before: str | None = None) -> DataFrame:
+        """The last version of each resource, even if that is its deletion.
+
+        Only the keys of updates and deletes are gathered, so with few of them nothing is shuffled.
+        """
+        versions = self.history(before)
+        if len(self._table.loads()) < 2:
+            return versions
+        earlier = (F.col("version") - 1).alias("version")
+        replaced = precompute(versions.where("version > 1").select(*RESOURCE_NUMBER, earlier))
+        return versions.join(replaced, replaced.columns, "left_anti").select(*versions.columns)
 
-    def add(self, resources: Mapping[str, DataFrame], load: str) -> None:
-        """Append a load's nested resources, given by type."""
-        for resource_type, rows in resources.items():
-            table = self.resources(resource_type)
-            table.append(rows.to(table.schema), load)
+    def read(self, before: str | None = None) -> DataFrame:
+        """The resources that exist, in the columns of `healthfeeds.schemas.RESOURCE_VERSIONS`."""
+        return self.latest(before).where(F.col("method") != "delete")
+
+    def index(self, before: str | None = None) -> DataFrame:
+        """The resources that loads can look up and merge; see `searchable`."""
+        return searchable(self.read(before))
+
+    def stream(self, **options: str) -> DataFrame:
+        """The versions of `searchable` resources, with ``version`` and ``method``, as they come."""
+        return searchable(_named(self._table.stream(**options)), "version", "method")
+
+    def loaded(self, resource_type: str) -> DataFrame:
+        """The resources of one type that feeds made, nested, in the one schema of that type."""
+        schema = resource_schemas(self.spark)[resource_type]
+        body = StructType([field for field in schema if field.name not in ("row_id", "tenant")])
+        made = of_type(self.read(), resource_type).where(F.col("origin").isin(FEED, BROKER))
+        nested = made.withColumn("body", F.from_json("document", camel_cased(body)).cast(body))
+        return nested.select(F.col("origin_id").alias("row_id"), "tenant", "body.*")
 
     def reserve_ids(self, load: str, count: int) -> int:
-        """The first of ``count`` unused ids. A load that asks again gets the same ones."""
-        ledger, name = filesystem.join(self.root, "ids"), filesystem.segment(load)
+        """The first of ``count`` unused numbers. A load that asks again gets the same ones."""
         first_free = 1
-        for entry in filesystem.list_folders(self.spark, ledger):
+        for entry in filesystem.list_folders(self.spark, filesystem.join(self.root, "ids")):
             first, end, owner = entry.split("-", 2)
-            if owner == name:
+            if owner == filesystem.segment(load):
                 return int(first)
             first_free = max(first_free, int(end))
-        highest = self.index.read().agg(F.max("resource_id")).first()[0]
-        first = max(first_free, (highest or 0) + 1)
-        entry = filesystem.join(ledger, f"{first}-{first + count}-{name}")
-        filesystem.make_folder(self.spark, entry)
-        return first
+        self._record_ids(first_free, first_free + count, load)
+        return first_free
+
+    def claim_ids(self, highest: int | None, load: str) -> None:
+        """Keep `reserve_ids` clear of the numbers that a load brings along."""
+        self._record_ids(0, max(highest or 0, 0) + 1, load)
+
+    @property
+    def _table(self) -> Table:
+        folder, by = filesystem.join(self.root, "versions"), ["run_no", "resource_type", "tenant"]
+        return Table(self.spark, folder, schema=RESOURCE_VERSIONS, partition_by=by)
+
+    def _record_ids(self, first: int, end: int, load: str) -> None:
+        entry = f"{first}-{end}-{filesystem.segment(load)}"
+        filesystem.make_folder(self.spark, filesystem.join(self.root, "ids", entry))
+
+    @staticmethod
+    def _versioned(resources: DataFrame, run_no: int, from_server: bool) -> DataFrame:
+        methods = {
+            "delete": F.isnotnull("version") & F.isnull("document"),
+            "update": F.col("method") != "delete",
+        }
+        return resources.to(StructType.fromDDL(RESOURCE_VERSIONS)).withColumns(
+            {
+                "run_no": F.lit(run_no),
+                "version": F.zeroifnull("version") + 1,
+                "method": first_reason(methods, "create"),
+                "from_server": F.lit(from_server),
+                "cites": cites(),
+                "role": F.coalesce("role", F.lit(MAIN)),
+                "searchable": F.coalesce("searchable", F.lit(True)),
+            }
+        )
+
+
+def searchable(versions: DataFrame, *others: str) -> DataFrame:
+    """Those versions that lookups may find, as rows of ``stored_resources`` with a ``text_id``.
+
+    That is null where a resource is cited by its number.
+    """
+    is_text = (F.col("origin") == IMPORTED) | (F.col("id") != F.col("resource_id").cast("string"))
+    text_id = F.when(is_text, F.col("id")).alias("text_id")
+    columns = StructType.fromDDL(STORED_RESOURCES).names
+    return versions.where("searchable").select(*columns, text_id, *others)
+
+
+def _named(versions: DataFrame) -> DataFrame:
+    """An empty tenant or type comes back from its folder's name as null."""
+    return versions.fillna("", ["tenant", "resource_type"])

@@ -21,6 +21,8 @@ def read_table(
 ) -> DataFrame:
     """One landed table. A narrower ``schema`` skips fields nested too deep for Spark to prune."""
     if (workspace := Workspace(spark, data_dir)).exists():
+        if name == "stored_resources":
+            return workspace.store.index()
         table = workspace.table(name)
         return replace(table, schema=schema or table.schema).read()
     path = filesystem.literal_path(filesystem.join(data_dir, f"{name}.parquet"))
@@ -41,7 +43,8 @@ def stream_table(
     """
     pace = {"maxBytesPerTrigger": str(batch_bytes)}
     if (workspace := Workspace(spark, data_dir)).exists():
-        return workspace.table(name).stream(**pace)
+        source = workspace.store if name == "stored_resources" else workspace.table(name)
+        return source.stream(**pace)
     # A pattern lets the table be a single file; a plain path would have to be a folder.
     pattern = filesystem.join(filesystem.literal_path(str(data_dir)), f"{{{name}.parquet}}")
     return stream_files(spark, pattern, TABLES[name], **pace)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from healthfeeds.errors import EmptyInputError
 from healthfeeds.filesystem import FileInfo
 from healthfeeds.jobs.broker import broker_inbox, load_intake
 from healthfeeds.jobs.inbox import Pickup
+from healthfeeds.jobs.lookups import StoredPatients, StoredPlans
+from healthfeeds.operators.joins import stack
 from healthfeeds.operators.mapping import Rules
 from healthfeeds.operators.selection import keep_first
 from healthfeeds.plans import settlement
@@ -18,15 +21,17 @@ from healthfeeds.plans.broker import (
     COVERAGE_FEED,
     PROCESSED,
     Broker,
-    PatientIndex,
     coverage_fields,
     judge_coverages,
+    mapped_coverages,
 )
 from healthfeeds.schemas import BROKER_CELLS, ENROLLMENTS
 from healthfeeds.scratch import local_table, materialize
+from healthfeeds.sinks.indexes import Seekers
 from healthfeeds.sinks.tables import Table
 from healthfeeds.sources.files import stream_files
 from healthfeeds.streaming.runner import run_stream
+from healthfeeds.tasks import side_by_side
 from healthfeeds.workspace import Run, Workspace
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -34,6 +39,11 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 # Runs of 2**16 enrollment numbers share a folder, so a day's applications lie in few of them.
 _RUN_BITS, _BUCKETS = 16, 1024
 
+# What is kept of a coverage, so that it can be settled anew when another plan arrives.
+_APPLICATION = """
+    resource_id tenant last_updated identifiers extensions status type_code class_value period_start
+""".split()
+
 
 def watch_coverage_inbox(
     workspace: Workspace,
@@ -49,6 +59,7 @@ def watch_coverage_inbox(
 
     The stream carries only file names. Each batch of files is then read by the declared
     ``columns``, whatever their order in a header, and loaded as the batch job would load it.
+    A batch therefore finds the patients that the store has gained since the one before it.
     An inbox is either watched or loaded by the batch jobs; the two keep separate records.
     """
     spark, files = workspace.spark, broker_inbox(workspace, inbox, broker)
@@ -73,7 +84,7 @@ def watch_coverage_inbox(
 def maintain_coverages(
     rows: DataFrame,
     rules: Mapping[str, Rules],
-    stored: DataFrame,
+    resources: DataFrame,
     folder: str,
     *,
     broker: Broker = Broker(),
@@ -82,14 +93,17 @@ def maintain_coverages(
     """Append each landed coverage row's outcome and Coverage, and return the table.
 
     The two share a row, so neither can be stored without the other. The Coverage's fields are
-    null where the row is unprocessed. The patients of ``stored`` are indexed once per run.
+    null where the row is unprocessed. Before each batch, the index of patients takes in all that
+    the stream of ``resources`` has brought since the last.
     """
-    spark, patients = rows.sparkSession, PatientIndex.of(stored, broker)
+    spark, of_patients = rows.sparkSession, filesystem.join(folder, "patients")
+    patients = StoredPatients(spark, filesystem.join(of_patients, "index"), broker)
     processed = F.col("outcome") == PROCESSED
     resource = [F.when(processed, value).alias(name) for name, value in coverage_fields().items()]
 
     def loaded(batch: DataFrame) -> DataFrame:
-        judged = judge_coverages(batch, rules, patients)
+        run_stream(resources, of_patients, patients.update)
+        judged = judge_coverages(batch, rules, patients.narrowed_to(mapped_coverages(batch, rules)))
         return judged.select("row_id", "file_name", "outcome", "reason", *resource)
 
     table = Table(spark, filesystem.join(folder, "coverages"))
@@ -99,43 +113,58 @@ def maintain_coverages(
 
 def maintain_enrollments(
     resources: DataFrame,
-    stored: DataFrame,
     enrollments: DataFrame,
     folder: str,
     *,
     broker: Broker = Broker(),
     every: str | None = None,
 ) -> DataFrame:
-    """Settle enrollments from a stream of changed resources, and return the table.
+    """Settle enrollments from a stream of coverages and plans, and return the table.
 
-    ``enrollments`` starts the table the first time, and ``stored`` supplies the plans. A pending
-    enrollment ends up settled by its earliest coverage: the table remembers which one settled it,
-    and an earlier one that arrives late takes over. Rejected coverages are quarantined.
+    ``enrollments`` starts the table the first time. A pending enrollment ends up settled by its
+    earliest coverage: the table remembers which one settled it, and an earlier one that arrives
+    late takes over. A rejected coverage is quarantined, and released when its plan arrives.
 
-    The plans are indexed once per run, and a batch reads only the enrollments' folders that its
-    coverages point into, so its cost does not follow the size of either.
+    Plans and coverages are kept by the hash of what they match on, and each side's arrivals probe
+    the other. A batch also reads only the enrollments' folders that its coverages point into.
     """
-    spark, plans = resources.sparkSession, settlement.plan_index(stored, broker.tenant)
+    spark, path = resources.sparkSession, partial(filesystem.join, folder)
     schema = f"{ENROLLMENTS}, coverage_id bigint, last_updated timestamp, bucket bigint"
-    root = filesystem.join(folder, "enrollments")
-    table = Table(spark, root, ["sid", "bucket"], schema, partition_by=["bucket"])
-    quarantine = Table(spark, filesystem.join(folder, "quarantine"))
+    table = Table(spark, path("enrollments"), ["sid", "bucket"], schema, partition_by=["bucket"])
+    quarantine = Table(spark, path("quarantine"), ["coverage_id", "last_updated"])
     bucket = F.pmod(F.shiftright("sid", _RUN_BITS), F.lit(_BUCKETS))
-    table.replace(enrollments.withColumn("bucket", bucket), "start")
-    rank = F.struct("last_updated", "coverage_id")
+    start = partial(table.replace, enrollments.withColumn("bucket", bucket), "start")
+    rank, is_valid = F.struct("last_updated", "coverage_id"), F.isnull("reason")
+
+    def applications(batch: DataFrame) -> DataFrame:
+        coverages = settlement.broker_coverages(batch, broker).select(*_APPLICATION)
+        return coverages.withColumns(settlement.plan_keys())
 
-    def settle(coverages: DataFrame, load: str) -> None:
-        offers = settlement.offers(coverages, plans, broker).withColumn("bucket", bucket)
-        offers = materialize(offers, "offers")
-        quarantine.append(offers.where(F.isnotnull("reason")).drop("bucket"), load)
+    plans = StoredPlans(spark, path("plans"), broker.tenant)
+    hashes = plans.filed_hashes(), plans.asked_hashes()
+    seekers = Seekers.like(applications(resources), path("coverages"), *hashes)
 
-        touched = F.col("bucket").isin(offers.agg(F.collect_set("bucket")).first()[0])
+    def settle(offers: DataFrame, load: str) -> None:
+        touched = F.col("bucket").isin(offers.agg(F.collect_set(bucket)).first()[0])
         was_pending = F.isnotnull("coverage_id") | (F.col("status") == settlement.PENDING)
         open_rows = table.read(before=load).where(touched & was_pending)
-        open_rows = open_rows.select("sid", rank.alias("held"))
-        best = keep_first(offers.where(F.isnull("reason")), ["sid"], [rank])
-        wins = F.isnull("held.coverage_id") | (rank < F.col("held"))
+        open_rows = open_rows.select("sid", "bucket", rank.alias("held"))
+        best = keep_first(offers.where(is_valid), ["sid"], [rank])
+        wins = F.isnull("held.coverage_id") | (rank <= F.col("held"))
         table.upsert(best.join(open_rows, "sid").where(wins), load)
 
-    run_stream(settlement.broker_coverages(resources, broker), folder, settle, every)
+    def take_in(batch: DataFrame, load: str) -> None:
+        keep = partial(seekers.add, applications(batch), load)
+        side_by_side(spark, start, keep, partial(plans.update, batch, load))
+        due, reviewed = seekers.added_by(load), ~is_valid
+        if (revisited := seekers.concerned_by(plans.changed_by(load), load)) is not None:
+            due, reviewed = materialize(stack([due, revisited]), "due"), F.lit(True)
+        offers = materialize(settlement.offers(due, plans.narrowed_to(due), broker), "offers")
+        set_aside = partial(quarantine.upsert, offers.where(reviewed), load, deleted=is_valid)
+        side_by_side(spark, set_aside, partial(settle, offers, load))
+
+    of_broker = resources.where(F.col("tenant") == broker.tenant)
+    wanted = of_broker.where(F.col("resource_type").isin("Coverage", "InsurancePlan"))
+    run_stream(wanted.drop("person_names", "telecoms", "address"), folder, take_in, every)
+    start()
     return table.read().drop("last_updated", "bucket")

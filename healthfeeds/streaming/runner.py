@@ -1,10 +1,12 @@
 """Running a stream batch by batch, so that each batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from healthfeeds import filesystem, scratch
+from healthfeeds.operators.joins import stack
 
 Handler = Callable[[DataFrame, str], None]
 
@@ -38,3 +40,23 @@ def run_stream(stream: DataFrame, folder: str, handle: Handler, every: str | Non
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_streams(
+    streams: Sequence[DataFrame], folder: str, handle: Callable[..., None], every: str | None = None
+) -> None:
+    """`run_stream` for several inputs under one checkpoint. ``handle`` gets a batch of each."""
+    prefixed = [[f"_{at}_{name}" for name in rows.columns] for at, rows in enumerate(streams)]
+    united = stack(
+        rows.toDF(*prefixed[at]).withColumn("input", F.lit(at)) for at, rows in enumerate(streams)
+    )
+
+    def part(batch: DataFrame, at: int) -> DataFrame:
+        return batch.where(F.col("input") == at).select(*prefixed[at]).toDF(*streams[at].columns)
+
+    def handle_parts(batch: DataFrame, load: str) -> None:
+        # A stream's batch cannot be pruned, so it is read once and stored by input.
+        stored = scratch.materialize(batch, "batch", ["input"])
+        handle(*(part(stored, at) for at in range(len(streams))), load)
+
+    run_stream(united, folder, handle_parts, every)

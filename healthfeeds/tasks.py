@@ -1,12 +1,15 @@
-"""Running a small Python step once per file or byte range, spread over the executors."""
+"""Running a small Python step once per file or byte range, and Spark jobs side by side."""
 
 import math
 import shutil
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
+from contextvars import copy_context
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +29,15 @@ Step = Callable[..., Mapping[str, Sequence]]
 Opener = Callable[[str], AbstractContextManager[BinaryIO]]
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], object], at_once: int = 6) -> None:
+    """Do independent writes together, so that small ones share the cluster. All end before this."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(copy_context().run, inheriting(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
 def run_step(work: DataFrame, step: Step, schema: str) -> DataFrame:
     """The rows that ``step`` returns for each row of ``work``."""
     struct = StructType.fromDDL(schema)

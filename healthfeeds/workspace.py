@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from healthfeeds import filesystem
 from healthfeeds.filesystem import FileInfo
-from healthfeeds.schemas import REGISTERED_MEMBERS, TABLES
+from healthfeeds.schemas import REGISTERED_MEMBERS, SERVER_IDS, TABLES, UNDELIVERED_CHANGES
 from healthfeeds.sinks.files import copy_once, stored_once, write_once
 from healthfeeds.sinks.store import ResourceStore
 from healthfeeds.sinks.tables import Table
@@ -68,9 +68,7 @@ class Workspace:
         return any(filesystem.exists(self.spark, self.path(part)) for part in ("tables", "store"))
 
     def table(self, name: str) -> Table:
-        """One of the landed tables, which the queries read."""
-        if name == "stored_resources":
-            return self.store.index
+        """One of the landed tables, which the queries read. Stored resources are in `store`."""
         # Without a schema, missing sheets are an error rather than an empty allow-list.
         schema = None if name == "control_sheets" else TABLES[name]
         return Table(self.spark, self.path("tables", name), _KEYS.get(name, ()), schema)
@@ -91,6 +89,16 @@ class Workspace:
         """The FHIR resources of all tenants."""
         return ResourceStore(self.spark, self.path("store"))
 
+    @property
+    def server_ids(self) -> Table:
+        """The id under which the FHIR server holds each resource that was delivered to it."""
+        return Table(self.spark, self.path("tables", "server_ids"), schema=SERVER_IDS)
+
+    @property
+    def undelivered(self) -> Table:
+        """The changes that the server refused, or that were held back, in the last delivery."""
+        return Table(self.spark, self.path("tables", "undelivered"), schema=UNDELIVERED_CHANGES)
+
     @property
     def members(self) -> Table:
         """The plan's members, with their network and remaining deductible."""

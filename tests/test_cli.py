@@ -30,13 +30,16 @@ JOBS = {
     "push-table w members {site}": "exchange.push_table",
     "push-updates w enrollments {site} --columns status --guard true": "exchange.push_updates",
     "push-new-rows w member_registry {site}": "exchange.push_new_rows",
-    "import-bundles w in": "exchange.import_bundles",
+    "import-bundles w in --layout flat --tenant a": "exchange.import_bundles",
     "land-files w claims in clm_id rev_allowed_amt": "intake.land_partner_files",
     "rebuild-ledger w": "claims.rebuild_ledger",
     "rebuild-master-index w": "members.rebuild_master_index",
     "relink-coverages w s": "broker.relink_coverages",
     "export-resources w out": "exchange.export_resources",
-    "deliver-resources w {site}": "exchange.deliver_resources",
+    "export-changes w out --after 3": "exchange.export_changes",
+    "export-records w out --page-size 10": "exchange.export_patient_records",
+    "import-and-load w in s --clinical-inbox c --serial-ids": "load_onto_export",
+    "deliver-resources w {site} --connections 2": "delivery.deliver_resources",
 }
 
 

@@ -32,10 +32,10 @@ def test_a_full_sync_and_a_second_one(spark, stocked, small_dir, tmp_path):
     rosters = partner_files.rosters(small_dir, tmp_path / "in")
     remote = FolderResourceStore(f"{tmp_path}/remote")
     with outage() as unreachable, pytest.raises(DeliveryError):
-        with_stops(lambda: sync_directory(stocked, rosters, DIRECTORY, RUN, remote=unreachable), 6)
+        with_stops(lambda: sync_directory(stocked, rosters, DIRECTORY, RUN, remote=unreachable), 8)
     counts = sync_directory(stocked, rosters, DIRECTORY, RUN, remote=remote)
 
-    store = stocked.store.index.read()
+    store = stocked.store.index()
     directory = store.where("tenant = 'directory'").select(
         "resource_type",
         values_of("identifiers").alias("identifier_values"),
@@ -44,7 +44,8 @@ def test_a_full_sync_and_a_second_one(spark, stocked, small_dir, tmp_path):
     sql = f"SELECT resource_type, identifier_values, telecom_values FROM ({DIRECTORY_FULL_SYNC})"
     assert_matches_sql(directory, sql, small_dir)
     before = read_table(spark, small_dir, "stored_resources")
-    assert_same_rows(*(rows.where("tenant != 'directory'") for rows in (store, before)))
+    others = (rows.where("tenant != 'directory'").drop("text_id") for rows in (store, before))
+    assert_same_rows(*others)
 
     assert remote.resources(spark).count() == sum(
         values(counts.where("action != 'delete'"), "resources")
@@ -52,7 +53,7 @@ def test_a_full_sync_and_a_second_one(spark, stocked, small_dir, tmp_path):
     new = store.where("resource_type = 'Location'").join(before, "resource_id", "left_anti")
     registered = read_output(spark, stocked.path("reports", "new_locations"), "parquet")
     assert values(registered, "location", "line") == values(
-        new, "'Location/' || resource_id", "address.line"
+        new, "'Location/' || text_id", "address.line"
     )
 
     # Only tagged Practitioners get a missing given name, so those just tagged get it now.
@@ -70,7 +71,7 @@ def test_one_step_with_a_mapping_of_its_own(spark, workspace, tmp_path):
         workspace, f"{tmp_path}/in", DIRECTORY, RUN, steps=["Organization"], sheets=sheets
     )
 
-    inserted = values(workspace.store.index.read(), "name", "active", "identifiers[1].use")
+    inserted = values(workspace.store.index(), "name", "active", "identifiers[1].use")
     assert inserted == [("AandB", True, "secondary")]
     quarantined = read_output(spark, workspace.path("quarantine", "roster_organization"))
     assert values(quarantined, "serv_name", "reason") == [("Unmapped", "no_name")]

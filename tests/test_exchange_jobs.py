@@ -71,7 +71,8 @@ def test_imported_resources_are_named_by_tenant_type_and_text_id(workspace, tmp_
     first = export("first", dict.fromkeys(urls, 2))
     second = export("second", {urls[0]: 1, urls[1]: 2, urls[2]: 3, "b/Coverage/C-1": 1})
     for folder in (first, second, first):
-        held = import_bundles(workspace, folder)
+        import_bundles(workspace, folder)
+    held = workspace.store.read()
     url = "concat_ws('/', tenant, resource_type, id)"
     origin = "get_json_object(document, '$.own[0]')"
     expected = dict.fromkeys(urls, "first") | dict.fromkeys([urls[2], "b/Coverage/C-1"], "second")
@@ -114,10 +115,13 @@ def test_relinking_changes_only_the_repaired_coverages(spark, workspace, sample_
         lambda: broker.coverage_patient_relink(spark, sample_dir, folder=workspace.root), 2
     )
     assert_matches_sql(links, broker_sql.COVERAGE_PATIENT_RELINK, sample_dir)
-    before, after = read_table(spark, sample_dir, "stored_resources"), workspace.store.index.read()
+    before = read_table(spark, sample_dir, "stored_resources")
+    after = workspace.store.index().select(*before.columns)
     repaired = values(links.dropna(subset="source_row_id"), "coverage_id", "beneficiary")
     assert values(after.exceptAll(before), "resource_id", "beneficiary") == repaired != []
     assert after.count() == before.count()
+    in_document = "get_json_object(document, '$.beneficiary.reference')"
+    assert values(workspace.store.changes(), "resource_id", in_document) == repaired
 
 
 def test_queries_that_write_add_nothing_when_run_again(spark, workspace, small_dir):

@@ -211,3 +211,19 @@ def test_changes_go_out_as_one_bundle_per_tenant(service):
         [{"request": {"method": "PUT", "url": "Goal/1"}, "resource": {"id": "1"}}],
         [{"request": {"method": "DELETE", "url": "Goal/2"}}],
     ]
+
+
+def test_a_server_that_assigns_ids_gets_conditional_creates(service):
+    posted, answers = service
+    located = {"status": "201", "location": "https://store.example/a/Goal/77/_history/1"}
+    answers.append({"entry": [{"response": located}, {"response": {"status": "200"}}]})
+    changes = [Change("a", "Goal", method, "1", '{"n":1.50}') for method in ("create", "update")]
+    server = HttpResourceStore("https://store.example", assigns_ids=True, source="urn:x")
+    assert server.send(changes) == [Reply("77"), Reply("1")]
+
+    create, update = json.loads(posted[0].data, parse_float=str)["entry"]
+    assert create == {
+        "request": {"method": "POST", "url": "Goal", "ifNoneExist": "_source=urn%3Ax%3AGoal%2F1"},
+        "resource": {"n": "1.50", "meta": {"source": "urn:x:Goal/1"}},
+    }
+    assert update == {"request": {"method": "PUT", "url": "Goal/1"}, "resource": {"n": "1.50"}}

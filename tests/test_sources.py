@@ -4,17 +4,19 @@ import gzip
 import json
 import os
 import random
+from collections import Counter
 
 import pytest
 
 from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError, MalformedFileError
 from healthfeeds.schemas import ROSTER_CELLS
+from healthfeeds.sources import headed_csv
 from healthfeeds.sources.bundles import read_bundles
 from healthfeeds.sources.delimited import read_claim_extracts, read_enrollment_lines
 from healthfeeds.sources.headed_csv import read_headed_csv
 from healthfeeds.sources.json_arrays import cut_arrays
-from healthfeeds.sources.listing import csv_files, last_named_file
+from healthfeeds.sources.listing import csv_files, files_below, last_named_file
 from healthfeeds.sources.price_files import read_price_arrays
 from healthfeeds.sources.rosters import read_rosters
 from healthfeeds.sources.tables import read_table
@@ -63,6 +65,27 @@ def test_csv_files_line_up_by_name_in_order_of_arrival(spark, tmp_path):
     ]
 
 
+def test_many_files_are_placed_without_gathering_a_row_per_file(spark, tmp_path, monkeypatch):
+    rng, expected, in_folder = random.Random(5), [], Counter()
+    for number in range(120):
+        folder, header = rng.choice("ab"), rng.sample(["id", "x", "y"], 3)
+        ids = [f"{number}-{at}" for at in range(rng.randrange(4))]
+        rows = ([one if name == "id" else name for name in header] for one in ids)
+        os.utime(write_csv(tmp_path / folder / f"{999 - number}.csv", [header, *rows]), (0, number))
+        for one in ids:
+            expected.append((len(expected), in_folder[folder], one))
+            in_folder[folder] += 1
+
+    frame, gathered = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(headed_csv, "MANIFEST_BLOCK_BITS", 4)
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "collect", lambda rows: gathered.append(collect(rows)) or gathered[-1])
+        batch = read_headed_csv(spark, files_below(spark, str(tmp_path)))
+    assert values(batch.rows, "batch_index", "folder_index", "id") == expected
+    assert batch.count == len(expected) and sum(map(len, gathered)) < 10
+
+
 @pytest.mark.parametrize("range_bytes", [None, 7])
 def test_an_unclosed_quote_is_an_error_at_any_size(spark, tmp_path, range_bytes):
     # Corrupted on purpose for the test.
@@ -206,11 +229,11 @@ def test_of_overlapping_pages_the_latest_copy_counts(spark, tmp_path):
     pages = [page("new", "2024-06-30T01:00:00Z"), {}, page("old", "2024-06-30T02:00:00+02:00")]
     (tmp_path / "pages.json").write_text("\n".join(map(json.dumps, pages)))
     columns = "id tenant status identifiers.type_text type_code class_value".split()
-    found = values(read_bundles(spark, str(tmp_path)), *columns)
+    found = values(read_bundles(spark, str(tmp_path)).resources, *columns)
     assert found == [("5", "north", "new", ["transaction_id"], "MA", "001")]
 
 
 def test_stored_resources_survive_the_way_through_fhir(spark, sample_dir, tmp_path):
     stored = read_table(spark, sample_dir, "stored_resources")
-    read = read_bundles(spark, bundles(stored, tmp_path)).withColumnRenamed("id", "resource_id")
-    assert_same_rows(read.selectExpr("bigint(resource_id)", *stored.columns[1:]), stored)
+    read = read_bundles(spark, bundles(stored, tmp_path)).resources
+    assert_same_rows(read.selectExpr("bigint(id) AS resource_id", *stored.columns[1:]), stored)

@@ -2,7 +2,7 @@
 
 import os
 import time
-from itertools import count, pairwise
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,12 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from healthfeeds import filesystem
 from healthfeeds.queries import streams, streams_sql
+from healthfeeds.sinks.tables import Table
 from healthfeeds.sources.tables import stream_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, landed, values, write_tables
 
 STREAMED_TABLES = {
     "stream_allowed_amounts": "claim_lines",
     "stream_broker_inbox": "broker_rows",
+    "stream_broker_links": "broker_rows stored_resources",
     "stream_enrollment_updates": "stored_resources",
     "stream_enrollment_transactions": "edi_lines",
     "stream_deductible_updates": "accumulators",
@@ -27,15 +29,18 @@ STREAMED_TABLES = {
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_batches_with_a_replay(spark, odd_dir, workspace, tmp_path, monkeypatch, name):
-    table_name, query = STREAMED_TABLES[name], getattr(streams, name)
-    rows = pq.read_table(Path(odd_dir, f"{table_name}.parquet"))
-    if table_name == "edi_lines":
-        rows = rows.sort_by("line_id")
-    arrivals = tmp_path / f"{table_name}.parquet"
-    arrivals.mkdir()
-    monkeypatch.setattr(
-        streams, "stream_table", lambda *_: stream_table(spark, tmp_path, table_name)
-    )
+    query = getattr(streams, name)
+    tables = {
+        table: pq.read_table(Path(odd_dir, f"{table}.parquet"))
+        for table in STREAMED_TABLES[name].split()
+    }
+    if "edi_lines" in tables:
+        tables["edi_lines"] = tables["edi_lines"].sort_by("line_id")
+
+    def arriving(_, data_dir, table):
+        return stream_table(spark, tmp_path if table in tables else data_dir, table)
+
+    monkeypatch.setattr(streams, "stream_table", arriving)
 
     reveal, commits = filesystem.reveal, count()
 
@@ -44,11 +49,13 @@ def test_shuffled_batches_with_a_replay(spark, odd_dir, workspace, tmp_path, mon
         if next(commits) == 0:
             raise InterruptedError
 
-    cuts = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
-    for number, (start, end) in enumerate(pairwise(cuts)):
-        pq.write_table(rows[start:end], arrivals / f"{number}.parquet")
-        # Each file is dated a month before the one that arrived ahead of it.
-        os.utime(arrivals / f"{number}.parquet", (0, time.time() - number * 30 * 86_400))
+    for number in range(3):
+        for table, rows in tables.items():
+            file = tmp_path / f"{table}.parquet" / f"{number}.parquet"
+            file.parent.mkdir(exist_ok=True)
+            pq.write_table(rows[number * len(rows) // 3 : (number + 1) * len(rows) // 3], file)
+            # Each file is dated a month before the one that arrived ahead of it.
+            os.utime(file, (0, time.time() - number * 30 * 86_400))
         if number == 1:
             monkeypatch.setattr(filesystem, "reveal", stop_after_committing)
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -61,3 +68,55 @@ def test_shuffled_batches_with_a_replay(spark, odd_dir, workspace, tmp_path, mon
 def test_a_workspaces_store_can_be_streamed(spark, stocked, small_dir):
     settled = streams.stream_enrollment_updates(spark, stocked.root)
     assert_matches_sql(settled, streams_sql.STREAM_ENROLLMENT_UPDATES, small_dir)
+
+
+def land(folder: Path, number: int, **tables: list[dict]) -> None:
+    """Add a file to each of some tables that are folders."""
+    written = Path(write_tables(folder.parent / f"arrival-{number}", **tables))
+    for name in tables:
+        (folder / f"{name}.parquet").mkdir(exist_ok=True)
+        (folder / f"{name}.parquet" / f"{number}.parquet").symlink_to(written / f"{name}.parquet")
+
+
+@pytest.mark.parametrize("order", [("InsurancePlan", "Coverage"), ("Coverage", "InsurancePlan")])
+def test_plans_and_coverages_may_come_in_either_order(spark, small_dir, workspace, tmp_path, order):
+    data_dir = write_tables(tmp_path / "data", enrollments=landed(small_dir, "enrollments"))
+    stored = landed(small_dir, "stored_resources")
+    for number, kind in enumerate(order):
+        arrived = [row for row in stored if row["resource_type"] == kind]
+        land(tmp_path / "data", number, stored_resources=arrived)
+        settled = streams.stream_enrollment_updates(spark, data_dir, workspace.root)
+    assert_matches_sql(settled, streams_sql.STREAM_ENROLLMENT_UPDATES, small_dir)
+
+    quarantine = Table(spark, f"{workspace.root}/quarantine", ["coverage_id", "last_updated"])
+    rejected = set(values(quarantine.read(), "coverage_id"))
+    assert rejected and rejected.isdisjoint(values(settled, "coverage_id"))
+
+
+def test_a_waiting_coverage_takes_each_better_match(spark, small_dir, workspace, tmp_path):
+    # People and plans made up for the test.
+    def patient(number: int, given: list[str], family: str = "Lee") -> dict:
+        names, telecoms = [{"given": given, "family": family}], [{"value": "A@b.test"}]
+        kind = {"resource_id": number, "tenant": "DEFAULT", "resource_type": "Patient"}
+        return kind | {"person_names": names, "telecoms": telecoms}
+
+    cells = {"plan_type": "IFP", "plan_id": "p", "carrier_id": "c", "birth_date": "1970-01-01"}
+    row = cells | {"feed": "coverage", "first_name": "Ann", "last_name": "Lee", "email": "a@b.test"}
+    plan = {"resource_id": 90, "tenant": "broker", "resource_type": "InsurancePlan"}
+    plan["identifiers"] = [{"value": "c"}, {"value": "p"}]
+    many_names = ["Ann", *map(str, range(300))]
+    arrivals = [
+        ([row | {"row_id": 1}], [], ("waiting", None, "placeholder", None, None)),
+        (
+            [cells | {"row_id": 2, "feed": "plan"}],
+            [patient(9, ["Broker"], "Unmatched Patients")],
+            ("waiting", 9, "placeholder", "feed", 2),
+        ),
+        ([], [patient(8, ["Ann"]), plan], ("linked", 8, "name", "stored", 90)),
+        ([], [patient(7, many_names)], ("linked", 7, "name", "stored", 90)),
+    ]
+    data_dir = write_tables(tmp_path / "data", control_sheets=landed(small_dir, "control_sheets"))
+    for number, (rows, resources, expected) in enumerate(arrivals):
+        land(tmp_path / "data", number, broker_rows=rows, stored_resources=resources)
+        links = streams.stream_broker_links(spark, data_dir, workspace.root)
+        assert values(links) == [(1, *expected)]
