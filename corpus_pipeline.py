@@ -2,9 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables. It returns documents with the columns that it was given. Rows without ``doc_id``
-are dropped, rows that repeat one count once, and a null text is an empty text.
+are dropped, rows that repeat one count once, and a null text is an empty text. A text of any length
+is judged whole, and no documents give no rows.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,14 @@ from healthfeeds.llm.language import fit_language_identifier, identify_languages
 from healthfeeds.llm.mixing import apply_mix, plan_mix
 from healthfeeds.llm.near_copies import find_near_copies
 from healthfeeds.llm.queries import LANGUAGE_HOLDOUT, MIX, NEAR_COPIES
-from healthfeeds.llm.storage import store
+from healthfeeds.llm.storage import store_only_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and texts that are like none of the labelled languages."""
+    """Drop texts without letters, and texts that are like none of the labelled languages.
+
+    A document with a null ``lang`` teaches nothing, and is judged like any other.
+    """
     identifier = fit_language_identifier(docs.where(~in_fold(**LANGUAGE_HOLDOUT)))
     return without(docs, identify_languages(docs, identifier).where("rejected"))
 
@@ -41,7 +47,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that each source supplies its share of the words."""
+    """Repeat or leave out documents, so that each source supplies its share of the words.
+
+    The documents with a null ``source`` are one source, which ranks last.
+    """
     return apply_mix(docs, plan_mix(docs, **MIX))
 
 
@@ -55,8 +64,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mix of the folder's documents. Each stage is written as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    """The mix of the folder's documents. Each stage is written as Parquet and read by the next.
+
+    A stage's input and working tables are removed once it is written, so only the mix is left.
+    """
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def _result_of(
+    stages: Sequence[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str
+) -> DataFrame:
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return store_only_result(
+        spark, lambda: stage(spark, _result_of(earlier, spark, sf_dir), sf_dir), name
+    )

@@ -25,7 +25,7 @@ from healthfeeds.llm.arrays import (
     sorting_order,
     to_varints,
 )
-from healthfeeds.llm.slabs import Columns, group_starts, map_slabs
+from healthfeeds.llm.slabs import Columns, dealt, group_starts, map_slabs
 from healthfeeds.llm.storage import store
 from healthfeeds.operators.joins import stack
 
@@ -34,6 +34,8 @@ BLOCK_BYTES = 1 << 20
 # There is a shard for this many full blocks, which bounds the distinct keys that it holds.
 BLOCKS_PER_SHARD = 4
 
+_BLOCKS_PER_FILE = 4
+
 # Takes the keys that a block tallied, in any order, and returns the total of each.
 Lookup = Callable[[np.ndarray], np.ndarray]
 
@@ -127,7 +129,8 @@ def take_census(
     own keys are on disk at a time.
     """
     blocks = map_slabs(rows, _pack, "size bigint, rows binary", block_bytes)
-    blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = store(blocks, "blocks", _BLOCKS_PER_FILE)
     size = blocks.agg(F.sum("size")).first()[0] or 0
     shards = size // (BLOCKS_PER_SHARD * block_bytes) + 1
 
@@ -141,7 +144,7 @@ def take_census(
     def answered(asked: DataFrame) -> DataFrame:
         # A shard sees its questions twice, to total and then to answer them, and so holds none.
         return (
-            asked.repartition("shard")
+            dealt(asked, ["shard"], shards // passes)
             .withColumn("answering", F.explode(F.lit([False, True])))
             .withColumn("values", F.when(~F.col("answering"), F.col("values")))
             .sortWithinPartitions("shard", "answering")

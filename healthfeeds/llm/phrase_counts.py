@@ -78,7 +78,7 @@ def count_phrases(
         stride //= budget.fan_out
         parcels = _forward(parcels, plan, stride, budget)
     harvest = partial(plan.frequent_nodes, min_count)
-    nodes = map_slabs(parcels, harvest, _NODES, slab_bytes=1, together=["target"])
+    nodes = map_slabs(parcels, harvest, _NODES, 1, together=["target"], tasks=plan.groups)
     totals = nodes.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(
         F.sum("count").alias("count")
     )

@@ -26,16 +26,17 @@ def map_slabs(
     schema: str,
     slab_bytes: int = SLAB_BYTES,
     together: Sequence[str] = (),
+    tasks: int = 1,
 ) -> DataFrame:
     """The rows that ``step`` returns for slabs of about ``slab_bytes`` of binary data.
 
     Rows that are equal in the integer columns ``together`` are brought into one slab, next to
-    each other. The caller must know such groups to be small.
+    each other, by at least so many ``tasks``. The caller must know such groups to be small.
     """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
     if together:
-        rows = rows.repartition(*together).sortWithinPartitions(*together)
+        rows = dealt(rows, together, tasks).sortWithinPartitions(*together)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in cut_slabs(batches, slab_bytes, together):
@@ -44,6 +45,12 @@ def map_slabs(
     return rows.mapInArrow(run, struct)
 
 
+def dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The rows partitioned by ``keys``, among more tasks than the session's usual if need be."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
+
+
 def cut_slabs(
     batches: Iterable[pa.RecordBatch], slab_bytes: int, together: Sequence[str] = ()
 ) -> Iterator[pa.RecordBatch]:

@@ -1,27 +1,49 @@
 """Intermediate tables of corpus jobs, which are large enough for disk space to matter."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from healthfeeds.scratch import materialize
+from healthfeeds import filesystem, scratch
 
+# Single rows may hold megabytes, so row groups are bounded by size.
+_WRITER_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
+# Spark offers these two only for a whole session, so they are set for the length of a write.
 _WHILE_STORING = {
     # A stored table is never recomputed, so the shuffles that led to it can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-    # Single rows may hold megabytes, so batches and row groups are bounded by size.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
 }
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the session's shared checkpoint folder, and read them back from there."""
+def store(rows: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
+    """Write ``rows`` to the session's shared checkpoint folder, and read them back from there.
+
+    A task reads a bounded number of files, so ``rows_per_file`` bounds its rows however well they
+    compress.
+    """
+    return _written(rows, scratch.new_folder(rows.sparkSession, purpose), rows_per_file)
+
+
+def store_only_result(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """`store` what ``build`` returns, and remove all tables that it stored on the way."""
+    path = scratch.new_folder(spark, purpose)
+    with scratch.scope(spark):
+        return _written(build(), path, 0)
+
+
+def _written(rows: DataFrame, path: str, rows_per_file: int) -> DataFrame:
     with _settings(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows, purpose)
+        rows.write.options(**_WRITER_OPTIONS, maxRecordsPerFile=rows_per_file).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
 
 @contextmanager

@@ -1,13 +1,14 @@
 """The pipeline's stages on planted cases, and every operator on an empty table."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from healthfeeds.llm import queries
 from healthfeeds.llm.storage import store
-from healthfeeds.scratch import local_table
+from healthfeeds.scratch import local_table, shared_folder
 from tests.llm.corpora import documents_of, prose
 from tests.support import records, values
 
@@ -48,10 +49,17 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(spark, corpus_dir):
     assert all(row["text"] == clean[row["doc_id"]] and row["copies"] == "mine" for row in mixed)
 
 
+def test_the_pipeline_leaves_only_its_result_behind(spark, corpus_dir):
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    assert corpus_pipeline.run(spark, corpus_dir).collect() == []
+    (left,) = set(folder.iterdir()) - before
+    assert left.name.startswith("source_mixing")
+
+
 @pytest.mark.parametrize(
     "query",
     [
-        corpus_pipeline.run,
         queries.quality_scores,
         queries.language_id,
         queries.cross_entropy_scores,
