@@ -1,23 +1,24 @@
 """Finding benchmark items inside documents.
 
-Every shingle of every document is looked up among those of the items. By the Cauchy-Schwarz
-inequality, a window's squared cosine with an item is at most the share of the item's squared weight
-that lies on shingles of the window. Only windows that this bound rules out are skipped, so no copy
-is missed. The others are compared with the whole item exactly, shingle by shingle.
+Every window of a document that is as long as some item gets the SimHash of its word pairs.
+Multi-index hashing (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
+hashing", 2012) finds all items whose fingerprint is within a radius of it. Those windows are then
+compared with the whole item exactly, shingle by shingle.
 
-Given a radius, the candidates come from the SimHash of each window's word pairs instead, by
-multi-index hashing (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
-hashing", 2012). That search can miss edited copies.
+A few edited copies lie outside any useful radius. Without one, the candidates come from an index of
+the items' shingles instead. By the Cauchy-Schwarz inequality, a window's squared cosine with an
+item is at most the share of the item's squared weight that lies on shingles of the window. Only
+windows that this bound rules out are skipped, so that search misses nothing.
 
-Tasks read the benchmark from the shared folder. The documents are scanned and never shuffled.
+Tasks read the benchmark from the shared folder. The documents are scanned once, and never shuffled.
 """
 
+import logging
 import math
-import unicodedata
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,17 @@ from pyspark.sql import functions as F
 from healthfeeds import filesystem, task_files
 from healthfeeds.llm.arrays import Ragged, changes, hash_spans, mix, offsets_of, ranges
 from healthfeeds.llm.corpus import encoded, identified, whole_text
-from healthfeeds.llm.slabs import Columns, map_slabs
+from healthfeeds.llm.slabs import Columns, cut_slabs, map_slabs
 from healthfeeds.llm.storage import store
-from healthfeeds.llm.texts import Words, code_points, per_character
-from healthfeeds.operators.joins import stack
-from healthfeeds.scratch import local_table, new_folder
+from healthfeeds.llm.texts import Words, plain_words
+from healthfeeds.scratch import new_folder
 
-# About the most benchmark text that one scan seeks. A larger benchmark takes several scans.
-INDEX_BYTES = 4 << 20
+# About the most benchmark text that a task has indexed at a time. The portions of a larger
+# benchmark take turns on each stretch of documents.
+INDEX_BYTES = 1 << 18
+_STRETCH_BYTES = 16 << 20
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-_OWN_BLOCK_BITS = sum((1 << block) << (8 * block) for block in range(_BLOCKS))
 _ITEM_BYTES = 64
 _SLAB_BYTES = 1 << 17
 _WINDOWS_IN_CACHE = 2048
@@ -46,6 +47,8 @@ _WINDOWS_IN_CACHE = 2048
 # Added to every bound, so that rounding never rules a window out.
 _SLACK = 1e-6
 
+_log = logging.getLogger(__name__)
+
 _FIELDS = {
     "doc_id": "bigint",
     "item_id": "bigint",
@@ -65,8 +68,8 @@ class Matching:
 
     A window has as many words as the item, or fewer at either end of its document. The cosine
     between the two sets of shingles is at least ``min_similarity``. A shingle weighs its
-    characters times its count, so runs of short, common words count for less. Items of fewer than
-    ``min_words`` words could occur by chance, and match nothing.
+    characters times its count, so runs of short, common words count for less. An item that is no
+    longer than a shingle must therefore occur word for word.
 
     With a ``radius``, the fingerprints must also differ in at most that many bits. Each window
     size then costs a pass over the words, so sizes are rounded down to ``size_bits`` leading bits,
@@ -74,16 +77,15 @@ class Matching:
     whatever these settings are.
     """
 
-    radius: int | None = None
+    radius: int | None = 11
     shingle_words: int = 5
     min_similarity: float = 0.8
-    min_words: int = 5
     size_bits: int = 3
 
     def window_size(self, item_size: int) -> int:
-        """The number of words in the windows by which an item is sought; 0 if it is not."""
+        """The number of words in the windows by which an item is sought."""
         dropped = max(item_size.bit_length() - self.size_bits, 0)
-        return item_size >> dropped << dropped if item_size >= max(self.min_words, 2) else 0
+        return item_size >> dropped << dropped
 
 
 def find_benchmark_leaks(
@@ -94,21 +96,37 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """A row for each ``doc_id`` and each ``item_id`` of the ``benchmark`` whose ``text`` it holds.
 
-    Words are runs of letters, marks and digits, compared without case. The row describes the
-    most similar window, the first among equals: its ``start`` and ``end`` in words, and its
-    ``similarity``. Repeated items count once; an item may lack an id.
+    Words are those of `healthfeeds.llm.texts.plain_words`. The row describes the most similar
+    window, the first among equals: its ``start`` and ``end`` in words, and its ``similarity``.
+    Repeated items count once; an item may lack an id. Only `wordless_items` cannot be sought, and
+    a warning is logged if there are any.
     """
-    texts = encoded(identified(documents))
-    found = [local_table(documents.sparkSession, [], _SCHEMA)]
-    for folder in _store_portions(benchmark, index_bytes):
-        index = _ItemIndex(folder, matching)
-        found.append(store(map_slabs(texts, index.search, _SCHEMA, _SLAB_BYTES), "leaks"))
+    if unsought := wordless_items(benchmark).count():
+        _log.warning("%d benchmark items have no word to seek; see wordless_items", unsought)
+    portions = [_ItemIndex(folder, matching) for folder in _store_portions(benchmark, index_bytes)]
+    texts, search = encoded(identified(documents)), partial(_search, portions)
+    found = store(map_slabs(texts, search, _SCHEMA, _STRETCH_BYTES), "leaks")
     details = [name for name in _FIELDS if name not in ("doc_id", "item_id")]
     best = F.min(F.struct(-F.col("similarity"), *details)).alias("best")
-    leaks = stack(found).groupBy("doc_id", "item_id").agg(best)
+    leaks = found.groupBy("doc_id", "item_id").agg(best)
     return leaks.select("doc_id", "item_id", *(f"best.{name}" for name in details))
 
 
+def wordless_items(benchmark: DataFrame) -> DataFrame:
+    """The rows of a benchmark whose text is null, or has no letter, mark or digit."""
+    return benchmark.where(~whole_text().rlike(r"[\p{L}\p{M}\p{N}]"))
+
+
+def _search(portions: Sequence["_ItemIndex"], stretch: pa.RecordBatch) -> Columns:
+    rows = []
+    for portion in portions:
+        # A sole portion keeps its tables for the whole task.
+        index = portion if len(portions) == 1 else replace(portion)
+        for slab in cut_slabs([stretch], _SLAB_BYTES):
+            rows += index.matches(slab["doc_id"].to_pylist(), plain_words(slab["text"]))
+    return {name: [row[at] for row in rows] for at, name in enumerate(_FIELDS)}
+
+
 def _store_portions(benchmark: DataFrame, index_bytes: int) -> list[str]:
     """Write the distinct items to shared folders of about ``index_bytes`` each, and list those."""
     spark, text = benchmark.sparkSession, whole_text().cast("binary").alias("text")
@@ -120,13 +138,6 @@ def _store_portions(benchmark: DataFrame, index_bytes: int) -> list[str]:
     return [filesystem.join(folder, name) for name in filesystem.list_folders(spark, folder)]
 
 
-def plain_words(column: pa.Array) -> Words:
-    """The words of UTF-8 texts, whatever their case, punctuation and Unicode form."""
-    texts = code_points(column, lambda text: unicodedata.normalize("NFKC", text).casefold())
-    in_word = per_character(texts.values, lambda c: unicodedata.category(c)[0] in "LMN", bool)
-    return Words.marked(texts, in_word)
-
-
 class WindowFingerprints:
     """The SimHash of every window over a sequence of hashes, from running counts of each bit."""
 
@@ -160,23 +171,26 @@ class HammingBlocks:
         self._listed = (np.argsort(keys) // (_BLOCKS * len(flips))).astype(np.int32)
         listings = np.bincount(keys, minlength=_BLOCKS * _BLOCK_VALUES)
         self._firsts = offsets_of(listings).astype(np.int32)
-        self._blocks_with = np.zeros(_BLOCK_VALUES, np.uint8)
-        blocks, near = np.divmod(keys, _BLOCK_VALUES)
-        np.bitwise_or.at(self._blocks_with, near, (1 << blocks).astype(np.uint8))
+        self._is_listed = (listings > 0).reshape(_BLOCKS, -1)
+        self._in_order = fingerprints[self._listed]
 
     def within_radius(self, queries: np.ndarray) -> np.ndarray:
-        """Rows of a query's number and that of a fingerprint close to it, in that order."""
-        hits = self._blocks_with.take(queries.view(np.uint16), mode="wrap").view("<u4")
-        hit = np.flatnonzero((hits & _OWN_BLOCK_BITS) != 0)
-        blocks = np.flatnonzero((hits[hit] & _OWN_BLOCK_BITS).view(np.uint8) != 0)
-        keys = self._block_keys(queries[hit])[blocks]
-        firsts = self._firsts[keys]
-        counts = self._firsts[keys + 1] - firsts
-        asked = np.repeat(hit[blocks // _BLOCKS], counts)
-        listed = self._listed[ranges(firsts, counts)]
-        close = np.bitwise_count(queries[asked] ^ self._fingerprints[listed]) <= self._radius
-        pairs = np.unique(asked[close] * len(self._fingerprints) + listed[close])
-        return np.column_stack(np.divmod(pairs, len(self._fingerprints)))
+        """Rows of a query's number and that of a fingerprint close to it, in that order.
+
+        Two fingerprints within the radius have a block that differs by at most its share of it.
+        """
+        pairs = [np.empty(0, np.int64)]
+        for block, values in enumerate(queries.view(np.uint16).reshape(-1, _BLOCKS).T):
+            asked = np.flatnonzero(self._is_listed[block].take(values, mode="wrap"))
+            keys = values[asked] + np.int64(block * _BLOCK_VALUES)
+            places, ends = self._firsts.take(keys), self._firsts.take(keys + 1)
+            while len(asked):
+                distances = np.bitwise_count(queries.take(asked) ^ self._in_order.take(places))
+                close = np.flatnonzero(distances <= self._radius)
+                pairs.append(asked[close] * len(self._fingerprints) + self._listed[places[close]])
+                more = np.flatnonzero(places + 1 < ends)
+                asked, places, ends = asked[more], places[more] + 1, ends[more]
+        return np.column_stack(np.divmod(np.unique(np.concatenate(pairs)), len(self._fingerprints)))
 
     @staticmethod
     def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
@@ -184,8 +198,15 @@ class HammingBlocks:
         return (blocks + np.arange(_BLOCKS, dtype=np.int32) * _BLOCK_VALUES).ravel()
 
 
-def _pair_windows(words: np.ndarray) -> WindowFingerprints:
-    return WindowFingerprints(mix(mix(words[:-1]) + words[1:]))
+class _WordWindows:
+    """The SimHash of every window of words: that of its pairs, or of its only word."""
+
+    def __init__(self, words: np.ndarray):
+        self._alone = mix(words)
+        self._pairs = WindowFingerprints(mix(self._alone[:-1] + words[1:]))
+
+    def of_size(self, size: int) -> np.ndarray:
+        return self._pairs.of_size(size - 1) if size > 1 else self._alone
 
 
 def _shingle_hashes(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -265,11 +286,10 @@ class _ItemIndex:
     @cached_property
     def shingles(self) -> list[_ShingleTable]:
         """A table per width of shingle. An item shorter than a shingle is a single one."""
-        sought = np.array([self.matching.window_size(n) > 0 for n in self.words.counts.tolist()])
-        widths = np.minimum(self.words.counts, self.matching.shingle_words) * sought
+        widths = np.minimum(self.words.counts, self.matching.shingle_words)
         return [
             _ShingleTable(self.words, np.flatnonzero(widths == width), width)
-            for width in np.unique(widths[sought]).tolist()
+            for width in np.unique(widths[widths > 0]).tolist()
         ]
 
     @cached_property
@@ -280,37 +300,37 @@ class _ItemIndex:
         for size in np.unique(sizes[sizes > 0]).tolist():
             items = np.flatnonzero(sizes == size)
             lengths = hashes.lengths[items]
-            windows = _pair_windows(hashes.values[ranges(hashes.offsets[items], lengths)])
+            windows = _WordWindows(hashes.values[ranges(hashes.offsets[items], lengths)])
             counts = lengths - size + 1
-            fingerprints = windows.of_size(size - 1)[ranges(offsets_of(lengths)[:-1], counts)]
-            blocks = HammingBlocks(fingerprints, self.matching.radius)
+            fingerprints = windows.of_size(size)[ranges(offsets_of(lengths)[:-1], counts)]
+            may_differ = lengths.max() > self.matching.shingle_words
+            blocks = HammingBlocks(fingerprints, self.matching.radius if may_differ else 0)
             tables[size] = np.repeat(items, counts), ranges(0, counts), blocks
         return tables
 
-    def search(self, slab: pa.RecordBatch) -> Columns:
-        rows = list(self._matches(slab["doc_id"].to_pylist(), plain_words(slab["text"])))
-        return {name: [row[at] for row in rows] for at, name in enumerate(_FIELDS)}
-
     def _candidates(self, words: Words) -> Iterator[_Candidates]:
         if self.matching.radius is None:
             hashes = words.hashes()
             for table in self.shingles:
                 yield from table.candidates(hashes, self.matching.min_similarity)
         else:
-            for row, item, begin in set(self._within_radius(words)):
-                yield row, item, np.array([begin]), np.ones(1)
+            by_pair = defaultdict(set)
+            for row, item, begin in self._within_radius(words):
+                by_pair[row, item].add(begin)
+            for (row, item), begins in by_pair.items():
+                yield row, item, np.array(sorted(begins)), np.ones(len(begins))
 
     def _within_radius(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """A document's row, an item, and the word at which that item would begin."""
         hashes = words.hashes()
-        windows = _pair_windows(hashes.values)
+        windows = _WordWindows(hashes.values)
         for size, (items, places, blocks) in self.by_size.items():
             if size <= words.counts.max():
-                found, listed = blocks.within_radius(windows.of_size(size - 1)).T
+                found, listed = blocks.within_radius(windows.of_size(size)).T
                 begins = found - places[listed]
                 yield from zip(hashes.owner_of(found), items[listed], begins, strict=True)
 
-    def _matches(self, doc_ids: list[int], words: Words) -> Iterator[tuple]:
+    def matches(self, doc_ids: list[int], words: Words) -> Iterator[tuple]:
         """The best of each set of candidates. They are tried until no bound promises a better."""
         for row, item, begins, bounds in self._candidates(words):
             size, (first, last) = self.words.counts[item], words.offsets[row : row + 2]

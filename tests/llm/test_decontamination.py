@@ -9,7 +9,13 @@ import numpy as np
 import pytest
 
 from healthfeeds.llm import decontamination, queries
-from healthfeeds.llm.decontamination import HammingBlocks, WindowFingerprints, find_benchmark_leaks
+from healthfeeds.llm.decontamination import (
+    HammingBlocks,
+    Matching,
+    WindowFingerprints,
+    find_benchmark_leaks,
+    wordless_items,
+)
 from healthfeeds.llm.slabs import map_slabs
 from healthfeeds.scratch import local_table
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose
@@ -25,7 +31,7 @@ def test_window_fingerprints_are_the_majority_of_each_bit(size):
     assert WindowFingerprints(hashes).of_size(size).tobytes() == np.packbits(majorities).tobytes()
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 9])
+@pytest.mark.parametrize("radius", [0, 3, 7, 9, 11])
 def test_hamming_blocks_find_all_within_the_radius(radius):
     draw = np.random.default_rng(radius)
     listed = draw.integers(0, 2**64, 40, np.uint64)
@@ -39,7 +45,7 @@ def test_hamming_blocks_find_all_within_the_radius(radius):
 @pytest.mark.parametrize("index_bytes", [900, 1 << 20])
 def test_leaks_are_found_despite_case_punctuation_and_small_edits(spark, index_bytes):
     short, long = prose(1, 14), prose(2, 120, "bb")
-    items = [(1, short), (2, long), (1, short), (None, prose(3, 9)), (4, "ka"), (5, None)]
+    items = [(1, short), (2, long), (1, short), (None, prose(3, 9)), (4, "absent"), (5, None)]
     benchmark = local_table(
         spark, ({"item_id": n, "text": text} for n, text in items), "item_id int, text string"
     )
@@ -95,12 +101,31 @@ def test_edited_copies_are_found_as_by_comparing_every_window(spark):
 
     rows = ({"item_id": n, "text": " ".join(item)} for n, item in enumerate(items))
     benchmark = local_table(spark, rows, "item_id int, text string")
-    leaks = find_benchmark_leaks(documents_of(spark, texts), benchmark)
+    documents = documents_of(spark, texts)
+    leaks = find_benchmark_leaks(documents, benchmark, Matching(radius=None))
     assert 500 < len(expected) < len(texts)
     assert values(leaks, "doc_id", "item_id", "start", "end", "similarity") == expected
 
+    by_simhash = values(find_benchmark_leaks(documents, benchmark), "doc_id", "item_id")
+    assert set(by_simhash) <= {row[:2] for row in expected}
+    assert len(by_simhash) >= 0.9 * len(expected)
 
-def test_tasks_read_the_items_instead_of_being_sent_them(spark, monkeypatch):
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=None)])
+def test_short_and_unspaced_items_are_found_word_for_word(spark, caplog, matching):
+    # Questions made up for the test.
+    items = ["小明有三个苹果，吃了一个，还剩几个？", "Who wrote Faust first?", "Xylophone", "?!", None]
+    rows = ({"item_id": n, "text": text} for n, text in enumerate(items))
+    benchmark = local_table(spark, rows, "item_id int, text string")
+    texts = [f"老师问{items[0]}大家想了想", "So, who wrote FAUST first", "a xylophone!"]
+    texts += ["小明有三个梨", "who wrote Faust", "first", "xylophones"]
+    leaks = find_benchmark_leaks(documents_of(spark, texts), benchmark, matching)
+    assert values(leaks, "doc_id", "item_id", "similarity") == [(n, n, 1) for n in range(3)]
+    assert values(wordless_items(benchmark), "item_id") == [3, 4]
+    assert "2 benchmark items" in caplog.text
+
+
+def test_one_scan_reads_all_portions_instead_of_being_sent_them(spark, monkeypatch):
     sent = []
 
     def recording(rows, step, *others):
@@ -114,7 +139,7 @@ def test_tasks_read_the_items_instead_of_being_sent_them(spark, monkeypatch):
     documents = documents_of(spark, items)
     leaks = find_benchmark_leaks(documents, benchmark, index_bytes=15_000)
     assert values(leaks, "doc_id", "item_id") == [(n, n) for n in range(8)]
-    assert len(sent) == 2 and max(sent) < 1000
+    assert len(sent) == 1 and max(sent) < 1000
     assert find_benchmark_leaks(documents, benchmark.limit(0)).isEmpty()
 
 
