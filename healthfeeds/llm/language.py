@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from healthfeeds.errors import FeedError
 from healthfeeds.llm.arrays import Ragged, offsets_of
 from healthfeeds.llm.corpus import encoded, identified, whole_text
 from healthfeeds.llm.kneser_ney import CharacterModel, Level, levels_of
@@ -28,9 +29,6 @@ ORDER = 5
 
 _SPACE = ord(" ")
 
-# A language's n-grams compete for its quota in shards of this size, each in a task of its own.
-_NGRAMS_PER_SHARD = 2048
-
 # Texts longer than this vary more by subject than by chance.
 _SETTLED_LENGTH = 200
 
@@ -65,14 +63,14 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 def fit_language_identifier(
     labelled: DataFrame,
     sample_size: int = 1000,
-    max_ngrams: int = 2_000_000,
+    max_ngrams: int = 10_000_000,
     false_rejection_rate: float = 0.001,
 ) -> LanguageIdentifier:
     """Learn from the documents that have a ``lang``.
 
     Per language, at most ``sample_size`` whole texts make the model, and at most as many others
-    calibrate rejection. The languages share ``max_ngrams`` equally, each keeping its most frequent
-    ones, which bounds the size of what every task is sent.
+    calibrate rejection. Every n-gram of the sample is kept. Each task is sent the models, so a
+    sample with more than ``max_ngrams`` distinct ones is an error: choose a smaller sample.
     """
     sample = _sample(identified(labelled).where(F.isnotnull("lang")), sample_size)
     models = _estimate(sample.where(~F.col("calibrates")), max_ngrams)
@@ -104,18 +102,15 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
 
 
 def _estimate(sample: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    quota = max_ngrams // max(sample.select("lang").distinct().count(), 1)
-    shards = quota // _NGRAMS_PER_SHARD + 1
-    shard = F.pmod(F.xxhash64("gram"), F.lit(shards))
-    by_frequency = Window.partitionBy("lang", shard).orderBy(F.desc("count"), "gram")
     counts = (
         map_slabs(encoded(sample, "lang"), _count, "lang string, gram binary, count bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= quota // shards)
-        .toArrow()
+        .transform(store, "ngrams")
     )
+    if (size := counts.count()) > max_ngrams:
+        raise FeedError(f"the sample has {size} n-grams, over {max_ngrams}; lower sample_size")
+    counts = counts.toArrow()
     return {
         lang: CharacterModel.estimate(
             Ragged.of(rows["gram"].combine_chunks(), (np.uint32, ORDER)).values,

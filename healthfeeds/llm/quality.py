@@ -5,27 +5,31 @@ unbiased risk (Kiryo, Niu, du Plessis and Sugiyama, "Positive-unlabeled learning
 risk estimator", 2017). The share of good documents that this risk needs is found by best-bin
 estimation (Garg et al., "Mixture proportion estimation and PU learning", 2021).
 
-The features describe a text's form and not its language or subject: which kinds of characters it
-has, how long its words and lines are, and how much it repeats itself.
+Most features describe a text's form: which kinds of characters it has, how long its words are, and
+how much it repeats itself. The last ones read its wording: how many of its hashed character n-grams
+trusted texts hardly ever use.
 """
 
 import math
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.llm.arrays import Ragged, changes, mix, offsets_of
+from healthfeeds.errors import FeedError
+from healthfeeds.llm.arrays import GOLDEN, Ragged, changes, mix, offsets_of
 from healthfeeds.llm.corpus import encoded, identified
 from healthfeeds.llm.slabs import Columns, map_slabs
 from healthfeeds.llm.storage import store
 from healthfeeds.llm.texts import Words, code_points, per_character
 
 CHARACTER_KINDS = ("letters", "capitals", "digits", "spaces", "breaks", "punctuation", "symbols")
+GRAM_SIZES = (2, 3, 4)
 FEATURES = (
     *CHARACTER_KINDS,
     "letterless_words",
@@ -34,15 +38,23 @@ FEATURES = (
     "repeated_words",
     "repeated_pairs",
     "repeated_lines",
+    *(f"strange_{size}grams" for size in GRAM_SIZES),
 )
 
 # The marks of running prose. Other punctuation counts as symbols.
 _PROSE_MARKS = frozenset(".,;:?'\"-()¿«»‘’“”„–—。，、")
 _LONG_WORD = 20
 
+# N-grams are hashed into this many bits. One is familiar if this share of trusted texts has it.
+_GRAM_BITS, _FAMILIAR_SHARE = 22, 0.005
+
+# Where form and wording explain the same junk, the fit should lean on wording, which also exposes
+# kinds of junk that the corpus lacks. Its features are magnified, so their weights decay less.
+_EMPHASIS = np.array([2 if name.startswith("strange") else 1 for name in FEATURES])
+
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 600, 0.05, 1e-3
 _PRIOR_BINS, _PRIOR_RISK = 50, 0.1
-_MOST_PASSES, _SETTLED = 10, 1e-3
+_MOST_PASSES, _BOLD_PASSES, _SETTLED = 60, 8, 1e-3
 
 # A mean loss, and its gradient.
 _Loss = tuple[float, np.ndarray]
@@ -67,17 +79,36 @@ def score_quality(documents: DataFrame, trusted: DataFrame, sample_size: int = 2
 
     ``trusted`` lists ids in ``doc_id``; null, repeated and unknown ones are ignored. A text
     without words scores 0. With no trusted text to learn from, all others score 0.5.
+
+    Half of the trusted texts say which n-grams are familiar, and the other half are the positives.
+    A text that did both would look more familiar than any good one that is unlabelled.
     """
-    features = text_features(documents)
-    model = fit_quality_model(features, trusted, sample_size)
+    is_positive = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(2)) == 0
+    familiar = familiar_grams(documents, trusted.where(~is_positive), sample_size)
+    features = text_features(documents, familiar)
+    model = fit_quality_model(features, trusted.where(is_positive), sample_size)
     score = F.when(F.col("words") > 0, 1 / (1 + F.exp(-model.margin()))).otherwise(0.0)
     return features.select("doc_id", score.alias("score"))
 
 
-def text_features(documents: DataFrame) -> DataFrame:
+def familiar_grams(documents: DataFrame, trusted: DataFrame, sample_size: int) -> np.ndarray:
+    """A bit per hashed n-gram: whether enough of at most ``sample_size`` trusted texts have it."""
+    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = store(ids.limit(sample_size), "trusted")
+    least = _FAMILIAR_SHARE * sample.count()
+    texts = encoded(identified(documents)).join(F.broadcast(sample), "doc_id", "left_semi")
+    counts = map_slabs(texts, _count_grams, "gram int, texts bigint", 2 << 20).groupBy("gram")
+    common = counts.agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least)
+    familiar = np.zeros(1 << _GRAM_BITS, bool)
+    familiar[common.select("gram").toArrow()["gram"].to_numpy()] = True
+    return np.packbits(familiar)
+
+
+def text_features(documents: DataFrame, familiar: np.ndarray) -> DataFrame:
     """``doc_id``, the number of ``words``, and the `FEATURES` of each whole text."""
     schema = "doc_id bigint, words bigint, " + ", ".join(f"{name} double" for name in FEATURES)
-    return store(map_slabs(encoded(identified(documents)), _measure, schema), "features")
+    measured = map_slabs(encoded(identified(documents)), partial(_measure, familiar), schema)
+    return store(measured, "features")
 
 
 def fit_quality_model(features: DataFrame, trusted: DataFrame, sample_size: int) -> QualityModel:
@@ -86,7 +117,7 @@ def fit_quality_model(features: DataFrame, trusted: DataFrame, sample_size: int)
     A pass over the corpus per step would be slow. The steps therefore see a sample, plus the gap
     between the corpus's loss and the sample's at the last solution, until that solution settles
     (Jordan, Lee and Yang, "Communication-efficient distributed statistical inference", 2019).
-    There the loss and gradient are those of the whole corpus.
+    There the loss and gradient are those of the whole corpus. Not to settle is an error.
     """
     corpus = features.where(F.col("words") > 0)
     positives = _sample(corpus.join(trusted.select("doc_id"), "doc_id", "left_semi"), sample_size)
@@ -95,7 +126,7 @@ def fit_quality_model(features: DataFrame, trusted: DataFrame, sample_size: int)
     unlabelled = _sample(corpus, sample_size)
     moments = (F.array(*map(moment, FEATURES)) for moment in (F.avg, F.stddev_pop))
     count, means, spreads = corpus.agg(F.count("*"), *moments).first()
-    centre, scale = np.array(means), np.array(spreads) + 0.05
+    centre, scale = np.array(means), (np.array(spreads) + 0.05) / _EMPHASIS
     good, mixed = (
         np.column_stack([(rows - centre) / scale, np.ones(len(rows))])
         for rows in (positives, unlabelled)
@@ -115,11 +146,15 @@ def fit_quality_model(features: DataFrame, trusted: DataFrame, sample_size: int)
 
     def fit(gradient: Callable[[np.ndarray, _Loss], np.ndarray]) -> np.ndarray:
         fitted = _minimise(lambda w: gradient(w, _loss(mixed, w, -1)))
-        for _ in range(_MOST_PASSES if count > len(mixed) else 0):
+        if count == len(mixed):
+            return fitted
+        for number in range(_MOST_PASSES):
             last, fitted = fitted, _refit(gradient, mixed, fitted, on_corpus(fitted))
             if np.abs(fitted - last).max() < _SETTLED:
-                break
-        return fitted
+                return fitted
+            if number >= _BOLD_PASSES:
+                fitted = (last + fitted) / 2
+        raise FeedError(f"the fit has not settled in {_MOST_PASSES} passes; raise sample_size")
 
     ranking = fit(lambda w, on_all: _loss(good, w, 1)[1] + on_all[1])
     prior = _estimate_prior(corpus, as_model(ranking, 0.5).margin(), good @ ranking)
@@ -191,7 +226,7 @@ def _sample(features: DataFrame, size: int) -> np.ndarray:
     return np.column_stack([chosen[name].to_numpy() for name in FEATURES])
 
 
-def _measure(slab: pa.RecordBatch) -> Columns:
+def _measure(familiar: np.ndarray, slab: pa.RecordBatch) -> Columns:
     """Every feature is the square root of a share, which evens out its sampling noise."""
     texts = code_points(slab["text"])
     kinds = per_character(texts.values, lambda c: CHARACTER_KINDS.index(_kind(c)), np.uint8)
@@ -212,10 +247,34 @@ def _measure(slab: pa.RecordBatch) -> Columns:
     shares["repeated_words"], shares["top_word"] = _repetition(hashes)
     shares["repeated_pairs"], _ = _repetition(pairs)
     shares["repeated_lines"], _ = _repetition(Words.marked(texts, ~is_a["breaks"]).hashes())
+    is_strange = np.unpackbits(~familiar)
+    for size, grams in zip(GRAM_SIZES, _hashed_grams(texts), strict=True):
+        shares[f"strange_{size}grams"] = _share(texts.sums(is_strange.take(grams)), texts.lengths)
     features = {name: np.sqrt(shares[name]) for name in FEATURES}
     return {"doc_id": slab["doc_id"], "words": words.counts, **features}
 
 
+def _hashed_grams(texts: Ragged) -> Iterator[np.ndarray]:
+    """For each of the `GRAM_SIZES`, the hash of the n-gram that ends in each character."""
+    hashes, firsts = np.zeros_like(texts.values), texts.offsets[:-1][texts.lengths > 0]
+    for size in range(1, GRAM_SIZES[-1] + 1):
+        before = np.roll(hashes ^ hashes >> 15, 1)
+        before[firsts] = size
+        hashes = (before + texts.values) * np.uint32(GOLDEN >> 32)
+        if size in GRAM_SIZES:
+            yield hashes >> (32 - _GRAM_BITS)
+
+
+def _count_grams(slab: pa.RecordBatch) -> Columns:
+    texts, counts = code_points(slab["text"]), np.zeros(1 << _GRAM_BITS, np.int64)
+    owners = texts.owners << 32
+    for grams in _hashed_grams(texts):
+        held = np.sort(owners | grams)
+        np.add.at(counts, held[changes(held)].astype(np.int32), 1)
+    used = np.flatnonzero(counts)
+    return {"gram": used, "texts": counts[used]}
+
+
 def _repetition(hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The share of each row that repeats an earlier value, and that its commonest value adds."""
     keys = np.sort((hashes.owners.view(np.uint64) << 40) | (hashes.values >> 24))

@@ -1,6 +1,8 @@
 """Quality, language and cross-entropy models: held-out accuracy, and formulas written out."""
 
 import math
+import random
+import re
 import zlib
 from collections import Counter
 from itertools import product
@@ -9,11 +11,18 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from healthfeeds.llm import queries
+from healthfeeds.errors import FeedError
+from healthfeeds.llm import quality, queries
 from healthfeeds.llm.cross_entropy import score_cross_entropy_difference
 from healthfeeds.llm.kneser_ney import CharacterModel, levels_of
 from healthfeeds.llm.language import fit_language_identifier, identify_languages
-from healthfeeds.llm.quality import FEATURES, fit_quality_model, score_quality, text_features
+from healthfeeds.llm.quality import (
+    FEATURES,
+    familiar_grams,
+    fit_quality_model,
+    score_quality,
+    text_features,
+)
 from healthfeeds.scratch import local_table
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, documents_of, numbered_texts, prose
 from tests.support import landed, values
@@ -30,9 +39,9 @@ def test_quality_is_right_on_held_out_labels_of_both_classes(spark, sample_dir):
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
     held_out = [row for row in landed(sample_dir, "labels") if found[row["doc_id"]]["held_out"]]
-    for quality in (0, 1):
-        ids = [row["doc_id"] for row in held_out if row["quality"] == quality]
-        assert mean(found[doc_id]["predicted"] == quality for doc_id in ids) >= 0.9
+    for label in (0, 1):
+        ids = [row["doc_id"] for row in held_out if row["quality"] == label]
+        assert mean(found[doc_id]["predicted"] == label for doc_id in ids) >= 0.9
 
 
 def test_quality_prior_and_junk_are_found_without_a_bad_example(spark):
@@ -40,14 +49,52 @@ def test_quality_prior_and_junk_are_found_without_a_bad_example(spark):
     # Deliberately corrupted text, made up for the test.
     junk = [text.upper().replace(" ", "!! ") for text in good[:100]]
     junk += ["buy now " * size for size in range(30, 130)]
-    features = text_features(documents_of(spark, [*good, *junk]))
-    model = fit_quality_model(features, ids_of(spark, range(0, 300, 2)), sample_size=400)
+    documents, trusted = documents_of(spark, [*good, *junk]), ids_of(spark, range(0, 300, 2))
+    familiar = familiar_grams(documents, ids_of(spark, range(1, 40, 2)), 400)
+    features = text_features(documents, familiar)
+    model = fit_quality_model(features, trusted, sample_size=400)
     passed = values(features.where(model.margin() > 0), "doc_id")
     assert model.prior == pytest.approx(0.6, abs=0.05)
     assert len(passed) >= 295 and max(passed) < 300
 
 
-def test_quality_fit_learns_from_the_unlabelled_rows_beyond_the_sample(spark):
+def test_well_formed_gibberish_scores_low_and_a_very_long_good_text_high(spark, sample_dir):
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    good = [row["doc_id"] for row in landed(sample_dir, "labels") if row["quality"] == 1]
+    familiar = familiar_grams(documents, ids_of(spark, good[50::2]), 1000)
+    model = fit_quality_model(text_features(documents, familiar), ids_of(spark, good[51::2]), 1000)
+
+    unseen = values(documents.where(documents.doc_id.isin(good[:50])), "text")
+    draw = random.Random(0)
+    # Deliberately corrupted text, made up for the test.
+    gibberish = [re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), t) for t in unseen]
+    longest = max(values(documents.where(documents.doc_id.isin(good)), "text"), key=len)
+    features = text_features(documents_of(spark, [longest, *unseen, *gibberish]), familiar)
+    passed = values(features.where(model.margin() > 0), "doc_id")
+    assert passed[0] == 0 and len(passed) >= 48 and passed[-1] <= 50
+
+
+@pytest.mark.parametrize(("prior", "is_negative"), [(0.3, False), (0.95, True)])
+def test_the_quality_step_follows_the_non_negative_risk(prior, is_negative):
+    draw = np.random.default_rng(0)
+    good, mixed, weights = draw.normal(1, 1, (40, 3)), draw.normal(0, 1, (60, 3)), np.ones(3)
+
+    def loss(rows, at, label):
+        return mean(1 / (1 + math.exp(label * (row @ at))) for row in rows)
+
+    def risk_on_bad(at):
+        return loss(mixed, at, -1) - prior * loss(good, at, -1)
+
+    def objective(at):
+        return -risk_on_bad(at) if is_negative else prior * loss(good, at, 1) + risk_on_bad(at)
+
+    slopes = [(objective(weights + d) - objective(weights - d)) / 2e-6 for d in 1e-6 * np.eye(3)]
+    found = quality._risk_gradient(good, quality._loss(mixed, weights, -1), prior, weights)
+    assert (risk_on_bad(weights) < 0) == is_negative
+    assert found == pytest.approx(slopes, abs=1e-7)
+
+
+def test_quality_fit_learns_from_the_unlabelled_rows_beyond_the_sample(spark, monkeypatch):
     table = np.random.default_rng(0).normal(0.4, 0.1, (8000, len(FEATURES)))
     table[5000:, :4] += 0.2
     rows = (
@@ -61,6 +108,10 @@ def test_quality_fit_learns_from_the_unlabelled_rows_beyond_the_sample(spark):
     margins = [table @ model.weights + model.bias for model in (part, whole)]
     assert np.abs(margins[0] - margins[1]).max() < 0.05
 
+    monkeypatch.setattr(quality, "_MOST_PASSES", 1)
+    with pytest.raises(FeedError, match="not settled"):
+        fit_quality_model(features, trusted, 200)
+
 
 def test_quality_without_trusted_texts_is_undecided(spark):
     documents = documents_of(spark, [prose(0, 50_000), *ODD_TEXTS])
@@ -68,30 +119,56 @@ def test_quality_without_trusted_texts_is_undecided(spark):
     assert [row["score"] for row in found.values()] == [0.5, 0, 0, 0, 0.5, 0.5, 0.5, 0.5]
 
 
+def kneser_ney(gram: str, seen: Counter) -> float:
+    lower = 1 / 0x110000
+    if len(gram) > 1:
+        lower = kneser_ney(gram[1:], Counter(other[1:] for other in seen))
+    after = [count for other, count in seen.items() if other[:-1] == gram[:-1]]
+    of_counts = Counter(seen.values())
+    discount = (of_counts[1] + 1) / (of_counts[1] + 2 * of_counts[2] + 2)
+    kept = max(seen[gram] - discount, 0)
+    return (kept + discount * len(after) * lower) / sum(after) if after else lower
+
+
 def test_kneser_ney_follows_its_formula():
     text = "  abracadabra abra cadabra barbara "
     counts = Counter(text[at : at + 3] for at in range(len(text) - 2))
 
-    def probability(gram: str, seen: Counter) -> float:
-        lower = 1 / 0x110000
-        if len(gram) > 1:
-            lower = probability(gram[1:], Counter(other[1:] for other in seen))
-        after = [count for other, count in seen.items() if other[:-1] == gram[:-1]]
-        of_counts = Counter(seen.values())
-        discount = (of_counts[1] + 1) / (of_counts[1] + 2 * of_counts[2] + 2)
-        kept = max(seen[gram] - discount, 0)
-        return (kept + discount * len(after) * lower) / sum(after) if after else lower
-
     def matrix(grams) -> np.ndarray:
         return np.array([[ord(character) for character in gram] for gram in grams], np.uint32)
 
     model = CharacterModel.estimate(matrix(counts), np.array(list(counts.values())))
     asked = ["".join(gram) for gram in product(" abcdrz", repeat=3)]
     found = np.exp2(-model.surprisal(levels_of(matrix(asked))))
-    assert found == pytest.approx([probability(gram, counts) for gram in asked], rel=1e-4)
+    assert found == pytest.approx([kneser_ney(gram, counts) for gram in asked], rel=1e-4)
     assert found.reshape(-1, 7).sum(axis=1) == pytest.approx(1, abs=0.2)
 
 
+def test_language_identification_equals_a_written_out_version(spark):
+    def grams(text: str) -> list[str]:
+        padded = "    " + "".join(f"{word} " for word in re.findall(r"[^\W\d]+", text.lower()))
+        return [padded[at : at + 5] for at in range(len(padded) - 4)]
+
+    taught = {"aa": prose(1, 40), "bb": prose(2, 40, "bb"), "tied": prose(1, 40)}
+    rows = [{"text": text, "lang": lang} for lang, text in taught.items()]
+    identifier = fit_language_identifier(documents_of(spark, rows))
+    texts = [prose(3, 5), prose(4, 5, "bb"), "7 A, ber-ka"]
+    found = by_id(identify_languages(documents_of(spark, texts), identifier))
+
+    for text, row in zip(texts, found.values(), strict=True):
+        chances = {
+            lang: math.prod(kneser_ney(gram, Counter(grams(known))) for gram in grams(text))
+            for lang, known in taught.items()
+        }
+        best = max(chances, key=chances.get)
+        bits = -math.log2(chances[best]) / len(grams(text))
+        assert row["lang_pred"] == best != "tied"
+        expected = chances[best] / sum(chances.values()), bits
+        assert (row["score"], row["cross_entropy"]) == pytest.approx(expected, rel=1e-4)
+    with pytest.raises(FeedError, match="lower sample_size"):
+        fit_language_identifier(documents_of(spark, rows), max_ngrams=10)
+
+
 def test_language_is_right_on_held_out_documents(spark, sample_dir):
     found, hits = by_id(queries.language_id(spark, sample_dir)), []
     for document in landed(sample_dir, "documents"):
