@@ -2,30 +2,38 @@
 
 Each pass over the cluster climbs two levels higher: it names the runs and pairs up to there, and
 counts the names over all passages. A window with a unique name in its interior cannot be a repeat,
-so only the passages around the other windows go on to the next pass. The last pass verifies them
-by their signatures, the symbols of all levels that spell them out, and finds each one's first
-place.
+so only the passages around the other windows go on to the next pass. The last pass finds each one's
+first place by its signature, the symbols of all levels that spell it out.
+
+Names are hashes, so all this can only propose repeats, and never miss one. Before anything is cut,
+its words are compared with those at its first place.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from healthfeeds.llm.arrays import cover, offsets_of
+from healthfeeds.llm.arrays import changes, cover, offsets_of
 from healthfeeds.llm.census import BLOCK_BYTES, Census, Lookup, take_census
 from healthfeeds.llm.corpus import encoded, identified
 from healthfeeds.llm.recompression import SIGNATURE_TYPE, Parse
 from healthfeeds.llm.slabs import Columns, map_slabs, numbers
 from healthfeeds.llm.spans import SPANS, cut_out, with_spans
+from healthfeeds.llm.storage import store, store_only_result
 from healthfeeds.llm.texts import Words
+from healthfeeds.operators.joins import lookup_join
 
 _LEVELS_PER_PASS = 2
 _PASSAGES = "doc_id bigint, start bigint, text binary"
-_REPEATS = "doc_id bigint, start bigint, end bigint"
+_CLAIMS = "doc_id bigint, start bigint, end bigint, source bigint, origin bigint, text binary"
+
+# First places are compared in pieces of this many windows, so a long text is not read per repeat.
+_PIECE = 1024
 
 
 def remove_repeated_words(
@@ -40,21 +48,76 @@ def remove_repeated_words(
     Returns per document ``n_words``, the ``removed`` spans of words, and the words that are
     ``kept``, joined by single spaces. A text of fewer than ``length`` words keeps them all.
     """
-    texts = encoded(identified(documents))
+    spark, texts = documents.sparkSession, encoded(identified(documents))
     passages = texts.withColumn("start", F.lit(0).cast("bigint"))
     for number in range(1, sieves + 1):
         sieve = _Sieve(length, number * _LEVELS_PER_PASS)
         census = Census(sieve.tally, _count_to_two, np.dtype(np.uint64), np.dtype(np.uint8))
-        passages = take_census(census, passages, sieve.survivors, _PASSAGES, block_bytes)
+        sift = partial(take_census, census, passages, sieve.survivors, _PASSAGES, block_bytes)
+        passages = store_only_result(spark, sift, "passages")
 
     check = _Verification(length)
     census = Census(check.tally, _first_place, SIGNATURE_TYPE, np.dtype((np.int64, 2)))
-    repeats = take_census(census, passages, check.later_copies, _REPEATS, block_bytes)
+    claim = partial(take_census, census, passages, check.later_copies, _CLAIMS, block_bytes)
+    repeats = _confirmed(store_only_result(spark, claim, "claims"), passages, length)
     schema = f"doc_id bigint, n_words bigint, removed {SPANS}, kept binary"
     cleaned = map_slabs(with_spans(texts, repeats), _remove, schema)
     return cleaned.withColumn("kept", F.col("kept").cast("string"))
 
 
+def _confirmed(claims: DataFrame, passages: DataFrame, length: int) -> DataFrame:
+    """The spans whose words really occur earlier. Equal claims are compared once.
+
+    A window that differs from the first of its signature can only equal others that do so too.
+    Those few are grouped by their words.
+    """
+    claimed, size = ["source", "origin", "text"], (F.col("end") - F.col("start")).alias("size")
+    pieces = map_slabs(passages, partial(_pieces, length), "source long, first long, words binary")
+    distinct = claims.select(*claimed, size).distinct()
+    parts = pieces.groupBy("source", F.expr(f"first div {_PIECE} AS piece")).agg(
+        F.collect_list(F.struct("first", "words")).alias("parts")
+    )
+    located = distinct.withColumn("piece", F.expr(f"origin div {_PIECE}"))
+    met = lookup_join(located, parts.hint("merge"), ["source", "piece"])
+    part = F.array_max(F.filter("parts", lambda one: one["first"] <= F.col("origin")))
+    original = _words(F.col("part.words"), F.col("origin") - F.col("part.first"), F.col("size"))
+    compared = met.withColumn("part", part).select(*claimed, original.alias("original"))
+    refuted = store(compared.where(F.col("original") != F.col("text")), "refuted")
+    spans = ["doc_id", "start", "end"]
+    if refuted.isEmpty():
+        return claims.select(*spans)
+
+    at = F.col("at")
+    own, first = (_words(F.col(text), at, F.lit(length)) for text in ("text", "original"))
+    strays = (
+        lookup_join(claims, refuted, claimed, "inner")
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - length)))
+        .withColumns({"start": F.col("start") + at, "end": F.col("start") + at + length})
+        .select(F.struct(*spans).alias("span"), own.alias("own"), (own == first).alias("agrees"))
+    )
+    firsts = strays.groupBy("own").agg(F.min("span").alias("first"))
+    later = lookup_join(strays, firsts, ["own"]).where("agrees OR span > first").select("span.*")
+    return lookup_join(claims, refuted, claimed, "left_anti").select(*spans).union(later)
+
+
+def _words(text: Column, skipped: Column, count: Column) -> Column:
+    """Some words of a binary text whose words are joined by single spaces."""
+    space, end = F.lit(" "), (skipped + count).cast("int")
+    head = F.call_function("substring_index", text.cast("string"), space, end)
+    return F.call_function("substring_index", head, space, -count.cast("int")).cast("binary")
+
+
+def _pieces(length: int, slab: pa.RecordBatch) -> Columns:
+    """The passages cut so that a window lies whole in the piece in which it starts."""
+    pieces = []
+    for passage in slab.to_pylist():
+        words, start = passage["text"].split(), passage["start"]
+        for bound in range(start - start % _PIECE, start + len(words) - length + 1, _PIECE):
+            held = words[max(bound - start, 0) : bound - start + _PIECE + length - 1]
+            pieces.append((passage["doc_id"], max(bound, start), b" ".join(held)))
+    return {name: [p[at] for p in pieces] for at, name in enumerate(("source", "first", "words"))}
+
+
 class _Windows:
     """All windows of a block of passages."""
 
@@ -121,10 +184,23 @@ class _Verification:
         windows = _Windows(block, self.length)
         firsts = lookup(windows.parse.signatures())
         doc_ids, starts = windows.places(windows.starts)
-        later = (firsts[:, 0] != doc_ids) | (firsts[:, 1] != starts)
-        begins, ends = cover(windows.starts[later], self.length)
-        doc_ids, starts = windows.places(begins)
-        return {"doc_id": doc_ids, "start": starts, "end": starts + ends - begins}
+        later = np.flatnonzero((firsts[:, 0] != doc_ids) | (firsts[:, 1] != starts))
+
+        # A claim is a run of neighbouring windows whose first places are neighbours too.
+        (sources, origins), steps = firsts[later].T, np.arange(len(later))
+        opens = changes(windows.starts[later] - steps, sources, origins - steps, origins // _PIECE)
+        heads, tails = later[opens], later[np.roll(opens, -1)]
+        words, data = windows.words, windows.words.texts.values.tobytes()
+        begins = words.begins[windows.starts[heads]].tolist()
+        ends = words.ends[windows.starts[tails] + self.length - 1].tolist()
+        return {
+            "doc_id": doc_ids[heads],
+            "start": starts[heads],
+            "end": starts[tails] + self.length,
+            "source": sources[opens],
+            "origin": origins[opens],
+            "text": [b" ".join(data[a:b].split()) for a, b in zip(begins, ends, strict=True)],
+        }
 
 
 def _fresh_names(parses: list[Parse]) -> np.ndarray:
