@@ -21,6 +21,7 @@ from healthfeeds.llm.quality import score_quality
 from healthfeeds.llm.repeated_bytes import remove_repeated_bytes
 from healthfeeds.llm.repeated_words import remove_repeated_words
 from healthfeeds.llm.toxicity import fit_toxicity_model, score_toxicity
+from healthfeeds.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 
 # The documents whose labels are kept from each model, so that it can be measured on them.
 QUALITY_HOLDOUT = {"fold": 1, "folds": 3}
@@ -29,6 +30,16 @@ TOXICITY_HOLDOUT = {"fold": 0, "folds": 5}
 
 NEAR_COPIES = {"shingle_words": 4, "radius": 4}
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_copies": 2}
+
+# Fifty words of four letters and a space. Shorter passages repeat too often by chance.
+PASSAGE_BYTES = 250
+
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 AUDITED_FILTERS = (
     filter_audit.too_short("A", min_words=200),
     filter_audit.too_repetitive("B", min_distinct_percent=50),
@@ -67,10 +78,22 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without any copy of a repeated string of 400 bytes."""
-    cleaned = remove_repeated_bytes(_documents(spark, data_dir), length=400, keep_first=False)
-    spans = F.size("removed").cast("bigint").alias("n_spans")
-    return cleaned.select("doc_id", "n_bytes", _removed(), spans, _kept_digest())
+    """What is left of each document without any copy of a repeated string of 400 bytes.
+
+    ``n_removed_later`` is what would go if the first copy stayed. A passage of 50 words may be
+    shorter than that, so ``n_repeated`` counts later copies from `PASSAGE_BYTES` bytes on.
+    """
+    documents = _documents(spark, data_dir)
+    cleaned = remove_repeated_bytes(documents, 400, keep_first=False, flag_length=PASSAGE_BYTES)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        _covered("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        _kept_digest(),
+        _covered("later").alias("n_removed_later"),
+        _covered("flagged").alias("n_repeated"),
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +108,23 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
+    """The verdict on each ``url`` of ``pages``: that of the longest fitting rule, else the model's.
+
+    The model learns from rows of ``url`` and ``blocked``, by default the table ``url_labels``.
+    """
+    labelled = read_corpus_table(spark, data_dir, "url_labels") if labelled is None else labelled
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, fit_url_model(labelled), URL_RULES)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the later copies of any sequence of 20 words."""
     cleaned = remove_repeated_words(_documents(spark, data_dir), length=20)
-    return cleaned.select("doc_id", "n_words", _removed(), _kept_digest())
+    removed = _covered("removed").alias("n_removed")
+    return cleaned.select("doc_id", "n_words", removed, _kept_digest())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +165,8 @@ def _good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1)
 
 
-def _removed() -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate("removed", zero, lambda n, s: n + s["end"] - s["start"]).alias("n_removed")
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, one: n + one["end"] - one["start"])
 
 
 def _kept_digest() -> Column:

@@ -10,6 +10,7 @@ Hashes only decide where a suffix goes. Matches are found by comparing bytes, so
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from healthfeeds.llm.arrays import GOLDEN, Ragged, changes, cover, mix, rank_in_
 from healthfeeds.llm.corpus import encoded, identified
 from healthfeeds.llm.slabs import Columns, map_slabs, numbers
 from healthfeeds.llm.spans import SPANS, cut_out, with_spans
-from healthfeeds.llm.storage import store
+from healthfeeds.llm.storage import store, store_only_result
 from healthfeeds.llm.suffix_array import longest_previous_factors, sort_suffixes
 from healthfeeds.operators.joins import lookup_join, stack
 
@@ -37,6 +38,7 @@ def remove_repeated_bytes(
     length: int = 400,
     keep_first: bool = True,
     bucket_suffixes: int = BUCKET_SUFFIXES,
+    flag_length: int | None = None,
 ) -> DataFrame:
     """Cut every string of ``length`` UTF-8 bytes that also starts earlier in the corpus.
 
@@ -44,23 +46,37 @@ def remove_repeated_bytes(
     and never cross documents. Without ``keep_first`` the first copy is cut too.
 
     Returns per document ``n_bytes``, the ``removed`` spans, and the bytes that are ``kept``, which
-    may end inside a character. A text shorter than ``length`` is always kept whole.
+    may end inside a character. A text shorter than ``length`` is always kept whole. ``later`` has
+    the spans of all copies but the first, whatever is cut.
+
+    ``flagged`` is like ``later``, but for strings from ``flag_length`` bytes on, which are only
+    reported. They are sought first, and the longer ones then only within them.
     """
-    texts = encoded(identified(documents))
-    repeats = stack(_repeats(texts, length, bucket_suffixes))
-    cuts = repeats.where("later") if keep_first else repeats
-    schema = f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary"
-    return map_slabs(with_spans(texts, cuts), _remove, schema)
+    spark, texts = documents.sparkSession, encoded(identified(documents))
+    shortest = min(flag_length or length, length)
+
+    def spans_in(pieces: DataFrame, size: int) -> DataFrame:
+        build = partial(stack, _repeats(pieces, size, bucket_suffixes))
+        return store_only_result(spark, build, "repeats").withColumn("length", F.lit(size))
 
+    spans = spans_in(texts.withColumn("start", F.lit(0).cast("bigint")), shortest)
+    if shortest < length:
+        holders = with_spans(texts, spans).where(F.isnotnull("spans"))
+        covered = map_slabs(holders, _covered, "doc_id bigint, start bigint, text binary")
+        spans = spans.union(spans_in(store(covered, "covered"), length))
+    spanned = ", ".join(f"{name} {SPANS}" for name in ("removed", "later", "flagged"))
+    remove = partial(_remove, length, shortest, keep_first)
+    schema = f"doc_id bigint, n_bytes bigint, {spanned}, kept binary"
+    return map_slabs(with_spans(texts, spans), remove, schema)
 
-def _repeats(texts: DataFrame, length: int, bucket_suffixes: int) -> Iterator[DataFrame]:
+
+def _repeats(pieces: DataFrame, length: int, bucket_suffixes: int) -> Iterator[DataFrame]:
     """Spans of repeated strings. ``later`` is set on a span of every copy but the first.
 
     Identical excerpts are sorted as one, so a text with countless copies makes no bucket large.
     A passage with countless contexts does, and such buckets are dealt anew by longer grams. The
     last gram is the whole string, which leaves nothing in a bucket to differ.
     """
-    pieces = texts.withColumn("start", F.lit(0).cast("bigint"))
     for gram in sorted({max(length // 4, 1), length - length // 25, length}):
         shared = _shared_runs(pieces, length, gram)
         excerpts = _distinct_excerpts(pieces, shared, length)
@@ -190,12 +206,32 @@ def _previous_factor_spans(slab: pa.RecordBatch, length: int) -> Columns:
     }
 
 
-def _remove(slab: pa.RecordBatch) -> Columns:
-    texts = slab["text"].to_pylist()
-    removed, parts = zip(*map(cut_out, texts, slab["spans"].to_pylist()), strict=True)
+def _covered(slab: pa.RecordBatch) -> Columns:
+    """The stretches of each text that its spans cover."""
+    pieces = [
+        (row["doc_id"], run["start"], row["text"][run["start"] : run["end"]])
+        for row in slab.to_pylist()
+        for run in cut_out(b"", row["spans"])[0]
+    ]
+    return {name: [piece[at] for piece in pieces] for at, name in enumerate((*_PLACE, "text"))}
+
+
+def _remove(length: int, flag_length: int, keep_first: bool, slab: pa.RecordBatch) -> Columns:
+    texts, spans = slab["text"].to_pylist(), slab["spans"].to_pylist()
+
+    def cut(size: int, only_later: bool) -> Iterator[tuple]:
+        chosen = (
+            [one for one in of_text or () if one["length"] == size and one["later"] >= only_later]
+            for of_text in spans
+        )
+        return zip(*map(cut_out, texts, chosen), strict=True)
+
+    removed, parts = cut(length, keep_first)
     return {
         "doc_id": slab["doc_id"],
         "n_bytes": [len(text) for text in texts],
         "removed": removed,
+        "later": next(cut(length, True)),
+        "flagged": next(cut(flag_length, True)),
         "kept": [b"".join(kept) for kept in parts],
     }

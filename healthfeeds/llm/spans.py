@@ -17,7 +17,8 @@ def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     The spans grow with the corpus, and are many times larger than their files let Spark assume,
     so they are never broadcast.
     """
-    gathered = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    span = F.struct("start", "end", *spans.drop("doc_id", "start", "end").columns)
+    gathered = F.sort_array(F.collect_list(span)).alias("spans")
     by_document = store(spans.groupBy("doc_id").agg(gathered), "spans")
     return texts.join(by_document.hint("merge"), "doc_id", "left")
 
@@ -31,7 +32,7 @@ def cut_out(
         if runs and span["start"] <= runs[-1]["end"]:
             runs[-1]["end"] = max(runs[-1]["end"], span["end"])
         else:
-            runs.append(dict(span))
+            runs.append({"start": span["start"], "end": span["end"]})
     begins = [0, *(run["end"] for run in runs)]
     ends = [*(run["start"] for run in runs), len(content)]
     return runs, [content[begin:end] for begin, end in zip(begins, ends, strict=True)]

@@ -5,15 +5,14 @@ projection, without a shuffle or a join.
 """
 
 import json
-import math
 import string
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from healthfeeds.llm.quasi_newton import Vector, dot, minimise, shifted
 from healthfeeds.llm.storage import store
 
 ALLOW, BLOCK = "allow", "block"
@@ -21,9 +20,7 @@ GRAM_SIZES = (3, 4, 5)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
-# In training, the bias is the weight of a bucket that every URL has.
-_BIAS = -1
-_STEP_SIZE, _WEIGHT_DECAY = 0.5, 1e-5
+_WEIGHT_DECAY = 1e-5
 
 
 @dataclass(frozen=True)
@@ -84,9 +81,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
 
 
 def fit_url_model(
-    labelled: DataFrame, buckets: int = 1 << 15, steps: int = 12, sample_size: int = 50_000
+    labelled: DataFrame, buckets: int = 1 << 15, steps: int = 20, sample_size: int = 50_000
 ) -> UrlModel:
-    """Fit by AdaGrad on at most ``sample_size`` rows of ``url`` and boolean ``blocked``.
+    """Fit by L-BFGS on at most ``sample_size`` rows of ``url`` and boolean ``blocked``.
 
     Each step is one aggregation, which returns at most a row per bucket. Rows without a label
     are ignored. Without any, the model allows everything.
@@ -95,32 +92,42 @@ def fit_url_model(
     sample = sample.orderBy(F.xxhash64("url"), "url", "blocked").limit(sample_size)
     examples = _with_buckets(sample.select("blocked", *_host_and_path()), buckets)
     examples = store(examples.withColumn("example", F.monotonically_increasing_id()), "urls")
-    count, value = examples.count(), F.when(F.col("at") == _BIAS, 1.0).otherwise(_bucket_value())
+    if not (count := examples.count()):
+        return UrlModel([0.0])
+
     # Dealt out before they are exploded, an example's terms need no shuffle to give its margin.
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     examples = examples.repartition(cores, "example")
-    terms = examples.withColumn("at", F.explode(F.array_append("buckets", _BIAS)))
-    terms = terms.withColumn("value", value)
-
-    weights, squares = defaultdict(float), defaultdict(lambda: 1e-12)
-    for _ in range(steps if count else 0):
-        for at, total in _gradient(terms, weights):
-            slope = total / count + _WEIGHT_DECAY * weights[at]
-            squares[at] += slope**2
-            weights[at] -= _STEP_SIZE * slope / math.sqrt(squares[at])
-    return UrlModel([round(weights.get(at, 0), 6) for at in range(buckets)], weights[_BIAS])
-
-
-def _gradient(terms: DataFrame, weights: Mapping[int, float]) -> list[tuple[int, float]]:
-    """The slope of the summed log loss in each bucket, from a row per example and bucket."""
-    # There is at most a weight per bucket, so they fit in a literal and in a broadcast.
-    listed = F.from_json(F.lit(json.dumps(list(weights.items()))), "array<array<double>>")
-    pairs = terms.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("pair"))
-    current = F.broadcast(pairs.selectExpr("int(pair[0]) AS at", "pair[1] AS weight"))
-    margin = F.sum(F.col("weight") * F.col("value")).over(Window.partitionBy("example"))
-    error = _sigmoid(F.zeroifnull(margin)) - F.col("blocked").cast("double")
-    slopes = terms.join(current, "at", "left").withColumn("slope", error * F.col("value"))
-    return slopes.groupBy("at").agg(F.sum("slope")).collect()
+    # The bias is the weight of one more bucket, which every URL has.
+    terms = examples.withColumn("at", F.explode(F.array_append("buckets", buckets)))
+    value = F.when(F.col("at") == buckets, 1.0).otherwise(_bucket_value())
+    terms = terms.select("example", "blocked", "at", value.alias("value"))
+
+    def objective(weights: Vector) -> tuple[float, Vector]:
+        loss, slopes = _log_loss(terms, weights)
+        decay = _WEIGHT_DECAY * count
+        return loss + decay / 2 * dot(weights, weights), shifted(slopes, decay, weights)
+
+    *weights, bias = minimise(objective, [0.0] * (buckets + 1), steps)
+    return UrlModel([round(weight, 6) for weight in weights], bias)
+
+
+def _log_loss(terms: DataFrame, weights: Vector) -> tuple[float, Vector]:
+    """The summed log loss and its slope in each bucket, from a row per example and bucket."""
+    # There is one weight per bucket, so they fit in a literal and in a broadcast.
+    listed = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+    one_row = terms.sparkSession.range(1, numPartitions=1)
+    current = F.broadcast(one_row.select(F.posexplode(listed).alias("at", "weight")))
+    summed = F.sum(F.col("weight") * F.col("value")).over(Window.partitionBy("example"))
+    margin, label = F.col("margin"), F.col("blocked").cast("double")
+    loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
+    slope = (_sigmoid(margin) - label) * F.col("value")
+    judged = terms.join(current, "at").withColumn("margin", summed)
+
+    losses, slopes = [0.0] * len(weights), [0.0] * len(weights)
+    for at, *totals in judged.groupBy("at").agg(F.sum(loss), F.sum(slope)).collect():
+        losses[at], slopes[at] = totals
+    return losses[-1], slopes
 
 
 def _sigmoid(margin: Column) -> Column:

@@ -8,6 +8,7 @@ from itertools import groupby, islice
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,7 @@ from healthfeeds.llm.recompression import Parse
 from healthfeeds.llm.repeated_bytes import remove_repeated_bytes
 from healthfeeds.llm.repeated_words import remove_repeated_words
 from healthfeeds.llm.suffix_array import longest_previous_factors, sort_suffixes
+from healthfeeds.llm.texts import Words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, numbered_texts, prose, texts_of
 from tests.support import assert_matches_sql, landed
 
@@ -73,8 +75,16 @@ def test_repeated_bytes_are_exactly_those_of_brute_force(
     assert outcomes == brute_force(numbered_texts(tangled), 50, keep_first)
 
 
+def test_flagging_shorter_repeats_changes_no_cut(spark, tangled):
+    found = by_id(remove_repeated_bytes(documents_of(spark, tangled), 50, False, flag_length=30))
+    for name, *rule in (("removed", 50, False), ("later", 50, True), ("flagged", 30, True)):
+        expected = brute_force(numbered_texts(tangled), *rule)
+        assert [row[name] for row in found.values()] == [spans for spans, _ in expected.values()]
+
+
 def test_suffix_array_query_cuts_every_copy(spark, small_dir):
     texts = texts_of(landed(small_dir, "documents"))
+    later, shorter = (brute_force(texts, size, keep_first=True) for size in (400, 250))
     expected = {
         doc_id: {
             "doc_id": doc_id,
@@ -82,6 +92,8 @@ def test_suffix_array_query_cuts_every_copy(spark, small_dir):
             "n_removed": len(texts[doc_id]) - len(kept),
             "n_spans": len(spans),
             "kept_sha256": sha256(bytes(kept)).hexdigest(),
+            "n_removed_later": len(texts[doc_id]) - len(later[doc_id][1]),
+            "n_repeated": len(texts[doc_id]) - len(shorter[doc_id][1]),
         }
         for doc_id, (spans, kept) in brute_force(texts, 400, keep_first=False).items()
     }
@@ -99,6 +111,19 @@ def test_repeated_words_are_exactly_those_of_brute_force(spark, tangled):
     assert outcomes == brute_force(words, 12, keep_first=True)
 
 
+def test_words_with_the_same_hash_are_told_apart(spark):
+    # The second word is crafted for the test, to collide with the first.
+    twins = ["responsibilities", "uyctjwwz\\g-F1+]<"]
+    assert len(set(Words.of(pa.array(twins, pa.binary())).hashes().values)) == 1
+    lead = " ".join(f"w{n}" for n in range(19))
+    texts = [f"{lead} {twins[n]}" for n in (0, 1, 1, 0)]
+    texts += [f"{prose(1, 3000)} {twins[n]} {prose(2, 25)}" for n in (0, 1, 1)]
+    found = by_id(remove_repeated_words(documents_of(spark, texts), 20))
+    expected = brute_force({n: tuple(text.split()) for n, text in enumerate(texts)}, 20, True)
+    assert {n: (row["removed"], row["kept"].split()) for n, row in found.items()} == expected
+    assert found[1]["removed"] == [] and found[5]["kept"] == twins[1]
+
+
 def test_substring_query_matches_its_sql(spark, small_dir):
     cleaned = queries.substring_dedup(spark, small_dir)
     assert_matches_sql(cleaned, queries_sql.SUBSTRING_DEDUP, small_dir)

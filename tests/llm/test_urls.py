@@ -2,13 +2,14 @@
 
 import re
 
+import numpy as np
 import pytest
 
-from healthfeeds.llm import urls
+from healthfeeds.llm import queries, urls
 from healthfeeds.llm.urls import ALLOW, BLOCK, Rule, UrlModel, fit_url_model, judge_urls
 from healthfeeds.scratch import local_table
 from tests.llm.corpora import prose
-from tests.support import plan_text, values
+from tests.support import landed, plan_text, values
 
 RULES = [Rule(BLOCK, "test", "/"), Rule(ALLOW, "good.test", "/en/"), Rule(ALLOW, "test", "/")]
 PAGES = "page_id bigint, url string, blocked boolean, host int, buckets int"
@@ -49,16 +50,53 @@ def test_the_model_is_right_on_unseen_urls(spark):
     ]
 
 
+def test_the_fit_equals_newtons_method(spark, monkeypatch):
+    rows = [{"url": f"http://s{n}.test/{prose(n, 1)}", "blocked": n % 3 == 0} for n in range(200)]
+    labelled = local_table(spark, rows, PAGES)
+    monkeypatch.setattr(urls, "_WEIGHT_DECAY", 0.01)
+    model = fit_url_model(labelled, buckets=64)
+
+    described = urls._with_buckets(labelled.select("blocked", *urls._host_and_path()), 64)
+    blocked, buckets = zip(*values(described, "blocked", "buckets"), strict=True)
+    design = np.array([[*np.bincount(own, minlength=64) / len(own) ** 0.5, 1] for own in buckets])
+    weights = np.zeros(65)
+    for _ in range(10):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * chances * (1 - chances) @ design / 200 + 0.01 * np.eye(65)
+        weights -= np.linalg.solve(curvature, (chances - blocked) @ design / 200 + 0.01 * weights)
+    assert [*model.weights, model.bias] == pytest.approx(weights, abs=0.005)
+
+
+def test_the_query_applies_its_rules_and_then_a_model_of_the_folders_labels(
+    spark, sample_dir, tmp_path
+):
+    pages = landed(sample_dir, "pages")
+    marks = [{"url": page["url"], "blocked": "/es/" in page["url"]} for page in pages[::2]]
+    local_table(spark, marks, PAGES).write.parquet(str(tmp_path / "url_labels.parquet"))
+    (tmp_path / "pages.parquet").symlink_to(f"{sample_dir}/pages.parquet")
+
+    verdicts = {"example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW, "net/": BLOCK}
+    expected = []
+    for page in pages:
+        host, path = re.match(r".*?://([^/?#]*)([^?#]*)", page["url"]).groups()
+        tails = [host.split(".", skipped)[-1] + path for skipped in range(host.count(".") + 1)]
+        rule = next((rule for rule in verdicts if any(t.startswith(rule) for t in tails)), None)
+        verdict = verdicts.get(rule, BLOCK if "/es/" in path else ALLOW)
+        expected.append((page["page_id"], host, path, rule, verdict))
+    judged = queries.url_verdicts(spark, str(tmp_path))
+    assert values(judged.drop("block_probability")) == sorted(expected)
+
+
 def test_the_gradient_is_shared_among_tasks(spark, monkeypatch):
-    gradient, tasks = urls._gradient, []
+    log_loss, tasks = urls._log_loss, []
 
     def recording(terms, weights):
         tasks.append(terms.selectExpr("spark_partition_id()").distinct().count())
-        slopes = gradient(terms, weights)
-        assert dict(slopes) == pytest.approx(dict(gradient(terms.coalesce(1), weights)))
-        return slopes
+        shared, alone = (log_loss(rows, weights) for rows in (terms, terms.coalesce(1)))
+        assert [shared[0], *shared[1]] == pytest.approx([alone[0], *alone[1]])
+        return shared
 
-    monkeypatch.setattr(urls, "_gradient", recording)
+    monkeypatch.setattr(urls, "_log_loss", recording)
     rows = ({"url": f"http://site{n}.test/", "blocked": n % 3 == 0} for n in range(100))
     fit_url_model(local_table(spark, rows, PAGES), steps=2)
     assert min(tasks) >= min(spark.sparkContext.defaultParallelism, 2)
