@@ -24,28 +24,35 @@ def lookup_join(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def heavy_keys(
+    uses: DataFrame, weights: DataFrame, keys: Sequence[str], max_load: int
+) -> DataFrame:
+    """The keys whose load is too much for one task, with the ``_copies`` that would share it.
+
+    A key's load is its number of rows in ``uses``, times its greatest ``weight``. There are never
+    more copies than uses, so they weigh no more than the output of the join itself.
+    """
+    both = stack([uses.select(*keys, F.lit(1).alias("use")), weights.select(*keys, "weight")])
+    load = F.sum("use").cast("double") * F.max("weight")
+    copies = F.when(load > max_load, F.least(F.ceil(load / max_load), F.sum("use")))
+    return both.groupBy(*keys).agg(copies.alias("_copies")).where(F.col("_copies") > 1)
+
+
 def fan_out_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    weight: Column,
+    heavy: DataFrame,
     row_key: Sequence[str],
-    max_weight: int,
 ) -> DataFrame:
     """Left-join narrow ``rows`` to a ``lookup`` whose one row per key may be very large.
 
     Spark splits a hot partition by the size of its input, and so misses a key that is heavy only in
-    the output. Here a key's load is its number of rows times the ``weight`` of its lookup row. That
-    row is copied once for every ``max_weight`` of load, and its rows are dealt among the copies by
-    their ``row_key``. The copies therefore never weigh more than the output itself.
+    the output. The lookup rows of the `heavy_keys` are therefore copied, and their rows are dealt
+    among the copies by their ``row_key``.
     """
-    uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
-    load = F.col("_uses").cast("double") * F.col("_weight")
-    heavy = (
-        uses.join(lookup.select(*keys, weight.alias("_weight")), list(keys))
-        .where(load > max_weight)
-        .select(*keys, F.least(F.ceil(load / max_weight), F.col("_uses")).alias("_copies"))
-    )
+    if heavy.isLocal() and not heavy.collect():
+        return lookup_join(rows, lookup, keys)
     copies = F.coalesce("_copies", F.lit(1))
     dealt = lookup_join(rows, heavy, keys).withColumn("_copy", F.pmod(F.xxhash64(*row_key), copies))
     each_copy = F.explode(F.sequence(F.lit(0), copies - 1))

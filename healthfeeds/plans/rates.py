@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from healthfeeds.functions.arrays import length, or_empty, sorted_field, total
 from healthfeeds.functions.elements import record
 from healthfeeds.functions.text import ColumnOrName, first_reason, non_blank, null_text, switch
-from healthfeeds.operators.joins import fan_out_join, flag_matches, lookup_join, stack
+from healthfeeds.operators.joins import fan_out_join, flag_matches, heavy_keys, lookup_join, stack
 from healthfeeds.operators.selection import keep_last, recent_files, rows_of_files
 from healthfeeds.schemas import ITEMS_ARRAY, REFERENCES_ARRAY
+from healthfeeds.scratch import precompute
 
 FILE = ("network", "file_name")
 GROUP = (*FILE, "provider_group_id")
@@ -137,6 +138,15 @@ def accepted(rates: DataFrame) -> DataFrame:
     return rates.where(F.isnull("reason")).drop("reason")
 
 
+def heavy_groups(files: PriceFiles, task_providers: int) -> DataFrame:
+    """The `heavy_keys` among provider groups, by references times providers. No price is read."""
+    cited = F.flatten(F.array_compact("negotiated_rates.provider_references"))
+    uses = files.items.select(*FILE, F.explode(cited).alias("provider_group_id"))
+    providers = total(F.transform("provider_groups.npi", lambda npis: length(npis) + 1))
+    weights = files.references.withColumn("weight", providers)
+    return precompute(heavy_keys(uses, weights, GROUP, task_providers))
+
+
 def rate_documents(
     files: PriceFiles, policies: Mapping[str, ModifierPolicy], task_providers: int = TASK_PROVIDERS
 ) -> DataFrame:
@@ -166,8 +176,7 @@ def rate_documents(
     if "declared_groups" in references.columns:
         references = references.withColumn("provider_groups", F.col("declared_groups"))
     groups = defined_groups(references).withColumnRenamed("provider_groups", "members")
-    providers = total(F.transform("members", lambda group: length(group["npi"]) + 1))
-    join = partial(fan_out_join, weight=providers, row_key=RATE, max_weight=task_providers)
+    join = partial(fan_out_join, heavy=heavy_groups(files, task_providers), row_key=RATE)
     rates = resolve_rates(files.items, groups, join=join, **item, prices="rate.negotiated_prices")
     return accepted(rates).select(
         *RATE,

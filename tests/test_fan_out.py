@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from healthfeeds.operators.joins import fan_out_join
+from healthfeeds.operators.joins import fan_out_join, heavy_keys
 from healthfeeds.plans.pricing import provider_offers, provider_prices
 from healthfeeds.plans.rates import PriceFiles, rate_documents
 from healthfeeds.queries import rates_sql
@@ -21,7 +21,8 @@ def test_a_huge_and_much_cited_row_is_spread_over_many_tasks(spark):
     listed = "transform(sequence(1, if(id = 0, 200000, 2)), n -> xxhash64(n)) AS members"
     lookup = spark.range(800).selectExpr("id AS key", listed)
     with settings(spark, WITHOUT_BROADCASTS):
-        joined = fan_out_join(rows, lookup, ["key"], F.size("members"), ["id"], 2_000_000)
+        heavy = heavy_keys(rows, lookup.withColumn("weight", F.size("members")), ["key"], 2_000_000)
+        joined = fan_out_join(rows, lookup, ["key"], heavy, ["id"])
         found = values(joined, "id", "array_size(members)", "spark_partition_id()")
 
     sizes = [200_000 if n % 3 == 0 else 2 if 1 < n < 800 else None for n in range(900)]
