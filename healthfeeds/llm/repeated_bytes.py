@@ -31,6 +31,8 @@ BUCKET_SUFFIXES = 100_000
 _EXCERPT_SUFFIXES = 512
 _SLAB_BYTES = 1 << 16
 _PLACE = ("doc_id", "start")
+_PIECES = "doc_id bigint, start bigint, text binary"
+_ANY, _LATER, _SHORTER = range(3)
 
 
 def remove_repeated_bytes(
@@ -50,24 +52,30 @@ def remove_repeated_bytes(
     the spans of all copies but the first, whatever is cut.
 
     ``flagged`` is like ``later``, but for strings from ``flag_length`` bytes on, which are only
-    reported. They are sought first, and the longer ones then only within them.
+    reported. A string inside a later copy is a repeat and never a first copy, so the search for
+    the shorter ones leaves those out.
     """
     spark, texts = documents.sparkSession, encoded(identified(documents))
-    shortest = min(flag_length or length, length)
 
-    def spans_in(pieces: DataFrame, size: int) -> DataFrame:
-        build = partial(stack, _repeats(pieces, size, bucket_suffixes))
-        return store_only_result(spark, build, "repeats").withColumn("length", F.lit(size))
+    def runs_in(pieces: DataFrame, size: int) -> DataFrame:
+        return store_only_result(spark, partial(_runs, pieces, size, bucket_suffixes), "repeats")
 
-    spans = spans_in(texts.withColumn("start", F.lit(0).cast("bigint")), shortest)
-    if shortest < length:
-        holders = with_spans(texts, spans).where(F.isnotnull("spans"))
-        covered = map_slabs(holders, _covered, "doc_id bigint, start bigint, text binary")
-        spans = spans.union(spans_in(store(covered, "covered"), length))
+    spans = runs_in(texts.withColumn("start", F.lit(0).cast("bigint")), length)
+    if flag_length and flag_length < length:
+        outside = partial(_outside, flag_length)
+        rest = map_slabs(with_spans(texts, spans.where(F.col("kind") == _LATER)), outside, _PIECES)
+        shorter = runs_in(store(rest, "rest"), flag_length).where(F.col("kind") == _LATER)
+        spans = spans.union(shorter.withColumn("kind", F.lit(_SHORTER)))
     spanned = ", ".join(f"{name} {SPANS}" for name in ("removed", "later", "flagged"))
-    remove = partial(_remove, length, shortest, keep_first)
     schema = f"doc_id bigint, n_bytes bigint, {spanned}, kept binary"
-    return map_slabs(with_spans(texts, spans), remove, schema)
+    return map_slabs(with_spans(texts, spans), partial(_remove, keep_first), schema)
+
+
+def _runs(pieces: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
+    """`_repeats` merged into few spans of each ``kind``: of any copy, and of later copies."""
+    spans = stack(_repeats(pieces, length, bucket_suffixes))
+    schema = "doc_id bigint, start bigint, end bigint, kind int"
+    return map_slabs(spans, _merged, schema, together=["doc_id"])
 
 
 def _repeats(pieces: DataFrame, length: int, bucket_suffixes: int) -> Iterator[DataFrame]:
@@ -206,32 +214,49 @@ def _previous_factor_spans(slab: pa.RecordBatch, length: int) -> Columns:
     }
 
 
-def _covered(slab: pa.RecordBatch) -> Columns:
-    """The stretches of each text that its spans cover."""
-    pieces = [
-        (row["doc_id"], run["start"], row["text"][run["start"] : run["end"]])
-        for row in slab.to_pylist()
-        for run in cut_out(b"", row["spans"])[0]
-    ]
+def _merged(slab: pa.RecordBatch) -> Columns:
+    slab = slab.sort_by([(name, "ascending") for name in _PLACE])
+    of_later = slab.filter(slab["later"])
+    doc_ids, starts, ends = numbers(pa.concat_batches([slab, of_later]), *_PLACE, "end")
+    kinds = np.repeat([_ANY, _LATER], [len(slab), len(of_later)])
+    # Each document's spans are lifted above those before, so one running maximum serves them all.
+    lift = np.cumsum(changes(doc_ids, kinds)) << 32
+    reach = np.maximum.accumulate(ends + lift)
+    opens = np.append(True, starts[1:] + lift[1:] > reach[:-1])
+    return {
+        "doc_id": doc_ids[opens],
+        "start": starts[opens],
+        "end": (reach - lift)[np.roll(opens, -1)],
+        "kind": kinds[opens],
+    }
+
+
+def _outside(length: int, slab: pa.RecordBatch) -> Columns:
+    """Pieces that hold, once each, the strings of ``length`` that lie in none of a text's spans."""
+    pieces = []
+    for row in slab.to_pylist():
+        text, spans = row["text"], row["spans"] or ()
+        begins = [0, *(span["end"] - length + 1 for span in spans)]
+        ends = [*(span["start"] + length - 1 for span in spans), len(text)]
+        bounds = zip(begins, ends, strict=True)
+        pieces += [(row["doc_id"], a, text[a:b]) for a, b in bounds if b - a >= length]
     return {name: [piece[at] for piece in pieces] for at, name in enumerate((*_PLACE, "text"))}
 
 
-def _remove(length: int, flag_length: int, keep_first: bool, slab: pa.RecordBatch) -> Columns:
+def _remove(keep_first: bool, slab: pa.RecordBatch) -> Columns:
     texts, spans = slab["text"].to_pylist(), slab["spans"].to_pylist()
 
-    def cut(size: int, only_later: bool) -> Iterator[tuple]:
-        chosen = (
-            [one for one in of_text or () if one["length"] == size and one["later"] >= only_later]
-            for of_text in spans
-        )
-        return zip(*map(cut_out, texts, chosen), strict=True)
+    def runs(*kinds: int) -> list[list[dict[str, int]]]:
+        chosen = ([one for one in of_text or () if one["kind"] in kinds] for of_text in spans)
+        return [of_text and cut_out(b"", of_text)[0] for of_text in chosen]
 
-    removed, parts = cut(length, keep_first)
+    removed = runs(_LATER if keep_first else _ANY)
+    cuts = zip(texts, removed, strict=True)
     return {
         "doc_id": slab["doc_id"],
         "n_bytes": [len(text) for text in texts],
         "removed": removed,
-        "later": next(cut(length, True)),
-        "flagged": next(cut(flag_length, True)),
-        "kept": [b"".join(kept) for kept in parts],
+        "later": runs(_LATER),
+        "flagged": runs(_LATER, _SHORTER),
+        "kept": [b"".join(cut_out(text, own)[1]) if own else text for text, own in cuts],
     }
