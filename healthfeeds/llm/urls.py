@@ -81,7 +81,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
 
 
 def fit_url_model(
-    labelled: DataFrame, buckets: int = 1 << 15, steps: int = 20, sample_size: int = 50_000
+    labelled: DataFrame, buckets: int = 1 << 15, steps: int = 30, sample_size: int = 50_000
 ) -> UrlModel:
     """Fit by L-BFGS on at most ``sample_size`` rows of ``url`` and boolean ``blocked``.
 

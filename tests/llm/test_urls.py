@@ -54,7 +54,7 @@ def test_the_fit_equals_newtons_method(spark, monkeypatch):
     rows = [{"url": f"http://s{n}.test/{prose(n, 1)}", "blocked": n % 3 == 0} for n in range(200)]
     labelled = local_table(spark, rows, PAGES)
     monkeypatch.setattr(urls, "_WEIGHT_DECAY", 0.01)
-    model = fit_url_model(labelled, buckets=64)
+    model = fit_url_model(labelled, buckets=64, steps=20)
 
     described = urls._with_buckets(labelled.select("blocked", *urls._host_and_path()), 64)
     blocked, buckets = zip(*values(described, "blocked", "buckets"), strict=True)
