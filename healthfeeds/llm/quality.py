@@ -54,7 +54,7 @@ _EMPHASIS = np.array([2 if name.startswith("strange") else 1 for name in FEATURE
 
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 600, 0.05, 1e-3
 _PRIOR_BINS, _PRIOR_RISK = 50, 0.1
-_MOST_PASSES, _BOLD_PASSES, _SETTLED = 60, 8, 1e-3
+_MOST_PASSES, _SETTLED = 60, 1e-3
 
 # A mean loss, and its gradient.
 _Loss = tuple[float, np.ndarray]
@@ -117,7 +117,8 @@ def fit_quality_model(features: DataFrame, trusted: DataFrame, sample_size: int)
     A pass over the corpus per step would be slow. The steps therefore see a sample, plus the gap
     between the corpus's loss and the sample's at the last solution, until that solution settles
     (Jordan, Lee and Yang, "Communication-efficient distributed statistical inference", 2019).
-    There the loss and gradient are those of the whole corpus. Not to settle is an error.
+    There the loss and gradient are those of the whole corpus. While the solution swings, each refit
+    is pulled harder toward the last. Scores that do not settle are an error.
     """
     corpus = features.where(F.col("words") > 0)
     positives = _sample(corpus.join(trusted.select("doc_id"), "doc_id", "left_semi"), sample_size)
@@ -148,12 +149,16 @@ def fit_quality_model(features: DataFrame, trusted: DataFrame, sample_size: int)
         fitted = _minimise(lambda w: gradient(w, _loss(mixed, w, -1)))
         if count == len(mixed):
             return fitted
-        for number in range(_MOST_PASSES):
-            last, fitted = fitted, _refit(gradient, mixed, fitted, on_corpus(fitted))
-            if np.abs(fitted - last).max() < _SETTLED:
+        pull, last_move = 0.0, np.zeros_like(fitted)
+        for _ in range(_MOST_PASSES):
+            move = _refit(gradient, mixed, fitted, on_corpus(fitted), pull) - fitted
+            before, fitted = np.tanh(mixed @ fitted / 2), fitted + move
+            # Weights may drift for long in directions that change no score.
+            if np.abs(np.tanh(mixed @ fitted / 2) - before).mean() < _SETTLED:
                 return fitted
-            if number >= _BOLD_PASSES:
-                fitted = (last + fitted) / 2
+            if move @ last_move < -0.3 * (last_move @ last_move):
+                pull = 3 * (pull + _WEIGHT_DECAY)
+            last_move = move
         raise FeedError(f"the fit has not settled in {_MOST_PASSES} passes; raise sample_size")
 
     ranking = fit(lambda w, on_all: _loss(good, w, 1)[1] + on_all[1])
@@ -166,13 +171,14 @@ def _refit(
     mixed: np.ndarray,
     last: np.ndarray,
     on_corpus: _Loss,
+    pull: float,
 ) -> np.ndarray:
     """Minimise with the loss on ``mixed`` tilted so that at ``last`` it is that ``on_corpus``."""
     gap, tilt = (a - b for a, b in zip(on_corpus, _loss(mixed, last, -1), strict=True))
 
     def tilted(weights: np.ndarray) -> np.ndarray:
-        loss, slope = _loss(mixed, weights, -1)
-        return gradient(weights, (loss + gap + tilt @ (weights - last), slope + tilt))
+        (loss, slope), moved = _loss(mixed, weights, -1), weights - last
+        return gradient(weights, (loss + gap + tilt @ moved, slope + tilt)) + pull * moved
 
     return _minimise(tilted)
 
