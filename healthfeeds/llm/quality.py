@@ -52,9 +52,9 @@ _GRAM_BITS, _FAMILIAR_SHARE = 22, 0.005
 # kinds of junk that the corpus lacks. Its features are magnified, so their weights decay less.
 _EMPHASIS = np.array([2 if name.startswith("strange") else 1 for name in FEATURES])
 
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 600, 0.05, 1e-3
+_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 600, 0.1, 1e-3
 _PRIOR_BINS, _PRIOR_RISK = 50, 0.1
-_MOST_PASSES, _SETTLED = 60, 1e-3
+_MOST_PASSES, _SETTLED = 60, 3e-4
 
 # A mean loss, and its gradient.
 _Loss = tuple[float, np.ndarray]
