@@ -114,9 +114,10 @@ def fit_url_model(
 
 def _log_loss(terms: DataFrame, weights: Vector) -> tuple[float, Vector]:
     """The summed log loss and its slope in each bucket, from a row per example and bucket."""
-    # There is one weight per bucket, so they fit in a literal and in a broadcast.
-    listed = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-    one_row = terms.sparkSession.range(1, numPartitions=1)
+    # There is one weight per bucket, so they fit in a row and in a broadcast. As a literal, they
+    # would be spelled out in every description of the plan.
+    one_row = terms.sparkSession.sql("VALUES (?) AS model(weights)", [json.dumps(weights)])
+    listed = F.from_json("weights", "array<double>")
     current = F.broadcast(one_row.select(F.posexplode(listed).alias("at", "weight")))
     summed = F.sum(F.col("weight") * F.col("value")).over(Window.partitionBy("example"))
     margin, label = F.col("margin"), F.col("blocked").cast("double")
