@@ -9,7 +9,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds.llm.quasi_newton import Vector, dot, minimise, shifted
@@ -22,6 +22,9 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 _WEIGHT_DECAY = 1e-5
 
+# The sample and the model are both bounded, so a step needs no more tasks on a larger cluster.
+_TASKS_PER_STEP = 8
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -51,8 +54,7 @@ class UrlModel:
     def block_probability(self) -> Column:
         """For a row that has the ``buckets`` of its n-grams."""
         weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
-        total = F.aggregate("buckets", F.lit(0.0), lambda sum_, at: sum_ + F.get(weights, at))
-        return _sigmoid(self.bias + total * _bucket_value())
+        return _sigmoid(_margin(weights, self.bias))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -90,21 +92,13 @@ def fit_url_model(
     """
     sample = labelled.select("url", "blocked").where(F.isnotnull("blocked"))
     sample = sample.orderBy(F.xxhash64("url"), "url", "blocked").limit(sample_size)
-    examples = _with_buckets(sample.select("blocked", *_host_and_path()), buckets)
-    examples = store(examples.withColumn("example", F.monotonically_increasing_id()), "urls")
+    examples = sample.repartition(_TASKS_PER_STEP).select("blocked", *_host_and_path())
+    examples = store(_with_buckets(examples, buckets).select("blocked", "buckets"), "urls")
     if not (count := examples.count()):
         return UrlModel([0.0])
 
-    # Dealt out before they are exploded, an example's terms need no shuffle to give its margin.
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    examples = examples.repartition(cores, "example")
-    # The bias is the weight of one more bucket, which every URL has.
-    terms = examples.withColumn("at", F.explode(F.array_append("buckets", buckets)))
-    value = F.when(F.col("at") == buckets, 1.0).otherwise(_bucket_value())
-    terms = terms.select("example", "blocked", "at", value.alias("value"))
-
     def objective(weights: Vector) -> tuple[float, Vector]:
-        loss, slopes = _log_loss(terms, weights)
+        loss, slopes = _log_loss(examples, weights)
         decay = _WEIGHT_DECAY * count
         return loss + decay / 2 * dot(weights, weights), shifted(slopes, decay, weights)
 
@@ -112,23 +106,37 @@ def fit_url_model(
     return UrlModel([round(weight, 6) for weight in weights], bias)
 
 
-def _log_loss(terms: DataFrame, weights: Vector) -> tuple[float, Vector]:
-    """The summed log loss and its slope in each bucket, from a row per example and bucket."""
-    # There is one weight per bucket, so they fit in a row and in a broadcast. As a literal, they
+def _log_loss(examples: DataFrame, weights: Vector) -> tuple[float, Vector]:
+    """The summed log loss and its slope in each weight, of which the last is the bias.
+
+    An example's margin is folded within its row, so only partial sums per bucket are shuffled.
+    """
+    # There is one weight per bucket, so they fit in the one row of a subquery. As a literal, they
     # would be spelled out in every description of the plan.
-    one_row = terms.sparkSession.sql("VALUES (?) AS model(weights)", [json.dumps(weights)])
-    listed = F.from_json("weights", "array<double>")
-    current = F.broadcast(one_row.select(F.posexplode(listed).alias("at", "weight")))
-    summed = F.sum(F.col("weight") * F.col("value")).over(Window.partitionBy("example"))
+    one_row = examples.sparkSession.sql("VALUES (?) AS model(weights)", [json.dumps(weights)])
+    listed = one_row.select(F.from_json("weights", "array<double>")).scalar()
+    current, bias_at = F.col("weights"), len(weights) - 1
+    judged = examples.withColumn("weights", listed).select(
+        "blocked", "buckets", _margin(current, weights[bias_at]).alias("margin")
+    )
     margin, label = F.col("margin"), F.col("blocked").cast("double")
     loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
-    slope = (_sigmoid(margin) - label) * F.col("value")
-    judged = terms.join(current, "at").withColumn("margin", summed)
+    judged = judged.withColumns(
+        {"loss": loss, "error": _sigmoid(margin) - label, "value": _bucket_value()}
+    )
+    terms = judged.withColumn("at", F.explode(F.array_append("buckets", bias_at)))
+    slope = F.col("error") * F.when(F.col("at") == bias_at, 1.0).otherwise(F.col("value"))
+    totals = terms.groupBy("at").agg(F.sum("loss"), F.sum(slope))
 
     losses, slopes = [0.0] * len(weights), [0.0] * len(weights)
-    for at, *totals in judged.groupBy("at").agg(F.sum(loss), F.sum(slope)).collect():
-        losses[at], slopes[at] = totals
-    return losses[-1], slopes
+    for at, *sums in totals.coalesce(_TASKS_PER_STEP).collect():
+        losses[at], slopes[at] = sums
+    return losses[bias_at], slopes
+
+
+def _margin(weights: Column, bias: float) -> Column:
+    total = F.aggregate("buckets", F.lit(0.0), lambda sum_, at: sum_ + F.get(weights, at))
+    return bias + total * _bucket_value()
 
 
 def _sigmoid(margin: Column) -> Column:
