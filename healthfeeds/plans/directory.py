@@ -251,15 +251,31 @@ def unchanged(stored: DataFrame, resource_type: str, directory: Directory) -> Da
     return resources.withColumns({"origin": F.lit(STORED), "action": F.lit("keep")})
 
 
-def offered_phones(rows: DataFrame, locations: DataFrame, directory: Directory) -> DataFrame:
-    """Each roster ``phone`` with its first ``row_id``, by the first tagged Location at its address.
+def phone_targets(locations: DataFrame, directory: Directory) -> DataFrame:
+    """The first tagged Location per ``address_key``, which takes the phones of that address.
 
     ``locations`` is the result of a merge, and a Location is its ``origin`` and ``resource_id``.
     """
     tagged = locations.where(directory.is_tagged()).select(
         folded("address.line").alias("address_key"), *LOCATION
     )
-    targets = keep_first(tagged, ["address_key"], ["resource_id"])
+    return keep_first(tagged, ["address_key"], ["resource_id"])
+
+
+def matched_targets(matches: DataFrame) -> DataFrame:
+    """The `phone_targets` that `merge_locations` leaves at the roster's addresses.
+
+    Each is the Location that the match chose or else inserts, so the merge need not be repeated.
+    """
+    return of_type(matches, "Location").select(
+        F.col("match_key").alias("address_key"),
+        F.when(F.isnull("chosen_id"), ROSTER).otherwise(STORED).alias("origin"),
+        F.coalesce("chosen_id", "row_id").alias("resource_id"),
+    )
+
+
+def offered_phones(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each roster ``phone`` with its first ``row_id``, by the Location of its `phone_targets`."""
     phones = (
         pinned(rows, "address_key", "phone")
         .where(F.isnotnull("phone"))
@@ -272,18 +288,21 @@ def offered_phones(rows: DataFrame, locations: DataFrame, directory: Directory)
 def added_phones(rows: DataFrame, locations: DataFrame, directory: Directory) -> DataFrame:
     """The `offered_phones` that their Location lacks: what `merge_phones` appends, a row each."""
     held = locations.select(*LOCATION, F.explode("telecoms.value").alias("phone"))
-    return offered_phones(rows, locations, directory).join(held, held.columns, "left_anti")
+    offered = offered_phones(rows, phone_targets(locations, directory))
+    return offered.join(held, held.columns, "left_anti")
 
 
-def merge_phones(rows: DataFrame, locations: DataFrame, directory: Directory) -> DataFrame:
+def merge_phones(
+    rows: DataFrame, locations: DataFrame, directory: Directory, targets: DataFrame | None = None
+) -> DataFrame:
     """Append unseen roster phones to the first tagged Location at their address.
 
     ``locations`` is the result of a merge; ``phones_added`` is added to it. Repeats and addresses
     without a target drop out as single rows, so the only phones that are ever gathered are those
-    that the Location's own list holds afterwards.
+    that the Location's own list holds afterwards. Pass the `phone_targets` if they are known.
     """
     offered = (
-        offered_phones(rows, locations, directory)
+        offered_phones(rows, targets or phone_targets(locations, directory))
         .groupBy(*LOCATION)
         .agg(sorted_field(F.collect_list(F.struct("row_id", "phone")), "phone").alias("phones"))
     )
@@ -322,7 +341,8 @@ def merge_all(
     merged = {name: MERGES[name](matches, stored, directory) for name in kinds}
     if PHONES in steps:
         locations = merged.get("Location") or unchanged(stored, "Location", directory)
-        merged["Location"] = merge_phones(rows, locations, directory)
+        targets = matched_targets(matches) if "Location" in merged else None
+        merged["Location"] = merge_phones(rows, locations, directory, targets)
     added = F.zeroifnull("phones_added") if PHONES in steps else F.lit(0)
     return stack(merged.values()).withColumn("phones_added", added)
 
