@@ -73,8 +73,8 @@ def stream_clinical_links(
 ) -> DataFrame:
     """The patient of every clinical row. A row waits for as long as its patient is missing."""
     rows = stream_table(spark, data_dir, "clinical_rows")
-    stored = read_table(spark, data_dir, "stored_resources")
-    return clinical.maintain_links(rows, stored, _or_new(spark, folder))
+    resources = stream_table(spark, data_dir, "stored_resources")
+    return clinical.maintain_links(rows, resources, _or_new(spark, folder))
 
 
 def stream_hourly_arrivals(

@@ -1,88 +1,103 @@
 """Patient links and arrival counts, kept as clinical rows arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds import filesystem
 from healthfeeds.functions.dates import utc_day, utc_hour
 from healthfeeds.functions.text import first_reason
-from healthfeeds.operators.joins import lookup_join, stack
+from healthfeeds.jobs.lookups import PatientNumbers
+from healthfeeds.operators.joins import stack
 from healthfeeds.plans.clinical.load import provided_links
-from healthfeeds.plans.clinical.patients import PATIENT_KEY, dependent_rows, patient_index
+from healthfeeds.plans.clinical.patients import DEPENDENT_FEEDS, dependent_rows
 from healthfeeds.plans.clinical.people import PATIENT
+from healthfeeds.plans.resources import FEED, STORED
+from healthfeeds.plans.stored import of_type
+from healthfeeds.sinks.indexes import HashedTable, Rollup
 from healthfeeds.sinks.tables import Table
-from healthfeeds.streaming.runner import run_stream
+from healthfeeds.streaming.runner import run_stream, run_streams
+from healthfeeds.tasks import side_by_side
 
 HOUR = ("tenant", "feed", "arrival_day", "arrival_hour")
 
-_LINKS = """
-    row_id bigint, tenant string, feed string, link_key string, link string, patient_ref bigint"""
-_PATIENTS = "tenant string, link_key string, first_row_id bigint"
-_HOURS = """
-    tenant string, feed string, arrival_day date, arrival_hour int, row_count bigint,
-    file_count bigint"""
+_CITING = "row_id bigint, tenant string, feed string, link_key string"
+_LINKS = f"{_CITING}, link string, patient_ref bigint"
+_HOUR = "tenant string, feed string, arrival_day date, arrival_hour int"
+_FILES = f"{_HOUR}, file_name string, row_count bigint"
+_HOURS = f"{_HOUR}, row_count bigint, file_count bigint"
 
 
 def maintain_links(
-    rows: DataFrame, stored: DataFrame, folder: str, *, every: str | None = None
+    rows: DataFrame, resources: DataFrame, folder: str, *, every: str | None = None
 ) -> DataFrame:
     """Keep the patient ``link`` of every dependent row current, and return the table.
 
-    A row links to a 'stored' Patient, or else to the first accepted row of the patient 'feed'.
-    Without either it is 'waiting', for as long as it takes; without a readable number it is
-    'rejected'. Waiting rows lie in the table, not in a task's state, so any number of them may
-    wait for one patient.
+    A row links to the first 'stored' Patient of the stream of ``resources``, or else to the first
+    accepted row of the patient 'feed'. Without either it is 'waiting', for as long as it takes;
+    without a readable number it is 'rejected'. A Patient that is deleted or renumbered hands its
+    rows to the next best.
+
+    Patients and rows are both kept by the hash of their number. A batch's rows probe the patients,
+    and only a number whose first patient has changed probes the earlier rows. Those lie in a table,
+    not in a task's state, so any number of them may wait for one patient.
     """
-    spark, index = rows.sparkSession, patient_index(stored)
-    links = Table(spark, filesystem.join(folder, "links"), ["row_id"], _LINKS)
-    patients = Table(spark, filesystem.join(folder, "patients"), PATIENT_KEY, _PATIENTS)
-    linked = ["row_id", "tenant", "feed", "link_key"]
-
-    def relink(batch: DataFrame, load: str) -> None:
-        known = patients.read(before=load).withColumnRenamed("first_row_id", "known_row_id")
-        arrived = provided_links(batch, [PATIENT]).join(known, list(PATIENT_KEY), "left")
-        is_first = F.isnull("known_row_id") | (F.col("first_row_id") < F.col("known_row_id"))
-        patients.upsert(arrived.where(is_first & F.isnotnull("link_key")), load)
-        changed = patients.written_by(load)
-
-        undecided = links.read(before=load).where(F.col("link").isin("waiting", "feed"))
-        released = lookup_join(undecided.select(*linked), changed, PATIENT_KEY, "left_semi")
-        new = lookup_join(dependent_rows(batch).select(*linked), index, PATIENT_KEY)
-        kinds = {
-            "rejected": F.isnull("link_key"),
-            "stored": F.isnotnull("resource_id"),
-            "feed": F.isnotnull("first_row_id"),
-        }
-        verdict = {
-            "link": first_reason(kinds, "waiting"),
-            "patient_ref": F.coalesce("resource_id", "first_row_id"),
-        }
-        found = lookup_join(stack([new, released]), patients.read(), PATIENT_KEY)
-        links.upsert(found.withColumns(verdict), load)
-
-    run_stream(rows.select("row_id", "tenant", "feed", "patient_id", "dob"), folder, relink, every)
+    spark, path = rows.sparkSession, partial(filesystem.join, folder)
+    patients = PatientNumbers(spark, path("patient_numbers"))
+    citing = HashedTable(spark, path("citing_rows"), _CITING)
+    links = Table(spark, path("links"), ["row_id"], _LINKS)
+
+    def relink(arrived: DataFrame, changes: DataFrame, load: str) -> None:
+        new = dependent_rows(arrived).select("row_id", "tenant", "feed", "link_key")
+        readable = new.dropna(subset="link_key").withColumn("key_hash", patients.index.key_hash())
+        offered = provided_links(arrived, [PATIENT])
+        keep = partial(citing.append, readable, load)
+        side_by_side(spark, keep, partial(patients.update, changes, load, offered))
+
+        due = [new.where(F.isnull("link_key")), patients.look_up(citing.written_by(load))]
+        if not citing.starts_with(load):
+            moved = patients.moved_by(load)
+            due.append(patients.look_up(citing.probe(moved, before=load), among=moved))
+        links.upsert(_with_link(stack(due)), load)
+
+    wanted = rows.where(F.col("feed").isin(PATIENT.name, *DEPENDENT_FEEDS))
+    inputs = [
+        wanted.select("row_id", "tenant", "feed", "patient_id", "dob"),
+        of_type(resources, "Patient").drop("person_names", "telecoms", "address", "extensions"),
+    ]
+    run_streams(inputs, folder, relink, every)
     return links.read().drop("link_key")
 
 
 def maintain_hourly_counts(rows: DataFrame, folder: str, *, every: str | None = None) -> DataFrame:
     """Keep the rows and files per tenant, feed and UTC hour current, and return the table.
 
-    Each batch appends its counts per file and hour to a table, from which the hours that it
-    touches are summed up anew. The stream itself keeps no state.
+    A file may land any time late or span batches, so every file is remembered. A batch fetches
+    only its own files, and adds what has changed about them to its hours: the other files of a
+    busy hour are not read again. The stream itself keeps no state.
     """
-    spark = rows.sparkSession
+    spark, path = rows.sparkSession, partial(filesystem.join, folder)
     arrival = {"arrival_day": utc_day("modified_at"), "arrival_hour": utc_hour("modified_at")}
-    files = Table(spark, filesystem.join(folder, "file_counts"))
-    hours = Table(spark, filesystem.join(folder, "hours"), HOUR, _HOURS)
+    files = Rollup.of_sums(spark, path("file_totals"), _FILES, [*HOUR, "file_name"])
+    totals = Rollup.of_sums(spark, path("hour_totals"), _HOURS, HOUR)
+    hours = Table(spark, path("hours"), HOUR, _HOURS)
+
+    def counting(of_files: DataFrame, sign: int) -> DataFrame:
+        counts = {"row_count": sign * F.col("row_count"), "file_count": F.lit(sign)}
+        return of_files.withColumns(counts).drop("file_name")
 
     def upsert(batch: DataFrame, load: str) -> None:
-        files.append(batch.groupBy(*batch.columns).count(), load)
-        touched = files.written_by(load).select(*HOUR).distinct()
-        of_hours = lookup_join(files.read(), touched, HOUR, "left_semi").groupBy(*HOUR)
-        totals = of_hours.agg(
-            F.sum("count").alias("row_count"), F.count_distinct("file_name").alias("file_count")
-        )
-        hours.upsert(totals, load)
+        files.add(batch.withColumn("row_count", F.lit(1)), load)
+        totals.add(stack([counting(files.after(load), 1), counting(files.before(load), -1)]), load)
+        hours.upsert(totals.after(load), load)
 
     run_stream(rows.withColumns(arrival).select(*HOUR, "file_name"), folder, upsert, every)
     return hours.read()
+
+
+def _with_link(looked_up: DataFrame) -> DataFrame:
+    patient = F.col("first_holder")
+    kinds = {"rejected": F.isnull("link_key"), STORED: ~patient["is_new"], FEED: patient["is_new"]}
+    verdict = {"link": first_reason(kinds, "waiting"), "patient_ref": patient["number"]}
+    return looked_up.withColumns(verdict)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthfeeds import filesystem
-from healthfeeds.operators.joins import lookup_join
 from healthfeeds.operators.selection import keep_last
 from healthfeeds.plans import deductibles, enrollment
 from healthfeeds.schemas import TABLES
 from healthfeeds.scratch import materialize
+from healthfeeds.sinks.indexes import Rollup
 from healthfeeds.sinks.tables import Table
 from healthfeeds.streaming.runner import run_stream
 
@@ -49,19 +49,16 @@ def maintain_balances(rows: DataFrame, folder: str, *, every: str | None = None)
     """Keep each subscriber's remaining deductible current, and return the table.
 
     A late row can displace a person's first row, and so hand the subscriber to another person's
-    row. Each person's deciding row is therefore stored too, and the subscribers that a batch
-    touches are decided afresh. Neither table grows with the number of files.
+    row. Each person's deciding row is therefore stored too, by the hash of their subscriber, and a
+    batch fetches only its own subscribers to decide them afresh.
     """
-    spark = rows.sparkSession
-    persons = Table(spark, filesystem.join(folder, "persons"), deductibles.PERSON, _PERSONS)
+    spark, deciding = rows.sparkSession, filesystem.join(folder, "deciding_rows")
+    persons = Rollup(spark, deciding, _PERSONS, ["subscriber_id"], deductibles.latest_per_person)
     balances = Table(spark, filesystem.join(folder, "balances"), ["subscriber_id"], _BALANCES)
 
     def upsert(batch: DataFrame, load: str) -> None:
-        arrived = deductibles.person_balances(batch)
-        touched = arrived.select("subscriber_id").distinct()
-        rivals = lookup_join(persons.read(before=load), touched, ["subscriber_id"], "left_semi")
-        persons.upsert(deductibles.latest_per_person(arrived.unionByName(rivals)), load)
-        balances.upsert(deductibles.subscriber_balances(persons.written_by(load)), load)
+        persons.add(deductibles.person_balances(batch), load)
+        balances.upsert(deductibles.subscriber_balances(persons.after(load)), load)
 
     run_stream(rows, folder, upsert, every)
     return balances.read()

@@ -101,6 +101,14 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, number: int, **tables: list[dict]) -> None:
+    """Add a file to each of some tables that are folders."""
+    written = Path(write_tables(folder.parent / f"arrival-{number}", **tables))
+    for name in tables:
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        (folder / f"{name}.parquet" / f"{number}.parquet").symlink_to(written / f"{name}.parquet")
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -13,7 +13,7 @@ from healthfeeds import filesystem
 from healthfeeds.queries import streams, streams_sql
 from healthfeeds.sinks.tables import Table
 from healthfeeds.sources.tables import stream_table
-from tests.support import assert_matches_sql, landed, values, write_tables
+from tests.support import assert_matches_sql, land, landed, values, write_tables
 
 STREAMED_TABLES = {
     "stream_allowed_amounts": "claim_lines",
@@ -22,7 +22,7 @@ STREAMED_TABLES = {
     "stream_enrollment_updates": "stored_resources",
     "stream_enrollment_transactions": "edi_lines",
     "stream_deductible_updates": "accumulators",
-    "stream_clinical_links": "clinical_rows",
+    "stream_clinical_links": "clinical_rows stored_resources",
     "stream_hourly_arrivals": "clinical_rows",
 }
 
@@ -70,14 +70,6 @@ def test_a_workspaces_store_can_be_streamed(spark, stocked, small_dir):
     assert_matches_sql(settled, streams_sql.STREAM_ENROLLMENT_UPDATES, small_dir)
 
 
-def land(folder: Path, number: int, **tables: list[dict]) -> None:
-    """Add a file to each of some tables that are folders."""
-    written = Path(write_tables(folder.parent / f"arrival-{number}", **tables))
-    for name in tables:
-        (folder / f"{name}.parquet").mkdir(exist_ok=True)
-        (folder / f"{name}.parquet" / f"{number}.parquet").symlink_to(written / f"{name}.parquet")
-
-
 @pytest.mark.parametrize("order", [("InsurancePlan", "Coverage"), ("Coverage", "InsurancePlan")])
 def test_plans_and_coverages_may_come_in_either_order(spark, small_dir, workspace, tmp_path, order):
     data_dir = write_tables(tmp_path / "data", enrollments=landed(small_dir, "enrollments"))
