@@ -53,6 +53,7 @@ def watch_coverage_inbox(
     *,
     columns: tuple[str, ...] = BROKER_CELLS,
     broker: Broker = Broker(),
+    batch_files: int = 10_000,
     every: str | None = None,
 ) -> None:
     """Load each CSV file that arrives in the inbox's ``coverage`` folder once, and archive it.
@@ -60,11 +61,13 @@ def watch_coverage_inbox(
     The stream carries only file names. Each batch of files is then read by the declared
     ``columns``, whatever their order in a header, and loaded as the batch job would load it.
     A batch therefore finds the patients that the store has gained since the one before it.
+    A backlog is drained whole, ``batch_files`` at a time, which bounds the names held at once.
     An inbox is either watched or loaded by the batch jobs; the two keep separate records.
     """
     spark, files = workspace.spark, broker_inbox(workspace, inbox, broker)
     pattern = filesystem.join(filesystem.literal_path(inbox), COVERAGE_FEED, "*.csv*")
-    arrivals = stream_files(spark, pattern, _FILE_SCHEMA, "binaryFile").select(
+    pace = {"maxFilesPerTrigger": str(batch_files)}
+    arrivals = stream_files(spark, pattern, _FILE_SCHEMA, "binaryFile", **pace).select(
         "path", "_metadata.file_path", "length", F.unix_millis("modificationTime")
     )
 

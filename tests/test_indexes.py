@@ -12,7 +12,7 @@ from healthfeeds.sinks.indexes import HashedTable, StoredIndex
 from healthfeeds.streaming.broker import watch_coverage_inbox
 from tests.partner_files import write_csv
 from tests.stores import commit
-from tests.support import RUN, plan_text, read_output, values
+from tests.support import RUN, plan_text, read_output, values, with_stops
 
 CARRIED = "holder bigint, resource_id bigint"
 WANTED = "tenant string, a string, b string"
@@ -64,6 +64,33 @@ def test_a_small_batch_shuffles_no_part_of_a_large_index(spark, workspace):
     assert values(narrowed.look_up(wanted), "holder_count", "first_holder") == [(2, 7)]
 
 
+def test_a_changed_holder_is_cancelled_without_a_scan_and_across_stops(spark, workspace):
+    index = StoredIndex(spark, workspace.path("index"), ["a", "b"], ["tenant"], CARRIED)
+
+    def holders(ids: DataFrame, value: str) -> DataFrame:
+        lists = ["array(string(id)) AS a", f"array('{value}') AS b"]
+        return ids.selectExpr("'x' tenant", "id holder", "id resource_id", *lists)
+
+    everyone, changed = holders(spark.range(50_000), "old"), holders(spark.range(7, 8), "new")
+    index.update(everyone, "all", everyone.limit(0))
+    plan = plan_text(index._cancellations(changed, "one"))
+    assert "EqualTo(bucket" in plan and "SortMergeJoin" not in plan
+    with_stops(lambda: index.update(changed, "one", changed))
+    written = index.entries.written_by("one")
+    assert values(written, "holder", "b", "sign") == [(7, "new", 1), (7, "old", -1)]
+
+
+def test_a_backlog_of_files_is_drained_in_bounded_batches(workspace, sheets, tmp_path):
+    nobody = {"name": [{"given": ["broker"], "family": "unmatched patients"}]}
+    commit(workspace, "start", {"Patient/nobody": nobody}, "DEFAULT")
+    for number in range(3):
+        rows = [["policy_number", "birth_date"], [number, "1970-01-01"]]
+        write_csv(tmp_path / "in" / "coverage" / f"{number}.csv", rows)
+    watch_coverage_inbox(workspace, f"{tmp_path}/in", sheets, lambda: RUN.date, batch_files=2)
+    loaded = workspace.store.history().where("resource_type = 'Coverage'")
+    assert values(loaded.groupBy("run_no").count(), "count") == [1, 2]
+
+
 def test_many_appends_are_merged_and_earlier_states_stay_readable(spark, workspace):
     table = HashedTable(spark, workspace.path("table"), "id bigint", lambda t: t.distinct(), 2)
     for load in range(3):
@@ -92,6 +119,6 @@ def test_a_watched_inbox_follows_the_stores_patients_without_a_rebuild(workspace
 
     linked = values(workspace.store.loaded("Coverage"), "row_id", "beneficiary.reference")
     assert [to[len("Patient/") :] for _, to in linked] == ["ann", "nobody", "nobody", "bo"]
-    _, update = sorted(Path(workspace.path("indexes")).glob("*/commit=*"))
+    _, update = sorted(Path(workspace.path("indexes")).glob("*/entries/commit=*"))
     entries = read_output(workspace.spark, str(update), "parquet")
     assert values(entries, "text_id", "sign") == [("ann", -1), ("bo", 1)]
