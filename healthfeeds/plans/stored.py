@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from healthfeeds.functions.arrays import distinct_present, last_value
+from healthfeeds.functions.arrays import distinct_present, last_value, length
 from healthfeeds.functions.dates import as_iso_date
 from healthfeeds.functions.documents import leaf_count, pruned, to_document
 from healthfeeds.functions.elements import element, listed, period, record
@@ -102,9 +102,16 @@ def nested_identifiers(identifiers: ColumnOrName = "identifiers") -> Column:
     )
 
 
-def fhir_document(resource_id: ColumnOrName) -> Column:
-    """A stored resource as the JSON that a FHIR server takes and returns."""
+def fhir_document(resource_id: ColumnOrName, plain_name: ColumnOrName | None = None) -> Column:
+    """A stored resource as the JSON that a FHIR server takes and returns.
+
+    FHIR has one field for a plain name and for name entries. It holds ``plain_name`` unless that is
+    null. By default that is the ``name`` of anything but a person who has entries.
+    """
     kind = F.col("resource_type")
+    if plain_name is None:
+        has_entries = kind.isin("Patient", "Practitioner") & (length("person_names") > 0)
+        plain_name = F.when(~has_entries, F.col("name"))
     shared = record(
         resourceType=kind,
         id=resource_id,
@@ -118,7 +125,7 @@ def fhir_document(resource_id: ColumnOrName) -> Column:
         birthDate="birth_date",
         period=period("period_start", "period_end"),
         beneficiary=element(reference="beneficiary"),
-        name="name",
+        name=plain_name,
     )
     address = element(
         line=listed("address.line"),
@@ -136,7 +143,7 @@ def fhir_document(resource_id: ColumnOrName) -> Column:
     return (
         F.when(kind == "Location", document(address=address))
         .when(kind == "Coverage", document(type=plan_type, **plan_class))
-        .when(F.isnotnull("name"), document(**as_lists))
+        .when(F.isnotnull(plain_name), document(**as_lists))
         .otherwise(document(**as_lists, name=F.col("person_names")))
     )
 

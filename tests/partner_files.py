@@ -95,7 +95,7 @@ def sheet_files(data_dir: str, folder: Path) -> str:
 
 def bundles(stored: DataFrame, folder: Path) -> str:
     """The resources as exported search results."""
-    documents = stored.select("tenant", fhir_document(stored["resource_id"].cast("string")))
+    documents = stored.select("tenant", fhir_document(stored.resource_id.cast("string"), "name"))
     entries = (
         {"fullUrl": f"https://store.example/{tenant}/Type/id", "resource": json.loads(document)}
         for tenant, document in documents.collect()

@@ -5,11 +5,13 @@ from collections import Counter
 
 import pytest
 
+from healthfeeds.plans.stored import fhir_document
 from healthfeeds.queries.clinical import clinical_resource_export
 from healthfeeds.queries.clinical_sql import CLINICAL_FEEDS_LOAD
 from healthfeeds.queries.control import json_amount_total
 from healthfeeds.queries.store import resource_json_export
-from tests.support import landed, records, run_sql, write_tables
+from healthfeeds.sources.tables import read_table
+from tests.support import landed, records, run_sql, values, write_tables
 
 # Made up for the test: objects with odd members, and texts that only look like objects.
 ODD_PROPS = [
@@ -138,3 +140,16 @@ def test_a_lab_row_becomes_a_report_and_its_result(spark, tmp_path):
         "interpretation": [{"text": "High", "coding": [{"code": "high", "display": "High"}]}],
         "referenceRange": [{"low": {"value": 70.0}, "high": {"value": 99.0}}],
     }
+
+
+def test_a_person_with_both_kinds_of_name_keeps_the_name_entries(spark, tmp_path):
+    # Names made up for the test.
+    entries = [{"family": "Lee"}]
+    kinds = [("Practitioner", entries), ("Practitioner", []), ("Organization", entries)]
+    rows = (
+        {"resource_id": at, "resource_type": kind, "name": "Plain", "person_names": names}
+        for at, (kind, names) in enumerate(kinds)
+    )
+    stored = read_table(spark, write_tables(tmp_path, stored_resources=rows), "stored_resources")
+    documents = values(stored.select("resource_id", fhir_document("resource_id")))
+    assert [json.loads(text)["name"] for _, text in documents] == [entries, "Plain", "Plain"]
