@@ -24,6 +24,13 @@ def lookup_join(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of their size is within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    execution = rows._jdf.queryExecution()
+    return execution.optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def heavy_keys(
     uses: DataFrame, weights: DataFrame, keys: Sequence[str], max_load: int
 ) -> DataFrame:

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from healthfeeds.functions.arrays import length, or_empty, sorted_field, total
 from healthfeeds.functions.elements import record
 from healthfeeds.functions.text import ColumnOrName, first_reason, non_blank, null_text, switch
-from healthfeeds.operators.joins import fan_out_join, flag_matches, heavy_keys, lookup_join, stack
+from healthfeeds.operators.joins import (
+    fan_out_join,
+    fits_broadcast,
+    flag_matches,
+    heavy_keys,
+    lookup_join,
+    stack,
+)
 from healthfeeds.operators.selection import keep_last, recent_files, rows_of_files
 from healthfeeds.schemas import ITEMS_ARRAY, REFERENCES_ARRAY
 from healthfeeds.scratch import precompute
@@ -153,8 +160,10 @@ def rate_documents(
     """One document per rate, unless the rate is null or has a null or unknown reference.
 
     ``policies`` is by network; other networks fill missing modifiers. Files that were read with
-    further fields pass them on: their ``item_fields``, and their ``declared_groups``. A large and
-    much-cited group is inlined by as many tasks as keep each near ``task_providers``.
+    further fields pass them on: their ``item_fields``, and their ``declared_groups``.
+
+    Groups that together fit a broadcast are inlined where the rates are read. Beyond that, a large
+    and much-cited group is inlined by as many tasks as keep each near ``task_providers``.
     """
 
     def normalized(price: Column) -> Column:
@@ -176,7 +185,10 @@ def rate_documents(
     if "declared_groups" in references.columns:
         references = references.withColumn("provider_groups", F.col("declared_groups"))
     groups = defined_groups(references).withColumnRenamed("provider_groups", "members")
-    join = partial(fan_out_join, heavy=heavy_groups(files, task_providers), row_key=RATE)
+    if fits_broadcast(groups):
+        groups, join = F.broadcast(groups), lookup_join
+    else:
+        join = partial(fan_out_join, heavy=heavy_groups(files, task_providers), row_key=RATE)
     rates = resolve_rates(files.items, groups, join=join, **item, prices="rate.negotiated_prices")
     return accepted(rates).select(
         *RATE,

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from healthfeeds.operators.joins import fan_out_join, heavy_keys
+from healthfeeds.operators.joins import fan_out_join, fits_broadcast, heavy_keys
 from healthfeeds.plans.pricing import provider_offers, provider_prices
 from healthfeeds.plans.rates import PriceFiles, rate_documents
 from healthfeeds.queries import rates_sql
@@ -32,8 +32,21 @@ def test_a_huge_and_much_cited_row_is_spread_over_many_tasks(spark):
 
 
 def test_documents_do_not_depend_on_how_finely_groups_are_split(spark, odd_dir):
-    documents = rate_documents(current_prices(spark, odd_dir), MODIFIER_POLICIES, task_providers=20)
-    assert_matches_sql(documents, rates_sql.NEGOTIATED_RATE_DOCUMENTS, odd_dir)
+    with settings(spark, WITHOUT_BROADCASTS):
+        files = current_prices(spark, odd_dir)
+        documents = rate_documents(files, MODIFIER_POLICIES, task_providers=20)
+        assert "_copy" in documents._jdf.queryExecution().analyzed().toString()
+        assert_matches_sql(documents, rates_sql.NEGOTIATED_RATE_DOCUMENTS, odd_dir)
+
+
+def test_only_rows_that_are_known_to_be_small_fit_a_broadcast(spark):
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(10**12))
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")
+    assert not fits_broadcast(of_unknown_size)
+    assert not fits_broadcast(of_unknown_size.join(of_unknown_size, "id"))
+    with settings(spark, WITHOUT_BROADCASTS):
+        assert not fits_broadcast(spark.range(1000))
 
 
 @pytest.mark.parametrize("large_group", [0, 4])
