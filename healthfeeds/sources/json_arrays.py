@@ -8,7 +8,7 @@ holds more than a range and one element, and Spark's JSON parser still does the
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +22,11 @@ from healthfeeds.functions.text import stripped
 from healthfeeds.operators.joins import lookup_join
 from healthfeeds.scratch import materialize, precompute
 from healthfeeds.task_files import read_range
-from healthfeeds.tasks import MAX_RANGE_BYTES, byte_ranges, range_size, run_step, spread_ranges
+from healthfeeds.tasks import byte_ranges, range_size, run_step, spread_ranges
 
+# A range's elements are held as text. Its marks take ten times the room, and are found by block.
+_MAX_RANGE_BYTES = 8 << 20
+_BLOCK_BYTES = 512 << 10
 _LOOKAROUND_BYTES = 4 << 10
 _QUOTE, _COMMA, _ARRAY_START = b'",['
 _DEPTH_STEPS = np.zeros(256, np.int8)
@@ -39,7 +42,7 @@ def cut_arrays(
 
     Each file is one uncompressed JSON object. One that is cut short is a `MalformedFileError`.
     """
-    range_bytes = range_bytes or range_size(spark, files)
+    range_bytes = range_bytes or min(range_size(spark, files), _MAX_RANGE_BYTES)
     starts = _starting_states(byte_ranges(spark, files, range_bytes))
     schema = "path string, start bigint, run bigint, serial bigint, opens string, text string"
     pieces = materialize(
@@ -130,16 +133,26 @@ class _Marks:
         return _Marks(self.offsets[chosen], self.signs[chosen])
 
 
+def _blocks(path: str, start: int, end: int) -> Iterator[_Marks]:
+    for first in range(start, end, _BLOCK_BYTES):
+        yield _Marks.read(path, first, min(first + _BLOCK_BYTES, end))
+
+
 def _report(path: str, size: int, start: int, end: int) -> dict[str, list]:
-    marks = _Marks.read(path, start, end)
+    quotes = if_outside = if_inside = 0
+    for marks in _blocks(path, start, end):
+        has_switched = bool(quotes & 1)
+        if_outside += marks.outside_strings(has_switched).depth_change
+        if_inside += marks.outside_strings(not has_switched).depth_change
+        quotes += marks.quotes
     return {
         "path": [path],
         "size": [size],
         "start": [start],
         "end": [end],
-        "quotes": [marks.quotes],
-        "if_outside": [marks.outside_strings(False).depth_change],
-        "if_inside": [marks.outside_strings(True).depth_change],
+        "quotes": [quotes],
+        "if_outside": [if_outside],
+        "if_inside": [if_inside],
     }
 
 
@@ -169,19 +182,24 @@ def _cut(path: str, size: int, start: int, end: int, in_string: bool, depth: int
 
 def _scan(path: str, start: int, end: int, in_string: bool, depth: int) -> tuple[_Marks, bool, int]:
     """The separators of a byte range, and the state at its end."""
-    marks = _Marks.read(path, start, end)
-    outside = marks.outside_strings(in_string)
-    ends_in_string = in_string != bool(marks.quotes & 1)
-    return outside.separators(depth), ends_in_string, depth + outside.depth_change
+    offsets, signs = [], []
+    for marks in _blocks(path, start, end):
+        outside = marks.outside_strings(in_string)
+        found = outside.separators(depth)
+        offsets.append(found.offsets)
+        signs.append(found.signs)
+        in_string, depth = in_string != bool(marks.quotes & 1), depth + outside.depth_change
+    return _Marks(np.concatenate(offsets), np.concatenate(signs)), in_string, depth
 
 
 def _next_separator(path: str, size: int, offset: int, in_string: bool, depth: int) -> int:
     length = _LOOKAROUND_BYTES
     while offset < size:
-        found, in_string, depth = _scan(path, offset, offset + length, in_string, depth)
+        end = min(offset + length, size)
+        found, in_string, depth = _scan(path, offset, end, in_string, depth)
         if len(found.offsets):
             return int(found.offsets[0])
-        offset, length = offset + length, min(2 * length, MAX_RANGE_BYTES)
+        offset, length = end, min(2 * length, _BLOCK_BYTES)
     return size
 
 

@@ -4,6 +4,7 @@ import gzip
 import json
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from healthfeeds import filesystem
 from healthfeeds.errors import EmptyInputError, MalformedFileError
 from healthfeeds.schemas import ROSTER_CELLS
-from healthfeeds.sources import headed_csv
+from healthfeeds.sources import headed_csv, json_arrays
 from healthfeeds.sources.bundles import read_bundles
 from healthfeeds.sources.delimited import read_claim_extracts, read_enrollment_lines
 from healthfeeds.sources.headed_csv import read_headed_csv
@@ -140,6 +141,33 @@ def test_json_arrays_are_cut_into_their_elements(spark, tmp_path, range_bytes, i
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7])
+def test_a_range_is_cut_alike_in_blocks_of_any_size(tmp_path, monkeypatch, block_bytes):
+    rng, path = random.Random(6), tmp_path / "a.json"
+    items = [{awkward(rng): [awkward(rng), {}]} for _ in range(40)]
+    size = path.write_bytes(json.dumps({"items": items}).encode())
+    whole = json_arrays._report(str(path), size, 100, size - 100)
+
+    monkeypatch.setattr(json_arrays, "_BLOCK_BYTES", block_bytes)
+    assert json_arrays._report(str(path), size, 100, size - 100) == whole
+    texts = json_arrays._cut(str(path), size, 0, size, False, 0)["text"]
+    assert list(map(json.loads, texts)) == items
+
+
+def test_cutting_a_range_takes_little_more_memory_than_its_text(tmp_path):
+    path, item = tmp_path / "a.json", {"npi": [str(number) for number in range(300)]}
+    size = path.write_bytes(json.dumps({"items": [item] * 4000}).encode())
+    tracemalloc.start()
+    try:
+        json_arrays._report(str(path), size, 0, size)
+        texts = json_arrays._cut(str(path), size, 0, size, False, 0)["text"]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert texts[0] == json.dumps(item) and len(texts) == 4000
+    assert peak < 3 * size
+
+
 def test_an_array_is_named_across_any_white_space(spark, tmp_path):
     gap = " " * 5000
     (tmp_path / "a.json").write_text(f'{{{gap}"fir\\u0073t"{gap}:{gap}[1, 2]}}')
