@@ -39,6 +39,8 @@ def test_a_splice_equals_editing_the_parsed_document(before, after, held, indent
         ('{"a":[ ]}', "a", '{"a":[7]}'),
         ('{"a":{"lone":1}}', "a", '{"a":[{"lone":1},7]}'),
         ('{"a":null}', "a/b", '{"a":{"b":[7]}}'),
+        ('{"a":[1],"a":[2]}', "a", '{"a":[1],"a":[2,7]}'),
+        ('{"a":[1],"\\u0061":[2]}', "a", '{"a":[1],"\\u0061":[2,7]}'),
         (" { } ", "a/b", '{"a":{"b":[7]}}'),
     ],
 )
