@@ -1,5 +1,6 @@
 """Large loads are shared among tasks of a bounded size. All patients and rows are made up."""
 
+import json
 from collections import Counter
 from pathlib import Path
 
@@ -7,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from healthfeeds.jobs.exchange import export_patient_records
 from healthfeeds.operators import dealing
 from healthfeeds.queries.exchange import dangling_store_references
+from tests.stores import commit, to
 from tests.support import assert_same_rows, numbered, plan_text, values, write_tables
 
 SHARE = 50
@@ -49,3 +52,15 @@ def test_no_task_stores_more_than_its_share_of_a_clinical_load(spark, workspace,
     cited = Counter(values(workspace.store.read(), "get(cites, 0)"))
     assert cited == {None: 200, "Patient/1": 150, "Patient/2": 150}
     assert most_written(workspace.store.root) < 2 * SHARE
+
+
+def test_no_task_exports_more_than_its_share_of_a_large_record(workspace, tmp_path):
+    flags = {f"Flag/{number}": {"subject": to("Patient/a")} for number in range(299)}
+    commit(workspace, "load", {"Patient/a": {}} | flags)
+    pages = values(export_patient_records(workspace, f"{tmp_path}/out", 2), "page", "bundle")
+    entries = [entry for _, bundle in pages for entry in json.loads(bundle)["entry"]]
+    assert [entry["resource"]["id"] for entry in entries] == ["a", *map(str, range(299))]
+
+    files = [path.read_text().splitlines() for path in tmp_path.glob("out/tenant=t/part-*")]
+    assert sorted(line for lines in files for line in lines) == sorted(text for _, text in pages)
+    assert 2 * max(map(len, files)) < 2 * SHARE
