@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from healthfeeds.jobs.exchange import export_patient_records
+from healthfeeds.jobs.exchange import export_patient_records, import_bundles
 from healthfeeds.operators import dealing
 from healthfeeds.queries.exchange import dangling_store_references
-from tests.stores import commit, to
+from tests.stores import commit, resource, to, write_lines
 from tests.support import assert_same_rows, numbered, plan_text, values, write_tables
 
 SHARE = 50
@@ -64,3 +64,14 @@ def test_no_task_exports_more_than_its_share_of_a_large_record(workspace, tmp_pa
     files = [path.read_text().splitlines() for path in tmp_path.glob("out/tenant=t/part-*")]
     assert sorted(line for lines in files for line in lines) == sorted(text for _, text in pages)
     assert 2 * max(map(len, files)) < 2 * SHARE
+
+
+def test_no_task_imports_more_than_its_share_of_an_export(workspace, tmp_path):
+    names = sorted(str(number) for number in range(300))
+    later = resource("Patient/7", gender="other", meta={"lastUpdated": "2025-01-01T00:00:00Z"})
+    write_lines(tmp_path / "in/all", [later, *(resource(f"Patient/{name}") for name in names)])
+    imported = import_bundles(workspace, f"{tmp_path}/in")
+    assert values(imported, "resource_id", "id", "gender") == [
+        (number, name, "other" if name == "7" else None) for number, name in enumerate(names, 1)
+    ]
+    assert most_written(workspace.store.root) < 2 * SHARE
