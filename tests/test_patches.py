@@ -73,3 +73,9 @@ def test_only_real_relative_references_are_found_and_redirected(spark):
     left = references(unlinked("text"))
     found = rows.select(references("text"), redirected("text", targets), left)
     assert values(found) == [(["Goal/1", "Goal/12"], template % ("Goal/$1", "Goal/$1"), [])]
+
+
+def test_each_of_many_documents_gets_its_own_edit(spark):
+    edit = setting("n", F.when(F.col("id") % 3 > 0, F.col("id").cast("string")))
+    edited = spark.range(1200, numPartitions=1).select("id", patched(F.lit("{}"), edit))
+    assert values(edited) == [(n, f'{{"n":{n}}}' if n % 3 else "{}") for n in range(1200)]
